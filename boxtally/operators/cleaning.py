@@ -1,13 +1,13 @@
-"""Separate real stat lines from team totals and headers, and give them the stored shape."""
+"""Separate real stat lines from team totals and headers, and line up deliveries."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from boxtally.functions.conversions import to_integer, to_type
+from boxtally.functions.conversions import to_integer
 from boxtally.functions.expression import SqlFunction
-from boxtally.schema import STAGED_ROWS, STAT_LINE_TYPES
+from boxtally.schema import STAGED_ROWS
 
 
 @SqlFunction
@@ -70,16 +70,5 @@ def as_staged_rows(delivery: DataFrame) -> DataFrame:
     )
 
 
-def with_stored_types(rows: DataFrame) -> DataFrame:
-    """Convert the stat-line columns from text; a value of the wrong form becomes null."""
-    types = STAT_LINE_TYPES
-    return rows.selectExpr(
-        *(
-            f"{to_type.sql(name, types[name])} AS {name}" if name in types else name
-            for name in rows.columns
-        )
-    )
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

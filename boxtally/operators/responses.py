@@ -5,11 +5,11 @@ come in any case, an unknown field is noticed, and one bad value costs nothing b
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from boxtally.operators.cleaning import names_a_game, names_a_player, with_stored_types
+from boxtally.functions.conversions import to_type
+from boxtally.operators.cleaning import names_a_game, names_a_player
 from boxtally.operators.validation import fault, value_faults
-from boxtally.schema import AWAY_SIDE, HOME_SIDE, PLAYER_FIELDS
+from boxtally.schema import AWAY_SIDE, HOME_SIDE, PLAYER_FIELDS, STAT_LINE_TYPES
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -90,14 +90,19 @@ def response_lines(parsed: DataFrame) -> DataFrame:
             for index, name in enumerate(PLAYER_FIELDS)
         ),
     )
-    checked = text.withColumns(
-        {
-            "faults": F.expr(f"concat(faults, {value_faults.sql(PLAYER_FIELDS)})"),
-            "is_player": names_a_player(),
-            "is_valid": names_a_player() & F.expr(f"{names_a_game.sql()} OR has_odd_game_id"),
-        }
+    converted = {name: f"typed_{name}" for name in PLAYER_FIELDS}
+    typed = text.selectExpr(
+        "*",
+        f"{names_a_player.sql()} AS is_player",
+        *(f"{to_type.sql(name, STAT_LINE_TYPES[name])} AS {to}" for name, to in converted.items()),
+    )
+    return typed.selectExpr(
+        *about,
+        *(f"{value} AS {name}" for name, value in converted.items()),
+        "is_player",
+        f"is_player AND ({names_a_game.sql()} OR has_odd_game_id) AS is_valid",
+        f"concat(faults, {value_faults.sql(converted)}) AS faults",
     )
-    return with_stored_types(checked.drop("has_odd_game_id"))
 
 
 def player_rows(lines: DataFrame) -> DataFrame:
@@ -131,8 +136,8 @@ def _structured_values() -> str:
     Once read as text these look like strings with the same content. The rare payload with such a
     value is parsed a second time, keeping the JSON types; for all others this is null.
     """
-    values = "concat('|', array_join(map_values(player), '|'))"
-    suspect = rf"exists(players, player -> {values} RLIKE r'\|(?:true|false|\[|\{{)')"
+    looks_so = "startswith(cell, '[') OR startswith(cell, '{') OR cell IN ('true', 'false')"
+    suspect = f"exists(players, p -> exists(map_values(p), cell -> cell >= '[' AND ({looks_so})))"
     typed = _both_sides(f"from_json(payload, '{_sides('variant')}', {_STRICT_JSON})")
     is_structured = "schema_of_variant(cell) RLIKE '^(BOOLEAN|ARRAY|OBJECT)'"
     flags = f"transform({typed}, player -> transform(map_values(player), cell -> {is_structured}))"

@@ -5,16 +5,16 @@ breaks. The rules are ``too_long``, ``bad_value``, ``unknown_column``, ``repeate
 ``stored_key``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.distributed.groups import look_up
-from boxtally.functions.conversions import to_type
+from boxtally.functions.conversions import to_day, to_type
 from boxtally.functions.expression import SqlFunction, named
-from boxtally.operators.cleaning import valid_games, valid_players, with_stored_types
-from boxtally.schema import STAT_LINE_COLUMNS, STAT_LINE_TYPES, TEXT, TEXT_LIMITS, struct
+from boxtally.operators.cleaning import valid_games, valid_players
+from boxtally.schema import DATE, STAT_LINE_TYPES, TEXT, TEXT_LIMITS, struct
 
 FAULT = struct(rule=TEXT, column_name=TEXT, value=TEXT)
 
@@ -26,14 +26,13 @@ def fault(rule: str, column: str = "''", value: str = "string(NULL)") -> str:
 
 
 @SqlFunction
-def value_faults(columns: Iterable[str]) -> str:
-    """The faults of text columns that are too long or do not convert to their stored type."""
+def value_faults(converted: Mapping[str, str]) -> str:
+    """The faults of text columns that are too long, or whose ``converted`` value is lost."""
     checks = {}
-    for name in columns:
-        kind = STAT_LINE_TYPES[name]
-        if kind != TEXT:
-            unconvertible = f"{name} IS NOT NULL AND {to_type.sql(name, kind)} IS NULL"
-            checks[unconvertible] = fault.sql("bad_value", f"'{name}'", name)
+    for name, value in converted.items():
+        if STAT_LINE_TYPES[name] != TEXT:
+            lost = f"{name} IS NOT NULL AND {value} IS NULL"
+            checks[lost] = fault.sql("bad_value", f"'{name}'", name)
         elif name in TEXT_LIMITS:
             too_long = f"length({name}) > {TEXT_LIMITS[name]}"
             checks[too_long] = fault.sql("too_long", f"'{name}'", name)
@@ -44,7 +43,8 @@ def check_staged(staged: DataFrame) -> DataFrame:
     """The staged rows that are stat lines, unchanged, with the faults each shows on its own."""
     names = "transform(coalesce(extras.name, array()), name -> lower(coalesce(name, '')))"
     unknown = f"transform(array_distinct({names}), name -> {fault.sql('unknown_column', 'name')})"
-    faults = f"concat({value_faults.sql(STAT_LINE_COLUMNS)}, {unknown})"
+    converted = {name: to_type.sql(name, kind) for name, kind in STAT_LINE_TYPES.items()}
+    faults = f"concat({value_faults.sql(converted)}, {unknown})"
     return valid_games(valid_players(staged)).selectExpr("*", f"{faults} AS faults")
 
 
@@ -77,7 +77,14 @@ def faulty_rows(checked: DataFrame) -> DataFrame:
 
 def sound_rows(checked: DataFrame) -> DataFrame:
     """The checked text rows that break no rule, in the stored types."""
-    return with_stored_types(checked.where("size(faults) = 0").drop("faults", "extras"))
+    # Their text is known to have the right form, so plain casts will do.
+    typed = {
+        name: to_day.sql(name) if kind == DATE else f"try_cast(trim({name}) AS {kind.simpleString()})"
+        for name, kind in STAT_LINE_TYPES.items()
+        if kind != TEXT
+    }
+    sound = checked.where("size(faults) = 0").drop("faults", "extras")
+    return sound.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in sound.columns))
 
 
 def load_violations(staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -104,4 +111,4 @@ def batch_verdicts(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _faults_where(checks: dict[str, str]) -> str:
     found = ", ".join(f"IF({broken}, {entry}, NULL)" for broken, entry in checks.items())
-    return f"array_compact(array({found}))"
+    return f"IF({' OR '.join(checks)}, array_compact(array({found})), array())"
