@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a key and a number or two; this many take a few tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(narrow: DataFrame, count: int) -> DataFrame:
+    """Have a narrow table of ``count`` rows broadcast if that is safe, and shuffled otherwise."""
+    return F.broadcast(narrow) if count <= MAX_BROADCAST_ROWS else narrow
+
 
 def first_rows(
     rows: DataFrame, keys: list[str], order: str, count: int = 1, place: str | None = None

@@ -20,12 +20,12 @@ from boxtally.functions.arrays import count_up_to
 from boxtally.functions.expression import named
 from boxtally.session import shuffle_width
 
-MIN_SLICE_ROWS = 5_000
+MIN_SLICE_ROWS = 2_500
 SLICES_PER_TASK = 16
 # Bounds the sample that is collected and the per-slice totals that are broadcast.
 MAX_CUTS = 20_000
-# A group is large once this many sampled rows are its own: about a quarter of a task's share.
-LARGE_GROUP_HITS = 4
+# A group is large once this many sampled rows are its own: about half of a task's share.
+LARGE_GROUP_HITS = 8
 
 
 @dataclass(frozen=True)

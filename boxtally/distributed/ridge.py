@@ -5,20 +5,18 @@ Ratings that depend on the ratings of opponents come down to one equation per no
     (penalty + total weight of its edges) * value - sum(weight * neighbour's value) = target
 
 The iteration is the preconditioned variant of Chronopoulos and Gear (1989), which gets both inner
-products from the same pass. So a step is one join, one aggregation and one write, and only a few
-numbers leave the executors.
+products from the same pass. So a step reads the edges once, and only four numbers leave the
+executors.
 """
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
+from boxtally.distributed.groups import broadcast_if_few
 from boxtally.functions.expression import named
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import end_of_step, stash
 
 MAX_STEPS = 500
 
-_CARRIED = ["weight", "target", "diagonal", "value", "residual", "direction", "direction_image"]
-
 
 def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
     """The ``value`` of each ``node``, beside its total ``weight`` and ``target``.
@@ -40,9 +38,18 @@ def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
             direction_image="0D",
         )
     )
+    figures = named(
+        energy="sum(residual * residual / diagonal)",
+        curvature="sum(image * residual / diagonal)",
+        worst="max(abs(residual))",
+        allowed=f"min(double({tolerance}))",
+    )
+    nodes = state.count()
     last_energy = last_stride = None
-    for _ in range(MAX_STEPS):
-        state, seen = _measured(_with_image(state, edges), tolerance)
+    for step in range(MAX_STEPS):
+        observation = Observation()
+        measured = _with_image(state, edges, nodes).observe(observation, *figures)
+        state, seen = end_of_step(measured, step), observation.get
         if not seen["energy"] or seen["worst"] / penalty <= seen["allowed"]:
             return state.select("node", "weight", "target", "value")
         energy, curvature, blend = seen["energy"], seen["curvature"], 0.0
@@ -54,34 +61,27 @@ def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
     raise ArithmeticError(f"No solution within the tolerance after {MAX_STEPS} steps")
 
 
-def _with_image(state: DataFrame, edges: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, edges: DataFrame, nodes: int) -> DataFrame:
     """Add ``image``: the matrix times the residuals, each scaled by its diagonal."""
     scaled = state.selectExpr("node AS neighbour", "residual / diagonal AS scaled")
-    pulls = edges.join(scaled, "neighbour").groupBy("node").agg(*named(pull="sum(weight * scaled)"))
-    return state.join(pulls, "node").selectExpr("node", *_CARRIED, "residual - pull AS image")
-
-
-def _measured(state: DataFrame, tolerance: str) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    figures = named(
-        energy="sum(residual * residual / diagonal)",
-        curvature="sum(image * residual / diagonal)",
-        worst="max(abs(residual))",
-        allowed=f"min(double({tolerance}))",
+    pulls = (
+        edges.join(broadcast_if_few(scaled, nodes), "neighbour")
+        .groupBy("node")
+        .agg(*named(pull="sum(weight * scaled)"))
     )
-    return stash(state.observe(observation, *figures)), observation.get
+    return pulls.join(state, "node").selectExpr("* EXCEPT (pull)", "residual - pull AS image")
 
 
 def _advanced(state: DataFrame, blend: float, stride: float) -> DataFrame:
-    turned = state.withColumns(
-        {
-            "direction": F.expr(f"residual / diagonal + {blend!r}D * direction"),
-            "direction_image": F.expr(f"image + {blend!r}D * direction_image"),
-        }
-    )
-    return turned.withColumns(
-        {
-            "value": F.expr(f"value + {stride!r}D * direction"),
-            "residual": F.expr(f"residual - {stride!r}D * direction_image"),
-        }
+    direction = f"(residual / diagonal + {blend!r}D * direction)"
+    direction_image = f"(image + {blend!r}D * direction_image)"
+    return state.selectExpr(
+        "node",
+        "weight",
+        "target",
+        "diagonal",
+        f"value + {stride!r}D * {direction} AS value",
+        f"residual - {stride!r}D * {direction_image} AS residual",
+        f"{direction} AS direction",
+        f"{direction_image} AS direction_image",
     )

@@ -46,7 +46,7 @@ def played(minutes: str = "minutes") -> str:
 
 @SqlFunction
 def round2(number: str) -> str:
-    """Two decimals as NumPy rounds them: scale the double, then take ties to the even side.
+    """Two decimals the way NumPy gets them: scale the double, then take ties to the even side.
 
     Spark's ``round`` and ``bround`` work on the decimal form and differ on values like 0.575.
     Adding zero turns negative zero into zero.

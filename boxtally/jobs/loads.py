@@ -72,7 +72,7 @@ def full_refresh(
 ) -> LoadReport:
     """Replace the table with the season's finished games, which also picks up corrections."""
     load = _Load(warehouse, run, "refresh", run.finished_games(game_list), responses)
-    report = load.judge(game_list)
+    report = load.assess(game_list)
     if report.rows_loaded:
         warehouse.game_logs.replace(load.rows, note={"load": asdict(report)})
     log.info("The table holds %s", stored_counts(warehouse))
@@ -87,7 +87,7 @@ def incremental_load(
     stored = warehouse.game_logs.read(base)
     start = next_start_date(stored)
     load = _Load(warehouse, run, "incremental", run.finished_games(game_list, start), responses)
-    return load.append(load.judge(game_list, stored, start), base)
+    return load.append(load.assess(game_list, stored, start), base)
 
 
 def missing_games_load(
@@ -98,7 +98,7 @@ def missing_games_load(
     stored = warehouse.game_logs.read(base)
     games = stash(_not_among(run.finished_games(game_list), stored))
     load = _Load(warehouse, run, "missing", games, responses)
-    report = load.append(load.judge(game_list, stored), base)
+    report = load.append(load.assess(game_list, stored), base)
     still_missing = _not_among(games, load.rows) if report.rows_loaded else games
     warehouse.missing_games.record(report.run, game_ids(still_missing))
     return report
@@ -144,7 +144,7 @@ def stored_counts(warehouse: Warehouse) -> dict[str, int]:
 
 
 class _Load:
-    """The rows of some wanted games, parsed once and ready to be judged."""
+    """The rows of some wanted games, parsed once and ready to be assessed."""
 
     def __init__(
         self, warehouse: Warehouse, run: Run, job: str, games: DataFrame, responses: DataFrame
@@ -156,7 +156,7 @@ class _Load:
         self._lines = stash(gather_lines(games, responses))
         self.rows = rows_to_load(self._lines, run.time)
 
-    def judge(
+    def assess(
         self, game_list: DataFrame, stored: DataFrame | None = None, start: date | None = None
     ) -> LoadReport:
         """Count the stages, record errors and violations, and decide the load's status."""

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.distributed.groups import first_rows
 from boxtally.functions.expression import named
-from boxtally.jobs.warehouse import BY_MONTH, Warehouse
+from boxtally.jobs.warehouse import Warehouse
 from boxtally.operators.audits import line_values
+from boxtally.operators.cleaning import latest_versions
 from boxtally.operators.validation import check_keys, check_staged, faulty_rows, sound_rows
 from boxtally.schema import GAME_LOGS, KEY, STAT_LINE_COLUMNS
+from boxtally.sources.data_folder import BY_MONTH
 from boxtally.sources.scratch import stash
 
 log = logging.getLogger(__name__)
@@ -51,9 +52,10 @@ def merge_corrections(warehouse: Warehouse, staged: DataFrame, run: str) -> None
     """
     table = warehouse.game_logs
     base = table.version()
-    checked = stash(check_staged(staged))
+    checked = check_staged(staged)
     warehouse.quarantine.record(run, faulty_rows(checked))
-    changes = stash(_changes(latest_versions(sound_rows(checked)), table.read(base)))
+    winners = stash(latest_versions(sound_rows(checked)))
+    changes = stash(_changes(winners, table.read(base)))
     warehouse.merge_actions.record(run, changes)
     if changes.isEmpty():
         return
@@ -69,14 +71,10 @@ def with_merge_actions(warehouse: Warehouse, run: str) -> DataFrame:
     return marked.selectExpr(*GAME_LOGS.names, "coalesce(action, 'unchanged') AS action")
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """The line with the highest ``line_id`` of each key."""
-    return first_rows(lines, KEY, "line_id DESC")
-
-
 def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning lines that are new or say something other than their stored row."""
-    old = stored.select(
+    # Matching on the keys first spares the shuffle of the whole table when the keys are few.
+    old = stored.join(winners.select(KEY), KEY, "left_semi").select(
         *KEY, *named(stored=line_values.sql(), stored_date="game_date", stored_at="created_at")
     )
     return (

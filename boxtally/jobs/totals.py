@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from boxtally.functions.expression import named
-from boxtally.jobs.staged import latest_versions
+from boxtally.operators.cleaning import latest_versions
 from boxtally.operators.seasons import MAIN_STATS, per_player_season
 from boxtally.operators.validation import check_staged, sound_rows
 from boxtally.schema import BIGINT, DATE, INT, KEY, TEXT, struct

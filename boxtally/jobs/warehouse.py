@@ -1,6 +1,5 @@
 """The tables that the jobs keep under one folder."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,16 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from boxtally.functions.dates import month_of, season_of
 from boxtally.operators.validation import FAULT
 from boxtally.schema import BIGINT, DATE, GAME_LOGS, STAGED_ROWS, TEXT, TIMESTAMP, struct
+from boxtally.sources.data_folder import game_log_table
 from boxtally.sources.scratch import scratch_folder
 from boxtally.sources.table import Table, publish
 
-BY_MONTH = {
-    "season": f"coalesce({season_of.sql()}, 'unknown')",
-    "game_month": f"coalesce({month_of.sql()}, 'unknown')",
-}
 BY_LEAGUE_SEASON = {"league_id": "league_id", "season": "season"}
 BY_RUN = {"run": "run"}
 
@@ -70,13 +65,14 @@ class Warehouse:
 
     @cached_property
     def game_logs(self) -> Table:
-        """One league's stat lines by season and month, sorted by player within each file."""
-        return self._game_log_table("game_logs", BY_MONTH)
+        """One league's stat lines, one row per game and player."""
+        return game_log_table(self.spark, self.root)
 
     @cached_property
     def league_logs(self) -> Table:
         """The stat lines of all leagues, by the league and season that listed their game."""
-        return self._game_log_table("league_logs", BY_LEAGUE_SEASON)
+        path = self.path("league_logs")
+        return Table(self.spark, path, GAME_LOGS, BY_LEAGUE_SEASON, sort_by=["person_id"])
 
     @cached_property
     def fetch_errors(self) -> RunRecords:
@@ -114,6 +110,3 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report and return it as read back."""
         return publish(rows, self.path(f"reports/{name}"))
-
-    def _game_log_table(self, name: str, sections: Mapping[str, str]) -> Table:
-        return Table(self.spark, self.path(name), GAME_LOGS, sections, sort_by=["person_id"])

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.distributed.groups import look_up
+from boxtally.distributed.groups import broadcast_if_few
 from boxtally.distributed.ridge import solve_ridge
 from boxtally.functions.dates import month_of, season_label, season_year
 from boxtally.functions.expression import named
@@ -13,7 +13,7 @@ from boxtally.functions.measures import played
 from boxtally.functions.sides import opponent_id
 from boxtally.schema import BIGINT, DOUBLE, TEXT, struct
 from boxtally.sources.landing import no_rows
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import end_of_step, stash
 
 AVERAGE_STRENGTH = 100
 ELO_START = 1500
@@ -89,25 +89,38 @@ def elo_ratings(results: DataFrame, monthly_swing: float = 100) -> DataFrame:
         ),
         "game_month",
     )
+    months, teams = meetings.agg(
+        *named(months="sort_array(collect_set(game_month))", teams="count(DISTINCT team_id)")
+    ).first()
     history = [no_rows(results.sparkSession, ELO_RATINGS)]
-    for (month,) in sorted(meetings.select("game_month").distinct().collect()):
-        of_month = meetings.where(F.col("game_month") == month)
-        moved = _elo_step(history[-1], of_month, monthly_swing)
-        history.append(stash(moved.withColumn("game_month", F.lit(month))))
-    return reduce(DataFrame.unionByName, history).where("games > 0")
+    for step, month in enumerate(months):
+        moved = _elo_step(history[-1], teams, meetings, month, monthly_swing)
+        history.append(end_of_step(moved, step))
+    return reduce(DataFrame.union, history).where("games > 0")
 
 
-def _elo_step(ratings: DataFrame, meetings: DataFrame, swing: float) -> DataFrame:
-    current = ratings.select("team_id", "rating")
-    rated = look_up(meetings, current.toDF("opponent_id", "opposing"), ["opponent_id"])
-    lead = f"coalesce(opposing, {ELO_START}) - coalesce(rating, {ELO_START})"
-    surprises = look_up(rated, current, ["team_id"]).selectExpr(
-        "team_id", "rating", "games", f"score - games / (1 + pow(10, ({lead}) / {ELO_SCALE})) AS surprise"
+def _elo_step(
+    ratings: DataFrame, teams: int, meetings: DataFrame, month: str, swing: float
+) -> DataFrame:
+    """The ratings after one month's meetings. A team that has none is carried over."""
+    own = broadcast_if_few(ratings.selectExpr("team_id", "rating"), teams)
+    rated = (
+        meetings.where(f"game_month = '{month}'")
+        .join(own.toDF("opponent_id", "opposing"), "opponent_id", "left")
+        .join(own, "team_id", "left")
     )
-    carried = current.selectExpr("*", "0L AS games", "0D AS surprise")
+    deficit = f"coalesce(opposing, {ELO_START}) - coalesce(rating, {ELO_START})"
+    surprise = f"score - games / (1 + pow(10, ({deficit}) / {ELO_SCALE})) AS surprise"
     move = f"{float(swing)}D * sum(surprise) / greatest(sum(games), 1)"
     return (
-        surprises.unionByName(carried)
+        rated.selectExpr("team_id", "rating", "games", surprise)
+        .union(ratings.selectExpr("team_id", "rating", "0L", "0D"))
         .groupBy("team_id")
-        .agg(*named(games="sum(games)", rating=f"coalesce(max(rating), {ELO_START}) + {move}"))
+        .agg(
+            *named(
+                game_month=f"'{month}'",
+                games="sum(games)",
+                rating=f"coalesce(max(rating), {ELO_START}) + {move}",
+            )
+        )
     )

@@ -5,9 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from boxtally.distributed.groups import first_rows
 from boxtally.functions.conversions import to_integer
 from boxtally.functions.expression import SqlFunction
-from boxtally.schema import STAGED_ROWS
+from boxtally.schema import KEY, STAGED_ROWS
 
 
 @SqlFunction
@@ -32,6 +33,11 @@ def valid_games(rows: DataFrame) -> DataFrame:
     return rows.where(names_a_game())
 
 
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """The line with the highest ``line_id`` of each game and player."""
+    return first_rows(lines, KEY, "line_id DESC")
+
+
 def lowercase_columns(rows: DataFrame) -> DataFrame:
     """Lower-case the column names. Two that differ only in case are an error."""
     names = [name.lower() for name in rows.columns]

@@ -86,6 +86,28 @@ def pregame_splits(games: DataFrame) -> DataFrame:
     )
 
 
+def split_errors(pregame: DataFrame) -> DataFrame:
+    """How far each average of ``pregame_splits`` missed the points that followed.
+
+    Only games for which all four were known count, so that they are compared on equal terms.
+    """
+    splits = ["season", "last_five", "venue", "opponent"]
+    misses = ", ".join(f"'{split}', {split}_points - points" for split in splits)
+    return (
+        pregame.dropna(subset=["points", *(f"{split}_points" for split in splits)])
+        .selectExpr(f"stack({len(splits)}, {misses}) AS (split, miss)")
+        .groupBy("split")
+        .agg(
+            *named(
+                games="count(*)",
+                bias="avg(miss)",
+                mean_absolute_error="avg(abs(miss))",
+                root_mean_squared_error="sqrt(avg(miss * miss))",
+            )
+        )
+    )
+
+
 def next_games(listings: DataFrame, today: date) -> DataFrame:
     """Each team's first listed game from ``today`` on for which both teams are known."""
     upcoming = valid_games(games_in_window(listings, start=today)).where("team_id IS NOT NULL")

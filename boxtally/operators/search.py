@@ -40,6 +40,11 @@ def order_players(players: DataFrame, collation: str = "UTF8_BINARY") -> DataFra
     return players.orderBy(F.collate(family, collation), F.collate(first, collation), person)
 
 
+def player_index(logs: DataFrame, collation: str = "UTF8_BINARY") -> DataFrame:
+    """Every player as in their latest row, labelled and sorted by name."""
+    return order_players(_labelled(latest_per_player(logs).select(_CARD)), collation)
+
+
 def search_players(logs: DataFrame, term: str) -> DataFrame:
     """The players whose full name contains ``term``, labelled and numbered in name order."""
     matching = (
@@ -84,7 +89,7 @@ def _matches(logs: DataFrame, searches: DataFrame) -> DataFrame:
     offered = stash(spellings.withColumn("name", search_name())).selectExpr(
         "*", f"explode(array_distinct(concat(array(''), {pieces}))) AS fragment"
     )
-    anchors = _rarest_fragments(searches.select("pattern").distinct(), offered)
+    anchors = stash(_rarest_fragments(searches.select("pattern").distinct(), offered))
     fitting = offered.join(anchors, "fragment").where(fits_pattern("name", "pattern"))
     return first_rows(fitting, ["pattern", *PLAYER], LATEST_FIRST)
 
@@ -102,9 +107,9 @@ def _rarest_fragments(patterns: DataFrame, offered: DataFrame) -> DataFrame:
 
 def _listed(matches: DataFrame) -> DataFrame:
     cards = stash(matches.select("pattern", *_CARD))
-    return (
-        OrderedGroups.of(cards, ["pattern"], NAME_ORDER)
-        .numbered("sort_position")
-        .rows()
-        .withColumns({"label": player_label(), "position": position_or_blank()})
-    )
+    in_order = OrderedGroups.of(cards, ["pattern"], NAME_ORDER)
+    return _labelled(in_order.numbered("sort_position").rows())
+
+
+def _labelled(cards: DataFrame) -> DataFrame:
+    return cards.withColumns({"label": player_label(), "position": position_or_blank()})

@@ -1,19 +1,22 @@
-"""Approximate counts and quantiles from summaries that can be merged."""
+"""Distinct counts and quantiles from small summaries that can be merged."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from boxtally.distributed.groups import look_up
+from boxtally.distributed.ordered import OrderedGroups
 from boxtally.functions.dates import month_of, season_label, season_of, season_year
 from boxtally.functions.expression import named
 from boxtally.functions.measures import measure_value
 from boxtally.operators.game_log import played_games
 from boxtally.schema import MEASURES
+from boxtally.sources.scratch import stash
 
 # HyperLogLog sketches with 2 ** 14 buckets: at most 16 KB, with a standard error below 1%.
 SKETCH_BITS = 14
-# A quantile is off by at most one part in this many of the values.
-QUANTILE_ACCURACY = 1000
+PERCENTS = (10, 25, 50, 75, 90, 99)
 
 
 def monthly_summaries(logs: DataFrame) -> DataFrame:
@@ -65,23 +68,33 @@ def active_players(logs: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def stat_quantiles(logs: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
-    """Approximate quantiles of every measure over the played games of each season."""
-    values = played_games(logs).selectExpr(
-        f"{season_year.sql()} AS season",
-        *(f"double({measure_value.sql(name)}) AS {name}" for name in MEASURES),
-    )
-    marks = f"array({', '.join(f'{percent:d}' for percent in percents)})"
-    shares = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
-    seasons = values.groupBy("season").agg(
-        *named(
-            **{f"count_{m}": f"count({m})" for m in MEASURES},
-            **{m: f"percentile_approx({m}, {shares}, {QUANTILE_ACCURACY})" for m in MEASURES},
-        )
+def stat_quantiles(logs: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Quantiles of every measure over the played games of each season.
+
+    Measures take few distinct values, so the summary is simply a count per value. That is quicker
+    to build than a quantile sketch, and exact.
+    """
+    keys = ["season", "nth"]
+    values = ", ".join(f"double({measure_value.sql(name)})" for name in MEASURES)
+    histogram = stash(
+        played_games(logs)
+        .select(*named(season=season_year.sql(), measures=f"array({values})"))
+        .selectExpr("season", "posexplode_outer(measures) AS (nth, value)")
+        .where("value IS NOT NULL")
+        .groupBy(*keys, "value")
+        .agg(*named(ties="count(*)"))
     )
-    cells = ", ".join(f"'{name}', count_{name}, {name}" for name in MEASURES)
+    sizes = histogram.groupBy(keys).agg(*named(value_count="sum(ties)"))
+    cumulative = OrderedGroups.of(histogram, keys, ["value"]).running_sums(at_most="ties").rows()
     return (
-        seasons.selectExpr("season", f"stack({len(MEASURES)}, {cells}) AS (stat, value_count, found)")
-        .selectExpr("*", f"explode(map_from_arrays({marks}, found)) AS (percent, value)")
-        .select(season_label("season").alias("season"), "stat", "percent", "value_count", "value")
+        look_up(cumulative, sizes, keys)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("greatest(percent * value_count, 1) BETWEEN 100 * (at_most - ties) + 1 AND 100 * at_most")
+        .selectExpr(
+            f"{season_label.sql('season')} AS season",
+            f"get(array{tuple(MEASURES)}, nth) AS stat",
+            "percent",
+            "value_count",
+            "value",
+        )
     )

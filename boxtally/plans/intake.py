@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxtally.operators import assembly, responses, schedule, source_health, validation
-from boxtally.plans.defaults import RUN_DATE, warehouse_at
-from boxtally.sources.landing import DataFolder
+from boxtally.jobs.loads import Run
+from boxtally.operators import assembly, audits, responses, schedule, source_health, validation
+from boxtally.plans.defaults import RUN, RUN_DATE, warehouse_at
+from boxtally.sources.data_folder import DataFolder
 from boxtally.sources.scratch import stash
 
 
@@ -24,6 +25,13 @@ def games_to_fetch(
     return schedule.games_to_fetch(game_list, run_date, league_id, season, start)
 
 
+def pending_games(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
+    """List the games that the next incremental load would ask for, with their listed dates."""
+    data = DataFolder(spark, data_dir)
+    start = audits.next_start_date(data.game_logs(missing_ok=True))
+    return schedule.game_dates(run.finished_games(data.game_list(), start))
+
+
 def box_score_player_rows(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -45,6 +53,11 @@ def box_score_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_health.field_drift(DataFolder(spark, data_dir).box_scores())
 
 
+def clean_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the staged rows that are well-formed stat lines, in the stored types."""
+    return validation.sound_rows(validation.check_staged(DataFolder(spark, data_dir).staged_rows()))
+
+
 def load_violations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """File every way in which the staged rows would break the table's key, lengths and types."""
     data = DataFolder(spark, data_dir)
@@ -53,7 +66,7 @@ def load_violations(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each staged batch as accepted, rejected or empty."""
+    """Mark each staged batch as accepted, rejected or empty."""
     data = DataFolder(spark, data_dir)
     return validation.batch_verdicts(data.staged_rows(), data.game_logs())
 
@@ -64,3 +77,11 @@ def ingest_stage_counts(spark: SparkSession, data_dir: str, run_date: date = RUN
     games = schedule.games_in_window(data.game_list(), before=run_date)
     lines = assembly.gather_lines(games, data.box_scores())
     return assembly.stage_counts(data.game_list(), games, lines)
+
+
+def box_score_violations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Name the player rows and rules that would get a league and season's load refused."""
+    data = DataFolder(spark, data_dir)
+    games = schedule.games_in_window(data.game_list(), before=run_date)
+    lines = stash(assembly.gather_lines(games, data.box_scores()))
+    return assembly.violations(lines.where("is_valid"))

@@ -9,6 +9,15 @@ SELECT league_id, season, game_id, game_date, count(*) AS listings,
     count(*) OVER (PARTITION BY league_id, season, game_id) AS dates
 FROM listed WHERE game_id != '' AND game_date < DATE '2026-04-01' GROUP BY 1, 2, 3, 4"""
 
+PENDING_GAMES = f"""
+WITH {LISTED}
+SELECT game_id, list(game_date ORDER BY game_date) AS dates FROM finished
+WHERE league_id = '00' AND season = '2025-26'
+    AND coalesce(game_date > (SELECT max(game_date) FROM player_game_logs), true)
+GROUP BY 1"""
+
+CLEAN_STAGED_ROWS = f"WITH {STAGED} SELECT * EXCLUDE (extras, faulty) FROM kept WHERE NOT faulty"
+
 BOX_SCORE_PLAYER_ROWS = f"""
 WITH {PLAYERS}
 SELECT fetch_id, side, ordinal::INT AS ordinal, {", ".join(PLAYER_FIELDS)} FROM players"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxtally.jobs.loads import MAIN_LEAGUE
 from boxtally.operators import audits, directories, schedule, sketches
 from boxtally.plans.defaults import RUN_DATE, warehouse_at
-from boxtally.sources.landing import DataFolder
+from boxtally.sources.data_folder import DataFolder
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +54,5 @@ def approx_active_players(spark: SparkSession, data_dir: str, days: int = 30) ->
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how each measure is spread over single games, per season."""
+    """Describe how each measure is spread over single games, per season."""
     return sketches.stat_quantiles(DataFolder(spark, data_dir).game_logs())

@@ -1,7 +1,7 @@
 """The results of the exact inventory plans, stated in DuckDB SQL."""
 
 from boxtally.plans.common_sql import LATEST, LINES, LISTED, each
-from boxtally.schema import COUNTS, SHOT_KINDS
+from boxtally.schema import COUNTS, MEASURES, SHOT_KINDS
 
 LOAD_SUMMARY = """
 SELECT count(*) AS total_records, count(DISTINCT game_id) AS unique_games,
@@ -55,3 +55,14 @@ STAT_LINE_AUDIT = f"WITH {LINES} " + " UNION ALL ".join(
     f"SELECT game_id, person_id, '{rule}' AS rule FROM timed WHERE {broken}"
     for rule, broken in _RULES.items()
 )
+
+_VALUES = "SELECT season, '#' AS stat, #::DOUBLE AS value FROM dated WHERE played"
+
+APPROX_STAT_QUANTILES = f"""
+WITH {LINES},
+sorted AS (
+    SELECT season, stat, count(*) AS value_count, list(value ORDER BY value) AS ascending
+    FROM ({each(_VALUES, MEASURES, " UNION ALL ")}) WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT season, stat, mark AS "percent", value_count,
+    ascending[(mark * value_count + 99) // 100] AS value
+FROM (SELECT *, unnest([10, 25, 50, 75, 90, 99]) AS mark FROM sorted)"""

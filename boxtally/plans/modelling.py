@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxtally.models import forecasts, ratings, styles
 from boxtally.operators.teams import game_results
-from boxtally.sources.landing import DataFolder
+from boxtally.sources.data_folder import DataFolder
 
 log = logging.getLogger(__name__)
 

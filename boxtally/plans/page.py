@@ -9,7 +9,7 @@ from boxtally.jobs.reports import publish_player_report
 from boxtally.operators import averages, display, requests, search
 from boxtally.operators import game_log as games
 from boxtally.plans.defaults import OPENING_DAY, warehouse_at
-from boxtally.sources.landing import DataFolder
+from boxtally.sources.data_folder import DataFolder
 from boxtally.sources.scratch import stash
 
 
@@ -24,6 +24,11 @@ def player_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_many(data.game_logs(), data.search_terms())
 
 
+def player_index(spark: SparkSession, data_dir: str, collation: str = "UNICODE") -> DataFrame:
+    """List all players under their latest label, in dictionary order, for browsing."""
+    return search.player_index(DataFolder(spark, data_dir).game_logs(), collation)
+
+
 def game_log(
     spark: SparkSession,
     data_dir: str,

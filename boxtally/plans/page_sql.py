@@ -30,11 +30,17 @@ SELECT term_id, person_id, {_LABEL} AS label,
     row_number() OVER (PARTITION BY term_id {_BY_NAME}) AS sort_position
 FROM found"""
 
+PLAYER_INDEX = f"""
+SELECT person_id, first_name, family_name, team_tricode, coalesce(position, '') AS position,
+    {_LABEL} AS label
+FROM player_game_logs QUALIFY row_number() OVER (PARTITION BY person_id {LATEST}) = 1"""
+
 GAME_LOG = f"""
-WITH {LINES}
+WITH {LINES},
+derived AS (SELECT person_id, game_id, game_number, opponent_tricode, minutes_pg FROM recent)
 SELECT person_id, game_id, game_number::INT AS game_number, game_date, team_tricode AS team,
     opponent_tricode, team_id, home_team_id, minutes, {", ".join(STORED_MEASURES)}, minutes_pg
-FROM recent"""
+FROM player_game_logs JOIN derived USING (person_id, game_id)"""
 
 GAME_LOG_DISPLAY = f"""
 SELECT person_id, game_number, game_date AS "Date", team AS "Team", opponent_tricode AS "Opponent",

@@ -9,7 +9,7 @@ from boxtally.operators import careers, form, seasons, teammates
 from boxtally.operators.game_log import games_since
 from boxtally.operators.schedule import listings_of
 from boxtally.plans.defaults import OPENING_DAY, RUN_DATE
-from boxtally.sources.landing import DataFolder
+from boxtally.sources.data_folder import DataFolder
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,11 @@ def pregame_splits(spark: SparkSession, data_dir: str, since: date = OPENING_DAY
     return form.pregame_splits(games_since(DataFolder(spark, data_dir).game_logs(), since))
 
 
+def pregame_split_errors(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+    """Tell which of the page's four averages comes closest to a player's next score."""
+    return form.split_errors(pregame_splits(spark, data_dir, since))
+
+
 def next_game_previews(
     spark: SparkSession,
     data_dir: str,

@@ -120,6 +120,14 @@ SELECT person_id, game_id, points, count(*) OVER (PARTITION BY person_id {_EARLI
         OVER (PARTITION BY person_id, opponent_tricode {_EARLIER}) AS opponent_points
 FROM spans"""
 
+_ERRORS = """SELECT '#' AS split, count(*) AS games, avg(#_points - points) AS bias,
+    avg(abs(#_points - points)) AS mean_absolute_error,
+    sqrt(avg(pow(#_points - points, 2))) AS root_mean_squared_error FROM known GROUP BY 1"""
+
+PREGAME_SPLIT_ERRORS = f"""
+WITH known AS (FROM ({PREGAME_SPLITS}) WHERE COLUMNS('points') IS NOT NULL)
+{each(_ERRORS, ["season", "last_five", "venue", "opponent"], " UNION ALL ")}"""
+
 NEXT_GAME_PREVIEWS = f"""
 WITH {LINES}, {LISTED},
 upcoming AS (

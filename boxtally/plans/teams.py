@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxtally.operators import teams
 from boxtally.operators.game_log import games_since
 from boxtally.plans.defaults import OPENING_DAY
-from boxtally.sources.landing import DataFolder
+from boxtally.sources.data_folder import DataFolder
 
 
 def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,10 @@
 """Readers for landed files. Every schema is declared, so ids keep their leading zeros."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boxtally import schema
-from boxtally.sources.files import Folder
-
 # CSV landings have a header and quote by doubling. A header that names other columns is an error.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -49,47 +45,3 @@ def run_sql(
 ) -> DataFrame:
     """Run SQL in which ``{logs}`` is the given table and ``:name`` a bound value."""
     return logs.sparkSession.sql(statement, dict(parameters or {}), logs=logs)
-
-
-@dataclass(frozen=True)
-class DataFolder:
-    """A folder that holds each input as ``<name>.<format>``, a file or a folder of files."""
-
-    spark: SparkSession
-    path: str
-    file_format: str = "parquet"
-
-    def location(self, name: str) -> str:
-        return f"{self.path}/{name}.{self.file_format}"
-
-    def has(self, name: str) -> bool:
-        return bool(Folder(self.spark, self.path).matching(f"{name}.{self.file_format}"))
-
-    def game_logs(self, missing_ok: bool = False) -> DataFrame:
-        """The stat lines that earlier loads left, one row per game and player."""
-        if missing_ok and not self.has("player_game_logs"):
-            return no_rows(self.spark, schema.GAME_LOGS)
-        return self._read("player_game_logs", schema.GAME_LOGS)
-
-    def game_list(self) -> DataFrame:
-        """The games of every league and season, usually once for each of their two teams."""
-        return self._read("game_list", schema.GAME_LIST)
-
-    def box_scores(self) -> DataFrame:
-        """Every attempt to fetch a box score, with its JSON payload or its error."""
-        return self._read("box_scores", schema.BOX_SCORES)
-
-    def staged_rows(self) -> DataFrame:
-        """New and corrected stat lines, delivered as text."""
-        return self._read("staged_rows", schema.STAGED_ROWS)
-
-    def stat_requests(self) -> DataFrame:
-        """Which player, start date and opponent each visitor of the stats page asked for."""
-        return self._read("stat_requests", schema.STAT_REQUESTS)
-
-    def search_terms(self) -> DataFrame:
-        """What visitors typed into the player search."""
-        return self._read("search_terms", schema.SEARCH_TERMS)
-
-    def _read(self, name: str, shape: StructType) -> DataFrame:
-        return read_landed(self.spark, self.location(name), shape, self.file_format)

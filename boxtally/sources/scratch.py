@@ -4,9 +4,10 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxtally.sources.files import Folder
+from boxtally.sources.files import NO_SUCCESS_FILE, Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STEPS_PER_STASH = 8
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -39,5 +40,19 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def end_of_step(rows: DataFrame, step: int) -> DataFrame:
+    """Compute the state of an iteration after a step, and cut its lineage.
+
+    A checkpoint is the quicker way, but it keeps Spark's size estimate, which every join multiplies
+    until planning slows down. So every few steps the state is stashed instead.
+    """
+    if step % STEPS_PER_STASH == STEPS_PER_STASH - 1:
+        return stash(rows)
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()

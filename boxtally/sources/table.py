@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from boxtally.functions.expression import named
 from boxtally.schema import TEXT, struct
-from boxtally.sources.files import Folder
+from boxtally.sources.files import NO_SUCCESS_FILE, Folder
 from boxtally.sources.landing import no_rows
 
 # Values of some or all of a table's section columns, such as {"season": "2025-26"}.
@@ -160,7 +160,7 @@ class Table:
         laid_out = rows.selectExpr(*columns, *labels)
         if self._sort_by:
             laid_out = laid_out.sortWithinPartitions(*self._sections, *self._sort_by)
-        laid_out.write.parquet(
+        laid_out.write.options(**NO_SUCCESS_FILE).parquet(
             f"{self._data.path}/{folder}", partitionBy=list(self._sections) or None
         )
         return self._data.matching(folder + self._section_glob())

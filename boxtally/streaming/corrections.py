@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.expression import named
-from boxtally.jobs.staged import latest_versions
 from boxtally.jobs.warehouse import QUARANTINE
+from boxtally.operators.cleaning import latest_versions
 from boxtally.operators.validation import check_staged, faulty_rows, sound_rows
 from boxtally.schema import BIGINT, KEY, STAT_LINE_TYPES, struct
 from boxtally.sources.keyed_table import KeyedTable

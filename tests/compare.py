@@ -24,7 +24,7 @@ def duck(folder: str, sql: str) -> pa.Table:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
