@@ -20,9 +20,10 @@ from boxtally.jobs.warehouse import Warehouse
 from boxtally.plans import intake, inventory, loading, modelling, page, players, teams
 from boxtally.session import build_session
 from boxtally.sources.data_folder import DataFolder
-from boxtally.sources.database import Database, DatabaseTable
-from boxtally.sources.fetch import CONNECTIONS, PAUSE_SECONDS, http_source
+from boxtally.sources.database import TABLE_NAME, Database, DatabaseTable
+from boxtally.sources.fetch import Pace
 from boxtally.sources.landing import FORMAT_OPTIONS, run_sql, stream_landed
+from boxtally.sources.service import Service, http_source
 from boxtally.streaming import corrections, ingest, views
 
 PLANS = {
@@ -91,16 +92,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _live(spark: SparkSession, options: argparse.Namespace) -> int:
     """Refresh a warehouse straight from the statistics service."""
     sources = http_source(options.game_list_url), http_source(options.box_score_url)
+    service = Service(*sources, options.pages, Pace(options.pause, options.connections))
     warehouse = Warehouse(spark, options.warehouse)
-    pace = options.pause, options.connections
-    return _conclude(loads.live_refresh(warehouse, *sources, _run(options), *pace))
+    return _conclude(loads.live_refresh(warehouse, service, _run(options)))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load box scores into a warehouse as they land."""
     data = DataFolder(spark, options.data_dir, options.format)
     responses = stream_landed(spark, data.location("box_scores"), schema.BOX_SCORES, options.format)
-    job = ingest.ingest_responses(responses, data.game_list(), Warehouse(spark, options.warehouse))
+    job = ingest.ingest_responses(responses, data.game_list, Warehouse(spark, options.warehouse))
     job.start(options.every).awaitTermination()
 
 
@@ -114,7 +115,7 @@ def _view(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the game logs to a relational database."""
-    secrets = {key: os.environ[name] for key, name in DATABASE_SECRETS.items() if name in os.environ}
+    secrets = {key: os.environ[name] for key, name in DATABASE_SECRETS.items() if os.getenv(name)}
     table = DatabaseTable(spark, Database(options.jdbc_url, secrets), options.table)
     write = table.append if options.append else table.replace
     write(DataFolder(spark, options.data_dir).game_logs())
@@ -162,8 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, "data_dir", "warehouse", parents=[run, landed])
     load.add_argument("--kind", choices=LOADS, default="daily")
     live = command(_live, "game_list_url", "box_score_url", "warehouse", parents=[run])
-    live.add_argument("--pause", type=float, default=PAUSE_SECONDS)
-    live.add_argument("--connections", type=int, default=CONNECTIONS)
+    live.add_argument("--pages", type=int, default=1, help="of the game list")
+    live.add_argument("--pause", type=float, default=Pace.pause)
+    live.add_argument("--connections", type=int, default=Pace.connections)
     command(_ingest, "data_dir", "warehouse", parents=[landed, repeated])
     jobs = command(_view).add_subparsers(required=True, metavar="VIEW")
     for name, (view, shape) in VIEWS.items():
@@ -171,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(shape=shape)
         _offer_parameters(job, view)
     export = command(_export, "data_dir", "jdbc_url")
-    export.add_argument("--table", default="player_game_logs")
+    export.add_argument("--table", default=TABLE_NAME)
     export.add_argument("--append", action="store_true")
     return parser
 

@@ -27,6 +27,15 @@ def first_rows(
     return first if place else first.drop(number)
 
 
+def having_keys(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in ``wanted``.
+
+    Do this before an outer or anti join to the table. Those would shuffle all of it, whereas here
+    Spark broadcasts the keys as long as they are few.
+    """
+    return look_up(table, wanted.select(keys).distinct(), keys, "left_semi")
+
+
 def look_up(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join rows to a summary of their group. A null key finds the summary of the null group.
 

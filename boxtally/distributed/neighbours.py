@@ -42,7 +42,8 @@ def nearest_neighbours(points: DataFrame, count: int, cell_size: int = CELL_SIZE
     askers = look_up(points, stand_ins, ["point"]).selectExpr("id", "least(id, stand_in) AS asker")
     pairs = _close_pairs(kept, count, cell_size)
     nearest = first_rows(pairs, ["asker"], "distance, neighbour", count, place="place")
-    return look_up(askers, nearest, ["asker"], "inner").select("id", "place", "neighbour", "distance")
+    answered = look_up(askers, nearest, ["asker"], "inner")
+    return answered.select("id", "place", "neighbour", "distance")
 
 
 def _close_pairs(points: DataFrame, count: int, cell_size: int) -> DataFrame:

@@ -120,7 +120,8 @@ class OrderedGroups:
         direction = "ASC" if self.descending else "DESC"
         backwards = ", ".join(f"{name} {direction}" for name in self.order)
         tails = first_rows(self.sliced.where("_goes_on"), [*self.keys, "_slice"], backwards, reach)
-        lent = tails.withColumn("_slice", F.expr(f"explode(sequence(_slice + 1, _slice + {reach}))"))
+        borrowers = F.expr(f"explode(sequence(_slice + 1, _slice + {reach}))")
+        lent = tails.withColumn("_slice", borrowers)
         padded = self.sliced.withColumn("_own", F.lit(True)).unionByName(
             lent.withColumn("_own", F.lit(False))
         )

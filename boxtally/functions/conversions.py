@@ -3,7 +3,9 @@
 A bare cast is too forgiving: it reads ``NaN`` and ``1d`` as numbers and ``2026`` as a date.
 """
 
-from pyspark.sql.types import DataType
+from collections.abc import Mapping
+
+from pyspark.sql.types import DataType, StructType
 
 from boxtally.functions.expression import SqlFunction
 from boxtally.schema import DATE, DOUBLE, TEXT
@@ -54,3 +56,11 @@ def to_type(text: str, kind: DataType) -> str:
     if kind == DOUBLE:
         return to_number.sql(text)
     return to_integer.sql(text, kind.simpleString())
+
+
+def cast_to(shape: StructType, values: Mapping[str, str]) -> list[str]:
+    """SQL for each column of a schema: its expression in ``values`` cast to its type, or null."""
+    return [
+        f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`"
+        for field in shape
+    ]

@@ -28,7 +28,7 @@ def backfill(
     warehouse.violations.record(run, violations(rows))
 
     refused = warehouse.violations.of(run).groupBy(LEAGUE_SEASON).agg(*named(faults="count(*)"))
-    status = "CASE WHEN dated_rows = 0 THEN 'empty' WHEN faults > 0 THEN 'rejected' ELSE 'loaded' END"
+    status = "IF(dated_rows = 0, 'empty', IF(faults > 0, 'rejected', 'loaded'))"
     verdicts = stash(
         stage_counts(game_list, games, lines)
         .join(refused, LEAGUE_SEASON, "left")

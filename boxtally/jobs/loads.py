@@ -10,14 +10,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from boxtally.distributed.groups import having_keys
 from boxtally.functions.dates import season_on
 from boxtally.jobs.warehouse import Warehouse
 from boxtally.operators.assembly import STAGES, gather_lines, rows_to_load, stage_counts, violations
 from boxtally.operators.audits import next_start_date, reload_changes, table_counts
 from boxtally.operators.responses import unreadable_responses
 from boxtally.operators.schedule import game_ids, games_in_window, listings_of
-from boxtally.sources.fetch import CONNECTIONS, PAUSE_SECONDS, Source, fetch_game_list, land_box_scores
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import stash, workspace
+from boxtally.sources.service import Service
 from boxtally.sources.table import Version
 
 log = logging.getLogger(__name__)
@@ -67,14 +68,21 @@ class LoadReport:
         return self.stages["dated_rows"] if self.status == "loaded" else 0
 
 
+@dataclass(frozen=True)
+class _Wanted:
+    """A season's listings, those of them that a load is after, and where its window starts."""
+
+    listings: DataFrame
+    games: DataFrame
+    start: date | None = None
+
+
 def full_refresh(
     warehouse: Warehouse, game_list: DataFrame, responses: DataFrame, run: Run
 ) -> LoadReport:
     """Replace the table with the season's finished games, which also picks up corrections."""
-    load = _Load(warehouse, run, "refresh", run.finished_games(game_list), responses)
-    report = load.assess(game_list)
-    if report.rows_loaded:
-        warehouse.game_logs.replace(load.rows, note={"load": asdict(report)})
+    games = run.finished_games(game_list)
+    report = _load(warehouse, run, "refresh", _Wanted(run.listings(game_list), games), responses)
     log.info("The table holds %s", stored_counts(warehouse))
     return report
 
@@ -82,45 +90,36 @@ def full_refresh(
 def incremental_load(
     warehouse: Warehouse, game_list: DataFrame, responses: DataFrame, run: Run
 ) -> LoadReport:
-    """Append the games after the latest stored date. Earlier games that were missed stay missing."""
+    """Append the games after the latest stored date. Games missed before it stay missing."""
     base = warehouse.game_logs.version()
-    stored = warehouse.game_logs.read(base)
-    start = next_start_date(stored)
-    load = _Load(warehouse, run, "incremental", run.finished_games(game_list, start), responses)
-    return load.append(load.assess(game_list, stored, start), base)
+    start = next_start_date(warehouse.game_logs.read(base))
+    wanted = _Wanted(run.listings(game_list), run.finished_games(game_list, start), start)
+    return _load(warehouse, run, "incremental", wanted, responses, append_to=base)
 
 
 def missing_games_load(
     warehouse: Warehouse, game_list: DataFrame, responses: DataFrame, run: Run
 ) -> LoadReport:
     """Append every finished game that has no stored row, and record those that still have none."""
-    base = warehouse.game_logs.version()
-    stored = warehouse.game_logs.read(base)
-    games = stash(_not_among(run.finished_games(game_list), stored))
-    load = _Load(warehouse, run, "missing", games, responses)
-    report = load.append(load.assess(game_list, stored), base)
-    still_missing = _not_among(games, load.rows) if report.rows_loaded else games
-    warehouse.missing_games.record(report.run, game_ids(still_missing))
+    table = warehouse.game_logs
+    base = table.version()
+    with workspace(warehouse.spark) as keep:
+        games = keep(_not_stored(run.finished_games(game_list), table.read(base)))
+        wanted = _Wanted(run.listings(game_list), games)
+        report = _load(warehouse, run, "missing", wanted, responses, append_to=base)
+        warehouse.missing_games.record(report.run, _not_stored(game_ids(games), table.read()))
     return report
 
 
-def live_refresh(
-    warehouse: Warehouse,
-    game_list_source: Source,
-    box_score_source: Source,
-    run: Run,
-    pause: float = PAUSE_SECONDS,
-    connections: int = CONNECTIONS,
-) -> LoadReport:
+def live_refresh(warehouse: Warehouse, service: Service, run: Run) -> LoadReport:
     """``full_refresh`` straight from the statistics service.
 
     Responses are landed in the warehouse first, so a game whose fetch fails today keeps the rows of
     its last good one.
     """
-    game_list = fetch_game_list(warehouse.spark, game_list_source, run.league_id, run.season)
+    game_list = service.list_games(warehouse.spark, run.league_id, run.season)
     wanted = game_ids(run.finished_games(game_list))
-    landing = warehouse.path("landing/box_scores")
-    responses = land_box_scores(wanted, box_score_source, landing, pause, connections)
+    responses = service.land_box_scores(wanted, warehouse.path("landing/box_scores"))
     return full_refresh(warehouse, game_list, responses, run)
 
 
@@ -143,39 +142,39 @@ def stored_counts(warehouse: Warehouse) -> dict[str, int]:
     return table_counts(warehouse.game_logs.read()).first().asDict()
 
 
-class _Load:
-    """The rows of some wanted games, parsed once and ready to be assessed."""
-
-    def __init__(
-        self, warehouse: Warehouse, run: Run, job: str, games: DataFrame, responses: DataFrame
-    ) -> None:
-        self._warehouse = warehouse
-        self._run = run
-        self._label = run.label(job)
-        self._games = games
-        self._lines = stash(gather_lines(games, responses))
-        self.rows = rows_to_load(self._lines, run.time)
-
-    def assess(
-        self, game_list: DataFrame, stored: DataFrame | None = None, start: date | None = None
-    ) -> LoadReport:
-        """Count the stages, record errors and violations, and decide the load's status."""
-        warehouse, label = self._warehouse, self._label
-        warehouse.fetch_errors.record(label, unreadable_responses(self._lines))
-        warehouse.violations.record(label, violations(self.rows, stored))
-        counts = stage_counts(self._run.listings(game_list), self._games, self._lines).first()
-        stages = {stage: counts[stage] if counts else 0 for stage in STAGES}
-        verdict = "rejected" if warehouse.violations.has_rows(label) else "loaded"
-        status = next((why for stage, why in _EMPTY_AT.items() if not stages[stage]), verdict)
-        report = LoadReport(label, status, start and start.isoformat(), stages)
-        log.log(logging.WARNING if status == "rejected" else logging.INFO, "%s", report)
-        return report
-
-    def append(self, report: LoadReport, base: Version) -> LoadReport:
-        if report.rows_loaded:
-            self._warehouse.game_logs.append(self.rows, base, note={"load": asdict(report)})
-        return report
-
-
-def _not_among(games: DataFrame, rows: DataFrame) -> DataFrame:
-    return games.join(rows.select("game_id").distinct(), "game_id", "left_anti")
+def _load(
+    warehouse: Warehouse,
+    run: Run,
+    job: str,
+    wanted: _Wanted,
+    responses: DataFrame,
+    append_to: Version | None = None,
+) -> LoadReport:
+    """Parse, validate and, if all is well, append to a version of the table or else replace it."""
+    table, label = warehouse.game_logs, run.label(job)
+    with workspace(warehouse.spark) as keep:
+        lines = keep(gather_lines(wanted.games, responses))
+        rows = rows_to_load(lines, run.time)
+        stored = table.read(append_to) if append_to else None
+        warehouse.fetch_errors.record(label, unreadable_responses(lines))
+        warehouse.violations.record(label, violations(rows, stored))
+        report = _report(label, wanted, lines, warehouse.violations.has_rows(label))
+        if report.rows_loaded and append_to:
+            table.append(rows, append_to, note={"load": asdict(report)})
+        elif report.rows_loaded:
+            table.replace(rows, note={"load": asdict(report)})
+    log.log(logging.WARNING if report.status == "rejected" else logging.INFO, "%s", report)
+    return report
+
+
+def _report(label: str, wanted: _Wanted, lines: DataFrame, violated: bool) -> LoadReport:
+    counts = stage_counts(wanted.listings, wanted.games, lines).first()
+    stages = {stage: counts[stage] if counts else 0 for stage in STAGES}
+    verdict = "rejected" if violated else "loaded"
+    status = next((why for stage, why in _EMPTY_AT.items() if not stages[stage]), verdict)
+    return LoadReport(label, status, wanted.start and wanted.start.isoformat(), stages)
+
+
+def _not_stored(games: DataFrame, logs: DataFrame) -> DataFrame:
+    stored = having_keys(logs.select("game_id"), games, ["game_id"]).distinct()
+    return games.join(stored, "game_id", "left_anti")

@@ -30,4 +30,5 @@ def refresh_and_publish(
     if not done or done.run != run.label("refresh"):
         full_refresh(warehouse, game_list, responses, run)
     games = games_since(warehouse.game_logs.read(), since)
-    return warehouse.publish("season_averages", averages(games, PLAYER, last_game_date="max(game_date)"))
+    report = averages(games, PLAYER, last_game_date="max(game_date)")
+    return warehouse.publish("season_averages", report)

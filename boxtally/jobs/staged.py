@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxtally.distributed.groups import having_keys
 from boxtally.functions.expression import named
 from boxtally.jobs.warehouse import Warehouse
 from boxtally.operators.audits import line_values
@@ -13,7 +14,8 @@ from boxtally.operators.cleaning import latest_versions
 from boxtally.operators.validation import check_keys, check_staged, faulty_rows, sound_rows
 from boxtally.schema import GAME_LOGS, KEY, STAT_LINE_COLUMNS
 from boxtally.sources.data_folder import BY_MONTH
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import workspace
+from boxtally.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +36,12 @@ def append_with_quarantine(warehouse: Warehouse, staged: DataFrame, run: str) ->
     """
     table = warehouse.game_logs
     base = table.version()
-    checked = stash(check_keys(check_staged(staged), table.read(base)))
-    warehouse.quarantine.record(run, faulty_rows(checked))
-    kept, sound = checked.agg(*named(kept="count(*)", sound="count_if(size(faults) = 0)")).first()
-    if sound:
-        table.append(sound_rows(checked).withColumnRenamed("received_at", "created_at"), base)
+    with workspace(warehouse.spark) as keep:
+        checked = keep(check_keys(check_staged(staged), table.read(base)))
+        warehouse.quarantine.record(run, faulty_rows(checked))
+        kept, sound = checked.selectExpr("count(*)", "count_if(size(faults) = 0)").first()
+        if sound:
+            table.append(sound_rows(checked).withColumnRenamed("received_at", "created_at"), base)
     report = AppendReport(staged.count() - kept, kept - sound, sound)
     log.info("%s", report)
     return report
@@ -54,15 +57,12 @@ def merge_corrections(warehouse: Warehouse, staged: DataFrame, run: str) -> None
     base = table.version()
     checked = check_staged(staged)
     warehouse.quarantine.record(run, faulty_rows(checked))
-    winners = stash(latest_versions(sound_rows(checked)))
-    changes = stash(_changes(winners, table.read(base)))
-    warehouse.merge_actions.record(run, changes)
-    if changes.isEmpty():
-        return
-    updated = changes.where("action = 'updated'").selectExpr(*KEY, "stored_date AS game_date")
-    months = [row.asDict() for row in updated.select(named(**BY_MONTH)).distinct().collect()]
-    unchanged = table.read_sections(months, base).join(updated, KEY, "left_anti")
-    table.replace_sections(unchanged.unionByName(changes.select(GAME_LOGS.names)), months, base)
+    with workspace(warehouse.spark) as keep:
+        winners = keep(latest_versions(sound_rows(checked)))
+        changes = keep(_changes(winners, table.read(base)))
+        warehouse.merge_actions.record(run, changes)
+        if warehouse.merge_actions.has_rows(run):
+            _write_changes(table, base, changes)
 
 
 def with_merge_actions(warehouse: Warehouse, run: str) -> DataFrame:
@@ -73,8 +73,7 @@ def with_merge_actions(warehouse: Warehouse, run: str) -> DataFrame:
 
 def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning lines that are new or say something other than their stored row."""
-    # Matching on the keys first spares the shuffle of the whole table when the keys are few.
-    old = stored.join(winners.select(KEY), KEY, "left_semi").select(
+    old = having_keys(stored, winners, KEY).select(
         *KEY, *named(stored=line_values.sql(), stored_date="game_date", stored_at="created_at")
     )
     return (
@@ -87,3 +86,10 @@ def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
             "stored_date",
         )
     )
+
+
+def _write_changes(table: Table, base: Version, changes: DataFrame) -> None:
+    updated = changes.where("action = 'updated'").selectExpr(*KEY, "stored_date AS game_date")
+    months = [row.asDict() for row in updated.select(named(**BY_MONTH)).distinct().collect()]
+    unchanged = table.read_sections(months, base).join(updated, KEY, "left_anti")
+    table.replace_sections(unchanged.unionByName(changes.select(GAME_LOGS.names)), months, base)

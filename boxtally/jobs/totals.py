@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from boxtally.distributed.groups import having_keys
 from boxtally.functions.expression import named
 from boxtally.operators.cleaning import latest_versions
 from boxtally.operators.seasons import MAIN_STATS, per_player_season
 from boxtally.operators.validation import check_staged, sound_rows
 from boxtally.schema import BIGINT, DATE, INT, KEY, TEXT, struct
 from boxtally.sources.keyed_table import KeyedTable
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import workspace
 
 PLAYER_SEASON = ["person_id", "season"]
 SUMS = ["games", *MAIN_STATS]
@@ -47,25 +48,31 @@ class SeasonTotals:
         """
         self.build()
         step = self._totals.last_step() + 1
-        offered = stash(latest_versions(sound_rows(check_staged(delivery)).select(COUNTED_LINES.names)))
-        known = self._base.join(offered, KEY, "left_semi").unionByName(
+        lines = sound_rows(check_staged(delivery)).select(COUNTED_LINES.names)
+        with workspace(delivery.sparkSession) as keep:
+            swaps = keep(self._swaps(keep(latest_versions(lines)), step))
+            self._counted.upsert(swaps.select("new.*"), step)
+            self._totals.upsert(self._totals_after(swaps, step), step)
+
+    def _swaps(self, offered: DataFrame, step: int) -> DataFrame:
+        """Each offered line that is the latest so far as ``new``, beside the ``old`` one if any."""
+        known = having_keys(self._base, offered, KEY).unionByName(
             self._counted.read(before=step, keys=offered)
         )
-        old = latest_versions(known).selectExpr(*KEY, "struct(*) AS old")
-        swaps = stash(
+        return (
             offered.selectExpr(*KEY, "struct(*) AS new")
-            .join(old, KEY, "left")
+            .join(latest_versions(known).selectExpr(*KEY, "struct(*) AS old"), KEY, "left")
             .where("old.line_id IS NULL OR old.line_id < new.line_id")
         )
-        signed = swaps.selectExpr("stack(2, new, 1, old, -1) AS (line, sign)").select("line.*", "sign")
-        moves = _signed_totals(signed)
-        moved = (
+
+    def _totals_after(self, swaps: DataFrame, step: int) -> DataFrame:
+        signed = swaps.selectExpr("stack(2, new, 1, old, -1) AS (line, sign)")
+        moves = _signed_totals(signed.select("line.*", "sign"))
+        return (
             moves.unionByName(self._totals.read(before=step, keys=moves))
             .groupBy(PLAYER_SEASON)
             .agg(*named(**{name: f"sum({name})" for name in SUMS}))
         )
-        self._counted.upsert(swaps.select("new.*"), step)
-        self._totals.upsert(moved, step)
 
 
 def _signed_totals(lines: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def forecast_points(logs: DataFrame, cutoff: date) -> Forecast:
     if known.spread:
         regression = LinearRegression(labelCol="points", solver="normal", regParam=0.01)
         estimate = _fitted_sum(regression, examples.where(learning))
-    tested = examples.where(~learning).selectExpr("*", f"greatest({estimate}, 0D) AS predicted_points")
+    predicted = f"greatest({estimate}, 0D) AS predicted_points"
+    tested = examples.where(~learning).selectExpr("*", predicted)
     guesses = {"model": "predicted_points", "training_mean": mean, "player_mean": "own_mean"}
     errors = {f"{name}_error": f"sqrt(avg(pow(points - {g}, 2)))" for name, g in guesses.items()}
     return Forecast(
@@ -110,16 +111,18 @@ def forecast_winners(results: DataFrame, cutoff: date) -> Forecast:
         )
     )
     learning = F.col("game_date") < cutoff
-    share = examples.where(learning).agg(F.expr("coalesce(avg(label), 0.5D)")).first()[0]
-    chance = baseline = f"{share!r}D"
-    if 0 < share < 1:
-        log_odds = _fitted_sum(LogisticRegression(regParam=0.001, tol=1e-5), examples.where(learning))
+    share = examples.where(learning).agg(F.avg("label")).first()[0]
+    chance = baseline = "0.5D" if share is None else f"{share!r}D"
+    if share not in (None, 0, 1):
+        regression = LogisticRegression(regParam=0.001, tol=1e-5)
+        log_odds = _fitted_sum(regression, examples.where(learning))
         chance = f"1 / (1 + exp(-({log_odds})))"
     tested = examples.where(~learning).selectExpr("*", f"{chance} AS home_win_probability")
     guesses = {"model": "home_win_probability", "home_share": baseline}
     errors = {f"{name}_error": f"avg(pow(label - {g}, 2))" for name, g in guesses.items()}
     return Forecast(
-        tested.drop("game_date", "label", "features"), tested.agg(*named(games="count(*)", **errors))
+        tested.drop("game_date", "label", "features"),
+        tested.agg(*named(games="count(*)", **errors)),
     )
 
 
@@ -154,7 +157,8 @@ def _with_history(games: DataFrame) -> DataFrame:
 
 
 def _fitted_sum(estimator: LinearRegression | LogisticRegression, examples: DataFrame) -> str:
-    """Fit a linear model and return its weighted sum as SQL, so that scoring is plain arithmetic."""
+    """Fit a linear model and give its weighted sum as SQL, so that scoring is plain arithmetic."""
     model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-    terms = (f"{float(weight)!r}D * features[{nth}]" for nth, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * features[{nth}]" for nth, weight in enumerate(weights))
     return " + ".join([f"{model.intercept!r}D", *terms])

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from boxtally.distributed.neighbours import nearest_neighbours
 from boxtally.functions.expression import named
 from boxtally.functions.measures import seconds_played
+from boxtally.operators.seasons import MAIN_STATS
 from boxtally.operators.teams import POSITIONS
 from boxtally.sources.scratch import stash
 
-PROFILE_STATS = ["points", "rebounds_total", "assists", "steals", "blocks", "three_pointers_attempted"]
+PROFILE_STATS = [*MAIN_STATS, "steals", "blocks", "three_pointers_attempted"]
 MIN_MINUTES = 100
 
 

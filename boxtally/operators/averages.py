@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from boxtally.functions.expression import named
 from boxtally.functions.measures import measure_units, rounded_mean
 from boxtally.functions.sides import home_away
-from boxtally.operators.game_log import PLAYER, RECENT_GAMES, against, last_games, with_opponent
+from boxtally.operators.game_log import (
+    PLAYER,
+    RECENT_GAMES,
+    RECENT_SPLIT,
+    against,
+    last_games,
+    with_opponent,
+)
 from boxtally.schema import MEASURES
 
 TOTALS = ["games", *(f"{part}_{name}" for name in MEASURES for part in ("total", "count"))]
@@ -75,7 +82,7 @@ def split_averages(games: DataFrame, logs: DataFrame | None = None) -> DataFrame
         .selectExpr("* EXCEPT (opponent_tricode)", f"stack(3, {splits}) AS (split, split_value)")
         .where("split_value IS NOT NULL")
     )
-    lately = last_games(games).selectExpr("*", f"'last_{RECENT_GAMES}' AS split", "'' AS split_value")
+    lately = last_games(games).select("*", *named(split=f"'{RECENT_SPLIT}'", split_value="''"))
     return averages(of_every_game.unionByName(lately), [*PLAYER, "split", "split_value"])
 
 
@@ -88,7 +95,7 @@ def side_by_side(splits: DataFrame) -> DataFrame:
         "season_avg": "split = 'season'",
         "home_avg": "split = 'home_away' AND split_value = 'Home'",
         "away_avg": "split = 'home_away' AND split_value = 'Away'",
-        "last_five_avg": f"split = 'last_{RECENT_GAMES}'",
+        "last_five_avg": f"split = '{RECENT_SPLIT}'",
     }
     first_opponent = "min(struct(split_value, games, avg)) FILTER (WHERE split = 'opponent')"
     return (

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from boxtally.distributed.groups import first_rows
-from boxtally.functions.conversions import to_integer
+from boxtally.functions.conversions import cast_to, to_integer
 from boxtally.functions.expression import SqlFunction
 from boxtally.schema import KEY, STAGED_ROWS
 
@@ -68,12 +68,7 @@ def as_staged_rows(delivery: DataFrame) -> DataFrame:
         values = f"struct({', '.join(map(_quoted, unknown))})"
         as_json = f"to_json({values}, map('ignoreNullFields', 'false'))"
         sources["extras"] = f"map_entries(from_json({as_json}, 'map<string, string>'))"
-    return delivery.selectExpr(
-        *(
-            f"CAST({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
-            for f in STAGED_ROWS
-        )
-    )
+    return delivery.selectExpr(*cast_to(STAGED_ROWS, sources))
 
 
 def _quoted(name: str) -> str:

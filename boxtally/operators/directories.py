@@ -49,7 +49,8 @@ def team_directory(logs: DataFrame) -> DataFrame:
     )
     recency = "struct(game_date, game_id, person_id)"
     latest = {
-        name: f"max_by({name}, {recency}) FILTER (WHERE {name} IS NOT NULL)" for name in TEAM_DETAILS
+        name: f"max_by({name}, {recency}) FILTER (WHERE {name} IS NOT NULL)"
+        for name in TEAM_DETAILS
     }
     teams = sides.groupBy("team_id").agg(
         *named(

@@ -15,6 +15,7 @@ from boxtally.operators.game_log import (
     NEWEST_FIRST,
     PLAYER,
     RECENT_GAMES,
+    RECENT_SPLIT,
     against,
     last_games,
     with_opponent,
@@ -23,7 +24,7 @@ from boxtally.operators.schedule import games_in_window
 
 
 def form_movers(games: DataFrame, places: int = 25) -> DataFrame:
-    """The players whose recent scoring lies furthest ``up`` and ``down`` from their overall mean."""
+    """The players whose recent scoring is furthest ``up`` and ``down`` on their overall mean."""
     overall = games.groupBy(PLAYER).agg(*named(total="sum(points)", scored="count(points)"))
     lately = (
         last_games(games)
@@ -51,16 +52,17 @@ def form_movers(games: DataFrame, places: int = 25) -> DataFrame:
 def hit_rates(games: DataFrame, thresholds: Sequence[int] = (10, 20, 30)) -> DataFrame:
     """How often each player reaches each number of points: overall, by venue and lately."""
     splits = f"stack(2, 'season', IF({at_home.sql()}, 'home', 'away')) AS split"
-    lately = last_games(games).selectExpr("person_id", f"'last_{RECENT_GAMES}' AS split", "points")
+    lately = last_games(games).selectExpr("person_id", f"'{RECENT_SPLIT}' AS split", "points")
     hits = {f"hits_{nth}": f"count_if(points >= {mark:d})" for nth, mark in enumerate(thresholds)}
     cells = ", ".join(f"{mark:d}, games, {name}" for mark, name in zip(thresholds, hits))
+    per_threshold = f"stack({len(hits)}, {cells}) AS (threshold, games, hits)"
     return (
         games.selectExpr("person_id", splits, "points")
         .unionByName(lately)
         .where("points IS NOT NULL")
         .groupBy("person_id", "split")
         .agg(*named(games="count(*)", **hits))
-        .selectExpr("person_id", "split", f"stack({len(hits)}, {cells}) AS (threshold, games, hits)")
+        .selectExpr("person_id", "split", per_threshold)
         .selectExpr("*", "hits / games AS hit_rate")
     )
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.distributed.groups import first_rows, look_up
+from boxtally.distributed.groups import first_rows, having_keys, look_up
 from boxtally.distributed.ordered import OrderedGroups
 from boxtally.functions.expression import named
 from boxtally.functions.measures import decimal_minutes, played
@@ -18,6 +18,7 @@ PLAYER = ["person_id"]
 IN_ORDER_OF_PLAY = ["game_date", "game_id"]
 NEWEST_FIRST = "game_date DESC, game_id DESC"
 RECENT_GAMES = 5
+RECENT_SPLIT = f"last_{RECENT_GAMES}"
 
 
 def games_since(logs: DataFrame, since: date | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def of_players(games: DataFrame, players: DataFrame | Iterable[int] | None) -> D
     if players is None:
         return games
     if isinstance(players, DataFrame):
-        return look_up(games, players.select(PLAYER).distinct(), PLAYER, "left_semi")
+        return having_keys(games, players, PLAYER)
     return games.where(F.col("person_id").isin(list(players)))
 
 

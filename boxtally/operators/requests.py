@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.distributed.groups import first_rows, look_up
+from boxtally.distributed.groups import first_rows, having_keys, look_up
 from boxtally.functions.arrays import count_up_to
 from boxtally.functions.expression import named
 from boxtally.functions.measures import decimal_minutes
@@ -35,7 +35,8 @@ def request_averages(logs: DataFrame, requests: DataFrame, default_since: date)
         .withColumn("since", F.expr(period))
     )
     question = [*SCOPE, "since"]
-    periods = look_up(asked.select(question).distinct(), measure_totals(in_periods, question), question)
+    questions = asked.select(question).distinct()
+    periods = look_up(questions, measure_totals(in_periods, question), question)
     onwards = f"PARTITION BY {', '.join(SCOPE)} ORDER BY since DESC ROWS UNBOUNDED PRECEDING"
     totals = periods.selectExpr(*question, *(f"sum({t}) OVER ({onwards}) AS {t}" for t in TOTALS))
     answers = means_of_totals(totals.where("games > 0"))
@@ -47,7 +48,7 @@ def request_last_games(
 ) -> DataFrame:
     """Each request's newest games. A start date can only shorten its scope's list of them."""
     asked = _normalised(requests, default_since)
-    wanted = look_up(_games_by_scope(logs), asked.select(SCOPE).distinct(), SCOPE, "left_semi")
+    wanted = having_keys(_games_by_scope(logs), asked, SCOPE)
     newest = first_rows(wanted, SCOPE, NEWEST_FIRST, count, place="game_number")
     return (
         look_up(asked, newest, SCOPE, "inner")

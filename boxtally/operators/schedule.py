@@ -70,7 +70,7 @@ def games_to_fetch(
     season: str | None = None,
     start: date | None = None,
 ) -> DataFrame:
-    """The finished games and their dates, with how often and under how many dates each is listed."""
+    """The finished games with their dates, and how often and on how many dates each is listed."""
     games = games_in_window(listings_of(game_list, league_id, season), start, run_date)
     return (
         valid_games(games)

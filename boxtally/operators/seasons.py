@@ -41,7 +41,7 @@ def season_totals(logs: DataFrame) -> DataFrame:
 
 
 def stat_means(logs: DataFrame, stats: Sequence[str]) -> DataFrame:
-    """One row per season, stat and player with values: how many ``games``, and their ``average``."""
+    """Per season, stat and player with values: in how many ``games``, and their ``average``."""
     wide = per_player_season(
         logs,
         **{f"count_{stat}": f"count({stat})" for stat in stats},

@@ -86,10 +86,11 @@ def stat_quantiles(logs: DataFrame, percents: Sequence[int] = PERCENTS) -> DataF
     )
     sizes = histogram.groupBy(keys).agg(*named(value_count="sum(ties)"))
     cumulative = OrderedGroups.of(histogram, keys, ["value"]).running_sums(at_most="ties").rows()
+    wanted_rank = "greatest((percent * value_count + 99) div 100, 1)"
     return (
         look_up(cumulative, sizes, keys)
         .withColumn("percent", F.explode(F.lit(list(percents))))
-        .where("greatest(percent * value_count, 1) BETWEEN 100 * (at_most - ties) + 1 AND 100 * at_most")
+        .where(f"{wanted_rank} BETWEEN at_most - ties + 1 AND at_most")
         .selectExpr(
             f"{season_label.sql('season')} AS season",
             f"get(array{tuple(MEASURES)}, nth) AS stat",

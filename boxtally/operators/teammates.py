@@ -50,7 +50,8 @@ def absence_splits(logs: DataFrame, roster_size: int = ROSTER_SIZE) -> DataFrame
     side is therefore left out of the pairing, and looked up afterwards for the pairs found
     elsewhere. The result is exact, and a side with millions of rows is never joined to itself.
     """
-    rows = logs.where("team_id IS NOT NULL").select(*SIDE, *PLAYER, "points", played().alias("played"))
+    with_team = logs.where("team_id IS NOT NULL")
+    rows = with_team.select(*SIDE, *PLAYER, "points", played().alias("played"))
     rotating = rows.groupBy(PLAYER).agg(*named(did_both="bool_or(played) AND NOT bool_and(played)"))
     teammates = look_up(rows, rotating.where("did_both"), PLAYER, "left_semi").selectExpr(
         *SIDE, "person_id AS teammate_id", "played AS teammate_played"
@@ -65,7 +66,8 @@ def absence_splits(logs: DataFrame, roster_size: int = ROSTER_SIZE) -> DataFrame
     else:
         others = scorers.join(deferred, ["game_id", *PLAYER], "left_anti")
         found = stash(_tally(others.join(teammates, SIDE)))
-        remainder = found.select(_PAIR).join(deferred, PLAYER).join(teammates, [*SIDE, "teammate_id"])
+        open_pairs = found.select(_PAIR).join(deferred, PLAYER)
+        remainder = open_pairs.join(teammates, [*SIDE, "teammate_id"])
         tallies = (
             found.unionByName(_tally(remainder))
             .groupBy(_PAIR)

@@ -69,7 +69,8 @@ def standings(results: DataFrame) -> DataFrame:
         )
     )
     best_first = "struct(0 - win_share AS share, points_against - points_for AS deficit) AS merit"
-    table = OrderedGroups.of(stash(records).selectExpr("*", best_first), ["season"], ["merit", "team_id"])
+    merits = stash(records).selectExpr("*", best_first)
+    table = OrderedGroups.of(merits, ["season"], ["merit", "team_id"])
     return table.numbered("place").rows().drop("merit")
 
 
@@ -155,7 +156,8 @@ def _paired(lines: DataFrame) -> DataFrame:
         for end, pick in (("low", "min_by"), ("high", "max_by"))
         for name, value in details.items()
     }
-    games = lines.groupBy("game_id").agg(*named(teams="count(*)", game_date="max(game_date)", **ends))
+    summary = named(teams="count(*)", game_date="max(game_date)", **ends)
+    games = lines.groupBy("game_id").agg(*summary)
     low, high = (", ".join(f"{end}_{name}" for name in details) for end in ("low", "high"))
     names = "team_id, points, hosts, opponent_id, opponent_points, opponent_hosts"
     return games.where("teams = 2").selectExpr(

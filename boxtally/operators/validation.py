@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.distributed.groups import look_up
+from boxtally.distributed.groups import having_keys, look_up
 from boxtally.functions.conversions import to_day, to_type
 from boxtally.functions.expression import SqlFunction, named
 from boxtally.operators.cleaning import valid_games, valid_players
-from boxtally.schema import DATE, STAT_LINE_TYPES, TEXT, TEXT_LIMITS, struct
+from boxtally.schema import STAT_LINE_TYPES, TEXT, TEXT_LIMITS, struct
 
 FAULT = struct(rule=TEXT, column_name=TEXT, value=TEXT)
 
@@ -58,7 +58,7 @@ def check_keys(
     checks = {"uses > 1": fault.sql("repeated_key")}
     if stored is not None:
         taken = stored.selectExpr("game_id", "person_id AS _person", "true AS taken")
-        uses = uses.join(taken, key, "left")
+        uses = uses.join(having_keys(taken, keyed, key), key, "left")
         checks["taken"] = fault.sql("stored_key")
     clashes = uses.where(" OR ".join(checks)).selectExpr(
         *within, *key, f"{_faults_where(checks)} AS _key_faults"
@@ -79,10 +79,10 @@ def sound_rows(checked: DataFrame) -> DataFrame:
     """The checked text rows that break no rule, in the stored types."""
     # Their text is known to have the right form, so plain casts will do.
     typed = {
-        name: to_day.sql(name) if kind == DATE else f"try_cast(trim({name}) AS {kind.simpleString()})"
+        name: f"try_cast(trim({name}) AS {kind.simpleString()})"
         for name, kind in STAT_LINE_TYPES.items()
         if kind != TEXT
-    }
+    } | {"game_date": to_day.sql("game_date")}
     sound = checked.where("size(faults) = 0").drop("faults", "extras")
     return sound.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in sound.columns))
 
@@ -99,7 +99,7 @@ def batch_verdicts(staged: DataFrame, stored: DataFrame) -> DataFrame:
     kept = checked.groupBy("batch_id").agg(
         *named(kept="count(*)", violating="count_if(size(faults) > 0)")
     )
-    verdict = "CASE WHEN kept = 0 THEN 'empty' WHEN violating > 0 THEN 'rejected' ELSE 'accepted' END"
+    verdict = "IF(kept = 0, 'empty', IF(violating > 0, 'rejected', 'accepted'))"
     return (
         staged.groupBy("batch_id")
         .agg(*named(delivered="count(*)"))

@@ -79,7 +79,9 @@ def ingest_stage_counts(spark: SparkSession, data_dir: str, run_date: date = RUN
     return assembly.stage_counts(data.game_list(), games, lines)
 
 
-def box_score_violations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def box_score_violations(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Name the player rows and rules that would get a league and season's load refused."""
     data = DataFolder(spark, data_dir)
     games = schedule.games_in_window(data.game_list(), before=run_date)

@@ -31,7 +31,8 @@ def game_coverage_audit(
     """Compare the game list with the table to find missing, one-sided and misdated games."""
     data = DataFolder(spark, data_dir)
     listings = schedule.listings_of(data.game_list(), league_id)
-    return audits.game_coverage(data.game_logs(), schedule.games_in_window(listings, before=run_date))
+    finished = schedule.games_in_window(listings, before=run_date)
+    return audits.game_coverage(data.game_logs(), finished)
 
 
 def stat_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

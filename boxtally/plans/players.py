@@ -69,7 +69,9 @@ def pregame_splits(spark: SparkSession, data_dir: str, since: date = OPENING_DAY
     return form.pregame_splits(games_since(DataFolder(spark, data_dir).game_logs(), since))
 
 
-def pregame_split_errors(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+def pregame_split_errors(
+    spark: SparkSession, data_dir: str, since: date = OPENING_DAY
+) -> DataFrame:
     """Tell which of the page's four averages comes closest to a player's next score."""
     return form.split_errors(pregame_splits(spark, data_dir, since))
 

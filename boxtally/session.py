@@ -5,15 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load runs more distinct pieces of generated code than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("boxtally").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("boxtally")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

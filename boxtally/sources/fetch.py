@@ -1,57 +1,41 @@
-"""Ask a remote source for many things from the executors, at a rate that holds for the whole job."""
+"""Ask a remote source from the executors, at a rate that holds for the whole job."""
 
 import time
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxtally.schema import BOX_SCORES, GAME_LIST, TEXT, TIMESTAMP, struct
+from boxtally.schema import BOX_SCORES, TEXT, TIMESTAMP, struct
 from boxtally.sources.files import Folder
 from boxtally.sources.landing import read_landed
-from boxtally.sources.scratch import stash
 
 # Called with the values of one request; returns the response's text or raises. Spark repeats the
 # task of a lost executor, so asking twice must be harmless.
 Source = Callable[..., str | None]
 
-PAUSE_SECONDS = 0.1
-CONNECTIONS = 8
 RESPONSES_PER_BATCH = 200
 
 
-def http_source(
-    url_template: str, headers: Mapping[str, str] | None = None, timeout: float = 60
-) -> Source:
-    """A source that puts a request's values into the ``{}`` places of a URL and reads it."""
+@dataclass(frozen=True)
+class Pace:
+    """At most one successful request per ``pause`` seconds, over all ``connections`` together."""
 
-    def read(*values: object) -> str:
-        url = url_template.format(*(urllib.parse.quote(str(value), safe="") for value in values))
-        request = urllib.request.Request(url, headers=dict(headers or {}))
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.read().decode(response.headers.get_content_charset("utf-8"))
+    pause: float = 0.1
+    connections: int = 8
 
-    return read
 
-
-def fetch_all(
-    requests: DataFrame,
-    source: Source,
-    pause: float = PAUSE_SECONDS,
-    connections: int = CONNECTIONS,
-) -> DataFrame:
+def fetch_all(requests: DataFrame, source: Source, pace: Pace = Pace()) -> DataFrame:
     """Call ``source`` once per row. Gives the first column, ``fetched_at``, ``error``, ``payload``.
 
-    A failure is recorded in its row and not retried. The job as a whole makes at most one
-    successful request per ``pause``, as each of the ``connections`` waits that many pauses.
-    Every action on the result fetches again, so write it before anything else.
+    A failure is recorded in its row and not retried. Every action on the result fetches again, so
+    write it before anything else.
     """
-    asked = requests.schema[0]
+    asked, wait = requests.schema[0], pace.pause * pace.connections
     shape = StructType([asked, *struct(fetched_at=TIMESTAMP, error=TEXT, payload=TEXT)])
 
     def ask(request: dict) -> tuple[datetime, str | None, str | None]:
@@ -60,7 +44,7 @@ def fetch_all(
             payload = source(*request.values())
         except Exception as failure:
             return now, str(failure), None
-        time.sleep(pause * connections)
+        time.sleep(wait)
         return now, None, payload
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,15 +55,11 @@ def fetch_all(
                 columns = map(pa.array, outcomes, (pa.timestamp("us"), pa.string(), pa.string()))
                 yield pa.record_batch([part.column(0), *columns], shape.names)
 
-    return requests.repartition(connections, asked.name).mapInArrow(ask_all, shape)
+    return requests.repartition(pace.connections, asked.name).mapInArrow(ask_all, shape)
 
 
 def land_box_scores(
-    game_ids: DataFrame,
-    source: Source,
-    landing: str,
-    pause: float = PAUSE_SECONDS,
-    connections: int = CONNECTIONS,
+    game_ids: DataFrame, source: Source, landing: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Fetch each game, add responses and errors to the ``landing`` folder, and read all of it.
 
@@ -89,28 +69,7 @@ def land_box_scores(
     last_id = 0
     if Folder(spark, landing).last_matching("*.parquet"):
         last_id = read_landed(spark, landing, BOX_SCORES).agg(F.max("fetch_id")).first()[0] or 0
-    fetched = fetch_all(game_ids, source, pause, connections)
+    fetched = fetch_all(game_ids, source, pace)
     numbered = fetched.withColumn("fetch_id", F.monotonically_increasing_id() + last_id + 1)
     numbered.select(BOX_SCORES.names).write.parquet(landing, mode="append")
     return read_landed(spark, landing, BOX_SCORES)
-
-
-def fetch_game_list(spark: SparkSession, source: Source, league_id: str, season: str) -> DataFrame:
-    """Ask ``source`` for a league's season, and shape its JSON array of games like the game list.
-
-    Nothing can be loaded without the list, so a failure here raises ``OSError``.
-    """
-    request = spark.range(1).select(F.lit(league_id).alias("league_id"), F.lit(season).alias("season"))
-    answer = stash(
-        fetch_all(request, source, pause=0, connections=1).selectExpr(
-            "league_id", "error", "from_json(payload, 'array<map<string, string>>') AS games"
-        )
-    )
-    if failure := answer.where("games IS NULL").select("error").first():
-        raise OSError(f"No game list for {league_id} {season}: {failure.error or 'unreadable'}")
-    return (
-        answer.selectExpr("league_id", "explode(games) AS game")
-        .withColumns({"season": F.lit(season), "game": F.expr("transform_keys(game, (k, v) -> lower(k))")})
-        .selectExpr("*", "game.game_id", "game.game_date", "try_cast(game.team_id AS bigint) AS team_id")
-        .select(GAME_LIST.names)
-    )

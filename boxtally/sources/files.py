@@ -3,6 +3,8 @@
 They go through Hadoop's file system classes, so they work wherever Spark can read and write.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -48,13 +50,26 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def new_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a subfolder with a fresh name, which goes when the application ends."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._system.mkdirs(child)
+        child = self._new_child(prefix)
         self._system.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name, which goes when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(child)
+        return child
+
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}")
 

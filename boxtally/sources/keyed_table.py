@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxtally.distributed.groups import first_rows
+from boxtally.distributed.groups import first_rows, having_keys
 from boxtally.sources.table import Table, Version
 
 STEPS_BEFORE_COMPACTION = 16
@@ -39,7 +39,7 @@ class KeyedTable:
         if before is not None:
             rows = rows.where(f"bigint(step) < {before}")
         if keys is not None:
-            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+            rows = having_keys(rows, keys, self.key)
         if len(steps) > 1:
             rows = first_rows(rows, self.key, "bigint(step) DESC")
         return rows.selectExpr(*self._table.shape.names)
@@ -51,7 +51,9 @@ class KeyedTable:
             self._write(self.read(before=step), settled[-1], instead_of=settled)
         self._write(rows, step, instead_of=[step], note={"step": step})
 
-    def _write(self, rows: DataFrame, step: int, instead_of: list[int], note: dict | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, step: int, instead_of: list[int], note: dict | None = None
+    ) -> None:
         sections = [{"step": str(number)} for number in instead_of]
         numbered = rows.withColumn("step", F.lit(step))
         self._table.replace_sections(numbered, sections, note=note)

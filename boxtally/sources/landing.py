@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from boxtally.functions.conversions import cast_to
+
 # CSV landings have a header and quote by doubling. A header that names other columns is an error.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -15,8 +17,7 @@ FORMAT_OPTIONS = {
 
 def no_rows(spark: SparkSession, shape: StructType) -> DataFrame:
     """An empty table that Spark knows to be empty while it plans."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in shape]
-    return spark.range(0).selectExpr(*nulls).where("false")
+    return spark.range(0).selectExpr(*cast_to(shape, {})).where("false")
 
 
 def read_landed(

@@ -1,6 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).new_temporary_child("boxtally")
+    return Folder(spark, shared_folder(spark)).child_until_exit("boxtally")
 
 
 def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -38,10 +42,14 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage like ``checkpoint``. In addition, later steps read only the columns they
     need, and Spark picks their join strategies from the true size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(scratch_folder(rows.sparkSession), rows, *partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stash`` whose files go when the block ends, for work that ends in a table."""
+    with Folder(spark, shared_folder(spark)).temporary_child("boxtally") as folder:
+        yield partial(_written, folder)
 
 
 def end_of_step(rows: DataFrame, step: int) -> DataFrame:
@@ -56,3 +64,9 @@ def end_of_step(rows: DataFrame, step: int) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def _written(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,9 +12,11 @@ at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from operator import and_, or_
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boxtally.functions.conversions import cast_to
 from boxtally.functions.expression import named
 from boxtally.schema import TEXT, struct
 from boxtally.sources.files import NO_SUCCESS_FILE, Folder
@@ -30,6 +33,8 @@ from boxtally.sources.landing import no_rows
 # Values of some or all of a table's section columns, such as {"season": "2025-26"}.
 Section = Mapping[str, str]
 
+MAX_FOLDERS_PER_SECTION = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -143,6 +148,14 @@ class Table:
             kept += self._write(self._read_seed(base.seed).where(~_within(emptied)))
         self._commit(base, None, kept + written, note)
 
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_SECTION) -> None:
+        """Rewrite the sections that many small appends have scattered over too many folders."""
+        base = self.version()
+        counts = Counter(tuple(section.items()) for section in self.sections(base))
+        if scattered := [dict(section) for section, count in counts.items() if count > max_folders]:
+            rows = self.read_with_sections(base).where(_within(scattered))
+            self.replace_sections(rows.hint("rebalance", *self._sections), scattered, base)
+
     def retired_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which a retention job may clear."""
         current = set(self.version().folders)
@@ -155,7 +168,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write_id=w{uuid4().hex}"
-        columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.shape]
+        columns = cast_to(self.shape, {name: f"`{name}`" for name in self.shape.names})
         labels = [f"string({value}) AS {name}" for name, value in self._sections.items()]
         laid_out = rows.selectExpr(*columns, *labels)
         if self._sort_by:
@@ -190,7 +203,7 @@ def _section_of(folder: str) -> dict[str, str]:
 
 def _within(sections: list[Section]) -> Column:
     tests = (
-        reduce(lambda a, b: a & b, (F.col(name) == value for name, value in section.items()))
+        reduce(and_, (F.col(name) == value for name, value in section.items()), F.lit(True))
         for section in sections
     )
-    return reduce(lambda a, b: a | b, tests, F.lit(False))
+    return reduce(or_, tests, F.lit(False))

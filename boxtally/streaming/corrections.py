@@ -1,7 +1,6 @@
 """Keep the latest version of every stat line over a stream of staged rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxtally.functions.expression import named
 from boxtally.jobs.warehouse import QUARANTINE
@@ -9,7 +8,7 @@ from boxtally.operators.cleaning import latest_versions
 from boxtally.operators.validation import check_staged, faulty_rows, sound_rows
 from boxtally.schema import BIGINT, KEY, STAT_LINE_TYPES, struct
 from boxtally.sources.keyed_table import KeyedTable
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import workspace
 from boxtally.streaming.job import StreamingJob
 
 LATEST_LINES = struct(**STAT_LINE_TYPES, line_id=BIGINT, versions=BIGINT)
@@ -26,11 +25,15 @@ def apply_corrections(staged: DataFrame, path: str) -> StreamingJob:
     quarantine = quarantined_lines(staged.sparkSession, path)
 
     def merge(batch: DataFrame, step: int) -> None:
-        checked = stash(check_staged(batch))
-        quarantine.upsert(faulty_rows(checked), step)
-        arrived = sound_rows(checked).withColumn("versions", F.lit(1)).selectExpr(*LATEST_LINES.names)
-        rivals = arrived.unionByName(table.read(before=step, keys=arrived))
-        counts = rivals.groupBy(KEY).agg(*named(versions="sum(versions)"))
-        table.upsert(latest_versions(rivals.drop("versions")).join(counts, KEY), step)
+        with workspace(batch.sparkSession) as keep:
+            checked = keep(check_staged(batch))
+            quarantine.upsert(faulty_rows(checked), step)
+            arrived = sound_rows(checked).selectExpr(*STAT_LINE_TYPES, "line_id", "1L AS versions")
+            table.upsert(_settled(arrived.unionByName(table.read(before=step, keys=arrived))), step)
 
     return StreamingJob(staged, merge, table.read, f"{path}/progress")
+
+
+def _settled(rivals: DataFrame) -> DataFrame:
+    counts = rivals.groupBy(KEY).agg(*named(versions="sum(versions)"))
+    return latest_versions(rivals.drop("versions")).join(counts, KEY)

@@ -1,12 +1,13 @@
 """Load box scores into the game-log table as they land."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from boxtally.distributed.groups import first_rows
+from boxtally.distributed.groups import first_rows, having_keys
 from boxtally.functions.expression import named
 from boxtally.jobs.warehouse import Warehouse
 from boxtally.operators.assembly import wanted_lines
@@ -14,7 +15,7 @@ from boxtally.operators.schedule import attach_game_date, games_in_window
 from boxtally.operators.validation import FAULT, check_keys, faulty_rows
 from boxtally.schema import BOX_SCORES, KEY, TEXT, struct
 from boxtally.sources.keyed_table import KeyedTable
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import workspace
 from boxtally.streaming.job import StreamingJob
 
 REFUSED_RESPONSES = StructType([*BOX_SCORES, *struct(problem=TEXT, faults=ArrayType(FAULT))])
@@ -27,24 +28,30 @@ def refused_responses(warehouse: Warehouse) -> KeyedTable:
 
 
 def ingest_responses(
-    responses: DataFrame, game_list: DataFrame, warehouse: Warehouse, before: date | None = None
+    responses: DataFrame,
+    read_game_list: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    before: date | None = None,
 ) -> StreamingJob:
     """Append the rows of each response for a listed game, played ``before`` a day if one is given.
 
-    A response is taken whole or not at all. A key keeps the first row that it got, which is also
-    why a replayed batch or a repeated response adds nothing.
+    The game list is read anew for every batch. A response is taken whole or not at all. A key keeps
+    the first row that it got, which is why a replayed batch or a repeated response adds nothing.
     """
-    games = games_in_window(game_list, before=before)
     table, quarantine = warehouse.game_logs, refused_responses(warehouse)
 
     def load(batch: DataFrame, step: int) -> None:
-        lines = stash(attach_game_date(wanted_lines(games, batch), games))
-        refused = stash(_refusals(lines))
-        quarantine.upsert(batch.join(refused, "fetch_id").distinct(), step)
-        base = table.version()
-        accepted = lines.where("is_valid").join(refused, "fetch_id", "left_anti")
-        new = first_rows(accepted, KEY, "fetch_id").join(table.read(base), KEY, "left_anti")
-        table.append(new.withColumnRenamed("fetched_at", "created_at"), base)
+        games = games_in_window(read_game_list(), before=before)
+        with workspace(warehouse.spark) as keep:
+            lines = keep(attach_game_date(wanted_lines(games, batch), games))
+            refused = keep(_refusals(lines))
+            quarantine.upsert(batch.join(refused, "fetch_id").distinct(), step)
+            base = table.version()
+            stored = having_keys(table.read(base), lines, KEY)
+            accepted = lines.where("is_valid").join(refused, "fetch_id", "left_anti")
+            new = first_rows(accepted, KEY, "fetch_id").join(stored, KEY, "left_anti")
+            table.append(new.withColumnRenamed("fetched_at", "created_at"), base)
+        table.compact()
 
     return StreamingJob(responses, load, table.read, f"{table.path}/progress")
 

@@ -23,7 +23,7 @@ from boxtally.sources.keyed_table import KeyedTable
 from boxtally.streaming.job import StreamingJob
 
 
-def season_averages(lines: DataFrame, path: str, since: date) -> StreamingJob:
+def season_averages(lines: DataFrame, path: str, since: date | None = None) -> StreamingJob:
     """Each player's averages in the splits ``Season``, ``Home`` and ``Away``."""
     splits = f"stack(2, 'Season', {home_away.sql()}) AS split"
     key = [*PLAYER, "split"]
@@ -32,7 +32,7 @@ def season_averages(lines: DataFrame, path: str, since: date) -> StreamingJob:
 
 
 def last_games_averages(
-    lines: DataFrame, path: str, since: date, count: int = RECENT_GAMES
+    lines: DataFrame, path: str, since: date | None = None, count: int = RECENT_GAMES
 ) -> StreamingJob:
     """Each player's averages over their newest games, in whatever order the games arrive.
 
@@ -96,7 +96,9 @@ def player_workload(lines: DataFrame, path: str, weeks: int = 4) -> StreamingJob
         .groupBy(key)
         .agg(
             *named(
-                games="count(*)", total_minutes="sum(seconds) / 60", points="sum(coalesce(points, 0))"
+                games="count(*)",
+                total_minutes="sum(seconds) / 60",
+                points="sum(coalesce(points, 0))",
             )
         )
     )

@@ -59,14 +59,14 @@ def payload(game_id: str, home: list | None, away: list | None = None) -> str:
 
 
 def response(
-    fetch_id: int, game_id: str, home: list | None = None, away: list | None = None, **values: object
+    fetch_id: int, game_id: str, home: list | None = None, away: list | None = None, **more: object
 ) -> dict:
     return {
         "fetch_id": fetch_id,
         "game_id": game_id,
         "fetched_at": datetime(2025, 10, 1, 4, fetch_id % 60),
         "payload": payload(game_id, home, away),
-        **values,
+        **more,
     }
 
 

@@ -23,7 +23,8 @@ def duck(folder: str, sql: str) -> pa.Table:
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -14,16 +14,21 @@ import pyarrow.parquet as pq
 from boxtally import schema
 from tests.build import arrow_table
 
+# The first days of the spells in which games are played.
+SPELLS = [date(2025, 9, 26), date(2025, 10, 18), date(2026, 3, 9), date(2026, 3, 25)]
 FIRST_NAMES = ["Orla", "ORKA", "Ada", " Ada", "Émile", "Иван", "a_b", "x%", "b\\", "🏀", "", None]
 FAMILY_NAMES = ["Stone", "stone", "da Silva", "Zed", "O'Hara", "Jordan", "line\nbreak", "", None]
 ODD_MINUTES = ["", None, "0:00", "5:75", "-1:30", " 7 : 05 ", "12", "1:02:03", "3:30\n", "+9:+1"]
 ODD_COUNTS = [None, None, None, -3, 0]
 ODD_SHARES = [None, math.nan, math.inf, -math.inf, 45.5, -0.0, 0.333333]
-ODD_TEXT = ["", " 7 ", "+3", "007", "7.5", "1e3", "NaN", "\t4", "٣", "99999999999", "1d", ".5", None]
+ODD_TEXT = ["", " 7 ", "+3", "007", "7.5", "1e3", "NaN", "\t4", "٣", "9" * 11, "1d", ".5", None]
 ODD_DATES = ["2026-02-30", "TBD", "", None, "20260105", " 2026-01-05"]
 ODD_PAYLOADS = [None, "", "null", "[]", "{}", "<html>", '{"game_id": "1"', "{} x", "{},{}"]
+ODD_FIELDS = [("points", 7.5), ("Points", 1), ("steals", True), ("comment", False), ("new", None)]
+ODD_FIELDS += [("position", "G" * 11), ("team_name", {"a": 1}), ("game_id", [1]), ("person_id", 1)]
 ODD_SIDES = [None, [], [None], [1], "", {}, [[]], [{}]]
-TERMS = ["or_a", "ADA", "a\\_", "%", "_", "\\", "x\\", "\\\\", "\\a", "", None, " ", "É", "ив", ".*"]
+TERMS = ["or_a", "ADA", "a\\_", "%", "_", "\\", "x\\", "\\\\", "\\a"]
+TERMS += ["", None, " ", "É", "ив", ".*"]
 TERMS += ["o'h", "a%e", "e_b", "_ zed", "%%%%a%%%%z", "____________", "ada", "long" * 300, "\\e"]
 
 
@@ -32,13 +37,14 @@ def write_tables(folder: Path, seed: int = 7) -> str:
     games = [_game(random, number) for number in range(150)]
     stored = [game for game in games if game[0] < date(2026, 3, 18) and random.random() < 0.9]
     logs = [_soiled(random, row) for _, rows in stored for row in rows]
+    terms = [{"term_id": nth, "term": term} for nth, term in enumerate(TERMS)]
     tables = {
         "player_game_logs": (logs + _crowded_games(random), schema.GAME_LOGS),
         "game_list": (_listings(random, games), schema.GAME_LIST),
         "box_scores": (_responses(random, games), schema.BOX_SCORES),
         "staged_rows": (_staged(random, games), schema.STAGED_ROWS),
         "stat_requests": (_requests(random), schema.STAT_REQUESTS),
-        "search_terms": ([{"term_id": n, "term": t} for n, t in enumerate(TERMS)], schema.SEARCH_TERMS),
+        "search_terms": (terms, schema.SEARCH_TERMS),
     }
     for name, (rows, shape) in tables.items():
         random.shuffle(rows)
@@ -52,7 +58,7 @@ def _league(game_id: str) -> str:
 
 
 def _game(random: Random, number: int) -> tuple[date, list[dict]]:
-    start = random.choice([date(2025, 9, 26), date(2025, 10, 18), date(2026, 3, 9), date(2026, 3, 25)])
+    start = random.choice(SPELLS)
     day = start + timedelta(days=random.randrange(12))
     home, away = random.sample(range(1, 6), 2)
     rows = [
@@ -60,7 +66,8 @@ def _game(random: Random, number: int) -> tuple[date, list[dict]]:
         for team in (home, away)
         for seat in random.sample(range(7), random.choice([6, 7, 7]))
     ]
-    return day, [*rows, _line(random, f"{number:04d}", day, home, away, random.choice([home, away]), 1)]
+    placeholder = _line(random, f"{number:04d}", day, home, away, random.choice([home, away]), 1)
+    return day, [*rows, placeholder]
 
 
 def _line(
@@ -88,6 +95,10 @@ def _line(
     }
 
 
+def _some_of(random: Random, odd: dict[str, list], share: float) -> dict:
+    return {name: random.choice(values) for name, values in odd.items() if random.random() < share}
+
+
 def _soiled(random: Random, row: dict) -> dict:
     odd = dict.fromkeys(schema.COUNTS, ODD_COUNTS) | dict.fromkeys(schema.PERCENTAGES, ODD_SHARES)
     odd |= dict.fromkeys(["home_team_id", "away_team_id", "created_at"], [None])
@@ -102,7 +113,7 @@ def _soiled(random: Random, row: dict) -> dict:
         "rebounds_offensive": [None, 2**31 - 1],
         "field_goals_made": [None, 2**31 - 1],
     }
-    row = row | {name: random.choice(values) for name, values in odd.items() if random.random() < 0.04}
+    row = row | _some_of(random, odd, 0.04)
     return row | {"minutes": random.choice(ODD_MINUTES)} if random.random() < 0.2 else row
 
 
@@ -171,11 +182,10 @@ def _player_object(random: Random, row: dict) -> str:
     values["game_id"] = random.choice([row["game_id"]] * 40 + ["", None, f"x{row['game_id']}"])
     fields = list(values.items())
     if random.random() < 0.2:
-        fields = [(name.upper(), value) for name, value in random.sample(fields, random.choice([30, 36]))]
+        shuffled = random.sample(fields, random.choice([30, 36]))
+        fields = [(name.upper(), value) for name, value in shuffled]
     if _league(row["game_id"]) == "41" and random.random() < 0.15:
-        faults = [("points", 7.5), ("Points", 1), ("steals", True), ("comment", False), ("new", None)]
-        faults += [("position", "G" * 11), ("team_name", {"a": 1}), ("game_id", [1]), ("person_id", 1)]
-        name, value = random.choice(faults)
+        name, value = random.choice(ODD_FIELDS)
         others = [field for field in fields if field[0] != name or random.random() < 0.2]
         fields = [(name, value), *others]
     return f"{{{', '.join(f'{json.dumps(name)}: {json.dumps(value)}' for name, value in fields)}}}"
@@ -187,13 +197,14 @@ def _staged(random: Random, games: list) -> list[dict]:
     rows = []
     for line_id in range(300):
         source = random.choice(lines)
-        row = {name: str(source[name]) for name in schema.STAT_LINE_COLUMNS if source.get(name) is not None}
+        row = {name: str(source[name]) for name in schema.STAT_LINE_COLUMNS if name in source}
         odd = dict.fromkeys(["points", "team_id", "person_id", "free_throws_percentage"], ODD_TEXT)
         odd |= {"game_date": [*ODD_DATES, "2024-1-5"], "game_id": ["", None], "extras": extras}
         odd |= {"position": ["G" + " " * 10, "🏀" * 10]}
-        row |= {name: random.choice(values) for name, values in odd.items() if random.random() < 0.05}
+        row |= _some_of(random, odd, 0.05)
         received = datetime(2026, 3, 19) + timedelta(hours=random.randrange(320))
-        rows.append(row | {"line_id": line_id, "batch_id": random.randrange(90), "received_at": received})
+        batch = {"batch_id": random.randrange(90), "received_at": received}
+        rows.append(row | batch | {"line_id": line_id})
     return rows
 
 

@@ -6,11 +6,13 @@ from datetime import datetime
 import pytest
 
 from boxtally.jobs.loads import Run, live_refresh
-from boxtally.sources.fetch import fetch_all, http_source, land_box_scores
+from boxtally.sources.fetch import Pace, fetch_all, land_box_scores
+from boxtally.sources.service import Service, http_source
 from tests.build import payload
 from tests.compare import tuples
 
 RUN = Run(datetime(2025, 10, 25, 13))
+QUICK = Pace(pause=0, connections=2)
 
 
 def game_ids(spark, count):
@@ -27,18 +29,18 @@ def test_each_game_is_asked_for_once_and_a_failure_stays_its_own(spark, tmp_path
             raise TimeoutError("timed out")
         return None if game_id == "2" else "🏀"
 
-    first = tuples(land_box_scores(game_ids(spark, 3), source, landing, 0, 2))
+    first = tuples(land_box_scores(game_ids(spark, 3), source, landing, QUICK))
     assert sorted(calls.read_text()) == ["0", "1", "2"]
     outcomes = {game_id: (error, text) for _, game_id, _, error, text in first}
     assert outcomes == {"0": (None, "🏀"), "1": ("timed out", None), "2": (None, None)}
-    both = tuples(land_box_scores(game_ids(spark, 2), source, landing, 0, 2))
+    both = tuples(land_box_scores(game_ids(spark, 2), source, landing, QUICK))
     assert both[:3] == first
     assert len({fetch_id for fetch_id, *_ in both}) == 5
 
 
 def test_the_pause_limits_the_rate_of_the_whole_job(spark):
     games, pause, connections = 20, 0.05, 4
-    fetched = fetch_all(game_ids(spark, games), str, pause, connections)
+    fetched = fetch_all(game_ids(spark, games), str, Pace(pause, connections))
     times = [moment for (moment,) in tuples(fetched, "fetched_at")]
     assert (times[-1] - times[0]).total_seconds() >= (games - connections) * pause
 
@@ -46,20 +48,20 @@ def test_the_pause_limits_the_rate_of_the_whole_job(spark):
 def test_live_refresh_lists_fetches_and_loads(warehouse, tmp_path):
     days = {"a b": "2025-10-22", "lost": "2025-10-23", "tonight": "2025-10-25"}
     listed = [{"GAME_ID": game, "GAME_DATE": day, "TEAM_ID": 1} for game, day in days.items()]
-    (tmp_path / "00-2025-26").write_text(json.dumps(listed * 2))
+    (tmp_path / "00-2025-26-1").write_text(json.dumps(listed[:1] * 2))
+    (tmp_path / "00-2025-26-2").write_text(json.dumps(listed[1:]))
     (tmp_path / "a b").write_text(payload("a b", [1, 0], [2]))
     site = tmp_path.as_uri()
 
     for box_scores in (f"{site}/{{}}", f"{site}/unreachable/{{}}"):
-        sources = http_source(f"{site}/{{}}-{{}}"), http_source(box_scores)
-        report = live_refresh(warehouse, *sources, RUN, pause=0, connections=2)
-        assert report.status == "loaded"
-        assert tuples(warehouse.game_logs.read(), "game_id", "person_id") == [("a b", 1), ("a b", 2)]
+        service = Service(http_source(site + "/{}-{}-{}"), http_source(box_scores), 2, QUICK)
+        assert live_refresh(warehouse, service, RUN).status == "loaded"
+        assert tuples(warehouse.game_logs.read(), "person_id") == [(1,), (2,)]
     assert tuples(warehouse.fetch_errors.read(), "game_id") == [("a b",), ("lost",), ("lost",)]
 
 
 def test_live_refresh_fails_without_a_game_list(warehouse, tmp_path):
     nothing = http_source(f"{tmp_path.as_uri()}/{{}}")
     with pytest.raises(OSError, match="No game list"):
-        live_refresh(warehouse, nothing, nothing, RUN)
+        live_refresh(warehouse, Service(nothing, nothing), RUN)
     assert warehouse.game_logs.version().number == 0

@@ -58,7 +58,11 @@ def test_date_text(spark):
 
 
 def test_calendar(spark):
-    seasons = {date(2025, 10, 1): "2025-26", date(2025, 9, 30): "2024-25", date(2000, 2, 29): "1999-00"}
+    seasons = {
+        date(2025, 10, 1): "2025-26",
+        date(2025, 9, 30): "2024-25",
+        date(2000, 2, 29): "1999-00",
+    }
     assert evaluate(spark, season_of("x"), seasons, DATE) == seasons
     assert {day: season_on(day) for day in seasons} == seasons
     eve = date(2025, 12, 31)

@@ -37,9 +37,10 @@ def keys(*days: int) -> list[tuple]:
 
 
 def test_refresh_takes_the_latest_readable_response_and_reports(run, stored, warehouse):
+    of_no_game, of_another_game = {"person_id": 4, "game_id": ""}, {"person_id": 5, "game_id": "x"}
     responses = [
         response(1, "g21", [1]),
-        response(2, "g21", [3, 0, {"person_id": 4, "game_id": ""}], [{"person_id": 5, "game_id": "x"}]),
+        response(2, "g21", [3, 0, of_no_game], [of_another_game]),
         response(3, "g21", payload="cut off"),
         response(4, "g22", error="timed out"),
     ]
@@ -91,7 +92,7 @@ def test_a_game_with_two_dates_rejects_a_refresh_and_empties_its_preview(run, st
         (LISTINGS, [response(1, "g21", [0])], "no_valid_rows"),
     ],
 )
-def test_nothing_to_load_leaves_the_table_alone(run, stored, warehouse, listings, responses, status):
+def test_an_empty_load_writes_nothing(run, stored, warehouse, listings, responses, status):
     assert run(loads.full_refresh, listings, responses).status == status
     assert warehouse.game_logs.version().number == 1
 
@@ -139,7 +140,8 @@ def test_a_restart_between_refresh_and_publishing_does_not_load_again(run, wareh
 
 
 def test_backfill_keeps_the_old_section_of_a_league_that_turns_bad(run, warehouse):
-    listings = [*LISTINGS, listing("h", "2025-10-01", league_id="41"), listing("i", "TBD", season="x")]
+    others = [listing("h", "2025-10-01", league_id="41"), listing("i", "TBD", season="x")]
+    listings = LISTINGS + others
     run(backfill, listings, [*RESPONSES, response(1, "h", [7])], RUN.time)
     report = run(backfill, listings, [*RESPONSES, response(2, "h", [7, 7])], RUN.time)
     assert tuples(report) == [

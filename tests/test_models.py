@@ -1,6 +1,7 @@
 """Plans without SQL, against brute force, their error bounds or held-out accuracy."""
 
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from boxtally.plans import inventory, modelling, players
 from boxtally.plans.common_sql import LINES, each, season
 from boxtally.plans.teams_sql import RESULTS
 from boxtally.sources.data_folder import DataFolder
+from tests.build import line, table
 from tests.compare import duck, tuples
 
 
@@ -44,7 +46,8 @@ def test_strength_ratings_solve_their_equations(spark, data_dir):
 
 
 def test_elo_ratings_follow_the_months(spark, messy_dir):
-    sql = f"WITH {RESULTS} SELECT strftime(game_date, '%Y-%m'), team_id, opponent_id, margin FROM results"
+    sql = f"""WITH {RESULTS}
+        SELECT strftime(game_date, '%Y-%m'), team_id, opponent_id, margin FROM results"""
     results = records(messy_dir, sql)
     ratings, expected = defaultdict(lambda: 1500.0), []
     for month in sorted({row[0] for row in results}):
@@ -120,7 +123,8 @@ def test_positions_are_inferred_without_the_players_own(spark, sample_dir):
 
 
 def test_points_forecast_beats_both_baselines(spark, sample_dir):
-    forecast = forecasts.forecast_points(DataFolder(spark, sample_dir).game_logs(), modelling.CUTOFF)
+    logs = DataFolder(spark, sample_dir).game_logs()
+    forecast = forecasts.forecast_points(logs, modelling.CUTOFF)
     points, predicted = np.array(tuples(forecast.predictions, "points", "predicted_points")).T
     errors = forecast.errors.first()
     sql = "SELECT count(points) FROM player_game_logs WHERE game_date >= '2026-01-01'"
@@ -142,7 +146,10 @@ def test_winner_forecast_beats_the_share_of_home_wins(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "forecast",
-    [forecasts.forecast_points, lambda logs, day: forecasts.forecast_winners(game_results(logs), day)],
+    [
+        forecasts.forecast_points,
+        lambda logs, day: forecasts.forecast_winners(game_results(logs), day),
+    ],
     ids=["points", "winners"],
 )
 def test_forecasts_do_not_see_the_day_itself_or_later(spark, messy_dir, forecast):
@@ -154,16 +161,30 @@ def test_forecasts_do_not_see_the_day_itself_or_later(spark, messy_dir, forecast
             "minutes": F.expr(f"IF({later}, '1:00', minutes)"),
         }
     )
-    until_then = logs.groupBy("game_id").agg(F.max("game_date").alias("day")).where("day <= '2026-03-13'")
+    days = logs.groupBy("game_id").agg(F.max("game_date").alias("day"))
+    until_then = days.where("day <= '2026-03-13'")
     guesses = []
     for rows in (logs, altered):
-        predictions = forecast(rows, modelling.CUTOFF).predictions.join(until_then, "game_id", "semi")
+        everything = forecast(rows, modelling.CUTOFF).predictions
+        predictions = everything.join(until_then, "game_id", "semi")
         guesses.append({row[:2]: row[-1] for row in tuples(predictions)})
     shared = guesses[0].keys() & guesses[1].keys()
     assert len(shared) > 5
     assert all(guesses[0][key] == pytest.approx(guesses[1][key]) for key in shared)
 
 
+def test_models_cope_with_a_single_game_and_nothing_to_learn_from(spark):
+    side = partial(line, "g", day="2026-02-01", home_team_id=1, away_team_id=2, minutes="120:00")
+    logs = table(spark, [side(1, team_id=1, points=9, position="G"), side(2, team_id=2, points=4)])
+    points = forecasts.forecast_points(logs, modelling.CUTOFF)
+    assert tuples(points.predictions) == [("g", 1, 9, 0.0), ("g", 2, 4, 0.0)]
+    winners = forecasts.forecast_winners(game_results(logs), modelling.CUTOFF)
+    assert tuples(winners.predictions) == [("g", 1, 2, True, 0.5)]
+    assert tuples(styles.archetypes(logs).players, "archetype") == [(0,), (1,)]
+    positions = styles.infer_positions(logs).players.where("predicted_position IN ('C', 'F', 'G')")
+    assert tuples(positions, "person_id", "known_position") == [(1, "G"), (2, None)]
+
+
 def near(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
@@ -174,7 +195,7 @@ def test_estimated_counts(spark, data_dir):
         FROM (SELECT *, unnest(['month', 'season', 'all']) AS level,
             unnest([strftime(game_date, '%Y-%m'), season, 'all']) AS period FROM lines)
         WHERE period IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
-    expected = [(*exact, near(games), near(people)) for *exact, games, people in records(data_dir, sql)]
+    expected = [(*row[:3], *map(near, row[3:])) for row in records(data_dir, sql)]
     assert tuples(inventory.approx_load_summary(spark, data_dir)) == expected
 
 

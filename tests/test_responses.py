@@ -26,7 +26,8 @@ def test_what_counts_as_readable(spark):
     corrupt += ['{"a": NaN}', '{"a": 1,}', *map(home, ["[null]", "[1]", '""', "{}", "[[]]"])]
     cases = dict.fromkeys(corrupt, "corrupt")
     cases |= dict.fromkeys(["{}", home("null"), home("[]"), home("[{}]").upper()], "empty")
-    cases |= {home("[{}]"): "one_sided", f' {{"{HOME_SIDE}": [{{}}], "{AWAY_SIDE}": [{{}}]}}\n': None}
+    cases[home("[{}]")] = "one_sided"
+    cases[f' {{"{HOME_SIDE}": [{{}}], "{AWAY_SIDE}": [{{}}]}}\n'] = None
     problems = tuples(parsed(spark, cases), "fetch_id", "problem")
     assert dict(zip(cases, (problem for _, problem in problems))) == cases
 
@@ -44,7 +45,7 @@ def test_one_bad_value_costs_only_itself(spark):
         (1, "0012", 7, None, 3, "0", None, True, ["bad_value points"]),
         (2, "0012", 8, 1, None, None, None, True, ["unknown_column points", "unknown_column tips"]),
         (3, "", 9, None, None, None, "true", False, ["bad_value jersey_num"]),
-        (4, "0012", None, None, None, None, None, False, ["bad_value person_id", "too_long position"]),
+        (4, "0012", *[None] * 5, False, ["bad_value person_id", "too_long position"]),
     ]
 
 

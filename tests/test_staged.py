@@ -13,7 +13,11 @@ from boxtally.schema import STAGED_ROWS
 from tests.build import Stopped, line, staged, stop_before_commit, table
 from tests.compare import tuples
 
-STORED = [line("old", 1, points=5), line("old", 2, points=6), line("spring", 1, "2025-03-01", points=7)]
+STORED = [
+    line("old", 1, points=5),
+    line("old", 2, points=6),
+    line("spring", 1, "2025-03-01", points=7),
+]
 
 
 def test_append_accounts_for_every_row_and_a_repeat_adds_nothing(spark, warehouse):

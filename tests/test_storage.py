@@ -1,7 +1,9 @@
 """Landed files, scratch space and the two kinds of stored table."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,21 +12,24 @@ from boxtally.schema import INT, TEXT, struct
 from boxtally.sources import keyed_table
 from boxtally.sources.keyed_table import KeyedTable
 from boxtally.sources.landing import run_sql
-from boxtally.sources.scratch import shared_folder, stash
+from boxtally.sources.scratch import shared_folder, stash, workspace
 from boxtally.sources.table import Table
 from tests.build import line, table
 from tests.compare import tuples
 
 SHAPE = struct(name=TEXT, score=INT)
 LANDINGS = {
-    "csv": 'game_id,game_date,league_id,season,team_id\n007,"2026-1-5, late",00,2025-26,1\n,,00,x,\n',
+    "csv": 'game_id,game_date,league_id,season,team_id\n007,"2026-1-5, pm",00,2025-26,1\n,,00,x,\n',
     "json": '{"game_id": "007", "game_date": "2026-1-5", "league_id": "00", "season": "2025-26"}\n',
 }
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda **scores: table(spark, [{"name": n, "score": s} for n, s in scores.items()], SHAPE)
+    def build(**scores):
+        return table(spark, [dict(zip(SHAPE.names, row)) for row in scores.items()], SHAPE)
+
+    return build
 
 
 @pytest.fixture
@@ -49,6 +54,15 @@ def test_stashed_rows_lie_in_the_shared_folder(spark, rows):
     assert all(shared_folder(spark) in path for path in stash(rows(a=1)).inputFiles())
 
 
+def test_a_workspace_removes_its_own_files_and_no_others(spark, rows):
+    lasting = stash(rows(a=1))
+    with workspace(spark) as keep:
+        (file, *_) = keep(rows(b=2)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert tuples(lasting) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -75,6 +89,15 @@ def test_replacing_a_section_leaves_the_files_of_others(scores, rows):
     assert tuples(scores.read_with_sections()) == [("c", 21, "0/2"), ("d", 2, "0/0")]
 
 
+def test_compaction_gathers_only_scattered_sections(scores, rows):
+    for batch in (rows(a=1, z=11), rows(b=2), rows(c=3)):
+        scores.append(batch)
+    tidy = scores.version().folders[1]
+    scores.compact(max_folders=2)
+    assert len(scores.version().folders) == 2 and tidy in scores.version().folders
+    assert tuples(scores.read()) == [("a", 1), ("b", 2), ("c", 3), ("z", 11)]
+
+
 def test_a_seed_is_read_but_never_changed(spark, scores, rows, tmp_path):
     seed = str(tmp_path / "seed")
     rows(a=1, b=11).write.parquet(seed)
