@@ -44,10 +44,12 @@ def player_profiles(logs: DataFrame, **more: str) -> DataFrame:
         .agg(*named(total_minutes=f"sum(seconds) {on_court} / 60", **per_minute, **more))
         .where(f"total_minutes >= {MIN_MINUTES}")
     )
-    moments = rates.agg(*named(**{s: f"array(avg({s}), stddev_pop({s}))" for s in PROFILE_STATS}))
+    moments = rates.selectExpr(
+        *(f"array(avg({s}), IF(min({s}) < max({s}), stddev_pop({s}), 0))" for s in PROFILE_STATS)
+    )
     scores = (
         f"({stat} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for stat, (mean, deviation) in moments.first().asDict().items()
+        for stat, (mean, deviation) in zip(PROFILE_STATS, moments.first())
     )
     return rates.selectExpr("*", f"array({', '.join(scores)}) AS profile")
 

@@ -14,7 +14,13 @@ from boxtally.functions.arrays import count_up_to
 from boxtally.functions.expression import named
 from boxtally.functions.measures import decimal_minutes
 from boxtally.operators.averages import TOTALS, means_of_totals, measure_totals
-from boxtally.operators.game_log import NEWEST_FIRST, RECENT_GAMES, games_since, with_opponent
+from boxtally.operators.game_log import (
+    NEWEST_FIRST,
+    PLAYER,
+    RECENT_GAMES,
+    games_since,
+    with_opponent,
+)
 
 # Whose games a request is about. A null ``versus`` means those against any opponent.
 SCOPE = ["person_id", "versus"]
@@ -23,14 +29,14 @@ SCOPE = ["person_id", "versus"]
 def request_averages(logs: DataFrame, requests: DataFrame, default_since: date) -> DataFrame:
     """The twenty averages for every request that covers any games.
 
-    The start dates asked for a scope divide its games into periods. Every game is added to one
-    period, and an answer is the sum of the periods from its start date on.
+    The start dates asked for a scope divide its games into periods, at most one per calendar day.
+    Every game is added to one period, and an answer is the sum of those from its start date on.
     """
     asked = _normalised(requests, default_since)
     starts = asked.groupBy(SCOPE).agg(*named(starts="sort_array(collect_set(since))"))
     period = f"get(starts, {count_up_to.sql('starts', 'game_date')} - 1)"
     in_periods = (
-        look_up(_games_by_scope(logs), starts, SCOPE, "inner")
+        look_up(_games_by_scope(logs, asked), starts, SCOPE, "inner")
         .where("game_date >= starts[0]")
         .withColumn("since", F.expr(period))
     )
@@ -48,7 +54,7 @@ def request_last_games(
 ) -> DataFrame:
     """Each request's newest games. A start date can only shorten its scope's list of them."""
     asked = _normalised(requests, default_since)
-    wanted = having_keys(_games_by_scope(logs), asked, SCOPE)
+    wanted = having_keys(_games_by_scope(logs, asked), asked, SCOPE)
     newest = first_rows(wanted, SCOPE, NEWEST_FIRST, count, place="game_number")
     return (
         look_up(asked, newest, SCOPE, "inner")
@@ -75,6 +81,9 @@ def _normalised(requests: DataFrame, default_since: date) -> DataFrame:
     return known.select("request_id", "person_id", versus, since).distinct()
 
 
-def _games_by_scope(logs: DataFrame) -> DataFrame:
+def _games_by_scope(logs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The games that some request may cover, once for any opponent and once for their own."""
+    reach = asked.groupBy(PLAYER).agg(*named(earliest="min(since)"))
+    games = look_up(logs, reach, PLAYER, "inner").where("game_date >= earliest")
     scopes = "explode(array_distinct(array(NULL, opponent_tricode))) AS versus"
-    return with_opponent(games_since(logs)).selectExpr("*", scopes)
+    return with_opponent(games, games_since(logs)).selectExpr("*", scopes)

@@ -33,18 +33,18 @@ def monthly_summaries(logs: DataFrame) -> DataFrame:
 
 def estimated_counts(summaries: DataFrame) -> DataFrame:
     """Rows, games and players per month, per season and in all, from ``monthly_summaries``."""
-    periods = f"'month', {month_of.sql('month')}, 'season', {season_of.sql('month')}, 'all', 'all'"
+    periods = f"'month', {month_of.sql('month')}, 'season', {season_of.sql('month')}"
+    counts = named(
+        total_records="coalesce(sum(total_records), 0)",
+        unique_games="hll_sketch_estimate(hll_union_agg(games))",
+        unique_players="hll_sketch_estimate(hll_union_agg(players))",
+    )
     return (
-        summaries.selectExpr("*", f"stack(3, {periods}) AS (level, period)")
-        .where("period IS NOT NULL")
+        summaries.where("month IS NOT NULL")
+        .selectExpr("*", f"stack(2, {periods}) AS (level, period)")
         .groupBy("level", "period")
-        .agg(
-            *named(
-                total_records="sum(total_records)",
-                unique_games="hll_sketch_estimate(hll_union_agg(games))",
-                unique_players="hll_sketch_estimate(hll_union_agg(players))",
-            )
-        )
+        .agg(*counts)
+        .unionByName(summaries.agg(*named(level="'all'", period="'all'"), *counts))
     )
 
 

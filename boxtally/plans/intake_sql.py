@@ -105,3 +105,31 @@ SELECT league_id, season,
     count(*) FILTER (stage = 5) AS fetched_rows, count(*) FILTER (stage = 6) AS player_rows,
     count(*) FILTER (stage = 7) AS valid_rows, count(*) FILTER (stage = 8) AS dated_rows
 FROM stages GROUP BY 1, 2"""
+
+_FIELD_VIOLATIONS = " UNION ALL ".join(
+    f"SELECT fetch_id, side, ordinal, '{rule}', '{name}', {name} FROM texts WHERE {broken}"
+    for rule, name, broken in _VALUE_RULES
+    if name in PLAYER_FIELDS
+)
+
+BOX_SCORE_VIOLATIONS = f"""
+WITH {LISTED}, {PLAYERS},
+offered AS (
+    SELECT league_id, season, game_id, person_id, fetch_id, side, ordinal
+    FROM (SELECT DISTINCT league_id, season, game_id AS asked FROM finished)
+    JOIN latest USING (asked) JOIN players USING (fetch_id)
+    LEFT JOIN finished USING (league_id, season, game_id) WHERE is_valid),
+fields AS (
+    SELECT *, list_contains({PLAYER_FIELDS}, key) AND list_position(keys, key) = nth AS known
+    FROM (SELECT fetch_id, side, ordinal, keys, unnest(keys) AS key, unnest(cells) AS cell,
+        unnest(kinds) AS kind, generate_subscripts(keys, 1) AS nth
+        FROM opened SEMI JOIN (FROM texts WHERE misshapen) USING (fetch_id, side, ordinal))),
+faults AS (
+    SELECT DISTINCT fetch_id, side, ordinal, 'unknown_column' AS rule, key AS column_name,
+        NULL::VARCHAR AS value FROM fields WHERE NOT known
+    UNION ALL SELECT fetch_id, side, ordinal, 'bad_value', key, cell FROM fields
+        WHERE known AND kind IN ('BOOLEAN', 'ARRAY', 'OBJECT')
+    UNION ALL {_FIELD_VIOLATIONS})
+SELECT * EXCLUDE (side, ordinal) FROM offered JOIN faults USING (fetch_id, side, ordinal)
+UNION ALL SELECT * EXCLUDE (side, ordinal), 'repeated_key', '', NULL FROM offered
+QUALIFY count(*) OVER (PARTITION BY league_id, season, game_id, person_id) > 1"""

@@ -1,4 +1,4 @@
-"""Ratings, forecasts and playing styles. How well a model does is written to the log."""
+"""Ratings, forecasts and playing styles. How well a model does is published and logged."""
 
 import logging
 from datetime import date
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxtally.models import forecasts, ratings, styles
 from boxtally.operators.teams import game_results
+from boxtally.plans.defaults import warehouse_at
 from boxtally.sources.data_folder import DataFolder
 
 log = logging.getLogger(__name__)
@@ -29,18 +30,22 @@ def opponent_adjusted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.adjusted_points(DataFolder(spark, data_dir).game_logs())
 
 
-def points_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def points_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, warehouse: str | None = None
+) -> DataFrame:
     """Predict each player's points in the games from a cutoff on."""
     forecast = forecasts.forecast_points(DataFolder(spark, data_dir).game_logs(), cutoff)
-    _report("Points forecast", forecast.errors)
+    _report("points_forecast_errors", forecast.errors, warehouse)
     return forecast.predictions
 
 
-def game_winner_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def game_winner_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, warehouse: str | None = None
+) -> DataFrame:
     """Estimate the home team's chance in the games from a cutoff on."""
     results = game_results(DataFolder(spark, data_dir).game_logs())
     forecast = forecasts.forecast_winners(results, cutoff)
-    _report("Winner forecast", forecast.errors)
+    _report("winner_forecast_errors", forecast.errors, warehouse)
     return forecast.predictions
 
 
@@ -49,20 +54,25 @@ def similar_players(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     return styles.similar_players(DataFolder(spark, data_dir).game_logs(), count)
 
 
-def player_archetypes(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
+def player_archetypes(
+    spark: SparkSession, data_dir: str, count: int = 6, warehouse: str | None = None
+) -> DataFrame:
     """Sort the regular players into playing styles."""
     found = styles.archetypes(DataFolder(spark, data_dir).game_logs(), count)
-    _report("Archetype", found.summary)
+    _report("archetype_profiles", found.summary, warehouse)
     return found.players
 
 
-def position_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_inference(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Infer a position from each regular player's statistics, since the bench has none."""
     found = styles.infer_positions(DataFolder(spark, data_dir).game_logs())
-    _report("Position inference", found.summary)
+    _report("position_accuracy", found.summary, warehouse)
     return found.players
 
 
-def _report(title: str, summary: DataFrame) -> None:
-    for row in summary.collect():
-        log.info("%s: %s", title, row.asDict())
+def _report(name: str, summary: DataFrame, warehouse: str | None) -> None:
+    """Publish and log a model's summary, which has one row or one per archetype."""
+    for row in warehouse_at(summary.sparkSession, warehouse).publish(name, summary).collect():
+        log.info("%s: %s", name, row.asDict())

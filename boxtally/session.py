@@ -28,13 +28,16 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting this value inside the block, unless the session has chosen its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block only."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

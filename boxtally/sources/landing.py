@@ -7,11 +7,18 @@ from pyspark.sql.types import StructType
 
 from boxtally.functions.conversions import cast_to
 
-# CSV landings have a header and quote by doubling. A header that names other columns is an error.
+# CSV landings have a header and quote by doubling. A header that names other columns is an error,
+# and so is a broken line, which would otherwise turn into a row of nulls unnoticed.
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {},
-    "csv": {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"},
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "multiLine": "true",
+    },
 }
 
 

@@ -50,8 +50,8 @@ class Table:
     """A table at ``path``, divided into folders by ``sections``.
 
     ``sections`` maps each folder level to the SQL expression that gives a row's value for it.
-    Files are sorted by ``sort_by``, so that Parquet statistics can skip most of a file when a
-    query filters on those columns.
+    With ``sort_by``, each section's rows are gathered into files of even size and sorted there, so
+    that Parquet statistics can skip most of a file when a query filters on those columns.
     """
 
     def __init__(
@@ -139,11 +139,7 @@ class Table:
             return
         written = self._write(rows)
         emptied = sections or [_section_of(folder) for folder in written]
-        kept = [
-            folder
-            for folder in base.folders
-            if not any(section.items() <= _section_of(folder).items() for section in emptied)
-        ]
+        kept = [folder for folder in base.folders if not _lies_in(folder, emptied)]
         if base.seed:
             kept += self._write(self._read_seed(base.seed).where(~_within(emptied)))
         self._commit(base, None, kept + written, note)
@@ -154,7 +150,7 @@ class Table:
         counts = Counter(tuple(section.items()) for section in self.sections(base))
         if scattered := [dict(section) for section, count in counts.items() if count > max_folders]:
             rows = self.read_with_sections(base).where(_within(scattered))
-            self.replace_sections(rows.hint("rebalance", *self._sections), scattered, base)
+            self.replace_sections(rows, scattered, base)
 
     def retired_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which a retention job may clear."""
@@ -172,7 +168,8 @@ class Table:
         labels = [f"string({value}) AS {name}" for name, value in self._sections.items()]
         laid_out = rows.selectExpr(*columns, *labels)
         if self._sort_by:
-            laid_out = laid_out.sortWithinPartitions(*self._sections, *self._sort_by)
+            gathered = laid_out.hint("rebalance", *self._sections)
+            laid_out = gathered.sortWithinPartitions(*self._sections, *self._sort_by)
         laid_out.write.options(**NO_SUCCESS_FILE).parquet(
             f"{self._data.path}/{folder}", partitionBy=list(self._sections) or None
         )
@@ -201,6 +198,10 @@ def _section_of(folder: str) -> dict[str, str]:
     return {name: unquote(value) for name, _, value in levels}
 
 
+def _lies_in(folder: str, sections: list[Section]) -> bool:
+    return any(section.items() <= _section_of(folder).items() for section in sections)
+
+
 def _within(sections: list[Section]) -> Column:
     tests = (
         reduce(and_, (F.col(name) == value for name, value in section.items()), F.lit(True))

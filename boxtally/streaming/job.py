@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from boxtally.session import default_setting
+from boxtally.session import shuffle_width, using_settings
 from boxtally.sources.keyed_table import KeyedTable
 
 # State never expires here, so it belongs on disk rather than on the executors' heap.
@@ -33,14 +33,23 @@ class StreamingJob:
         table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, key)
         return cls(aggregate, table.upsert, table.read, f"{path}/progress")
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``, or else until all that has landed is done."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run at an interval such as ``"1 minute"``, or else until all that has landed is done.
+
+        The first start fixes over how many ``partitions`` the state is spread, by default the
+        session's shuffle width. Every batch pays for each of them, however little it holds.
+        """
+        spark = self.stream.sparkSession
+        settings = {
+            STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, STATE_STORE),
+            "spark.sql.shuffle.partitions": str(partitions or shuffle_width(spark)),
+        }
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply)
-        with default_setting(self.stream.sparkSession, STATE_STORE_SETTING, STATE_STORE):
+        with using_settings(spark, settings):
             return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process what has landed since the last run, stop, and return the table."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
         return self.read()

@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from boxtally.distributed import ordered
 from boxtally.jobs.warehouse import Warehouse
-from boxtally.session import build_session
+from boxtally.session import build_session, using_settings
 from tests import messy
 
 
@@ -49,19 +50,8 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(using_settings(spark, settings))
 
 
 @pytest.fixture

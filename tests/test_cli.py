@@ -34,7 +34,7 @@ def test_load_then_query_and_export_the_warehouse(spark, landed, warehouse, caps
     main(["sql", warehouse.root, statement, "--bind", "game=g"])
     assert "4202" in capsys.readouterr().out
 
-    database = Database.embedded(spark, "exported")
+    database = Database.embedded(spark)
     main(["export", warehouse.root, database.url])
     assert DatabaseTable(spark, database).read().count() == 2
 
