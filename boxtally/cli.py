@@ -14,15 +14,16 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from boxtally import schema
-from boxtally.jobs import daily, loads
+from boxtally.jobs import daily, loads, staged
 from boxtally.jobs.loads import MAIN_LEAGUE, LoadReport, Run
 from boxtally.jobs.warehouse import Warehouse
+from boxtally.operators.cleaning import as_staged_rows, union_batches
 from boxtally.plans import intake, inventory, loading, modelling, page, players, teams
 from boxtally.session import build_session
 from boxtally.sources.data_folder import DataFolder
 from boxtally.sources.database import TABLE_NAME, Database, DatabaseTable
 from boxtally.sources.fetch import Pace
-from boxtally.sources.landing import FORMAT_OPTIONS, run_sql, stream_landed
+from boxtally.sources.landing import FORMAT_OPTIONS, read_as_delivered, run_sql, stream_landed
 from boxtally.sources.service import Service, http_source
 from boxtally.streaming import corrections, ingest, views
 
@@ -97,6 +98,15 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> int:
     return _conclude(loads.live_refresh(warehouse, service, _run(options)))
 
 
+def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append or merge flat files of stat lines, and quarantine the rows that do not fit."""
+    now = datetime.now()
+    files = (read_as_delivered(spark, path, options.format) for path in options.files)
+    job = staged.merge_corrections if options.merge else staged.append_with_quarantine
+    rows = as_staged_rows(union_batches(files), now)
+    job(Warehouse(spark, options.warehouse), rows, f"stage-{now:%Y%m%dT%H%M%S}")
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load box scores into a warehouse as they land."""
     data = DataFolder(spark, options.data_dir, options.format)
@@ -166,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--pages", type=int, default=1, help="of the game list")
     live.add_argument("--pause", type=float, default=Pace.pause)
     live.add_argument("--connections", type=int, default=Pace.connections)
+    stage = command(_stage, "warehouse", parents=[landed])
+    stage.add_argument("files", nargs="+", help="oldest first")
+    stage.add_argument("--merge", action="store_true", help="also update stored rows")
     command(_ingest, "data_dir", "warehouse", parents=[landed, repeated])
     jobs = command(_view).add_subparsers(required=True, metavar="VIEW")
     for name, (view, shape) in VIEWS.items():

@@ -8,7 +8,7 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from boxtally.distributed.groups import having_keys
 from boxtally.functions.dates import season_on
@@ -17,6 +17,7 @@ from boxtally.operators.assembly import STAGES, gather_lines, rows_to_load, stag
 from boxtally.operators.audits import next_start_date, reload_changes, table_counts
 from boxtally.operators.responses import unreadable_responses
 from boxtally.operators.schedule import game_ids, games_in_window, listings_of
+from boxtally.session import run_together
 from boxtally.sources.scratch import stash, workspace
 from boxtally.sources.service import Service
 from boxtally.sources.table import Version
@@ -156,9 +157,13 @@ def _load(
         lines = keep(gather_lines(wanted.games, responses))
         rows = rows_to_load(lines, run.time)
         stored = table.read(append_to) if append_to else None
-        warehouse.fetch_errors.record(label, unreadable_responses(lines))
-        warehouse.violations.record(label, violations(rows, stored))
-        report = _report(label, wanted, lines, warehouse.violations.has_rows(label))
+        counts, *_ = run_together(
+            warehouse.spark,
+            lambda: stage_counts(wanted.listings, wanted.games, lines).first(),
+            lambda: warehouse.fetch_errors.record(label, unreadable_responses(lines)),
+            lambda: warehouse.violations.record(label, violations(rows, stored)),
+        )
+        report = _report(label, wanted.start, counts, warehouse.violations.has_rows(label))
         if report.rows_loaded and append_to:
             table.append(rows, append_to, note={"load": asdict(report)})
         elif report.rows_loaded:
@@ -167,12 +172,11 @@ def _load(
     return report
 
 
-def _report(label: str, wanted: _Wanted, lines: DataFrame, violated: bool) -> LoadReport:
-    counts = stage_counts(wanted.listings, wanted.games, lines).first()
+def _report(label: str, start: date | None, counts: Row | None, violated: bool) -> LoadReport:
     stages = {stage: counts[stage] if counts else 0 for stage in STAGES}
     verdict = "rejected" if violated else "loaded"
     status = next((why for stage, why in _EMPTY_AT.items() if not stages[stage]), verdict)
-    return LoadReport(label, status, wanted.start and wanted.start.isoformat(), stages)
+    return LoadReport(label, status, start and start.isoformat(), stages)
 
 
 def _not_stored(games: DataFrame, logs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Playing styles from what a player does per minute: look-alikes, archetypes and positions."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -14,6 +14,7 @@ from boxtally.functions.expression import named
 from boxtally.functions.measures import seconds_played
 from boxtally.operators.seasons import MAIN_STATS
 from boxtally.operators.teams import POSITIONS
+from boxtally.session import run_together
 from boxtally.sources.scratch import stash
 
 PROFILE_STATS = [*MAIN_STATS, "steals", "blocks", "three_pointers_attempted"]
@@ -60,14 +61,20 @@ def similar_players(logs: DataFrame, count: int = 5) -> DataFrame:
     return nearest_neighbours(points, count).toDF("person_id", "place", "similar_id", "distance")
 
 
-def archetypes(logs: DataFrame, count: int = 6, seed: int = 1) -> Labelling:
-    """Group the profiles by k-means. The summary has each group's size and mean profile."""
+def archetypes(logs: DataFrame, count: int = 6, starts: int = 3) -> Labelling:
+    """Group the profiles by k-means, keeping the tightest result of several random ``starts``.
+
+    The summary has each group's size and mean profile.
+    """
     profiles = player_profiles(logs).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    count = min(count, profiles.select("profile").distinct().count())
+    if count < 2:
         grouped = profiles.withColumn("archetype", F.lit(0))
     else:
-        k_means = KMeans(k=count, seed=seed, maxIter=60, tol=0.01, predictionCol="archetype")
-        grouped = k_means.fit(profiles).transform(profiles)
+        k_means = partial(KMeans, k=count, maxIter=60, tol=0.01, predictionCol="archetype")
+        fits = (partial(k_means(seed=seed).fit, profiles) for seed in range(starts))
+        models = run_together(logs.sparkSession, *fits)
+        grouped = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     centre = {stat: f"avg(profile[{nth}])" for nth, stat in enumerate(PROFILE_STATS)}
     return Labelling(
         grouped.select("person_id", "total_minutes", "archetype"),

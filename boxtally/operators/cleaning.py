@@ -1,12 +1,14 @@
 """Separate real stat lines from team totals and headers, and line up deliveries."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from boxtally.distributed.groups import first_rows
 from boxtally.functions.conversions import cast_to, to_integer
+from boxtally.functions.dates import wall_time
 from boxtally.functions.expression import SqlFunction
 from boxtally.schema import KEY, STAGED_ROWS
 
@@ -55,15 +57,19 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def as_staged_rows(delivery: DataFrame) -> DataFrame:
+def as_staged_rows(delivery: DataFrame, received_at: datetime) -> DataFrame:
     """Bring a flat delivery with any columns into the shape of the staged rows.
 
     Absent columns become null. Columns that the stored table lacks move into ``extras``, where
-    validation finds them.
+    validation finds them. Lines without a ``line_id`` are numbered in the order they are read.
     """
     delivery = lowercase_columns(delivery)
     unknown = [name for name in delivery.columns if name not in STAGED_ROWS.names]
-    sources = {name: _quoted(name) for name in delivery.columns}
+    sources = {
+        "line_id": "monotonically_increasing_id()",
+        "batch_id": "0",
+        "received_at": wall_time.sql(received_at),
+    } | {name: _quoted(name) for name in delivery.columns}
     if unknown:
         values = f"struct({', '.join(map(_quoted, unknown))})"
         as_json = f"to_json({values}, map('ignoreNullFields', 'false'))"

@@ -7,14 +7,18 @@ come in any case, an unknown field is noticed, and one bad value costs nothing b
 from pyspark.sql import DataFrame
 
 from boxtally.functions.conversions import to_type
+from boxtally.functions.expression import named
 from boxtally.operators.cleaning import names_a_game, names_a_player
-from boxtally.operators.validation import fault, value_faults
-from boxtally.schema import AWAY_SIDE, HOME_SIDE, PLAYER_FIELDS, STAT_LINE_TYPES
+from boxtally.operators.validation import row_faults
+from boxtally.schema import AWAY_SIDE, HOME_SIDE, PLAYER_FIELDS, STAT_LINE_TYPES, TEXT
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'broken')"
 )
+_RESPONSE = ["fetch_id", "asked_game_id", "fetched_at", "error", "problem", "readable"]
+_OBJECT = [*_RESPONSE, "side", "ordinal"]
+
 KNOWN_FIELDS = f"array({', '.join(map(repr, PLAYER_FIELDS))})"
 
 
@@ -60,49 +64,7 @@ def response_lines(parsed: DataFrame) -> DataFrame:
     ``asked_game_id`` is the game that was fetched and ``game_id`` what the object itself says.
     ``is_player`` and ``is_valid`` tell how far the row gets through cleaning.
     """
-    about = ["fetch_id", "asked_game_id", "fetched_at", "error", "problem", "readable"]
-    objects = (
-        parsed.withColumnRenamed("game_id", "asked_game_id")
-        .selectExpr(*about, "players", "home_players", f"{_structured_values()} AS structured")
-        .selectExpr("* EXCEPT (players)", "posexplode_outer(players) AS (nth, player)")
-        .selectExpr(
-            *about,
-            "CASE nth < home_players WHEN true THEN 'home' WHEN false THEN 'away' END AS side",
-            "1 + IF(nth < home_players, nth, nth - home_players) AS ordinal",
-            "map_values(player) AS cells",
-            f"{_irregular_names('map_keys(player)')} AS names",
-            "get(structured, nth) AS structured",
-        )
-    )
-    about += ["side", "ordinal"]
-    aligned = objects.selectExpr(
-        *about,
-        f"{_in_known_order('cells')} AS cells",
-        f"IF(structured IS NULL, NULL, {_in_known_order('structured')}) AS structured",
-        f"{_unknown_field_faults()} AS faults",
-    )
-    text = aligned.selectExpr(
-        *about,
-        f"concat(faults, {_structured_value_faults()}) AS faults",
-        f"get(structured, {PLAYER_FIELDS.index('game_id')}) IS TRUE AS has_odd_game_id",
-        *(
-            f"IF(get(structured, {index}), NULL, get(cells, {index})) AS {name}"
-            for index, name in enumerate(PLAYER_FIELDS)
-        ),
-    )
-    converted = {name: f"typed_{name}" for name in PLAYER_FIELDS}
-    typed = text.selectExpr(
-        "*",
-        f"{names_a_player.sql()} AS is_player",
-        *(f"{to_type.sql(name, STAT_LINE_TYPES[name])} AS {to}" for name, to in converted.items()),
-    )
-    return typed.selectExpr(
-        *about,
-        *(f"{value} AS {name}" for name, value in converted.items()),
-        "is_player",
-        f"is_player AND ({names_a_game.sql()} OR has_odd_game_id) AS is_valid",
-        f"concat(faults, {value_faults.sql(converted)}) AS faults",
-    )
+    return _typed(_in_columns(_player_objects(parsed)))
 
 
 def player_rows(lines: DataFrame) -> DataFrame:
@@ -130,11 +92,33 @@ def _both_sides(body: str) -> str:
     return f"concat({_side(body, HOME_SIDE)}, {_side(body, AWAY_SIDE)})"
 
 
-def _structured_values() -> str:
-    """For each player and value, whether it is a JSON boolean, array or object.
+def _player_objects(parsed: DataFrame) -> DataFrame:
+    """One row per object, with its values in ``cells``.
+
+    ``names`` holds the lower-cased field names. It is null for the usual object, which has exactly
+    the known fields in order and so needs no lookups.
+    """
+    lowered = f"nullif(transform(map_keys(player), name -> lower(name)), {KNOWN_FIELDS})"
+    return (
+        parsed.withColumnRenamed("game_id", "asked_game_id")
+        .selectExpr(*_RESPONSE, "players", "home_players", f"{_structured_cells()} AS structured")
+        .selectExpr("* EXCEPT (players)", "posexplode_outer(players) AS (nth, player)")
+        .selectExpr(
+            *_RESPONSE,
+            "CASE nth < home_players WHEN true THEN 'home' WHEN false THEN 'away' END AS side",
+            "1 + IF(nth < home_players, nth, nth - home_players) AS ordinal",
+            "map_values(player) AS cells",
+            f"IF(map_keys(player) = {KNOWN_FIELDS}, NULL, {lowered}) AS names",
+            "get(structured, nth) AS structured",
+        )
+    )
+
+
+def _structured_cells() -> str:
+    """For each player and cell, whether it is a JSON boolean, array or object.
 
     Once read as text these look like strings with the same content. The rare payload with such a
-    value is parsed a second time, keeping the JSON types; for all others this is null.
+    cell is parsed a second time, keeping the JSON types; for all others this is null.
     """
     looks_so = "startswith(cell, '[') OR startswith(cell, '{') OR cell IN ('true', 'false')"
     suspect = f"exists(players, p -> exists(map_values(p), cell -> cell >= '[' AND ({looks_so})))"
@@ -144,24 +128,39 @@ def _structured_values() -> str:
     return f"IF({suspect}, {flags}, NULL)"
 
 
-def _irregular_names(names: str) -> str:
-    """The lower-cased field names, or null for the usual object with the known ones in order."""
-    lowered = f"nullif(transform({names}, name -> lower(name)), {KNOWN_FIELDS})"
-    return f"IF({names} = {KNOWN_FIELDS}, NULL, {lowered})"
-
-
-def _in_known_order(values: str) -> str:
-    first_mention = f"get({values}, int(array_position(names, known)) - 1)"
-    return f"IF(names IS NULL, {values}, transform({KNOWN_FIELDS}, known -> {first_mention}))"
+def _in_columns(objects: DataFrame) -> DataFrame:
+    """Give each known field a text column from its first mention, and list the ``unknown`` ones."""
 
+    def in_known_order(values: str) -> str:
+        first_mention = f"get({values}, int(array_position(names, known)) - 1)"
+        reordered = f"transform({KNOWN_FIELDS}, known -> {first_mention})"
+        return f"IF(names IS NULL OR {values} IS NULL, {values}, {reordered}) AS {values}"
 
-def _unknown_field_faults() -> str:
     is_unknown = f"NOT array_contains({KNOWN_FIELDS}, name) OR array_position(names, name) <= nth"
-    unknown = f"array_distinct(filter(coalesce(names, array()), (name, nth) -> {is_unknown}))"
-    return f"transform({unknown}, name -> {fault.sql('unknown_column', 'name')})"
-
-
-def _structured_value_faults() -> str:
-    entry = fault.sql("bad_value", f"get({KNOWN_FIELDS}, nth)", "get(cells, nth)")
-    entries = f"transform(structured, (flag, nth) -> IF(flag, {entry}, NULL))"
-    return f"coalesce(array_compact({entries}), array())"
+    aligned = objects.selectExpr(
+        *_OBJECT,
+        in_known_order("cells"),
+        in_known_order("structured"),
+        f"filter(names, (name, nth) -> {is_unknown}) AS unknown",
+    )
+    columns = (f"get(cells, {nth}) AS {name}" for nth, name in enumerate(PLAYER_FIELDS))
+    return aligned.selectExpr("* EXCEPT (cells)", *columns)
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    """Convert the columns, and note a fault wherever that loses a value."""
+    converted, numbers = {}, {}
+    for nth, name in enumerate(PLAYER_FIELDS):
+        if STAT_LINE_TYPES[name] == TEXT:
+            converted[name] = f"IF(get(structured, {nth}), NULL, {name})"
+        else:
+            converted[name] = f"typed_{name}"
+            numbers[f"typed_{name}"] = to_type.sql(name, STAT_LINE_TYPES[name])
+    both = text.select("*", *named(is_player=names_a_player.sql(), **numbers))
+    return both.selectExpr(
+        *_OBJECT,
+        *(f"{value} AS {name}" for name, value in converted.items()),
+        "is_player",
+        f"is_player AND {names_a_game.sql()} AS is_valid",
+        f"{row_faults.sql(converted, 'unknown')} AS faults",
+    )

@@ -20,32 +20,27 @@ FAULT = struct(rule=TEXT, column_name=TEXT, value=TEXT)
 
 
 @SqlFunction
-def fault(rule: str, column: str = "''", value: str = "string(NULL)") -> str:
-    """One element of ``faults``."""
-    return f"named_struct('rule', '{rule}', 'column_name', {column}, 'value', {value})"
-
+def row_faults(converted: Mapping[str, str], unknown: str) -> str:
+    """The faults that a row of text shows on its own.
 
-@SqlFunction
-def value_faults(converted: Mapping[str, str]) -> str:
-    """The faults of text columns that are too long, or whose ``converted`` value is lost."""
+    ``converted`` gives each column's value in the stored type, and ``unknown`` the array of names
+    that were delivered besides.
+    """
     checks = {}
     for name, value in converted.items():
-        if STAT_LINE_TYPES[name] != TEXT:
-            lost = f"{name} IS NOT NULL AND {value} IS NULL"
-            checks[lost] = fault.sql("bad_value", f"'{name}'", name)
-        elif name in TEXT_LIMITS:
-            too_long = f"length({name}) > {TEXT_LIMITS[name]}"
-            checks[too_long] = fault.sql("too_long", f"'{name}'", name)
-    return _faults_where(checks)
+        checks[f"{name} IS NOT NULL AND {value} IS NULL"] = _fault("bad_value", f"'{name}'", name)
+        if name in TEXT_LIMITS:
+            checks[f"length({value}) > {TEXT_LIMITS[name]}"] = _fault("too_long", f"'{name}'", name)
+    names = f"array_distinct(coalesce({unknown}, array()))"
+    unknown_columns = f"transform({names}, name -> {_fault('unknown_column', 'name')})"
+    return f"concat({_faults_where(checks)}, {unknown_columns})"
 
 
 def check_staged(staged: DataFrame) -> DataFrame:
     """The staged rows that are stat lines, unchanged, with the faults each shows on its own."""
-    names = "transform(coalesce(extras.name, array()), name -> lower(coalesce(name, '')))"
-    unknown = f"transform(array_distinct({names}), name -> {fault.sql('unknown_column', 'name')})"
     converted = {name: to_type.sql(name, kind) for name, kind in STAT_LINE_TYPES.items()}
-    faults = f"concat({value_faults.sql(converted)}, {unknown})"
-    return valid_games(valid_players(staged)).selectExpr("*", f"{faults} AS faults")
+    unknown = "transform(extras.name, name -> lower(coalesce(name, '')))"
+    return valid_games(valid_players(staged)).withColumn("faults", row_faults(converted, unknown))
 
 
 def check_keys(
@@ -55,11 +50,11 @@ def check_keys(
     key = ["game_id", "_person"]
     keyed = rows.withColumn("_person", F.expr("try_cast(person_id AS bigint)"))
     uses = keyed.groupBy(*within, *key).agg(*named(uses="count(*)"))
-    checks = {"uses > 1": fault.sql("repeated_key")}
+    checks = {"uses > 1": _fault("repeated_key")}
     if stored is not None:
         taken = stored.selectExpr("game_id", "person_id AS _person", "true AS taken")
         uses = uses.join(having_keys(taken, keyed, key), key, "left")
-        checks["taken"] = fault.sql("stored_key")
+        checks["taken"] = _fault("stored_key")
     clashes = uses.where(" OR ".join(checks)).selectExpr(
         *within, *key, f"{_faults_where(checks)} AS _key_faults"
     )
@@ -109,6 +104,10 @@ def batch_verdicts(staged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _fault(rule: str, column: str = "''", value: str = "string(NULL)") -> str:
+    return f"named_struct('rule', '{rule}', 'column_name', {column}, 'value', {value})"
+
+
 def _faults_where(checks: dict[str, str]) -> str:
     found = ", ".join(f"IF({broken}, {entry}, NULL)" for broken, entry in checks.items())
     return f"IF({' OR '.join(checks)}, array_compact(array({found})), array())"

@@ -1,4 +1,4 @@
-"""Readers for landed files. Every schema is declared, so ids keep their leading zeros."""
+"""Readers for landed files. No type is ever guessed, so ids keep their leading zeros."""
 
 from collections.abc import Mapping
 
@@ -34,6 +34,12 @@ def read_landed(
     return spark.read.load(path, file_format, shape, **FORMAT_OPTIONS[file_format])
 
 
+def read_as_delivered(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read files with whatever columns they have. Values in text formats stay text."""
+    options = FORMAT_OPTIONS[file_format] | {"primitivesAsString": "true"}
+    return spark.read.load(path, file_format, **options)
+
+
 def stream_landed(
     spark: SparkSession,
     folder: str,

@@ -44,6 +44,15 @@ def test_a_rejected_load_exits_with_failure(landed, warehouse):
     assert main([*arguments, *RUN_TIME]) == 1
 
 
+def test_flat_files_with_differing_columns_are_merged_in_order(warehouse, tmp_path):
+    first, second = tmp_path / "first.csv", tmp_path / "second.csv"
+    first.write_text("GAME_ID,PERSON_ID,POINTS\n007,1,5\n007,2,lots\n007,0,5\n")
+    second.write_text("person_id,game_id,points,assists\n1,007,6,1\n")
+    main(["stage", warehouse.root, str(first), str(second), "--format", "csv", "--merge"])
+    assert tuples(warehouse.game_logs.read(), "game_id", "points", "assists") == [("007", 6, 1)]
+    assert tuples(warehouse.quarantine.read(), "points") == [("lots",)]
+
+
 def test_streaming_commands_catch_up_and_stop(landed, warehouse, capsys):
     main(["ingest", landed, warehouse.root])
     assert tuples(warehouse.game_logs.read(), "person_id") == [(1,), (2,)]

@@ -1,6 +1,6 @@
 """Parsing and cleaning. The broken payloads and values are made up for these tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -68,7 +68,7 @@ def test_a_game_gets_each_distinct_listed_date(spark):
 def test_deliveries_stack_by_name_and_unknown_columns_are_reported(spark):
     first = spark.sql("SELECT 1L AS line_id, '01' AS GAME_ID, 5 AS Person_Id, 12 AS points")
     second = spark.sql("SELECT 0 AS person_id, '01' AS game_id, 2L AS line_id, 3 AS `Tip.Ins`")
-    stacked = cleaning.as_staged_rows(cleaning.union_batches([first, second]))
+    stacked = cleaning.as_staged_rows(cleaning.union_batches([first, second]), datetime(2026, 1, 1))
     assert tuples(stacked, "line_id", "game_id", "points", "extras.value") == [
         (1, "01", "12", [None]),
         (2, "01", None, ["3"]),
