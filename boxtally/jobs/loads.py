@@ -8,7 +8,7 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from boxtally.distributed.groups import having_keys
 from boxtally.functions.dates import season_on
@@ -46,9 +46,11 @@ class Run:
         return f"{job}-{self.league_id}-{self.season}-{self.time:%Y%m%dT%H%M%S}"
 
     def listings(self, game_list: DataFrame) -> DataFrame:
+        """The game list's rows for this run's league and season."""
         return listings_of(game_list, self.league_id, self.season)
 
     def finished_games(self, game_list: DataFrame, start: date | None = None) -> DataFrame:
+        """The listings dated before the day of the run, and from ``start`` on if it is given."""
         return games_in_window(self.listings(game_list), start, self.time.date())
 
 
@@ -56,10 +58,12 @@ class Run:
 class LoadReport:
     """How a load went. ``run`` names its rows in the warehouse's fetch errors and violations.
 
-    ``status`` is ``no_games``, ``no_rows``, ``no_valid_rows``, ``rejected`` or ``loaded``.
+    ``status`` is ``no_games``, ``no_rows``, ``no_valid_rows``, ``rejected`` or ``loaded``. Dates
+    are ISO text, since the report is stored as JSON.
     """
 
     run: str
+    run_date: str
     status: str
     start_date: str | None
     stages: dict[str, int]
@@ -89,13 +93,17 @@ def full_refresh(
 
 
 def incremental_load(
-    warehouse: Warehouse, game_list: DataFrame, responses: DataFrame, run: Run
+    warehouse: Warehouse,
+    game_list: DataFrame,
+    responses: DataFrame,
+    run: Run,
+    job: str = "incremental",
 ) -> LoadReport:
     """Append the games after the latest stored date. Games missed before it stay missing."""
     base = warehouse.game_logs.version()
     start = next_start_date(warehouse.game_logs.read(base))
     wanted = _Wanted(run.listings(game_list), run.finished_games(game_list, start), start)
-    return _load(warehouse, run, "incremental", wanted, responses, append_to=base)
+    return _load(warehouse, run, job, wanted, responses, append_to=base)
 
 
 def missing_games_load(
@@ -163,7 +171,10 @@ def _load(
             lambda: warehouse.fetch_errors.record(label, unreadable_responses(lines)),
             lambda: warehouse.violations.record(label, violations(rows, stored)),
         )
-        report = _report(label, wanted.start, counts, warehouse.violations.has_rows(label))
+        stages = {stage: counts[stage] if counts else 0 for stage in STAGES}
+        status = _status(stages, violated=warehouse.violations.has_rows(label))
+        start = wanted.start and wanted.start.isoformat()
+        report = LoadReport(label, run.time.date().isoformat(), status, start, stages)
         if report.rows_loaded and append_to:
             table.append(rows, append_to, note={"load": asdict(report)})
         elif report.rows_loaded:
@@ -172,11 +183,11 @@ def _load(
     return report
 
 
-def _report(label: str, start: date | None, counts: Row | None, violated: bool) -> LoadReport:
-    stages = {stage: counts[stage] if counts else 0 for stage in STAGES}
-    verdict = "rejected" if violated else "loaded"
-    status = next((why for stage, why in _EMPTY_AT.items() if not stages[stage]), verdict)
-    return LoadReport(label, status, start and start.isoformat(), stages)
+def _status(stages: dict[str, int], violated: bool) -> str:
+    for stage, status in _EMPTY_AT.items():
+        if not stages[stage]:
+            return status
+    return "rejected" if violated else "loaded"
 
 
 def _not_stored(games: DataFrame, logs: DataFrame) -> DataFrame:

@@ -92,4 +92,5 @@ def _write_changes(table: Table, base: Version, changes: DataFrame) -> None:
     updated = changes.where("action = 'updated'").selectExpr(*KEY, "stored_date AS game_date")
     months = [row.asDict() for row in updated.select(named(**BY_MONTH)).distinct().collect()]
     unchanged = table.read_sections(months, base).join(updated, KEY, "left_anti")
-    table.replace_sections(unchanged.unionByName(changes.select(GAME_LOGS.names)), months, base)
+    merged = unchanged.unionByName(changes.select(GAME_LOGS.names))
+    table.replace_sections(table.gathered(merged), months, base)

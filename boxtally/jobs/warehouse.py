@@ -42,12 +42,15 @@ class RunRecords(Table):
         super().__init__(spark, path, shape, BY_RUN)
 
     def record(self, run: str, rows: DataFrame) -> None:
+        """Make ``rows`` all that the run has to report."""
         self.replace_sections(rows.withColumn("run", F.lit(run)), [{"run": run}])
 
     def has_rows(self, run: str) -> bool:
+        """Whether the run reported anything, without reading any rows."""
         return {"run": run} in self.sections()
 
     def of(self, run: str) -> DataFrame:
+        """What the run reported."""
         return self.read_sections([{"run": run}])
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.distributed.groups import broadcast_if_few
+from boxtally.distributed.groups import broadcast_if_few, look_up
 from boxtally.distributed.ridge import solve_ridge
 from boxtally.functions.dates import month_of, season_label, season_year
 from boxtally.functions.expression import named
@@ -36,12 +36,15 @@ def strength_ratings(results: DataFrame, prior_games: int = 10) -> DataFrame:
         "weight",
         "target",
     )
-    rating = f"({AVERAGE_STRENGTH} + value)"
-    return solve_ridge(edges, prior_games, f"greatest(5e-4 * abs({rating}), 1e-9)").selectExpr(
-        f"{season_label.sql('node.year')} AS season",
-        "node.team_id",
+    # A season's exact ratings average 100. Centring keeps that true and at most doubles the error.
+    tolerance = f"greatest(2.5e-4 * abs({AVERAGE_STRENGTH} + value), 1e-9)"
+    solved = solve_ridge(edges, prior_games, tolerance).select("node.*", "weight", "value")
+    drift = solved.groupBy("year").agg(*named(drift="avg(value)"))
+    return look_up(solved, drift, ["year"]).selectExpr(
+        f"{season_label.sql('year')} AS season",
+        "team_id",
         "weight AS games",
-        f"{rating} AS rating",
+        f"{AVERAGE_STRENGTH} + value - drift AS rating",
     )
 
 

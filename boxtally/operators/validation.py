@@ -110,4 +110,6 @@ def _fault(rule: str, column: str = "''", value: str = "string(NULL)") -> str:
 
 def _faults_where(checks: dict[str, str]) -> str:
     found = ", ".join(f"IF({broken}, {entry}, NULL)" for broken, entry in checks.items())
-    return f"IF({' OR '.join(checks)}, array_compact(array({found})), array())"
+    # A long chain of ORs would compile to one method that is too large for the JIT compiler.
+    any_broken = f"array_contains(array({', '.join(checks)}), true)"
+    return f"IF({any_broken}, array_compact(array({found})), array())"

@@ -50,8 +50,8 @@ class Table:
     """A table at ``path``, divided into folders by ``sections``.
 
     ``sections`` maps each folder level to the SQL expression that gives a row's value for it.
-    With ``sort_by``, each section's rows are gathered into files of even size and sorted there, so
-    that Parquet statistics can skip most of a file when a query filters on those columns.
+    Files are sorted by ``sort_by``, so that Parquet statistics can skip most of a file when a
+    query filters on those columns.
     """
 
     def __init__(
@@ -107,6 +107,11 @@ class Table:
         if version.number == 0:
             self._commit(version, Folder(self.spark, parquet_path).path, [], None)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that span many sections, so that not every task writes a file to each."""
+        labels = {name: F.expr(value) for name, value in self._sections.items()}
+        return rows.withColumns(labels).hint("rebalance", *labels)
+
     def append(
         self, rows: DataFrame, base: Version | None = None, note: dict | None = None
     ) -> None:
@@ -141,7 +146,8 @@ class Table:
         emptied = sections or [_section_of(folder) for folder in written]
         kept = [folder for folder in base.folders if not _lies_in(folder, emptied)]
         if base.seed:
-            kept += self._write(self._read_seed(base.seed).where(~_within(emptied)))
+            rest = self._read_seed(base.seed).where(~_within(emptied))
+            kept += self._write(self.gathered(rest))
         self._commit(base, None, kept + written, note)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_SECTION) -> None:
@@ -150,7 +156,7 @@ class Table:
         counts = Counter(tuple(section.items()) for section in self.sections(base))
         if scattered := [dict(section) for section, count in counts.items() if count > max_folders]:
             rows = self.read_with_sections(base).where(_within(scattered))
-            self.replace_sections(rows, scattered, base)
+            self.replace_sections(self.gathered(rows), scattered, base)
 
     def retired_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which a retention job may clear."""
@@ -168,8 +174,7 @@ class Table:
         labels = [f"string({value}) AS {name}" for name, value in self._sections.items()]
         laid_out = rows.selectExpr(*columns, *labels)
         if self._sort_by:
-            gathered = laid_out.hint("rebalance", *self._sections)
-            laid_out = gathered.sortWithinPartitions(*self._sections, *self._sort_by)
+            laid_out = laid_out.sortWithinPartitions(*self._sections, *self._sort_by)
         laid_out.write.options(**NO_SUCCESS_FILE).parquet(
             f"{self._data.path}/{folder}", partitionBy=list(self._sections) or None
         )

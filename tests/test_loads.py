@@ -115,13 +115,15 @@ def test_a_stopped_refresh_leaves_the_old_table_and_can_be_repeated(run, stored,
     assert stored() == keys(21, 22, 23, 24)
 
 
-@pytest.mark.parametrize("stopped_at", ["game_logs", "run_log"])
-def test_daily_runs_survive_a_stop_and_add_up_to_a_refresh(run, warehouse, monkeypatch, stopped_at):
-    first = Run(datetime(2025, 10, 23, 13))
+@pytest.mark.parametrize(
+    ("stopped_at", "retries"), [("game_logs", 1), ("run_log", 1), ("run_log", 0)]
+)
+def test_daily_runs_survive_a_stop(run, warehouse, monkeypatch, stopped_at, retries):
+    first, retry = Run(datetime(2025, 10, 23, 13)), Run(datetime(2025, 10, 23, 14))
     stop_before_commit(monkeypatch, stopped_at)
     with pytest.raises(Stopped):
         run(daily_run, when=first)
-    for when in (first, RUN, first):
+    for when in [retry] * retries + [RUN, first]:
         run(daily_run, when=when)
     assert tuples(warehouse.run_log.read()) == [
         (date(2025, 10, 23), None, 2, "loaded", 4, 4, 2, 2),

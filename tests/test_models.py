@@ -39,7 +39,9 @@ def test_strength_ratings_solve_their_equations(spark, data_dir):
     for year, team, opponent, margin in results:
         matrix[index[year, team], index[year, opponent]] -= 1
         target[index[year, team]] += margin
-    assert tuples(modelling.team_strength_ratings(spark, data_dir)) == [
+    ratings = modelling.team_strength_ratings(spark, data_dir)
+    assert all(mean == pytest.approx(100) for _, mean in tuples(ratings.groupBy(1).avg("rating")))
+    assert tuples(ratings) == [
         (*key, games[key], pytest.approx(rating, rel=5e-4))
         for key, rating in zip(index, np.linalg.solve(matrix, target))
     ]
