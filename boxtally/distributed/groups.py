@@ -17,8 +17,8 @@ def first_rows(
 ) -> DataFrame:
     """Each group's first ``count`` rows in a SQL ``order``, numbered in ``place`` if it is given.
 
-    Spark applies a limit on ``row_number`` before the shuffle as well as after it, so a group
-    sends at most ``count`` rows from each input partition.
+    Spark applies a limit of up to 1,000 on ``row_number`` before the shuffle as well as after it,
+    so a group sends at most ``count`` rows from each input partition.
     """
     number = place or "_place"
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"

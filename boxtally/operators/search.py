@@ -58,8 +58,8 @@ def search_players(logs: DataFrame, term: str) -> DataFrame:
 def search_many(logs: DataFrame, terms: DataFrame) -> DataFrame:
     """``search_players`` for a whole table of terms. Equal terms are searched once."""
     searches = _searches(terms)
-    listed = _listed(_matches(logs, searches))
-    return searches.join(listed, "pattern").select("term_id", "person_id", "label", "sort_position")
+    found = look_up(searches, _listed(_matches(logs, searches)), ["pattern"], "inner")
+    return found.select("term_id", "person_id", "label", "sort_position")
 
 
 def first_matches(logs: DataFrame, terms: DataFrame) -> DataFrame:

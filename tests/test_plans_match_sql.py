@@ -1,5 +1,7 @@
 """Every plan whose result can be stated in SQL gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from boxtally.cli import PLANS
@@ -28,11 +30,26 @@ WINDOWED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, messy_dir):
+    """The comparisons that were selected, run several at a time because most only plan and wait."""
+    folders = {"sample": sample_dir, "messy": messy_dir}
+
+    def compare(name, tables):
+        expected = duck(folders[tables], STATEMENTS[name])
+        assert len(expected) > 0
+        assert_same_rows(PLANS[name](spark, folders[tables]), expected)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    expected = duck(data_dir, STATEMENTS[name])
-    assert len(expected) > 0
-    assert_same_rows(PLANS[name](spark, data_dir), expected)
+def test_plan_matches_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WINDOWED)
