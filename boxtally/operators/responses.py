@@ -4,6 +4,8 @@ Player objects are parsed as maps of text rather than as typed structs. That way
 come in any case, an unknown field is noticed, and one bad value costs nothing but itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from boxtally.functions.conversions import to_type
@@ -16,9 +18,6 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'broken')"
 )
-_RESPONSE = ["fetch_id", "asked_game_id", "fetched_at", "error", "problem", "readable"]
-_OBJECT = [*_RESPONSE, "side", "ordinal"]
-
 KNOWN_FIELDS = f"array({', '.join(map(repr, PLAYER_FIELDS))})"
 
 
@@ -58,13 +57,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_lines(parsed: DataFrame) -> DataFrame:
+def response_lines(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One typed, checked row per player object, and one without values for a response with none.
 
     ``asked_game_id`` is the game that was fetched and ``game_id`` what the object itself says.
-    ``is_player`` and ``is_valid`` tell how far the row gets through cleaning.
+    ``is_player`` and ``is_valid`` tell how far the row gets through cleaning. The columns named in
+    ``carry`` are copied from a response to its rows.
     """
-    return _typed(_in_columns(_player_objects(parsed)))
+    about = ["fetch_id", "asked_game_id", "fetched_at", "error", "problem", "readable", *carry]
+    placed = [*about, "side", "ordinal"]
+    return _typed(_in_columns(_player_objects(parsed, about), placed), placed)
 
 
 def player_rows(lines: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def _both_sides(body: str) -> str:
     return f"concat({_side(body, HOME_SIDE)}, {_side(body, AWAY_SIDE)})"
 
 
-def _player_objects(parsed: DataFrame) -> DataFrame:
+def _player_objects(parsed: DataFrame, about: list[str]) -> DataFrame:
     """One row per object, with its values in ``cells``.
 
     ``names`` holds the lower-cased field names. It is null for the usual object, which has exactly
@@ -101,10 +103,10 @@ def _player_objects(parsed: DataFrame) -> DataFrame:
     lowered = f"nullif(transform(map_keys(player), name -> lower(name)), {KNOWN_FIELDS})"
     return (
         parsed.withColumnRenamed("game_id", "asked_game_id")
-        .selectExpr(*_RESPONSE, "players", "home_players", f"{_structured_cells()} AS structured")
+        .selectExpr(*about, "players", "home_players", f"{_structured_cells()} AS structured")
         .selectExpr("* EXCEPT (players)", "posexplode_outer(players) AS (nth, player)")
         .selectExpr(
-            *_RESPONSE,
+            *about,
             "CASE nth < home_players WHEN true THEN 'home' WHEN false THEN 'away' END AS side",
             "1 + IF(nth < home_players, nth, nth - home_players) AS ordinal",
             "map_values(player) AS cells",
@@ -128,7 +130,7 @@ def _structured_cells() -> str:
     return f"IF({suspect}, {flags}, NULL)"
 
 
-def _in_columns(objects: DataFrame) -> DataFrame:
+def _in_columns(objects: DataFrame, about: list[str]) -> DataFrame:
     """Give each known field a text column from its first mention, and list the ``unknown`` ones."""
 
     def in_known_order(values: str) -> str:
@@ -138,7 +140,7 @@ def _in_columns(objects: DataFrame) -> DataFrame:
 
     is_unknown = f"NOT array_contains({KNOWN_FIELDS}, name) OR array_position(names, name) <= nth"
     aligned = objects.selectExpr(
-        *_OBJECT,
+        *about,
         in_known_order("cells"),
         in_known_order("structured"),
         f"filter(names, (name, nth) -> {is_unknown}) AS unknown",
@@ -147,7 +149,7 @@ def _in_columns(objects: DataFrame) -> DataFrame:
     return aligned.selectExpr("* EXCEPT (cells)", *columns)
 
 
-def _typed(text: DataFrame) -> DataFrame:
+def _typed(text: DataFrame, about: list[str]) -> DataFrame:
     """Convert the columns, and note a fault wherever that loses a value."""
     converted, numbers = {}, {}
     for nth, name in enumerate(PLAYER_FIELDS):
@@ -158,7 +160,7 @@ def _typed(text: DataFrame) -> DataFrame:
             numbers[f"typed_{name}"] = to_type.sql(name, STAT_LINE_TYPES[name])
     both = text.select("*", *named(is_player=names_a_player.sql(), **numbers))
     return both.selectExpr(
-        *_OBJECT,
+        *about,
         *(f"{value} AS {name}" for name, value in converted.items()),
         "is_player",
         f"is_player AND {names_a_game.sql()} AS is_valid",

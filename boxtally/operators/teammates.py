@@ -46,9 +46,8 @@ def absence_splits(logs: DataFrame, roster_size: int = ROSTER_SIZE) -> DataFrame
     """Each player's mean points when a teammate plays and when that teammate sits out.
 
     Only a teammate who has done both can be in the result, so only those are paired with the
-    side's scorers. A reported pair also shares at least two sides. Each scorer's largest oversized
-    side is therefore left out of the pairing, and looked up afterwards for the pairs found
-    elsewhere. The result is exact, and a side with millions of rows is never joined to itself.
+    side's scorers. A side of up to ``roster_size`` rows gives each at most that many partners.
+    Larger sides are found first and get their own treatment.
     """
     with_team = logs.where("team_id IS NOT NULL")
     rows = with_team.select(*SIDE, *PLAYER, "points", played().alias("played"))
@@ -57,22 +56,12 @@ def absence_splits(logs: DataFrame, roster_size: int = ROSTER_SIZE) -> DataFrame
         *SIDE, "person_id AS teammate_id", "played AS teammate_played"
     )
     scorers = rows.where("played AND points IS NOT NULL").drop("played")
-    crowds = rows.groupBy(SIDE).agg(*named(size="count(*)")).where(f"size > {roster_size:d}")
-    in_crowds = look_up(scorers, crowds, SIDE, "inner")
-    deferred = stash(first_rows(in_crowds, PLAYER, "size DESC, game_id").drop("size"))
-
-    if deferred.isEmpty():
+    sizes = rows.groupBy(SIDE).agg(*named(size="count(*)"))
+    crowds = stash(sizes.where(f"size > {roster_size:d}"))
+    if crowds.isEmpty():
         tallies = _tally(scorers.join(teammates, SIDE))
     else:
-        others = scorers.join(deferred, ["game_id", *PLAYER], "left_anti")
-        found = stash(_tally(others.join(teammates, SIDE)))
-        open_pairs = found.select(_PAIR).join(deferred, PLAYER)
-        remainder = open_pairs.join(teammates, [*SIDE, "teammate_id"])
-        tallies = (
-            found.unionByName(_tally(remainder))
-            .groupBy(_PAIR)
-            .agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
-        )
+        tallies = _tally_around_crowds(scorers, teammates, crowds)
     return tallies.where("games_with > 0 AND games_without > 0").selectExpr(
         *_PAIR,
         "games_with",
@@ -84,3 +73,19 @@ def absence_splits(logs: DataFrame, roster_size: int = ROSTER_SIZE) -> DataFrame
 
 def _tally(shared_games: DataFrame) -> DataFrame:
     return shared_games.where("person_id != teammate_id").groupBy(_PAIR).agg(*named(**_TALLIES))
+
+
+def _tally_around_crowds(scorers: DataFrame, teammates: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The exact tallies of all pairs that share at least two sides, as any reported pair does.
+
+    Each scorer's largest oversized side is left out of the pairing, and looked up afterwards for
+    the pairs found elsewhere. So a side with millions of rows is not joined to itself.
+    """
+    in_crowds = look_up(scorers, crowds, SIDE, "inner")
+    deferred = stash(first_rows(in_crowds, PLAYER, "size DESC, game_id").drop("size"))
+    others = scorers.join(deferred, ["game_id", *PLAYER], "left_anti")
+    found = stash(_tally(others.join(teammates, SIDE)))
+    open_pairs = found.select(_PAIR).join(deferred, PLAYER)
+    remainder = _tally(open_pairs.join(teammates, [*SIDE, "teammate_id"]))
+    sums = named(**{name: f"sum({name})" for name in _TALLIES})
+    return found.unionByName(remainder).groupBy(_PAIR).agg(*sums)

@@ -45,7 +45,7 @@ def team_lines(logs: DataFrame) -> DataFrame:
 
 def team_game_totals(logs: DataFrame) -> DataFrame:
     """``team_lines`` with the opponent and its points, where a game has exactly two teams."""
-    lines = team_lines(logs)
+    lines = stash(team_lines(logs))
     opponents = _paired(lines).select(*SIDE, "opponent_id", "opponent_points")
     return lines.join(opponents, SIDE, "left")
 

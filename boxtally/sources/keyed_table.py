@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from boxtally.distributed.groups import first_rows, having_keys
 from boxtally.sources.table import Table, Version
 
-STEPS_BEFORE_COMPACTION = 16
+FOLD = 10
 
 
 class KeyedTable:
@@ -19,7 +19,6 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, shape: StructType, key: list[str]) -> None:
-        self.path = path
         self.key = key
         self._table = Table(spark, path, shape, {"step": "step"})
 
@@ -35,22 +34,36 @@ class KeyedTable:
         """The current rows, or those from just ``before`` a step; of some ``keys`` or of all."""
         version = self._table.version()
         steps = [step for step in self.steps(version) if before is None or step < before]
-        rows = self._table.read_with_sections(version)
-        if before is not None:
-            rows = rows.where(f"bigint(step) < {before}")
+        return self._latest_rows(version, steps, keys)
+
+    def upsert(self, rows: DataFrame, step: int) -> None:
+        """Make ``rows`` the current rows of their keys."""
+        self._fold_steps_before(step)
+        self._write(rows, step, instead_of=[step], note={"step": step})
+
+    def _fold_steps_before(self, step: int) -> None:
+        """Every tenth step folds the last ten, every hundredth the last hundred, and so on.
+
+        That keeps the sections few without rewriting the whole table again and again.
+        """
+        span = 1
+        while step and step % (span * FOLD) == 0:
+            span *= FOLD
+        version = self._table.version()
+        settled = [earlier for earlier in self.steps(version) if step - span <= earlier < step]
+        if len(settled) > 1:
+            self._write(self._latest_rows(version, settled), settled[-1], instead_of=settled)
+
+    def _latest_rows(
+        self, version: Version, steps: list[int], keys: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self._table.read_with_sections(version).where(F.col("step").isin(*map(str, steps)))
         if keys is not None:
             rows = having_keys(rows, keys, self.key)
         if len(steps) > 1:
             rows = first_rows(rows, self.key, "bigint(step) DESC")
         return rows.selectExpr(*self._table.shape.names)
 
-    def upsert(self, rows: DataFrame, step: int) -> None:
-        """Make ``rows`` the current rows of their keys."""
-        settled = [earlier for earlier in self.steps() if earlier < step]
-        if len(settled) >= STEPS_BEFORE_COMPACTION:
-            self._write(self.read(before=step), settled[-1], instead_of=settled)
-        self._write(rows, step, instead_of=[step], note={"step": step})
-
     def _write(
         self, rows: DataFrame, step: int, instead_of: list[int], note: dict | None = None
     ) -> None:

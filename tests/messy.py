@@ -145,7 +145,7 @@ def _listings(random: Random, games: list) -> list[dict]:
                     "team_id": random.choice([first[team]] * 30 + [None, 9]),
                 }
             )
-    listed_twice = [row | {"league_id": "a/b=c %"} for row in rows[3:12]]
+    listed_twice = [row | {"league_id": "é/b=c %+"} for row in rows[3:12]]
     return [*rows, *listed_twice, {"league_id": "", "season": "1999-00"}]
 
 

@@ -9,7 +9,6 @@ import pytest
 
 from boxtally.plans.intake import games_to_fetch
 from boxtally.schema import INT, TEXT, struct
-from boxtally.sources import keyed_table
 from boxtally.sources.keyed_table import KeyedTable
 from boxtally.sources.landing import run_sql
 from boxtally.sources.scratch import shared_folder, stash, workspace
@@ -116,12 +115,14 @@ def test_a_write_checked_against_an_outdated_version_fails(scores, rows):
     assert tuples(scores.read()) == [("a", 1)]
 
 
-def test_keyed_table_replays_and_compacts(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "STEPS_BEFORE_COMPACTION", 3)
+def test_keyed_table_replays_its_last_step_and_folds_earlier_ones(spark, rows, tmp_path):
     latest = KeyedTable(spark, str(tmp_path), SHAPE, ["name"])
-    for step, changed in [(8, rows(a=1, b=1)), (9, rows(b=2)), (10, rows(b=3)), (11, rows(c=4))]:
+    for step, changed in [(9, rows(a=1, b=1)), (10, rows(b=2)), (11, rows(b=3)), (20, rows(c=4))]:
         latest.upsert(changed, step)
-    latest.upsert(rows(a=5), 11)
-    assert latest.steps() == [10, 11]
+    latest.upsert(rows(a=5), 20)
+    assert latest.steps() == [9, 11, 20]
+    assert tuples(latest.read()) == [("a", 5), ("b", 3)]
+    assert tuples(latest.read(before=20, keys=rows(a=0))) == [("a", 1)]
+    latest.upsert(rows(), 100)
+    assert (latest.steps(), latest.last_step()) == ([20], 100)
     assert tuples(latest.read()) == [("a", 5), ("b", 3)]
-    assert tuples(latest.read(before=11, keys=rows(a=0))) == [("a", 1)]
