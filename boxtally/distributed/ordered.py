@@ -46,6 +46,7 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: list[str], order: list[str], descending: bool = False
     ) -> "OrderedGroups":
+        """Count and sample the rows now, and cut the groups that turn out to be large."""
         places = rows.select(*keys, *order)
         cuts = _sample_cuts(places, keys)
         if not cuts:
@@ -62,6 +63,7 @@ class OrderedGroups:
         return cls(sliced, keys, order, descending, is_cut=True)
 
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.sliced.drop("_slice", "_goes_on")
 
     def numbered(self, name: str) -> "OrderedGroups":

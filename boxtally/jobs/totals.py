@@ -33,6 +33,7 @@ class SeasonTotals:
         self._counted = KeyedTable(spark, f"{path}/counted_lines", COUNTED_LINES, KEY)
 
     def read(self) -> DataFrame:
+        """The current totals. A season whose games were all taken back has no row."""
         return self._totals.read().where("games > 0")
 
     def build(self) -> None:

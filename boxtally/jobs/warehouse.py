@@ -11,7 +11,7 @@ from boxtally.operators.validation import FAULT
 from boxtally.schema import BIGINT, DATE, GAME_LOGS, STAGED_ROWS, TEXT, TIMESTAMP, struct
 from boxtally.sources.data_folder import game_log_table
 from boxtally.sources.scratch import scratch_folder
-from boxtally.sources.table import Table, publish
+from boxtally.sources.table import Table
 
 BY_LEAGUE_SEASON = {"league_id": "league_id", "season": "season"}
 BY_RUN = {"run": "run"}
@@ -108,8 +108,15 @@ class Warehouse:
         return RunRecords(self.spark, self.path("run_log"), RUN_LOG)
 
     def path(self, name: str) -> str:
+        """The folder of one of the warehouse's tables."""
         return f"{self.root}/{name}"
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report and return it as read back."""
-        return publish(rows, self.path(f"reports/{name}"))
+        table = Table(self.spark, self.path(f"reports/{name}"), rows.schema)
+        table.replace(rows)
+        return table.read()
+
+    def report(self, name: str) -> DataFrame:
+        """A report as it was last published."""
+        return Table.open(self.spark, self.path(f"reports/{name}")).read()

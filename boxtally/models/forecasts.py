@@ -50,18 +50,6 @@ def forecast_points(logs: DataFrame, cutoff: date) -> Forecast:
     learning = F.col("game_date") < cutoff
     known = games.where(learning).agg(*named(mean="avg(points)", spread="var_pop(points)")).first()
     mean = f"{known.mean or 0.0!r}D"
-    career = f"((points_career + {mean}) / (games_career + 1))"
-    features = [
-        career,
-        f"(points_month + {career}) / (games_month + 1)",
-        f"(points_week + {career}) / (games_week + 1)",
-        f"(points_career + {mean}) / (played_career + 1)",
-        "shots_career / (games_career + 1)",
-        "minutes_week / (games_week + 1)",
-        "1 / (games_career + 1)",
-        f"{career} * int(hosts)",
-        f"{career} * (conceded - {mean} * faced) / (faced + {PRIOR_LINES})",
-    ]
     examples = stash(
         _with_history(games).selectExpr(
             "game_id",
@@ -69,7 +57,7 @@ def forecast_points(logs: DataFrame, cutoff: date) -> Forecast:
             "game_date",
             "points",
             f"coalesce(try_divide(points_career, games_career), {mean}) AS own_mean",
-            f"array({', '.join(features)}) AS features",
+            f"array({', '.join(_points_features(mean))}) AS features",
         )
     )
     estimate = "own_mean"
@@ -126,6 +114,22 @@ def forecast_winners(results: DataFrame, cutoff: date) -> Forecast:
     )
 
 
+def _points_features(mean: str) -> list[str]:
+    """Rates from ``_with_history``, each pulled towards a broader one while its games are few."""
+    career = f"((points_career + {mean}) / (games_career + 1))"
+    return [
+        career,
+        f"(points_month + {career}) / (games_month + 1)",
+        f"(points_week + {career}) / (games_week + 1)",
+        f"(points_career + {mean}) / (played_career + 1)",
+        "shots_career / (games_career + 1)",
+        "minutes_week / (games_week + 1)",
+        "1 / (games_career + 1)",
+        f"{career} * int(hosts)",
+        f"{career} * (conceded - {mean} * faced) / (faced + {PRIOR_LINES})",
+    ]
+
+
 def _with_history(games: DataFrame) -> DataFrame:
     """Add the player's totals over each of the ``HORIZONS``, and what the opponent has conceded."""
     lines = games.selectExpr(

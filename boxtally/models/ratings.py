@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from boxtally.distributed.groups import broadcast_if_few, look_up
 from boxtally.distributed.ridge import solve_ridge
@@ -61,20 +60,22 @@ def adjusted_points(logs: DataFrame, penalty: float = 10) -> DataFrame:
         .groupBy("person_id", "opponent_id")
         .agg(*named(weight="count(*)", points="sum(points)"))
     )
-    mean = f"{meetings.agg(F.expr('sum(points) / sum(weight)')).first()[0] or 0.0!r}D"
+    (overall,) = meetings.selectExpr("coalesce(sum(points) / sum(weight), 0)").first()
+    mean = f"{overall!r}D"
     player = "named_struct('is_player', true, 'id', person_id)"
     defence = "named_struct('is_player', false, 'id', opponent_id)"
     excess = f"(points - {mean} * weight)"
     both_ways = f"stack(2, {player}, {defence}, {excess}, {defence}, {player}, -{excess})"
     edges = meetings.selectExpr(f"{both_ways} AS (node, neighbour, target)", "weight")
     tolerance = f"IF(node.is_player, greatest(2.5e-3 * abs({mean} + value), 1e-9), NULL)"
+    points = f"bigint(rint(target + {mean} * weight))"
     return (
         solve_ridge(edges, penalty, tolerance)
         .where("node.is_player")
         .selectExpr(
             "node.id AS person_id",
             "weight AS games",
-            f"(rint(target + {mean} * weight) + 0D) / weight AS avg_points",
+            f"{points} / weight AS avg_points",
             f"{mean} + value AS adjusted_points",
         )
     )
@@ -83,7 +84,7 @@ def adjusted_points(logs: DataFrame, penalty: float = 10) -> DataFrame:
 def elo_ratings(results: DataFrame, monthly_swing: float = 100) -> DataFrame:
     """Each team's Elo rating after every month in which it played.
 
-    All games of a month are judged by the ratings at its start. Only the months therefore follow
+    All games of a month are measured by the ratings at its start. Only the months therefore follow
     one another, and each is one distributed step over its own folder of meetings.
     """
     meetings = stash(

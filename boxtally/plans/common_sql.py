@@ -34,16 +34,19 @@ def typed(name: str) -> str:
 
 
 def all_typed(names: list[str]) -> str:
+    """A select list of the columns in their stored types."""
     return ", ".join(f"{typed(name)} AS {name}" for name in names)
 
 
 def any_bad_value(names: list[str]) -> str:
+    """Whether any of the text columns is unconvertible or too long."""
     tests = [f"({name} IS NOT NULL AND {typed(name)} IS NULL)" for name in names]
     tests += [f"coalesce(length({name}) > {limit}, false)" for name, limit in TEXT_LIMITS.items()]
     return " OR ".join(tests)
 
 
 def season(day: str) -> str:
+    """The label of the season that a day lies in."""
     return f"strftime({day} - INTERVAL 9 MONTH, '%Y-') || strftime({day} + INTERVAL 3 MONTH, '%y')"
 
 

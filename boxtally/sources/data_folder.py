@@ -31,9 +31,11 @@ class DataFolder:
     file_format: str = "parquet"
 
     def location(self, name: str) -> str:
+        """Where an input is expected."""
         return f"{self.path}/{name}.{self.file_format}"
 
     def has(self, name: str) -> bool:
+        """Whether an input is there."""
         return bool(Folder(self.spark, self.path).matching(f"{name}.{self.file_format}"))
 
     def game_logs(self, missing_ok: bool = False) -> DataFrame:

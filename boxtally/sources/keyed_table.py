@@ -8,6 +8,7 @@ from boxtally.distributed.groups import first_rows, having_keys
 from boxtally.sources.table import Table, Version
 
 FOLD = 10
+BY_STEP = {"step": "step"}
 
 
 class KeyedTable:
@@ -20,7 +21,13 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, shape: StructType, key: list[str]) -> None:
         self.key = key
-        self._table = Table(spark, path, shape, {"step": "step"})
+        self._table = Table(spark, path, shape, BY_STEP)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, for a reader that does not know its columns and key."""
+        table = Table.open(spark, path, BY_STEP)
+        return cls(spark, path, table.shape, table.version().note["key"])
 
     def steps(self, version: Version | None = None) -> list[int]:
         """The numbers of the steps that hold rows."""
@@ -39,7 +46,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, step: int) -> None:
         """Make ``rows`` the current rows of their keys."""
         self._fold_steps_before(step)
-        self._write(rows, step, instead_of=[step], note={"step": step})
+        self._write(rows, step, instead_of=[step], note={"step": step, "key": self.key})
 
     def _fold_steps_before(self, step: int) -> None:
         """Every tenth step folds the last ten, every hundredth the last hundred, and so on.

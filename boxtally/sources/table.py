@@ -44,6 +44,7 @@ class Version:
     seed: str | None = None
     folders: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
+    shape: dict | None = None
 
 
 class Table:
@@ -70,6 +71,16 @@ class Table:
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, sections: Mapping[str, str] | None = None
+    ) -> "Table":
+        """An existing table, with the columns that it was last written with."""
+        shape = cls(spark, path, StructType()).version().shape
+        if not shape:
+            raise FileNotFoundError(f"No table at {path}")
+        return cls(spark, path, StructType.fromJson(shape), sections)
+
     def version(self) -> Version:
         """The current version; number 0 if nothing was ever written."""
         name = self._versions.last_matching("*.json")
@@ -186,17 +197,11 @@ class Table:
     def _commit(
         self, base: Version, seed: str | None, folders: list[str], note: dict | None
     ) -> None:
-        version = Version(base.number + 1, seed, folders, base.note | (note or {}))
+        notes = base.note | (note or {})
+        version = Version(base.number + 1, seed, folders, notes, self.shape.jsonValue())
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and read it back."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
-
-
 def _section_of(folder: str) -> dict[str, str]:
     """The section values that a data folder's name spells out."""
     levels = (level.partition("=") for level in folder.split("/")[1:])

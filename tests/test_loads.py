@@ -137,7 +137,10 @@ def test_a_restart_between_refresh_and_publishing_does_not_load_again(run, wareh
     stop_before_commit(monkeypatch, "season_averages")
     with pytest.raises(Stopped):
         run(*job)
-    assert tuples(run(*job), "person_id", "games", "points") == [(1, 3, 10.0), (2, 3, 10.0)]
+    with pytest.raises(FileNotFoundError):
+        warehouse.report("season_averages")
+    for published in (run(*job), warehouse.report("season_averages")):
+        assert tuples(published, "person_id", "games", "points") == [(1, 3, 10.0), (2, 3, 10.0)]
     assert warehouse.game_logs.version().number == 1
 
 

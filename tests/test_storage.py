@@ -125,4 +125,4 @@ def test_keyed_table_replays_its_last_step_and_folds_earlier_ones(spark, rows, t
     assert tuples(latest.read(before=20, keys=rows(a=0))) == [("a", 1)]
     latest.upsert(rows(), 100)
     assert (latest.steps(), latest.last_step()) == ([20], 100)
-    assert tuples(latest.read()) == [("a", 5), ("b", 3)]
+    assert tuples(KeyedTable.open(spark, str(tmp_path)).read()) == [("a", 5), ("b", 3)]
