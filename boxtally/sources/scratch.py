@@ -13,6 +13,8 @@ from boxtally.sources.files import NO_SUCCESS_FILE, Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 STEPS_PER_STASH = 8
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application lives in one process."""
@@ -46,7 +48,7 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Keep]:
     """A ``stash`` whose files go when the block ends, for work that ends in a table."""
     with Folder(spark, shared_folder(spark)).temporary_child("boxtally") as folder:
         yield partial(_written, folder)
