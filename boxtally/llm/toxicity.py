@@ -1,8 +1,8 @@
 """A toxicity classifier that is penalised for telling groups of people apart.
 
-It is a logistic regression on the terms that a text holds: its words and their stems. No weight is
-negative, so abuse cannot be diluted by harmless text around it. Spark counts the terms of the
-sample and keeps those that go with toxic texts; the weights of that lexicon are then fitted to
+It is a logistic regression on how often a text uses each term: a word or a stem. No weight is
+negative, so no polite word can offset an insult. Spark counts the terms of the sample and keeps
+those that go with toxic texts; the weights of that lexicon are then fitted to
 
     log loss + swap_penalty * (logit(sentence) - logit(swapped sentence))^2 + l1 * w + l2 * w^2 / 2
 
@@ -13,8 +13,8 @@ to insult it would otherwise become a sign of toxicity by itself.
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import batched
+from dataclasses import dataclass, replace
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +22,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.llm.batches import (
-    as_lists,
-    batch_udf,
-    lengths_of,
-    offsets_of,
-    ranges,
-    rows_of,
-    sized_batches,
-)
+from boxtally.llm.batches import batch_udf, offsets_of, sized_batches
 from boxtally.llm.columns import text_of
 from boxtally.llm.identity_terms import IDENTITY_GROUPS, counterfactuals
+from boxtally.llm.terms import Sparse, Terms
 from boxtally.llm.training import sigmoid, training_sample
-from boxtally.llm.words import Words
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 4_096
-STEM_LENGTHS = (4, 5, 6, 7)
-# The G statistic that a term unrelated to the label exceeds once in a thousand.
-MIN_EVIDENCE = 10.83
+# The G statistic that a term unrelated to the label exceeds once in a hundred.
+MIN_EVIDENCE = 6.63
+# A passage is at most this many times as long as a typical training text.
+PASSAGE_LENGTHS = 4
+COUNTING_BYTES = 2 << 20
 SWAPS_AT_ONCE = 256
 STEPS, STEP_SIZES = 600, (0.5, 0.002)
 
-_PUNCTUATION = r"[^\pL\pM\pN]+"
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is ``bias`` plus the weight of each term that it holds."""
+    """The logit of a text is ``bias`` plus each term's weight times its rate in the text.
+
+    A rate is a count per ``typical_words``, the median length of the training texts. It is taken
+    as if the text had that many words more, so that a short text gives no extreme rates.
+    """
 
     weights: dict[str, float]
     bias: float
+    typical_words: int
 
 
 @dataclass(frozen=True)
@@ -84,15 +81,20 @@ def fit_toxicity(
     with training_sample(docs, labels, label, text, doc_id, max_rows) as sample:
         lexicon = _telling_terms(sample, max_terms)
         terms = lexicon["term"].combine_chunks()
-
-        def lexicon_terms(texts: pa.Array) -> pa.Array:
-            return _terms_held(texts, terms)[1]
-
-        held = batch_udf(lexicon_terms, "array<int>")("text").alias("terms")
-        examples = sample.select(held, "label").groupBy("terms", "label").count().toArrow()
-        swaps = _swaps(sample, identity_groups, terms).toArrow()
+        typical = round(sample.select(F.median(F.size(F.split("text", " ")))).first()[0] or 1)
+
+        def term_rates(texts: pa.Array) -> pa.Array:
+            found = Terms.of(texts, terms)
+            scales = _rate_of_one(found.n_words, typical)
+            rates = replace(found.counts, values=scales[found.counts.rows])
+            return pa.StructArray.from_arrays(rates.to_lists(), ["terms", "rates"])
+
+        rates = batch_udf(term_rates, "terms array<int>, rates array<double>")("text")
+        rated = sample.withColumns({"own": rates, "order": F.xxhash64("text", "label")})
+        examples = rated.select("own.*", "label", "order").toArrow().sort_by("order")
+        swaps = _swaps(sample, identity_groups, terms, typical).toArrow()
     *weights, bias = _minimise(examples, swaps, lexicon["strength"].to_numpy(), penalties).tolist()
-    return ToxicityModel({t: w for t, w in zip(terms.to_pylist(), weights) if w > 0}, bias)
+    return ToxicityModel({t: w for t, w in zip(terms.to_pylist(), weights) if w > 0}, bias, typical)
 
 
 def score_toxicity(
@@ -100,6 +102,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the ``score`` of each whole text: the chance that it is toxic. Nothing is shuffled.
 
+    A text is divided evenly into passages not much longer than the training texts, and gets the
+    score of the worst. So a long harmless text cannot hide a toxic part. In return each passage is
+    another chance of a false alarm, which matters if the labels were noisy.
+
     A null, empty or blank text gets the score of the bias alone. Equal texts get equal scores.
     Other columns are kept, except one with the name of the score. No rows give no rows.
     """
@@ -107,35 +113,20 @@ def score_toxicity(
     weights = np.array(list(model.weights.values()))
 
     def toxicity_score(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(model.bias + _Sparse(_terms_held(texts, terms)[1]).dot(weights)))
+        found = Terms.of(texts, terms)
+        n_words, row = found.n_words, found.counts.rows
+        n_passages = np.maximum(-(-n_words // (PASSAGE_LENGTHS * model.typical_words)), 1)
+        firsts = offsets_of(n_passages)
+        passage = firsts[row] + found.places * n_passages[row] // n_words[row]
+        sums = replace(found.counts, n_rows=firsts[-1], rows=passage).dot(weights)
+        scales = _rate_of_one(n_words / n_passages, model.typical_words)
+        return pa.array(sigmoid(model.bias + np.maximum.reduceat(sums, firsts[:-1]) * scales))
 
     return docs.withColumn(score, batch_udf(toxicity_score, "double")(text_of(text)))
 
 
-def _terms_held(texts: pa.Array, lexicon: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
-    """A lexicon, by default of all terms in the texts, and each text's distinct places in it."""
-    chunks = Words.of(texts)
-    split = pc.split_pattern_regex(pc.utf8_lower(chunks.vocabulary), _PUNCTUATION)
-    words, chunk_of_word = split.values.cast(pa.string()), rows_of(split.offsets.to_numpy())
-    letters = pc.utf8_length(words).to_numpy()
-    terms, owners = [words.filter(letters > 0)], [chunk_of_word[letters > 0]]
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.filter(letters > length), 0, length)
-        terms.append(pc.binary_join_element_wise(stems, "-", ""))
-        owners.append(chunk_of_word[letters > length])
-    terms = pa.concat_arrays(terms)
-    lexicon = terms.unique() if lexicon is None else lexicon
-    places = pc.index_in(terms, lexicon).fill_null(-1).to_numpy()
-    of_chunk = _distinct_by_row(np.concatenate(owners), places, len(chunks.vocabulary))
-    counts = lengths_of(of_chunk)[chunks.codes]
-    found = of_chunk.values.to_numpy()[ranges(of_chunk.offsets.to_numpy()[chunks.codes], counts)]
-    return lexicon, _distinct_by_row(rows_of(offsets_of(counts)[chunks.offsets]), found, len(texts))
-
-
-def _distinct_by_row(rows: np.ndarray, places: np.ndarray, n_rows: int) -> pa.ListArray:
-    keys = np.sort((rows << 32 | places)[places >= 0])
-    keys = keys[np.diff(keys, prepend=-1) > 0]
-    return as_lists(keys.astype(np.int32), np.searchsorted(keys >> 32, np.arange(n_rows + 1)))
+def _rate_of_one(n_words: np.ndarray, typical_words: int) -> np.ndarray:
+    return typical_words / (n_words + typical_words)
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
@@ -144,7 +135,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     A term's ``strength`` is the logarithm of the ratio between those two frequencies.
     """
     n_texts, n_toxic = sample.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = sample.mapInArrow(_count_terms, "term string, texts long, toxic double")
+    counts = sample.mapInArrow(_count_terms, "term string, texts long, toxic long")
     counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     texts, toxic = F.col("texts"), F.col("toxic")
 
@@ -165,16 +156,22 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sized_batches(batches, "text"):
-        terms, held = _terms_held(batch["text"])
-        matrix = _Sparse(held)
-        texts = np.bincount(matrix.columns, minlength=len(terms))
-        toxic = matrix.transposed_dot(batch["label"].to_numpy(), len(terms))
-        yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
+    for batch in sized_batches(batches, "text", COUNTING_BYTES):
+        found = Terms.of(batch["text"])
+        held, size = Sparse.from_lists(*found.counts.to_lists()), len(found.lexicon)
+        texts = np.bincount(held.columns, minlength=size)
+        toxic = np.bincount(held.columns[batch["label"].to_numpy()[held.rows] == 1], minlength=size)
+        yield pa.record_batch({"term": found.lexicon, "texts": texts, "toxic": toxic})
+
 
+def _swaps(
+    sample: DataFrame, groups: Sequence[Sequence[str]], lexicon: pa.Array, typical_words: int
+) -> DataFrame:
+    """The ``changes`` that swaps in the labelled sentences make to the counts of their ``terms``.
 
-def _swaps(sample: DataFrame, groups: Sequence[Sequence[str]], lexicon: pa.Array) -> DataFrame:
-    """How often a swap in a labelled sentence has ``lost`` and ``gained`` which terms."""
+    Swaps with equal changes are one row. Its ``scale`` sums the squares of what turns each
+    sentence's counts into rates.
+    """
     mention = "|".join(re.escape(term) for group in groups for term in group)
 
     def swap_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,33 +180,21 @@ def _swaps(sample: DataFrame, groups: Sequence[Sequence[str]], lexicon: pa.Array
             texts = batch["text"].filter(naming).to_pylist()
             pairs = (pair for text in texts for pair in counterfactuals(text, groups))
             for some in batched(pairs, SWAPS_AT_ONCE):
-                sides = [_terms_held(pa.array(side), lexicon)[1] for side in zip(*some)]
-                yield pa.record_batch(sides, ["before", "after"])
+                # The sentences are the even rows, and their swapped versions the odd ones.
+                found = Terms.of(pa.array(list(chain.from_iterable(some))), lexicon)
+                pair, swapped = np.divmod(found.counts.rows, 2)
+                changes = Sparse(len(some), pair, found.counts.columns, 2.0 * swapped - 1)
+                scales = _rate_of_one(found.n_words[::2], typical_words) ** 2
+                yield pa.record_batch([*changes.to_lists(), scales], ["terms", "changes", "scale"])
 
     return (
         sample.select("text")
-        .mapInArrow(swap_sentences, "before array<int>, after array<int>")
-        .selectExpr("array_except(before, after) AS lost", "array_except(after, before) AS gained")
-        .groupBy("lost", "gained")
-        .count()
+        .mapInArrow(swap_sentences, "terms array<int>, changes array<double>, scale double")
+        .groupBy("terms", "changes")
+        .agg(F.sum("scale").alias("scale"))
     )
 
 
-class _Sparse:
-    """A matrix of zeros and ones, given by the columns of each row's ones."""
-
-    def __init__(self, lists: pa.Array | pa.ChunkedArray) -> None:
-        self.n_rows = len(lists)
-        self.rows = rows_of(offsets_of(lengths_of(lists)))
-        self.columns = pc.list_flatten(lists).to_numpy()
-
-    def dot(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, vector[self.columns], self.n_rows).astype(float)
-
-    def transposed_dot(self, vector: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(self.columns, vector[self.rows], size).astype(float)
-
-
 def _minimise(
     examples: pa.Table, swaps: pa.Table, strength: np.ndarray, penalties: Penalties
 ) -> np.ndarray:
@@ -218,15 +203,14 @@ def _minimise(
     The penalties fall on each weight as a share of its term's strength. So of terms that explain
     the same texts, the one with the most evidence takes the weight.
     """
-    held, lost, gained = map(_Sparse, (examples["terms"], swaps["lost"], swaps["gained"]))
-    labels, counts = examples["label"].to_numpy(), examples["count"].to_numpy()
-    swap_counts, size = swaps["count"].to_numpy(), len(strength)
+    rates = Sparse.from_lists(examples["terms"], examples["rates"])
+    changes = Sparse.from_lists(swaps["terms"], swaps["changes"])
+    labels, scales, size = examples["label"].to_numpy(), swaps["scale"].to_numpy(), len(strength)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        errors = counts * (sigmoid(held.dot(weights) + bias) - labels)
-        gaps = 2 * penalties.swap * swap_counts * (lost.dot(weights) - gained.dot(weights))
-        slopes = held.transposed_dot(errors, size)
-        slopes += lost.transposed_dot(gaps, size) - gained.transposed_dot(gaps, size)
+        errors = sigmoid(rates.dot(weights) + bias) - labels
+        slopes = rates.transposed_dot(errors, size)
+        slopes += changes.transposed_dot(2 * penalties.swap * scales * changes.dot(weights), size)
         slopes += penalties.l1 / strength + penalties.l2 * weights / strength**2
         return np.append(slopes, errors.sum() + penalties.l2 * bias)
 
