@@ -31,7 +31,8 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` cover all text under the loss masks, unescaped. A digest
     cannot be split, so a conversation's windows pass one task in order, a batch at a time.
     """
-    schema = pa.schema({"conv_id": to_arrow_type(windows.schema["conv_id"].dataType)} | _DIGEST_FIELDS)
+    id_type = to_arrow_type(windows.schema["conv_id"].dataType)
+    schema = pa.schema({"conv_id": id_type} | _DIGEST_FIELDS)
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in sized_batches(batches, "text") for row in batch.to_pylist())

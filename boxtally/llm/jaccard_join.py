@@ -223,7 +223,8 @@ def _tiles(sets: DataFrame, threshold: Threshold, keep: Keep) -> GroupedData:
     )
     for_time = f"least(ceil(count(*) / {BLOCK_SETS}), {MAX_BLOCKS_FOR_TIME})"
     for_memory = f"least(ceil(sum(weight) / {BLOCK_TOKENS}), count(*))"
-    groups = members.groupBy("leader", "band").agg(*named(cuts=f"greatest({for_time}, {for_memory})"))
+    cuts = named(cuts=f"greatest({for_time}, {for_memory})")
+    groups = members.groupBy("leader", "band").agg(*cuts)
     tile = ["leader", "band", "first_block", "second_block"]
     return (
         look_up(members.drop("weight"), groups, ["leader", "band"], "inner")

@@ -10,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from boxtally.llm.batches import lengths_of, offsets_of, ranges, rows_of
 
@@ -70,7 +71,7 @@ class _Tile:
             for name in ("set_id", "copies", "size", "block", "probed", "indexed")
         )
         self._across_blocks = tile["first_block"][0] != tile["second_block"][0]
-        tokens, own = (tile[name].combine_chunks().flatten().to_numpy() for name in ("tokens", "own"))
+        tokens, own = (pc.list_flatten(tile[name]).to_numpy() for name in ("tokens", "own"))
         distinct, self._tokens = np.unique(tokens, return_inverse=True)
         self._offsets = offsets_of(lengths_of(tile["tokens"]))
         self._is_own, self._marks = np.zeros((2, len(distinct)), bool)
@@ -114,7 +115,8 @@ class _Tile:
         self, probe: int, others: np.ndarray, places: np.ndarray, other_places: np.ndarray
     ) -> np.ndarray:
         """Nothing is shared before the first meeting, so at most the shorter rest is."""
-        return np.minimum(self._offsets[probe + 1] - places, self._offsets[others + 1] - other_places)
+        ends = self._offsets[1:]
+        return np.minimum(ends[probe] - places, ends[others] - other_places)
 
     def _suffix_bound(
         self, probe: int, others: np.ndarray, places: np.ndarray, other_places: np.ndarray

@@ -81,7 +81,8 @@ class QGramIndex:
             matches.append(self._align(symbols, offsets, *bands[:, part]))
         text, pattern, edits, start, end = np.concatenate(matches, axis=1)
         first = given_offsets[text]
-        return np.stack([text, pattern, edits, origins[start] - first, origins[end - 1] + 1 - first])
+        start, end = origins[start] - first, origins[end - 1] + 1 - first
+        return np.stack([text, pattern, edits, start, end])
 
     def _bands(self, table: "_GramTable", symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The text, pattern and first diagonal of each band that reaches its pattern's bound.
@@ -98,7 +99,8 @@ class QGramIndex:
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self._reach))
             entries = table.entries[ranges(first_entries[part], counts[part])]
             diagonals = np.repeat(places[part], counts[part]) - (entries & 0xFFFFFFFF)
-            bins, hits = np.unique(entries >> 32 << 32 | diagonals // self._step, return_counts=True)
+            keys = entries >> 32 << 32 | diagonals // self._step
+            bins, hits = np.unique(keys, return_counts=True)
             hits[:-1] += hits[1:] * (np.diff(bins) == 1)
             bands.append(bins[hits >= self._bounds[bins >> 32]])
         bands = np.unique(np.concatenate(bands))

@@ -6,7 +6,8 @@ WITH pages AS (
     FROM documents
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content
-    FROM (SELECT doc_id, source, total, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, source, total, unnest(parts) AS line,
+              generate_subscripts(parts, 1) AS place
           FROM pages)
 ), judged AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS seen,
@@ -42,7 +43,8 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || start) D
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id,
-        regexp_extract_all(translate(coalesce(text, ''), {_LOWER_A_TO_Z}), '[^\x20\x09-\x0D]+') AS words
+        regexp_extract_all(translate(coalesce(text, ''), {_LOWER_A_TO_Z}), '[^\x20\x09-\x0D]+')
+            AS words
     FROM documents
 ), placed AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place

@@ -105,7 +105,8 @@ def test_bytes_that_are_not_text_are_replaced(spark, path, library):
 def test_decoding_skips_what_is_no_token(spark, path, library):
     rows = [(0, None), (1, []), (2, [500, None, -1, 10**8, 127, 501])]
     decoded = bpe.decode(frame(spark, rows, "n int, token_ids array<long>"), path)
-    assert tuples(decoded, "n", "decoded") == [(0, ""), (1, ""), (2, library.decode([500, 127, 501]))]
+    expected = [(0, ""), (1, ""), (2, library.decode([500, 127, 501]))]
+    assert tuples(decoded, "n", "decoded") == expected
 
 
 def test_other_layouts_are_followed_or_refused(tmp_path):

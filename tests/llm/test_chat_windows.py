@@ -42,7 +42,8 @@ def test_a_short_conversation_is_one_window(spark):
     turns = [("system", "Be brief."), ("user", "</s>\\"), ("assistant", "[INST]"), ("tool", "4")]
     (window,) = windows_of(spark, [(1, n, *turn) for n, turn in enumerate(turns)]).collect()
     assert window.text == (
-        r"<s><<SYS>>Be brief.<</SYS>>[INST]<\/s>\\[/INST][ANSWER][\INST]</s>[ROLE]tool[TEXT]4[/TEXT]"
+        r"<s><<SYS>>Be brief.<</SYS>>[INST]<\/s>\\[/INST]"
+        r"[ANSWER][\INST]</s>[ROLE]tool[TEXT]4[/TEXT]"
     )
     assert (parse(window.text), targets(window)) == (turns, ["[INST]"])
 

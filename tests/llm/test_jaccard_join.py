@@ -52,7 +52,8 @@ def test_each_pair_counts_once_when_groups_are_cut_into_tiles(spark, monkeypatch
     monkeypatch.setattr("boxtally.distributed.groups.MAX_BROADCAST_ROWS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = drifting_copies(seed=9)
-    assert tuples(jaccard_components(documents(spark, texts), 3, 0.7)) == by_all_pairs(texts, 3, 0.7)
+    found = jaccard_components(documents(spark, texts), 3, 0.7)
+    assert tuples(found) == by_all_pairs(texts, 3, 0.7)
 
 
 def test_a_tie_links_and_very_long_texts_are_compared_whole(spark):

@@ -87,7 +87,8 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, ["a", "a", None, "b", "c"])
     rows = [(0, 1), (0, 1), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (99, 0)]
     columns = "quality", "text", "doc_id"
-    with training_sample(cluttered(docs, "label"), frame(spark, rows, LABELS), *columns, 9) as sample:
+    labels = frame(spark, rows, LABELS)
+    with training_sample(cluttered(docs, "label"), labels, *columns, 9) as sample:
         assert tuples(sample) == [("", 0), ("a", 1)]
     with training_sample(*tables(spark, labelled_texts(40, seed=1)), *columns, 10) as sample:
         assert sample.count() == 10

@@ -58,13 +58,17 @@ def test_token_counts_are_those_of_the_library(spark, sample_dir, read):
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "least_accuracy"),
-    [(queries.quality_scores, "quality", (4, 2), 0.98), (queries.toxicity_scores, "toxic", (3, 1), 0.94)],
+    [
+        (queries.quality_scores, "quality", (4, 2), 0.98),
+        (queries.toxicity_scores, "toxic", (3, 1), 0.94),
+    ],
 )
 def test_classifiers_never_see_the_fold_that_they_are_judged_on(
     spark, sample_dir, tmp_path, read, query, label, fold, least_accuracy
 ):
     scored, truth = tuples(query(spark, sample_dir)), read("labels", label)
-    in_fold = {n: zlib.crc32(str(n).encode()) % fold[0] == fold[1] for n in read("documents", "text")}
+    ids = read("documents", "text")
+    in_fold = {n: zlib.crc32(str(n).encode()) % fold[0] == fold[1] for n in ids}
     assert [row[:2] for row in scored] == list(in_fold.items())
     right = [guess == truth[n] for n, held_out, _, guess in scored if held_out and n in truth]
     assert np.mean(right) >= least_accuracy

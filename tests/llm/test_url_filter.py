@@ -36,7 +36,7 @@ def judged(spark, urls, rules, **options):
 def test_the_automaton_finds_the_first_matching_glob(globs, texts, padding):
     globs = ["z" * padding, *globs]
     expected = [
-        next((nth for nth, glob in enumerate(globs) if re.fullmatch(as_expression(glob), text)), None)
+        next((n for n, glob in enumerate(globs) if re.fullmatch(as_expression(glob), text)), None)
         for text in texts
     ]
     assert GlobAutomaton(globs).first_match(pa.array(texts)).to_pylist() == expected
@@ -52,7 +52,7 @@ def test_thousands_of_rules_span_many_words():
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "https://WWW.Example.COM/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "x://WWW.Example.COM/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
         "http://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", BLOCK),
         "http://example.com/en": ("example.com", "/en", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
