@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, clean, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``documents``,
-``labels`` and ``benchmark``. All but the last return rows with the columns of ``docs``. Odd rows are
-treated as the stage's operator describes, and no rows give no rows.
+``labels`` and ``benchmark``. All but the last return rows with the columns of ``docs``. Odd rows
+are treated as the stage's operator describes, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
