@@ -23,10 +23,6 @@ from boxtally.sources.scratch import stash
 
 # How many of a player's latest days of play each view of their form covers; None is all.
 HORIZONS = {"career": None, "month": 15, "week": 4}
-# Limits that keep one absurd stat line from dominating a feature.
-MAX_MINUTES = 60
-MAX_SHOTS = 60
-MAX_MARGIN = 40
 # Imaginary average games that steady the record of a team or a defence.
 PRIOR_GAMES = 5
 PRIOR_LINES = 100
@@ -79,9 +75,9 @@ def forecast_winners(results: DataFrame, cutoff: date) -> Forecast:
 
     The errors are mean squares, also for always predicting the training games' share of home wins.
     """
-    capped = f"sum(greatest(least(margin, {MAX_MARGIN}), -{MAX_MARGIN}))"
     results = stash(results)
-    strengths = totals_before(results, ["team_id"], games="count(*)", margins=capped).selectExpr(
+    records = totals_before(results, ["team_id"], games="count(*)", margins="sum(margin)")
+    strengths = records.selectExpr(
         "team_id", "game_date", f"margins / (games + {PRIOR_GAMES}) AS strength"
     )
     opposing = strengths.toDF("opponent_id", "game_date", "opposing")
@@ -137,8 +133,8 @@ def _with_history(games: DataFrame) -> DataFrame:
         "person_id",
         "game_date",
         "points",
-        f"least(greatest({decimal_minutes.sql()}, 0), {MAX_MINUTES}) AS minutes",
-        f"least(greatest(field_goals_attempted, 0), {MAX_SHOTS}) AS shots",
+        f"{decimal_minutes.sql()} AS minutes",
+        "field_goals_attempted AS shots",
         f"{at_home.sql()} AS hosts",
         f"{opponent_id.sql()} AS opponent_id",
     )

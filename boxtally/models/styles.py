@@ -19,6 +19,7 @@ from boxtally.sources.scratch import stash
 
 PROFILE_STATS = [*MAIN_STATS, "steals", "blocks", "three_pointers_attempted"]
 MIN_MINUTES = 100
+MAX_STEPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,17 +65,20 @@ def similar_players(logs: DataFrame, count: int = 5) -> DataFrame:
 def archetypes(logs: DataFrame, count: int = 6, starts: int = 3) -> Labelling:
     """Group the profiles by k-means, keeping the tightest result of several random ``starts``.
 
-    The summary has each group's size and mean profile.
+    The summary has each group's size and mean profile. Centres that do not settle are an error.
     """
     profiles = player_profiles(logs).withColumn("features", array_to_vector("profile"))
     count = min(count, profiles.select("profile").distinct().count())
     if count < 2:
         grouped = profiles.withColumn("archetype", F.lit(0))
     else:
-        k_means = partial(KMeans, k=count, maxIter=60, tol=0.01, predictionCol="archetype")
+        k_means = partial(KMeans, k=count, maxIter=MAX_STEPS, tol=0.01, predictionCol="archetype")
         fits = (partial(k_means(seed=seed).fit, profiles) for seed in range(starts))
         models = run_together(logs.sparkSession, *fits)
-        grouped = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        if best.summary.numIter >= MAX_STEPS:
+            raise ArithmeticError(f"The archetypes have not settled after {MAX_STEPS} steps")
+        grouped = best.transform(profiles)
     centre = {stat: f"avg(profile[{nth}])" for nth, stat in enumerate(PROFILE_STATS)}
     return Labelling(
         grouped.select("person_id", "total_minutes", "archetype"),
