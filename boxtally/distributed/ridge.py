@@ -9,14 +9,21 @@ products from the same pass. So a step reads the edges once, and only four numbe
 executors.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from boxtally.distributed.groups import broadcast_if_few
+from boxtally.distributed import groups
 from boxtally.functions.expression import named
-from boxtally.sources.scratch import end_of_step, stash
+from boxtally.session import shuffle_width
+from boxtally.sources.scratch import Keep, stash, workspace
 
 MAX_STEPS = 500
 
+Join = Callable[[DataFrame], DataFrame]
+
 
 def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
     """The ``value`` of each ``node``, beside its total ``weight`` and ``target``.
@@ -26,7 +33,42 @@ def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
     guaranteed: each diagonal exceeds the rest of its equation by ``penalty``, so no error is larger
     than the largest residual over ``penalty``.
     """
-    edges = stash(edges)
+    with workspace(edges.sparkSession) as keep:
+        edges = keep(edges)
+        with _neighbour_join(edges, keep) as join:
+            return stash(_iterate(edges, join, penalty, tolerance, keep))
+
+
+@contextmanager
+def _neighbour_join(edges: DataFrame, keep: Keep) -> Iterator[Join]:
+    """A function that joins the edges to a value for each ``neighbour``, without moving an edge.
+
+    The values of hubs are broadcast. A hub has so large a share of the edges that there can only be
+    few, and in a small graph every node is one. The other edges are laid out by neighbour once.
+    """
+    degrees = edges.groupBy("neighbour").count()
+    nodes, total = degrees.selectExpr("count(*)", "sum(count)").first()
+    if nodes <= groups.MAX_BROADCAST_ROWS:
+        yield lambda values: edges.join(F.broadcast(values), "neighbour")
+        return
+    hubs = F.broadcast(keep(degrees.where(F.col("count") * groups.MAX_BROADCAST_ROWS > total)))
+    to_hubs = keep(edges.join(hubs, "neighbour", "left_semi"))
+    others = edges.join(hubs, "neighbour", "left_anti")
+    others = others.repartition(shuffle_width(edges.sparkSession), "neighbour").persist()
+
+    def join(values: DataFrame) -> DataFrame:
+        of_hubs = F.broadcast(values.join(hubs, "neighbour", "left_semi"))
+        in_place = others.join(values.hint("shuffle_hash"), "neighbour")
+        return to_hubs.join(of_hubs, "neighbour").unionByName(in_place)
+
+    try:
+        others.count()
+        yield join
+    finally:
+        others.unpersist()
+
+
+def _iterate(edges: DataFrame, join: Join, penalty: float, tolerance: str, keep: Keep) -> DataFrame:
     state = edges.groupBy("node").agg(
         *named(
             weight="sum(weight)",
@@ -44,12 +86,11 @@ def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
         worst="max(abs(residual))",
         allowed=f"min(double({tolerance}))",
     )
-    nodes = state.count()
     last_energy = last_stride = None
-    for step in range(MAX_STEPS):
+    for _ in range(MAX_STEPS):
         observation = Observation()
-        measured = _with_image(state, edges, nodes).observe(observation, *figures)
-        state, seen = end_of_step(measured, step), observation.get
+        measured = _with_image(state, join).observe(observation, *figures)
+        state, seen = keep(measured), observation.get
         if not seen["energy"] or seen["worst"] / penalty <= seen["allowed"]:
             return state.select("node", "weight", "target", "value")
         energy, curvature, blend = seen["energy"], seen["curvature"], 0.0
@@ -61,14 +102,10 @@ def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
     raise ArithmeticError(f"No solution within the tolerance after {MAX_STEPS} steps")
 
 
-def _with_image(state: DataFrame, edges: DataFrame, nodes: int) -> DataFrame:
+def _with_image(state: DataFrame, join: Join) -> DataFrame:
     """Add ``image``: the matrix times the residuals, each scaled by its diagonal."""
     scaled = state.selectExpr("node AS neighbour", "residual / diagonal AS scaled")
-    pulls = (
-        edges.join(broadcast_if_few(scaled, nodes), "neighbour")
-        .groupBy("node")
-        .agg(*named(pull="sum(weight * scaled)"))
-    )
+    pulls = join(scaled).groupBy("node").agg(*named(pull="sum(weight * scaled)"))
     return pulls.join(state, "node").selectExpr("* EXCEPT (pull)", "residual - pull AS image")
 
 

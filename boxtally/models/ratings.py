@@ -12,7 +12,7 @@ from boxtally.functions.measures import played
 from boxtally.functions.sides import opponent_id
 from boxtally.schema import BIGINT, DOUBLE, TEXT, struct
 from boxtally.sources.landing import no_rows
-from boxtally.sources.scratch import end_of_step, stash
+from boxtally.sources.scratch import stash
 
 AVERAGE_STRENGTH = 100
 ELO_START = 1500
@@ -97,9 +97,8 @@ def elo_ratings(results: DataFrame, monthly_swing: float = 100) -> DataFrame:
         *named(months="sort_array(collect_set(game_month))", teams="count(DISTINCT team_id)")
     ).first()
     history = [no_rows(results.sparkSession, ELO_RATINGS)]
-    for step, month in enumerate(months):
-        moved = _elo_step(history[-1], teams, meetings, month, monthly_swing)
-        history.append(end_of_step(moved, step))
+    for month in months:
+        history.append(stash(_elo_step(history[-1], teams, meetings, month, monthly_swing)))
     return reduce(DataFrame.union, history).where("games > 0")
 
 

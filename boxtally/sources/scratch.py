@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from boxtally.sources.files import NO_SUCCESS_FILE, Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-STEPS_PER_STASH = 8
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -29,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_locally(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="boxtally-"))
+    local = Folder(spark, Path(tempfile.gettempdir()).as_uri())
+    context.setCheckpointDir(local.child_until_exit("boxtally"))
     return context.getCheckpointDir()
 
 
@@ -54,20 +55,6 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
         yield partial(_written, folder)
 
 
-def end_of_step(rows: DataFrame, step: int) -> DataFrame:
-    """Compute the state of an iteration after a step, and cut its lineage.
-
-    A checkpoint is the quicker way, but it keeps Spark's size estimate, which every join multiplies
-    until planning slows down. So every few steps the state is stashed instead.
-    """
-    if step % STEPS_PER_STASH == STEPS_PER_STASH - 1:
-        return stash(rows)
-    spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
-
-
 def _written(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
     rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
