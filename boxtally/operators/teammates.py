@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 
 from boxtally.distributed.components import connected_components
-from boxtally.distributed.groups import first_rows, look_up
+from boxtally.distributed.groups import look_up
 from boxtally.functions.expression import named
 from boxtally.functions.measures import played
 from boxtally.operators.game_log import PLAYER
 from boxtally.operators.teams import SIDE
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import stash, workspace
 
-# No real side has more players than this. A larger one is many games filed under one id.
-ROSTER_SIZE = 32
+# A side with more scorers, such as many games filed under one id, is paired in several parts.
+SCORERS_PER_PART = 256
 
+_TEAMMATE = ["teammate_id"]
 _PAIR = ["person_id", "teammate_id"]
 _TALLIES = {
     "games_with": "count_if(teammate_played)",
@@ -42,50 +43,59 @@ def teammate_groups(logs: DataFrame) -> DataFrame:
     return look_up(players, sizes, ["component_id"])
 
 
-def absence_splits(logs: DataFrame, roster_size: int = ROSTER_SIZE) -> DataFrame:
+def absence_splits(logs: DataFrame) -> DataFrame:
     """Each player's mean points when a teammate plays and when that teammate sits out.
 
-    Only a teammate who has done both can be in the result, so only those are paired with the
-    side's scorers. A side of up to ``roster_size`` rows gives each at most that many partners.
-    Larger sides are found first and get their own treatment.
+    A pair needs games of both kinds. So a teammate's candidates are drawn from the kind in which
+    they meet fewer scorers. Each of their games of the other kind is then matched against its
+    scorers or against those candidates, whichever are fewer.
     """
     with_team = logs.where("team_id IS NOT NULL")
     rows = with_team.select(*SIDE, *PLAYER, "points", played().alias("played"))
-    rotating = rows.groupBy(PLAYER).agg(*named(did_both="bool_or(played) AND NOT bool_and(played)"))
-    teammates = look_up(rows, rotating.where("did_both"), PLAYER, "left_semi").selectExpr(
-        *SIDE, "person_id AS teammate_id", "played AS teammate_played"
-    )
-    scorers = rows.where("played AND points IS NOT NULL").drop("played")
-    sizes = rows.groupBy(SIDE).agg(*named(size="count(*)"))
-    crowds = stash(sizes.where(f"size > {roster_size:d}"))
-    if crowds.isEmpty():
-        tallies = _tally(scorers.join(teammates, SIDE))
-    else:
-        tallies = _tally_around_crowds(scorers, teammates, crowds)
-    return tallies.where("games_with > 0 AND games_without > 0").selectExpr(
-        *_PAIR,
-        "games_with",
-        "games_without",
-        "total_with / games_with AS points_with",
-        "total_without / games_without AS points_without",
-    )
+    scores = "played AND points IS NOT NULL"
+    sizes = rows.groupBy(SIDE).agg(*named(scorers=f"count_if({scores})")).where("scorers > 0")
+    with workspace(logs.sparkSession) as keep:
+        rows = keep(look_up(rows, sizes, SIDE, "inner"))
+        scorers = rows.where(scores).drop("played")
+        teammates = rows.selectExpr(
+            *SIDE, "scorers", "person_id AS teammate_id", "played AS teammate_played"
+        )
+        met = "sum(scorers) FILTER (WHERE {} teammate_played)"
+        # Null for a teammate who has games of one kind only.
+        cheaper = named(cheaper=f"{met.format('')} < {met.format('NOT')}")
+        teammates = look_up(teammates, teammates.groupBy(_TEAMMATE).agg(*cheaper), _TEAMMATE)
+        teammates = keep(teammates.where("cheaper IS NOT NULL"))
+        found = keep(_tally(_side_by_side(teammates.where("teammate_played = cheaper"), scorers)))
 
+        counts = found.groupBy(_TEAMMATE).agg(*named(candidates="count(*)"))
+        others = look_up(teammates.where("teammate_played != cheaper"), counts, _TEAMMATE, "inner")
+        by_side = _side_by_side(others.where("scorers <= candidates"), scorers)
+        crowded = others.where("scorers > candidates")
+        asked = look_up(crowded, found.select(_PAIR), _TEAMMATE, "inner")
+        by_candidate = asked.join(scorers, [*SIDE, *PLAYER])
+        return stash(
+            found.union(_tally(by_side))
+            .union(_tally(by_candidate))
+            .groupBy(_PAIR)
+            .agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
+            .where("games_with > 0 AND games_without > 0")
+            .selectExpr(
+                *_PAIR,
+                "games_with",
+                "games_without",
+                "total_with / games_with AS points_with",
+                "total_without / games_without AS points_without",
+            )
+        )
 
-def _tally(shared_games: DataFrame) -> DataFrame:
-    return shared_games.where("person_id != teammate_id").groupBy(_PAIR).agg(*named(**_TALLIES))
 
+def _side_by_side(teammates: DataFrame, scorers: DataFrame) -> DataFrame:
+    """Each teammate's row beside each scorer of its side. A large side spreads over many tasks."""
+    parts = f"ceil(scorers / {SCORERS_PER_PART})"
+    dealt = scorers.selectExpr("* EXCEPT (scorers)", f"pmod(xxhash64(person_id), {parts}) AS part")
+    copied = teammates.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part")
+    return copied.join(dealt, [*SIDE, "part"])
 
-def _tally_around_crowds(scorers: DataFrame, teammates: DataFrame, crowds: DataFrame) -> DataFrame:
-    """The exact tallies of all pairs that share at least two sides, as any reported pair does.
 
-    Each scorer's largest oversized side is left out of the pairing, and looked up afterwards for
-    the pairs found elsewhere. So a side with millions of rows is not joined to itself.
-    """
-    in_crowds = look_up(scorers, crowds, SIDE, "inner")
-    deferred = stash(first_rows(in_crowds, PLAYER, "size DESC, game_id").drop("size"))
-    others = scorers.join(deferred, ["game_id", *PLAYER], "left_anti")
-    found = stash(_tally(others.join(teammates, SIDE)))
-    open_pairs = found.select(_PAIR).join(deferred, PLAYER)
-    remainder = _tally(open_pairs.join(teammates, [*SIDE, "teammate_id"]))
-    sums = named(**{name: f"sum({name})" for name in _TALLIES})
-    return found.unionByName(remainder).groupBy(_PAIR).agg(*sums)
+def _tally(shared_games: DataFrame) -> DataFrame:
+    return shared_games.where("person_id != teammate_id").groupBy(_PAIR).agg(*named(**_TALLIES))
