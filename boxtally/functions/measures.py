@@ -10,6 +10,11 @@ from boxtally.functions.expression import SqlFunction
 from boxtally.schema import PERCENTAGES
 
 UNITS = {"minutes_pg": 60} | dict.fromkeys(PERCENTAGES, 1_000_000)
+# Percentages can be any finite double. Their units are scaled by this power of two, which changes
+# no digit of a sum but keeps it from overflowing.
+HEADROOM = f"{2.0**-90!r}D"
+# From here on a double has no fraction left to round.
+WHOLE = f"{2.0**52!r}D"
 
 
 @SqlFunction
@@ -68,11 +73,17 @@ def measure_units(measure: str) -> str:
     if measure == "minutes_pg":
         return seconds_played.sql()
     if measure in PERCENTAGES:
-        return f"rint({finite.sql(measure)} * {UNITS[measure]})"
+        usual = f"rint({measure} * {UNITS[measure]}) * {HEADROOM}"
+        huge = f"{finite.sql(measure)} * {HEADROOM} * {UNITS[measure]}"
+        return f"IF(abs({measure}) < {WHOLE}, {usual}, {huge})"
     return measure
 
 
 @SqlFunction
 def rounded_mean(measure: str, total: str, count: str) -> str:
     """The published mean of ``count`` values whose units add up to ``total``; null of none."""
-    return round2.sql(f"try_divide({total}, {count} * {UNITS.get(measure, 1)}D)")
+    mean = f"try_divide({total}, {count} * {UNITS.get(measure, 1)}D)"
+    if measure not in PERCENTAGES:
+        return round2.sql(mean)
+    mean = f"{mean} / {HEADROOM}"
+    return f"IF(abs({mean}) < {WHOLE}, {round2.sql(mean)}, {mean})"
