@@ -21,6 +21,7 @@ from boxtally.operators.game_log import (
     with_opponent,
 )
 from boxtally.operators.schedule import games_in_window
+from boxtally.sources.scratch import stash
 
 
 def form_movers(games: DataFrame, places: int = 25) -> DataFrame:
@@ -73,9 +74,10 @@ def pregame_splits(games: DataFrame) -> DataFrame:
     Windows run over a player's days rather than games, so their size is bounded by the calendar.
     """
     day, meeting = [*PLAYER, "game_date"], [*PLAYER, "opponent_tricode"]
-    faced = with_opponent(games)
+    needed = [*day, "game_id", "team_id", "home_team_id", "opponent_tricode", "points"]
+    faced = stash(with_opponent(games).select(needed))
     meetings = totals_before(against(faced), meeting, met_total="sum(points)", met="count(points)")
-    known = look_up(look_up(faced, _form_before(games), day), meetings, [*meeting, "game_date"])
+    known = look_up(look_up(faced, _form_before(faced), day), meetings, [*meeting, "game_date"])
     return known.selectExpr(
         "person_id",
         "game_id",

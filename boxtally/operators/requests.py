@@ -4,6 +4,7 @@ A popular player has both many requests and many games, so requests are never jo
 Each distinct question is answered once, and the answers are joined to the requests.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,40 +14,48 @@ from boxtally.distributed.groups import first_rows, having_keys, look_up
 from boxtally.functions.arrays import count_up_to
 from boxtally.functions.expression import named
 from boxtally.functions.measures import decimal_minutes
+from boxtally.functions.sides import at_home
 from boxtally.operators.averages import TOTALS, means_of_totals, measure_totals
+from boxtally.operators.display import display_log, label_columns
 from boxtally.operators.game_log import (
+    IN_ORDER_OF_PLAY,
     NEWEST_FIRST,
     PLAYER,
     RECENT_GAMES,
+    RECENT_SPLIT,
+    game_log,
     games_since,
+    last_games,
+    opponent_choices,
     with_opponent,
 )
+from boxtally.schema import STORED_MEASURES
+from boxtally.sources.scratch import stash
 
 # Whose games a request is about. A null ``versus`` means those against any opponent.
 SCOPE = ["person_id", "versus"]
 
+_PAGE_COLUMNS = [
+    *PLAYER,
+    *IN_ORDER_OF_PLAY,
+    *("team_id", "home_team_id", "opponent_tricode", "minutes"),
+    *STORED_MEASURES,
+]
 
-def request_averages(logs: DataFrame, requests: DataFrame, default_since: date) -> DataFrame:
-    """The twenty averages for every request that covers any games.
 
-    The start dates asked for a scope divide its games into periods, at most one per calendar day.
-    Every game is added to one period, and an answer is the sum of those from its start date on.
-    """
+@dataclass(frozen=True)
+class Page:
+    """One player's page: their games, their averages by split, and the opponents to choose from."""
+
+    log: DataFrame
+    averages: DataFrame
+    opponents: DataFrame
+
+
+def request_averages(logs: DataFrame, requests: DataFrame, default_since: date) -> DataFrame:
+    """The twenty averages for every request that covers any games."""
     asked = _normalised(requests, default_since)
-    starts = asked.groupBy(SCOPE).agg(*named(starts="sort_array(collect_set(since))"))
-    period = f"get(starts, {count_up_to.sql('starts', 'game_date')} - 1)"
-    in_periods = (
-        look_up(_games_by_scope(logs, asked), starts, SCOPE, "inner")
-        .where("game_date >= starts[0]")
-        .withColumn("since", F.expr(period))
-    )
-    question = [*SCOPE, "since"]
-    questions = asked.select(question).distinct()
-    periods = look_up(questions, measure_totals(in_periods, question), question)
-    onwards = f"PARTITION BY {', '.join(SCOPE)} ORDER BY since DESC ROWS UNBOUNDED PRECEDING"
-    totals = periods.selectExpr(*question, *(f"sum({t}) OVER ({onwards}) AS {t}" for t in TOTALS))
-    answers = means_of_totals(totals.where("games > 0"))
-    return look_up(asked, answers, question, "inner").drop("versus", "since")
+    return _averages(_by_scope(_covered_games(logs, asked)), asked, SCOPE).drop("versus", "since")
 
 
 def request_last_games(
@@ -54,7 +63,7 @@ def request_last_games(
 ) -> DataFrame:
     """Each request's newest games. A start date can only shorten its scope's list of them."""
     asked = _normalised(requests, default_since)
-    wanted = having_keys(_games_by_scope(logs, asked), asked, SCOPE)
+    wanted = having_keys(_by_scope(_covered_games(logs, asked)), asked, SCOPE)
     newest = first_rows(wanted, SCOPE, NEWEST_FIRST, count, place="game_number")
     return (
         look_up(asked, newest, SCOPE, "inner")
@@ -74,16 +83,101 @@ def request_last_games(
     )
 
 
+def request_pages(logs: DataFrame, requests: DataFrame, default_since: date) -> DataFrame:
+    """Each request's averages in every split that has games.
+
+    The splits are ``season``, ``home``, ``away``, ``last_5`` and ``opponent``. Only the last is
+    narrowed to the request's opponent, by default the first in the alphabet among those met.
+    """
+    asked = _normalised(requests, default_since)
+    return _split_averages(stash(_covered_games(logs, asked).select(_PAGE_COLUMNS)), asked)
+
+
+def player_page(logs: DataFrame, player: int, since: date, opponent: str | None = None) -> Page:
+    """Serve one request. Other players' rows are read only for the codes of their teams."""
+    log = stash(game_log(logs, since, [player]))
+    asked = logs.sparkSession.range(1, numPartitions=1).select(
+        F.col("id").alias("request_id"),
+        F.lit(player).cast("long").alias("person_id"),
+        F.lit(opponent).cast("string").alias("versus"),
+        F.lit(since).alias("since"),
+    )
+    averages = _split_averages(log.select(_PAGE_COLUMNS), asked).drop("request_id")
+    opponents = opponent_choices(log).orderBy("sort_position")
+    return Page(display_log(log), label_columns(averages), opponents)
+
+
 def _normalised(requests: DataFrame, default_since: date) -> DataFrame:
     since = F.coalesce("since_date", F.lit(default_since)).alias("since")
     versus = F.col("opponent_tricode").alias("versus")
     known = requests.where("person_id IS NOT NULL")
-    return known.select("request_id", "person_id", versus, since).distinct()
+    return stash(known.select("request_id", "person_id", versus, since).distinct())
 
 
-def _games_by_scope(logs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The games that some request may cover, once for any opponent and once for their own."""
+def _covered_games(logs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The games that some request may cover, with their opponent. No earlier day is read."""
+    recent = games_since(logs, asked.agg(F.min("since")).first()[0])
     reach = asked.groupBy(PLAYER).agg(*named(earliest="min(since)"))
-    games = look_up(logs, reach, PLAYER, "inner").where("game_date >= earliest")
-    scopes = "explode(array_distinct(array(NULL, opponent_tricode))) AS versus"
-    return with_opponent(games, games_since(logs)).selectExpr("*", scopes)
+    games = look_up(recent, reach, PLAYER, "inner").where("game_date >= earliest")
+    return with_opponent(games, recent)
+
+
+def _by_scope(games: DataFrame) -> DataFrame:
+    """Each game once for any opponent and once for its own."""
+    return games.selectExpr("*", "explode(array_distinct(array(NULL, opponent_tricode))) AS versus")
+
+
+def _averages(games: DataFrame, asked: DataFrame, scope: list[str]) -> DataFrame:
+    """Add to each asked row the averages of its scope's games from its start date on.
+
+    The start dates asked for a scope divide its games into periods, at most one per calendar day.
+    Every game is added to one period, and an answer is the sum of those from its start date on.
+    """
+    starts = asked.groupBy(scope).agg(*named(starts="sort_array(collect_set(since))"))
+    period = f"get(starts, {count_up_to.sql('starts', 'game_date')} - 1)"
+    in_periods = (
+        look_up(games, starts, scope, "inner")
+        .where("game_date >= starts[0]")
+        .withColumn("since", F.expr(period))
+    )
+    question = [*scope, "since"]
+    questions = asked.select(question).distinct()
+    periods = look_up(questions, measure_totals(in_periods, question), question)
+    onwards = f"PARTITION BY {', '.join(scope)} ORDER BY since DESC ROWS UNBOUNDED PRECEDING"
+    totals = periods.selectExpr(*question, *(f"sum({t}) OVER ({onwards}) AS {t}" for t in TOTALS))
+    return look_up(asked, means_of_totals(totals.where("games > 0")), question, "inner")
+
+
+def _split_averages(games: DataFrame, asked: DataFrame) -> DataFrame:
+    def in_splits(rows: DataFrame, splits: list[str], opponent: str) -> DataFrame:
+        cells = ", ".join([*(f"{split}, NULL" for split in splits), f"'opponent', {opponent}"])
+        stacked = rows.selectExpr("*", f"stack({len(splits) + 1}, {cells}) AS (split, versus)")
+        return stacked.where("split != 'opponent' OR versus IS NOT NULL")
+
+    venue = f"IF({at_home.sql()}, 'home', 'away')"
+    lately = last_games(games).selectExpr("*", f"'{RECENT_SPLIT}' AS split", "NULL AS versus")
+    scoped = in_splits(games, ["'season'", venue], "opponent_tricode").unionByName(lately)
+    chosen = stash(_with_chosen_opponent(asked, games))
+    wanted = in_splits(chosen, ["'season'", "'home'", "'away'", f"'{RECENT_SPLIT}'"], "chosen")
+    return _averages(scoped, wanted, [*SCOPE, "split"]).selectExpr(
+        "request_id",
+        "split",
+        "person_id",
+        "versus AS opponent_tricode",
+        "* EXCEPT (request_id, split, person_id, versus, since, chosen)",
+    )
+
+
+def _with_chosen_opponent(asked: DataFrame, games: DataFrame) -> DataFrame:
+    """Replace ``versus`` by ``chosen``, which defaults to the least code from the start date on."""
+    day = [*PLAYER, "since"]
+    onwards = "PARTITION BY person_id ORDER BY since DESC"
+    defaults = (
+        games.selectExpr(*PLAYER, "game_date AS since", "opponent_tricode")
+        .unionByName(asked.select(day), allowMissingColumns=True)
+        .groupBy(day)
+        .agg(*named(least="min(opponent_tricode)"))
+        .select(*day, *named(least=f"min(least) OVER ({onwards})"))
+    )
+    chosen = "coalesce(versus, least) AS chosen"
+    return look_up(asked, defaults, day).selectExpr("request_id", *day, chosen)

@@ -1,4 +1,4 @@
-"""Everything the stats page shows, computed for all players at once."""
+"""Everything the stats page shows, for all players at once or for the given ``players``."""
 
 from datetime import date
 
@@ -47,43 +47,57 @@ def game_log_display(
     return display.display_log(game_log(spark, data_dir, since, players))
 
 
-def season_averages(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+def season_averages(
+    spark: SparkSession, data_dir: str, since: date = OPENING_DAY, players: list[int] | None = None
+) -> DataFrame:
     """Average the twenty measures for each player."""
-    return averages.season_averages(_games(spark, data_dir, since))
+    return averages.season_averages(_games(spark, data_dir, since, players))
 
 
 def season_averages_display(
-    spark: SparkSession, data_dir: str, since: date = OPENING_DAY
+    spark: SparkSession, data_dir: str, since: date = OPENING_DAY, players: list[int] | None = None
 ) -> DataFrame:
     """Give the season averages as the page shows them: one labelled row per measure."""
-    return display.label_rows(season_averages(spark, data_dir, since))
+    return display.label_rows(season_averages(spark, data_dir, since, players))
 
 
-def home_away_averages(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+def home_away_averages(
+    spark: SparkSession, data_dir: str, since: date = OPENING_DAY, players: list[int] | None = None
+) -> DataFrame:
     """Compare each player's averages at home and away."""
-    return averages.home_away_averages(_games(spark, data_dir, since))
+    return averages.home_away_averages(_games(spark, data_dir, since, players))
 
 
-def home_away_display(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+def home_away_display(
+    spark: SparkSession, data_dir: str, since: date = OPENING_DAY, players: list[int] | None = None
+) -> DataFrame:
     """Give the home and away averages as the page shows them: one labelled column per measure."""
-    return display.label_columns(home_away_averages(spark, data_dir, since))
+    return display.label_columns(home_away_averages(spark, data_dir, since, players))
 
 
-def last_five_averages(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+def last_five_averages(
+    spark: SparkSession, data_dir: str, since: date = OPENING_DAY, players: list[int] | None = None
+) -> DataFrame:
     """Average each player's five newest games."""
-    return averages.last_games_averages(_games(spark, data_dir, since))
+    return averages.last_games_averages(_games(spark, data_dir, since, players))
 
 
 def opponent_averages(
-    spark: SparkSession, data_dir: str, since: date = OPENING_DAY, opponent: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    since: date = OPENING_DAY,
+    opponent: str | None = None,
+    players: list[int] | None = None,
 ) -> DataFrame:
     """Average each player's games against each opponent, or against one."""
-    return averages.opponent_averages(games.with_opponent(_games(spark, data_dir, since)), opponent)
+    return averages.opponent_averages(_meetings(spark, data_dir, since, players), opponent)
 
 
-def opponent_choices(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+def opponent_choices(
+    spark: SparkSession, data_dir: str, since: date = OPENING_DAY, players: list[int] | None = None
+) -> DataFrame:
     """List in order the opponents that the page offers for each player."""
-    return games.opponent_choices(games.with_opponent(_games(spark, data_dir, since)))
+    return games.opponent_choices(_meetings(spark, data_dir, since, players))
 
 
 def player_report(
@@ -116,5 +130,21 @@ def request_last_games(spark: SparkSession, data_dir: str, since: date = OPENING
     return requests.request_last_games(data.game_logs(), data.stat_requests(), since)
 
 
-def _games(spark: SparkSession, data_dir: str, since: date) -> DataFrame:
-    return games.games_since(DataFolder(spark, data_dir).game_logs(), since)
+def player_pages(spark: SparkSession, data_dir: str, since: date = OPENING_DAY) -> DataFrame:
+    """Serve every page request whole: season, home, away, last five and one opponent."""
+    data = DataFolder(spark, data_dir)
+    return requests.request_pages(data.game_logs(), data.stat_requests(), since)
+
+
+def _games(
+    spark: SparkSession, data_dir: str, since: date, players: list[int] | None = None
+) -> DataFrame:
+    everyone = games.games_since(DataFolder(spark, data_dir).game_logs(), since)
+    return games.of_players(everyone, players)
+
+
+def _meetings(
+    spark: SparkSession, data_dir: str, since: date, players: list[int] | None
+) -> DataFrame:
+    everyone = _games(spark, data_dir, since)
+    return games.with_opponent(games.of_players(everyone, players), everyone)

@@ -110,6 +110,23 @@ REQUEST_AVERAGES = f"""
 WITH {_REQUESTED}
 SELECT request_id, person_id, count(*) AS games, {ROUNDED_MEANS} FROM requested GROUP BY 1, 2"""
 
+PLAYER_PAGES = f"""
+WITH {LINES},
+shown AS (
+    SELECT request_id, lines.*, row_number() OVER (PARTITION BY request_id {NEWEST}) AS place,
+        coalesce(asked.opponent_tricode,
+            min(lines.opponent_tricode) OVER (PARTITION BY request_id)) AS chosen
+    FROM (SELECT DISTINCT * FROM stat_requests) AS asked JOIN lines
+        ON lines.person_id = asked.person_id
+        AND game_date >= coalesce(since_date, DATE '2025-10-21')),
+splits AS (
+    SELECT *, unnest(['season', lower(home_away), if(place <= 5, 'last_5', NULL),
+        if(opponent_tricode = chosen, 'opponent', NULL)]) AS split
+    FROM shown)
+SELECT request_id, split, person_id, if(split = 'opponent', chosen, NULL) AS opponent_tricode,
+    count(*) AS games, {ROUNDED_MEANS}
+FROM splits WHERE split IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
 REQUEST_LAST_GAMES = f"""
 WITH {_REQUESTED}
 SELECT request_id, row_number() OVER (PARTITION BY request_id {NEWEST})::INT AS game_number,
