@@ -17,14 +17,16 @@ from boxtally import schema
 from boxtally.jobs import daily, loads, staged
 from boxtally.jobs.loads import MAIN_LEAGUE, LoadReport, Run
 from boxtally.jobs.warehouse import Warehouse
-from boxtally.operators.cleaning import as_staged_rows, union_batches
+from boxtally.operators.cleaning import as_staged_rows
+from boxtally.operators.requests import player_page
 from boxtally.plans import intake, inventory, loading, modelling, page, players, teams
+from boxtally.plans.defaults import OPENING_DAY
 from boxtally.session import build_session
 from boxtally.sources.data_folder import DataFolder
 from boxtally.sources.database import TABLE_NAME, Database, DatabaseTable
 from boxtally.sources.fetch import Pace
 from boxtally.sources.landing import FORMAT_OPTIONS, read_as_delivered, run_sql, stream_landed
-from boxtally.sources.service import Service, http_source
+from boxtally.sources.service import RemoteService, http_source
 from boxtally.streaming import corrections, ingest, views
 
 PLANS = {
@@ -39,6 +41,7 @@ LOADS = {
     "missing": loads.missing_games_load,
     "daily": daily.daily_run,
 }
+LIVE_LOADS = {"refresh": loads.live_refresh, "incremental": loads.live_increment}
 # Each streaming view with the shape of the files that it reads.
 VIEWS = {
     "season_averages": (views.season_averages, schema.GAME_LOGS),
@@ -75,6 +78,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(options.function(spark, options.data_dir, **_chosen(options)), options)
 
 
+def _page(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show one player's games, averages and opponents."""
+    logs = DataFolder(spark, options.data_dir).game_logs()
+    shown = player_page(logs, options.player, options.since, options.opponent)
+    for rows in (shown.log, shown.averages, shown.opponents):
+        rows.show(options.show, truncate=False)
+
+
+def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the game-log folders that earlier runs left behind, for a retention job to clear."""
+    for folder in Warehouse(spark, options.warehouse).game_logs.retired_folders():
+        print(folder)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL in which {logs} is the game-log table and :name a bound value."""
     parameters = dict(pair.split("=", 1) for pair in options.bind)
@@ -91,11 +108,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Refresh a warehouse straight from the statistics service."""
+    """Load a warehouse straight from the statistics service."""
     sources = http_source(options.game_list_url), http_source(options.box_score_url)
-    service = Service(*sources, options.pages, Pace(options.pause, options.connections))
+    service = RemoteService(*sources, options.pages, Pace(options.pause, options.connections))
     warehouse = Warehouse(spark, options.warehouse)
-    return _conclude(loads.live_refresh(warehouse, service, _run(options)))
+    return _conclude(LIVE_LOADS[options.kind](warehouse, service, _run(options)))
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,7 +120,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     now = datetime.now()
     files = (read_as_delivered(spark, path, options.format) for path in options.files)
     job = staged.merge_corrections if options.merge else staged.append_with_quarantine
-    rows = as_staged_rows(union_batches(files), now)
+    rows = as_staged_rows(files, now)
     job(Warehouse(spark, options.warehouse), rows, f"stage-{now:%Y%m%dT%H%M%S}")
 
 
@@ -168,11 +185,18 @@ def _parser() -> argparse.ArgumentParser:
     plans = command(_query).add_subparsers(required=True, metavar="PLAN")
     for name, plan in PLANS.items():
         _offer_parameters(_subcommand(plans, name, plan, ["data_dir"], [output]), plan)
+    one_page = command(_page, "data_dir")
+    one_page.add_argument("player", type=int)
+    one_page.add_argument("--since", type=date.fromisoformat, default=OPENING_DAY)
+    one_page.add_argument("--opponent", help="default: the first in the alphabet")
+    one_page.add_argument("--show", type=int, default=100, help="rows to print of each table")
+    command(_retired, "warehouse")
     sql = command(_sql, "data_dir", "statement", parents=[output])
     sql.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE")
     load = command(_load, "data_dir", "warehouse", parents=[run, landed])
     load.add_argument("--kind", choices=LOADS, default="daily")
     live = command(_live, "game_list_url", "box_score_url", "warehouse", parents=[run])
+    live.add_argument("--kind", choices=LIVE_LOADS, default="refresh")
     live.add_argument("--pages", type=int, default=1, help="of the game list")
     live.add_argument("--pause", type=float, default=Pace.pause)
     live.add_argument("--connections", type=int, default=Pace.connections)

@@ -9,9 +9,10 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxtally.distributed.groups import having_keys
-from boxtally.functions.dates import season_on
+from boxtally.functions.dates import season_on, wall_time
 from boxtally.jobs.warehouse import Warehouse
 from boxtally.operators.assembly import STAGES, gather_lines, rows_to_load, stage_counts, violations
 from boxtally.operators.audits import next_start_date, reload_changes, table_counts
@@ -49,6 +50,10 @@ class Run:
         """The game list's rows for this run's league and season."""
         return listings_of(game_list, self.league_id, self.season)
 
+    def landed(self, responses: DataFrame) -> DataFrame:
+        """The responses that had been fetched by the time of the run."""
+        return responses.where(F.col("fetched_at") <= wall_time(self.time))
+
     def finished_games(self, game_list: DataFrame, start: date | None = None) -> DataFrame:
         """The listings dated before the day of the run, and from ``start`` on if it is given."""
         return games_in_window(self.listings(game_list), start, self.time.date())
@@ -85,9 +90,13 @@ class _Wanted:
 def full_refresh(
     warehouse: Warehouse, game_list: DataFrame, responses: DataFrame, run: Run
 ) -> LoadReport:
-    """Replace the table with the season's finished games, which also picks up corrections."""
+    """Replace the table with the season's finished games, which also picks up corrections.
+
+    The replaced table is freed once its successor is complete; see ``Table`` for what that covers.
+    """
     games = run.finished_games(game_list)
     report = _load(warehouse, run, "refresh", _Wanted(run.listings(game_list), games), responses)
+    warehouse.game_logs.free_replaced()
     log.info("The table holds %s", stored_counts(warehouse))
     return report
 
@@ -121,15 +130,28 @@ def missing_games_load(
 
 
 def live_refresh(warehouse: Warehouse, service: Service, run: Run) -> LoadReport:
-    """``full_refresh`` straight from the statistics service.
+    """``full_refresh`` straight from the service. A game whose answer fails is left out."""
+    game_list, responses = fetch_games(warehouse, service, run)
+    return full_refresh(warehouse, game_list, responses, run)
+
 
-    Responses are landed in the warehouse first, so a game whose fetch fails today keeps the rows of
-    its last good one.
+def live_increment(warehouse: Warehouse, service: Service, run: Run) -> LoadReport:
+    """``incremental_load`` straight from the service, which is asked for the new games only."""
+    start = next_start_date(warehouse.game_logs.read())
+    game_list, responses = fetch_games(warehouse, service, run, start)
+    return incremental_load(warehouse, game_list, responses, run)
+
+
+def fetch_games(
+    warehouse: Warehouse, service: Service, run: Run, start: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The season's game list, and an answer for each of its finished games from ``start`` on.
+
+    Every request is recorded in the warehouse's landing folder, with its payload or its error.
     """
     game_list = service.list_games(warehouse.spark, run.league_id, run.season)
-    wanted = game_ids(run.finished_games(game_list))
-    responses = service.land_box_scores(wanted, warehouse.path("landing/box_scores"))
-    return full_refresh(warehouse, game_list, responses, run)
+    wanted = game_ids(run.finished_games(game_list, start))
+    return game_list, service.land_box_scores(wanted, warehouse.landing)
 
 
 def preview_refresh(

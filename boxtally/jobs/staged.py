@@ -62,15 +62,24 @@ def merge_corrections(warehouse: Warehouse, staged: DataFrame, run: str) -> None
         changes = keep(_changes(winners, table.read(base)))
         warehouse.merge_actions.record(run, changes)
         if warehouse.merge_actions.has_rows(run):
-            _write_changes(table, base, changes)
+            updated = changes.where("action = 'updated'")
+            swap_rows(table, base, updated.selectExpr(*KEY, "stored_date AS game_date"), changes)
 
 
 def with_merge_actions(warehouse: Warehouse, run: str) -> DataFrame:
-    """The table, with what a merge did to each row: ``inserted``, ``updated`` or ``unchanged``."""
+    """The table, with the action that a merge or repair filed for each row, else ``unchanged``."""
     marked = warehouse.game_logs.read().join(warehouse.merge_actions.of(run), KEY, "left")
     return marked.selectExpr(*GAME_LOGS.names, "coalesce(action, 'unchanged') AS action")
 
 
+def swap_rows(table: Table, base: Version, outgoing: DataFrame, incoming: DataFrame) -> None:
+    """Take out rows given by key and stored date and put others in, rewriting only their months."""
+    months = [row.asDict() for row in outgoing.select(named(**BY_MONTH)).distinct().collect()]
+    unchanged = table.read_sections(months, base).join(outgoing, KEY, "left_anti")
+    merged = unchanged.unionByName(incoming.select(GAME_LOGS.names))
+    table.replace_sections(table.gathered(merged), months, base)
+
+
 def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning lines that are new or say something other than their stored row."""
     old = having_keys(stored, winners, KEY).select(
@@ -86,11 +95,3 @@ def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
             "stored_date",
         )
     )
-
-
-def _write_changes(table: Table, base: Version, changes: DataFrame) -> None:
-    updated = changes.where("action = 'updated'").selectExpr(*KEY, "stored_date AS game_date")
-    months = [row.asDict() for row in updated.select(named(**BY_MONTH)).distinct().collect()]
-    unchanged = table.read_sections(months, base).join(updated, KEY, "left_anti")
-    merged = unchanged.unionByName(changes.select(GAME_LOGS.names))
-    table.replace_sections(table.gathered(merged), months, base)

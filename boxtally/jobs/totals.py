@@ -17,6 +17,7 @@ TOTALS = struct(person_id=BIGINT, season=TEXT, **dict.fromkeys(SUMS, BIGINT))
 COUNTED_LINES = struct(
     game_id=TEXT, person_id=BIGINT, line_id=BIGINT, game_date=DATE, **dict.fromkeys(MAIN_STATS, INT)
 )
+SWAPS = struct(game_id=TEXT, person_id=BIGINT, new=COUNTED_LINES, old=COUNTED_LINES, step=INT)
 
 
 class SeasonTotals:
@@ -30,7 +31,7 @@ class SeasonTotals:
         spark = base.sparkSession
         self._base = base.selectExpr("*", "bigint(NULL) AS line_id").select(COUNTED_LINES.names)
         self._totals = KeyedTable(spark, f"{path}/totals", TOTALS, PLAYER_SEASON)
-        self._counted = KeyedTable(spark, f"{path}/counted_lines", COUNTED_LINES, KEY)
+        self._counted = KeyedTable(spark, f"{path}/counted_lines", SWAPS, KEY)
 
     def read(self) -> DataFrame:
         """The current totals. A season whose games were all taken back has no row."""
@@ -44,36 +45,36 @@ class SeasonTotals:
     def apply(self, delivery: DataFrame) -> None:
         """Count a delivery's lines in place of the older versions they displace.
 
-        Deliveries may come in any order and more than once. The totals are written last and set
-        the step's number, so an attempt that stops before them is overwritten by the next.
+        Deliveries may come in any order and more than once. The lines are written before the
+        totals, so if an attempt stops in between, the next one finishes it first.
         """
         self.build()
         step = self._totals.last_step() + 1
+        if self._counted.last_step() == step:
+            self._move_totals(self._counted.read().where(f"step = {step}"), step)
+            step += 1
         lines = sound_rows(check_staged(delivery)).select(COUNTED_LINES.names)
         with workspace(delivery.sparkSession) as keep:
-            swaps = keep(self._swaps(keep(latest_versions(lines)), step))
-            self._counted.upsert(swaps.select("new.*"), step)
-            self._totals.upsert(self._totals_after(swaps, step), step)
+            swaps = keep(self._swaps(keep(latest_versions(lines))))
+            self._counted.upsert(swaps.selectExpr("*", f"{step} AS step"), step)
+            self._move_totals(swaps, step)
 
-    def _swaps(self, offered: DataFrame, step: int) -> DataFrame:
+    def _swaps(self, offered: DataFrame) -> DataFrame:
         """Each offered line that is the latest so far as ``new``, beside the ``old`` one if any."""
-        known = having_keys(self._base, offered, KEY).unionByName(
-            self._counted.read(before=step, keys=offered)
-        )
+        counted = self._counted.read(keys=offered).select("new.*")
+        known = having_keys(self._base, offered, KEY).unionByName(counted)
         return (
             offered.selectExpr(*KEY, "struct(*) AS new")
             .join(latest_versions(known).selectExpr(*KEY, "struct(*) AS old"), KEY, "left")
             .where("old.line_id IS NULL OR old.line_id < new.line_id")
         )
 
-    def _totals_after(self, swaps: DataFrame, step: int) -> DataFrame:
+    def _move_totals(self, swaps: DataFrame, step: int) -> None:
         signed = swaps.selectExpr("stack(2, new, 1, old, -1) AS (line, sign)")
         moves = _signed_totals(signed.select("line.*", "sign"))
-        return (
-            moves.unionByName(self._totals.read(before=step, keys=moves))
-            .groupBy(PLAYER_SEASON)
-            .agg(*named(**{name: f"sum({name})" for name in SUMS}))
-        )
+        sums = named(**{name: f"sum({name})" for name in SUMS})
+        both = moves.unionByName(self._totals.read(keys=moves))
+        self._totals.upsert(both.groupBy(PLAYER_SEASON).agg(*sums), step)
 
 
 def _signed_totals(lines: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ class Warehouse:
 
     @cached_property
     def merge_actions(self) -> RunRecords:
-        """The keys that a merge inserted or updated."""
+        """The keys that a merge inserted or updated, or that a repair mended or could not."""
         return RunRecords(self.spark, self.path("merge_actions"), MERGE_ACTIONS)
 
     @cached_property
@@ -107,6 +107,11 @@ class Warehouse:
         """One row for each daily run."""
         return RunRecords(self.spark, self.path("run_log"), RUN_LOG)
 
+    @property
+    def landing(self) -> str:
+        """The folder in which live loads record every request with its answer."""
+        return self.path("landing/box_scores")
+
     def path(self, name: str) -> str:
         """The folder of one of the warehouse's tables."""
         return f"{self.root}/{name}"

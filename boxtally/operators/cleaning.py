@@ -1,10 +1,12 @@
 """Separate real stat lines from team totals and headers, and line up deliveries."""
 
+from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxtally.distributed.groups import first_rows
 from boxtally.functions.conversions import cast_to, to_integer
@@ -50,26 +52,38 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """Stack deliveries by column name, in any case. A column that one lacks is null there."""
-    return reduce(
-        lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True),
-        map(lowercase_columns, batches),
-    )
+    """Stack tables by column name, in any case. A column that one lacks is null there.
 
+    A column whose type differs between them becomes text, so no value is lost or respelled.
+    """
+    batches = list(map(lowercase_columns, batches))
+    types = Counter(name for name, _ in {pair for batch in batches for pair in batch.dtypes})
+
+    def aligned(batch: DataFrame) -> DataFrame:
+        mixed = [name for name in batch.columns if types[name] > 1]
+        return batch.withColumns({name: F.col(_quoted(name)).cast("string") for name in mixed})
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(aligned, batches))
 
-def as_staged_rows(delivery: DataFrame, received_at: datetime) -> DataFrame:
-    """Bring a flat delivery with any columns into the shape of the staged rows.
 
-    Absent columns become null. Columns that the stored table lacks move into ``extras``, where
-    validation finds them. Lines without a ``line_id`` are numbered in the order they are read.
+def as_staged_rows(deliveries: Iterable[DataFrame], received_at: datetime) -> DataFrame:
+    """Bring flat deliveries with any columns, oldest first, into the shape of the staged rows.
+
+    Each becomes text on its own, so none is judged by the types or the columns of another. Absent
+    columns become null. Columns that the stored table lacks move into ``extras``, where validation
+    finds them. Unless every delivery has a ``line_id``, lines are numbered as they are read.
     """
-    delivery = lowercase_columns(delivery)
+    deliveries = list(map(lowercase_columns, deliveries))
+    stacked = union_batches(_as_text(delivery, received_at) for delivery in deliveries)
+    if all("line_id" in delivery.columns for delivery in deliveries):
+        return stacked
+    return stacked.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _as_text(delivery: DataFrame, received_at: datetime) -> DataFrame:
     unknown = [name for name in delivery.columns if name not in STAGED_ROWS.names]
-    sources = {
-        "line_id": "monotonically_increasing_id()",
-        "batch_id": "0",
-        "received_at": wall_time.sql(received_at),
-    } | {name: _quoted(name) for name in delivery.columns}
+    sources = {"batch_id": "0", "received_at": wall_time.sql(received_at)}
+    sources |= {name: _quoted(name) for name in delivery.columns}
     if unknown:
         values = f"struct({', '.join(map(_quoted, unknown))})"
         as_json = f"to_json({values}, map('ignoreNullFields', 'false'))"

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from boxtally.distributed.groups import first_rows
 from boxtally.functions.conversions import to_type
 from boxtally.functions.expression import named
 from boxtally.operators.cleaning import names_a_game, names_a_player
@@ -20,21 +21,43 @@ _STRICT_JSON = (
 )
 KNOWN_FIELDS = f"array({', '.join(map(repr, PLAYER_FIELDS))})"
 
+# The parser respells fractions and fails on very long numbers, so these are quoted beforehand in
+# the rare payload that has any. Percentages do not mind being respelled.
+_FRAGILE_NUMBER = r':\s*+(?:(?<!percentage":\s?)(?:-?\d++[.eE]|-0)|[-\d.]{999})'
+_LEFT_ALONE = {
+    "punctuation": r'[^"\d,\[-]++',
+    "string": r'"(?:[^"\\]++|\\.)*+"',
+    "array element": r"[,\[]\s*+[-+.\deE]*+",
+    "short whole number": r"(?:0|-?[1-9]\d{0,99}+)(?![\d.eE])",
+}
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+_UP_TO_A_NUMBER = rf"\G((?:{'|'.join(_LEFT_ALONE.values())})*+)({_NUMBER})"
+
+
+def each_fetch_once(responses: DataFrame) -> DataFrame:
+    """Drop repeated deliveries, without comparing their payloads."""
+    return first_rows(responses, ["fetch_id"], "fetched_at")
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse each payload once.
 
     Adds ``players``, the objects of both sides with the ``home_players`` first, and ``problem``:
     ``failed``, ``corrupt``, ``empty``, ``one_sided``, or null for a complete response. The first
-    two are not ``readable`` and have no players.
+    two are not ``readable`` and have no players. ``structured`` is for ``response_lines``.
     """
-    # The parser stops at the end of the first value. An envelope makes it see what follows.
-    envelope = """concat('{"body":[', payload, '],"closed":true}')"""
-    shape = f"body array<{_sides('string')}>, closed boolean, broken string"
-    parsed = f"from_json(IF(error IS NULL, {envelope}, NULL), '{shape}', {_STRICT_JSON})"
-    body = "get(body, 0)"
+    quoted = f"""regexp_replace(payload, r'{_UP_TO_A_NUMBER}', '$1"$2"')"""
+    exact = f"IF(payload RLIKE r'{_FRAGILE_NUMBER}', {quoted}, payload)"
+    # The parser stops at the end of the first value. So the payload is set between two seals, which
+    # it cannot forge as they hold its own hash, and must turn out to be all that lies between them.
+    seal = """'{"seal":', xxhash64(payload), '}'"""
+    envelope = f"""concat('{{"body":[', {seal}, ',', json, ',', {seal}, ']}}')"""
+    shape = f"body array<struct<seal: string, {_sides('string')}>>, broken string"
+    parsed = f"from_json({envelope}, '{shape}', {_STRICT_JSON})"
+    body = "get(body, 1)"
+    sealed = " AND ".join(f"get(body, {end}).seal = string(xxhash64(payload))" for end in (0, 2))
     readable = (
-        f"coalesce(closed AND broken IS NULL AND size(body) = 1 AND {body} IS NOT NULL"
+        f"coalesce({sealed} AND broken IS NULL AND size(body) = 3 AND {body} IS NOT NULL"
         f" AND forall({_both_sides(body)}, player -> player IS NOT NULL), false)"
     )
     problem = """CASE
@@ -45,15 +68,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     END"""
     # A generator keeps the optimizer from repeating the parse inside later filters.
     return (
-        responses.selectExpr("*", f"inline_outer(array({parsed}))")
+        responses.selectExpr("*", f"IF(error IS NULL, {exact}, NULL) AS json")
+        .selectExpr("*", f"inline_outer(array({parsed}))")
         .selectExpr("*", f"{readable} AS readable")
         .selectExpr(
             *responses.columns,
+            "json",
             "readable",
             f"IF(readable, {_both_sides(body)}, array()) AS players",
             f"IF(readable, size({_side(body, HOME_SIDE)}), 0) AS home_players",
         )
-        .selectExpr("*", f"{problem} AS problem")
+        .selectExpr("* EXCEPT (json)", f"{problem} AS problem", f"{_structured()} AS structured")
     )
 
 
@@ -83,7 +108,7 @@ def unreadable_responses(lines: DataFrame) -> DataFrame:
 
 def _sides(value_type: str) -> str:
     side = f"array<map<string, {value_type}>>"
-    return f"struct<{HOME_SIDE}: {side}, {AWAY_SIDE}: {side}>"
+    return f"{HOME_SIDE}: {side}, {AWAY_SIDE}: {side}"
 
 
 def _side(body: str, name: str) -> str:
@@ -103,7 +128,7 @@ def _player_objects(parsed: DataFrame, about: list[str]) -> DataFrame:
     lowered = f"nullif(transform(map_keys(player), name -> lower(name)), {KNOWN_FIELDS})"
     return (
         parsed.withColumnRenamed("game_id", "asked_game_id")
-        .selectExpr(*about, "players", "home_players", f"{_structured_cells()} AS structured")
+        .select(*about, "players", "home_players", "structured")
         .selectExpr("* EXCEPT (players)", "posexplode_outer(players) AS (nth, player)")
         .selectExpr(
             *about,
@@ -116,18 +141,23 @@ def _player_objects(parsed: DataFrame, about: list[str]) -> DataFrame:
     )
 
 
-def _structured_cells() -> str:
+def _structured() -> str:
     """For each player and cell, whether it is a JSON boolean, array or object.
 
     Once read as text these look like strings with the same content. The rare payload with such a
-    cell is parsed a second time, keeping the JSON types; for all others this is null.
+    cell is parsed a second time, keeping the JSON types; for all others this is null. If that parse
+    fails, as it does on a nested object that repeats a key, the looks decide.
     """
     looks_so = "startswith(cell, '[') OR startswith(cell, '{') OR cell IN ('true', 'false')"
     suspect = f"exists(players, p -> exists(map_values(p), cell -> cell >= '[' AND ({looks_so})))"
-    typed = _both_sides(f"from_json(payload, '{_sides('variant')}', {_STRICT_JSON})")
-    is_structured = "schema_of_variant(cell) RLIKE '^(BOOLEAN|ARRAY|OBJECT)'"
-    flags = f"transform({typed}, player -> transform(map_values(player), cell -> {is_structured}))"
-    return f"IF({suspect}, {flags}, NULL)"
+    is_so = "schema_of_variant(cell) RLIKE '^(BOOLEAN|ARRAY|OBJECT)'"
+    by_looks, by_type = (
+        f"transform({players}, player -> transform(map_values(player), cell -> {test}))"
+        for players, test in (("players", looks_so), (_both_sides("typed"), is_so))
+    )
+    typed = f"from_json(json, 'struct<{_sides('variant')}, broken: string>', {_STRICT_JSON})"
+    flags = f"transform(array({typed}), typed -> IF(typed.broken IS NULL, {by_type}, {by_looks}))"
+    return f"IF({suspect}, {flags}[0], NULL)"
 
 
 def _in_columns(objects: DataFrame, about: list[str]) -> DataFrame:

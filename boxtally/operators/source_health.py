@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from boxtally.distributed.ordered import OrderedGroups
 from boxtally.functions.expression import named
-from boxtally.operators.responses import KNOWN_FIELDS, parse_responses
+from boxtally.operators.responses import KNOWN_FIELDS, each_fetch_once, parse_responses
 from boxtally.sources.scratch import stash
 
 
@@ -13,7 +13,7 @@ def response_problems(responses: DataFrame) -> DataFrame:
 
     ``recovered_by`` is the next fetch of the same game that was complete.
     """
-    judged = parse_responses(responses.distinct()).selectExpr(
+    judged = parse_responses(each_fetch_once(responses)).selectExpr(
         "fetch_id",
         "game_id",
         "fetched_at",
@@ -39,7 +39,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     has_null = "exists(map_values(player), cell -> cell IS NULL)"
     null_fields = f"IF({has_null}, filter({fields}, name -> player[name] IS NULL), array())"
     layouts = (
-        parse_responses(responses.distinct())
+        parse_responses(each_fetch_once(responses))
         .selectExpr("fetch_id", "fetched_at", "explode_outer(players) AS player")
         .select("fetch_id", "fetched_at", *named(fields=fields, null_fields=null_fields))
         .groupBy("fetch_id", "fetched_at", "fields", "null_fields")

@@ -36,7 +36,7 @@ def box_score_player_rows(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Flatten every readable response into typed player rows, and file the unreadable ones."""
-    landed = DataFolder(spark, data_dir).box_scores().distinct()
+    landed = responses.each_fetch_once(DataFolder(spark, data_dir).box_scores())
     lines = stash(responses.response_lines(responses.parse_responses(landed)))
     warehouse_at(spark, warehouse).publish("unreadable", responses.unreadable_responses(lines))
     return responses.player_rows(lines)

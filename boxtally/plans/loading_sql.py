@@ -15,6 +15,7 @@ from boxtally.schema import STAT_LINE_COLUMNS
 _SOURCES = f"{LISTED}, {PLAYERS}"
 _CURRENT = "league_id = '00' AND season = '2025-26'"
 _RUN_DAYS = ["2026-03-18", "2026-03-19", "2026-03-26", "2026-04-01"]
+_REFRESH_DAYS = ["2026-03-28", "2026-03-29", "2026-03-30", "2026-03-31", "2026-04-01"]
 
 
 def _load(name: str, wanted: str, day: str = "2026-04-01", seen: str = "true") -> str:
@@ -61,6 +62,19 @@ run_{nth} AS (
     FROM {after})"""
 
 
+def _refresh_run(nth: int, day: str) -> str:
+    before = f"(SELECT total_records FROM run_{nth - 1})"
+    return f"""
+{_load(f"load_{nth}", _CURRENT, day, f"fetched_at <= TIMESTAMP '{day} 13:00:00'")},
+run_{nth} AS MATERIALIZED (
+    SELECT *, total_records AS held_records FROM (
+        SELECT DATE '{day}' AS run_date, status,
+            if(status = 'loaded', offered, {before}) AS total_records,
+            if(status = 'loaded', {before}, 0) AS freed_records
+        FROM (SELECT count(*) AS offered, if(offered = 0, 'empty',
+            if(bool_or(bad), 'rejected', 'loaded')) AS status FROM load_{nth})))"""
+
+
 _ACCEPTED = f"""{_SOURCES}, {_load("fresh", _CURRENT)},
 accepted AS MATERIALIZED (
     SELECT {COLUMNS}, created_at FROM fresh WHERE NOT EXISTS (FROM fresh WHERE bad))"""
@@ -83,6 +97,31 @@ WITH {_SOURCES}, table_0 AS (FROM player_game_logs),
 {", ".join(_daily_run(nth, day) for nth, day in enumerate(_RUN_DAYS))}
 FROM run_0 UNION ALL FROM run_1 UNION ALL FROM run_2 UNION ALL FROM run_3"""
 
+REFRESH_RETENTION = f"""
+WITH {_SOURCES}, run_0 AS (SELECT count(*) AS total_records FROM player_game_logs),
+{", ".join(_refresh_run(nth, day) for nth, day in enumerate(_REFRESH_DAYS, start=1))}
+{" UNION ALL ".join(f"FROM run_{nth + 1}" for nth in range(len(_REFRESH_DAYS)))}"""
+
+REPAIR_GAME_DATES = f"""
+WITH {LISTED},
+games AS (
+    SELECT game_id AS id, if(count(DISTINCT game_date) = 1, min(game_date), NULL) AS day
+    FROM finished WHERE league_id = '00' GROUP BY 1),
+owned AS (
+    SELECT *, coalesce(
+        (SELECT id FROM games WHERE id = game_id),
+        (SELECT if(count(*) = 1, min(id), NULL) FROM games WHERE ltrim(id, '0') = game_id)) AS id
+    FROM player_game_logs),
+judged AS (
+    SELECT *, day IS NOT NULL AND (id = game_id OR NOT EXISTS (FROM player_game_logs AS other
+        WHERE other.game_id = owned.id AND other.person_id = owned.person_id)) AS takes
+    FROM owned LEFT JOIN games USING (id))
+SELECT * EXCLUDE (id, day, takes)
+        REPLACE (if(takes, id, game_id) AS game_id, if(takes, day, game_date) AS game_date),
+    CASE WHEN NOT takes THEN 'unresolved' WHEN id = game_id AND day = game_date THEN 'unchanged'
+        ELSE 'repaired' END AS action
+FROM judged"""
+
 BACKFILL_LEAGUE_SEASONS = f"""
 WITH {_SOURCES}, {_load("fresh", "true")},
 pairs AS (

@@ -38,12 +38,16 @@ def fetch_all(requests: DataFrame, source: Source, pace: Pace = Pace()) -> DataF
     asked, wait = requests.schema[0], pace.pause * pace.connections
     shape = StructType([asked, *struct(fetched_at=TIMESTAMP, error=TEXT, payload=TEXT)])
 
-    def ask(request: dict) -> tuple[datetime, str | None, str | None]:
+    def ask(request: dict) -> tuple[datetime, bytes | None, bytes | None]:
+        """Text is encoded here, so that what cannot be fails no more than its own request."""
         now = datetime.now(UTC).replace(tzinfo=None)
         try:
             payload = source(*request.values())
+            if not isinstance(payload, str | None):
+                raise TypeError(f"The answer is {type(payload).__name__}, not text")
+            payload = None if payload is None else payload.encode()
         except Exception as failure:
-            return now, str(failure), None
+            return now, str(failure).encode(errors="backslashreplace"), None
         time.sleep(wait)
         return now, None, payload
 
@@ -61,9 +65,9 @@ def fetch_all(requests: DataFrame, source: Source, pace: Pace = Pace()) -> DataF
 def land_box_scores(
     game_ids: DataFrame, source: Source, landing: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Fetch each game, add responses and errors to the ``landing`` folder, and read all of it.
+    """Fetch each game, add responses and errors to the ``landing`` folder, and read those back.
 
-    The new rows get higher fetch ids than any that landed before.
+    They get higher fetch ids than any that landed before.
     """
     spark = game_ids.sparkSession
     last_id = 0
@@ -72,4 +76,4 @@ def land_box_scores(
     fetched = fetch_all(game_ids, source, pace)
     numbered = fetched.withColumn("fetch_id", F.monotonically_increasing_id() + last_id + 1)
     numbered.select(BOX_SCORES.names).write.parquet(landing, mode="append")
-    return read_landed(spark, landing, BOX_SCORES)
+    return read_landed(spark, landing, BOX_SCORES).where(F.col("fetch_id") > last_id)

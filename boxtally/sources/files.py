@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # Write option for folders whose readers learn in another way that they are complete.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The paths that this application has made. Nothing else is ever removed.
+_MADE_HERE: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that the session knows."""
@@ -48,7 +51,21 @@ class Folder:
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
+            self._system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
+        _MADE_HERE.add(f"{self.path}/{name}")
+
+    def fresh_name(self, prefix: str) -> str:
+        """A name for a subfolder that the caller is about to write, and may later ``discard``."""
+        name = f"{prefix}{uuid4().hex}"
+        _MADE_HERE.add(f"{self.path}/{name}")
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a path that this application made, or one inside such. Leave any other alone."""
+        if f"{self.path}/{name.partition('/')[0]}" in _MADE_HERE:
+            self._system.delete(self._child(name), True)
+            _MADE_HERE.discard(f"{self.path}/{name}")
 
     def child_until_exit(self, prefix: str) -> str:
         """Make a subfolder with a fresh name, which goes when the application ends."""

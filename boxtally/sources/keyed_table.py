@@ -1,79 +1,70 @@
-"""A table that is kept current by writing only the rows that change."""
+"""A table with one row per key, in which a change touches only the buckets of its keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxtally.distributed.groups import first_rows, having_keys
-from boxtally.sources.table import Table, Version
+from boxtally.distributed.groups import having_keys, look_up
+from boxtally.session import shuffle_width
+from boxtally.sources.scratch import workspace
+from boxtally.sources.table import Section, Table
 
-FOLD = 10
-BY_STEP = {"step": "step"}
+MIN_BUCKETS = 16
+BY_BUCKET = {"bucket": "bucket"}
 
 
 class KeyedTable:
-    """One row per key, changed in numbered steps.
+    """Rows in buckets by a hash of the key's first column, so that a game's rows lie together.
 
-    Each step's rows go to a section of their own, and a reader takes every key from its latest
-    step. Writing a step again replaces it, which is what makes a replay after a restart harmless.
-    Only the latest step may be replayed, so the earlier ones are folded together now and then.
+    The first write fixes the number of buckets at its session's shuffle width.
     """
 
     def __init__(self, spark: SparkSession, path: str, shape: StructType, key: list[str]) -> None:
         self.key = key
-        self._table = Table(spark, path, shape, BY_STEP)
+        self._table = Table(spark, path, shape, BY_BUCKET)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """An existing table, for a reader that does not know its columns and key."""
-        table = Table.open(spark, path, BY_STEP)
+        table = Table.open(spark, path, BY_BUCKET)
         return cls(spark, path, table.shape, table.version().note["key"])
 
-    def steps(self, version: Version | None = None) -> list[int]:
-        """The numbers of the steps that hold rows."""
-        return sorted(int(section["step"]) for section in self._table.sections(version))
-
     def last_step(self) -> int | None:
         """The number of the latest step, even if it changed nothing."""
         return self._table.version().note.get("step")
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from just ``before`` a step; of some ``keys`` or of all."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of some ``keys`` from just the buckets that can hold them."""
         version = self._table.version()
-        steps = [step for step in self.steps(version) if before is None or step < before]
-        return self._latest_rows(version, steps, keys)
-
-    def upsert(self, rows: DataFrame, step: int) -> None:
-        """Make ``rows`` the current rows of their keys."""
-        self._fold_steps_before(step)
-        self._write(rows, step, instead_of=[step], note={"step": step, "key": self.key})
+        if keys is None or not version.folders:
+            return self._table.read(version)
+        touched = self._buckets_of(keys, version.note["buckets"])
+        return having_keys(self._table.read_sections(touched, version), keys, self.key)
 
-    def _fold_steps_before(self, step: int) -> None:
-        """Every tenth step folds the last ten, every hundredth the last hundred, and so on.
+    def upsert(self, rows: DataFrame, step: int | None = None) -> None:
+        """Make ``rows`` the rows of their keys.
 
-        That keeps the sections few without rewriting the whole table again and again.
+        A ``step`` number is committed together with its rows, and a step that has been taken is not
+        taken again. That makes a replay after a restart harmless.
         """
-        span = 1
-        while step and step % (span * FOLD) == 0:
-            span *= FOLD
-        version = self._table.version()
-        settled = [earlier for earlier in self.steps(version) if step - span <= earlier < step]
-        if len(settled) > 1:
-            self._write(self._latest_rows(version, settled), settled[-1], instead_of=settled)
-
-    def _latest_rows(
-        self, version: Version, steps: list[int], keys: DataFrame | None = None
-    ) -> DataFrame:
-        rows = self._table.read_with_sections(version).where(F.col("step").isin(*map(str, steps)))
-        if keys is not None:
-            rows = having_keys(rows, keys, self.key)
-        if len(steps) > 1:
-            rows = first_rows(rows, self.key, "bigint(step) DESC")
-        return rows.selectExpr(*self._table.shape.names)
-
-    def _write(
-        self, rows: DataFrame, step: int, instead_of: list[int], note: dict | None = None
-    ) -> None:
-        sections = [{"step": str(number)} for number in instead_of]
-        numbered = rows.withColumn("step", F.lit(step))
-        self._table.replace_sections(numbered, sections, note=note)
+        table, base = self._table, self._table.version()
+        if step is not None and step <= base.note.get("step", -1):
+            # A replayed micro-batch must still be computed, or Spark cannot commit its state.
+            rows.write.format("noop").mode("overwrite").save()
+            return
+        count = base.note.get("buckets") or max(MIN_BUCKETS, shuffle_width(rows.sparkSession))
+        note = {"key": self.key, "buckets": count} | ({} if step is None else {"step": step})
+        with workspace(table.spark) as keep:
+            new = keep(rows.select(table.shape.names))
+            touched = self._buckets_of(new, count)
+            others = look_up(table.read_sections(touched, base), new, self.key, "left_anti")
+            merged = others.unionByName(new).withColumn("bucket", self._bucket(count))
+            table.replace_sections(table.gathered(merged), touched, base, note)
+
+    def _bucket(self, count: int) -> Column:
+        first = self._table.shape[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), count).cast("string")
+
+    def _buckets_of(self, keys: DataFrame, count: int) -> list[Section]:
+        found = keys.select(self._bucket(count).alias("bucket")).distinct()
+        return [row.asDict() for row in found.collect()]

@@ -4,6 +4,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,18 @@ def http_source(
     return read
 
 
+class Service(Protocol):
+    """What a live load asks of the service, be it remote or played back from recordings."""
+
+    def list_games(self, spark: SparkSession, league_id: str, season: str) -> DataFrame:
+        """A season's whole game list; raises if it cannot be had."""
+
+    def land_box_scores(self, game_ids: DataFrame, landing: str) -> DataFrame:
+        """Ask once for each game, add the answers to a landing folder, and return them."""
+
+
 @dataclass(frozen=True)
-class Service:
+class RemoteService:
     """Where and how fast to ask.
 
     ``game_list`` takes a league, a season and a page number from 1 to ``pages``, and returns a JSON
@@ -57,5 +68,5 @@ class Service:
         )
 
     def land_box_scores(self, game_ids: DataFrame, landing: str) -> DataFrame:
-        """Fetch the games into a landing folder, and read all that it holds."""
+        """Fetch the games into a landing folder, and return their answers."""
         return land_box_scores(game_ids, self.box_score, landing, self.pace)

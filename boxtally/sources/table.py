@@ -7,25 +7,21 @@ once a small version file lists it::
     <table>/data/write_id=<id>/<section>=<value>/part-*.parquet
     <table>/versions/0000000007.json
 
-Nothing is deleted, so a reader that started before a write still finishes. A table has one writer
-at a time.
+A write keeps the files of the version before it, so that a reader under way still finishes, and
+frees older ones. Only files that the running application wrote itself are ever removed; those that
+other applications left are listed by ``retired_folders``. A table has one writer at a time.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import reduce
-from operator import and_, or_
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxtally.functions.conversions import cast_to
-from boxtally.functions.expression import named
 from boxtally.schema import TEXT, struct
 from boxtally.sources.files import NO_SUCCESS_FILE, Folder
 from boxtally.sources.landing import no_rows
@@ -33,15 +29,12 @@ from boxtally.sources.landing import no_rows
 # Values of some or all of a table's section columns, such as {"season": "2025-26"}.
 Section = Mapping[str, str]
 
-MAX_FOLDERS_PER_SECTION = 32
-
 
 @dataclass(frozen=True)
 class Version:
     """What a table consists of after a write, and what the writer wants remembered with it."""
 
     number: int = 0
-    seed: str | None = None
     folders: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
     shape: dict | None = None
@@ -98,25 +91,22 @@ class Table:
         """The rows with their section columns; a filter on those skips whole folders."""
         version = version or self.version()
         shape = StructType([*self.shape, *struct(**dict.fromkeys(self._sections, TEXT))])
-        pieces = [self._read_seed(version.seed)] if version.seed else []
-        if version.folders:
-            reader = self.spark.read.schema(shape).option("basePath", self._data.path)
-            paths = [f"{self._data.path}/{folder}" for folder in version.folders]
-            pieces.append(reader.parquet(*paths).drop("write_id"))
-        return reduce(DataFrame.unionByName, pieces) if pieces else no_rows(self.spark, shape)
+        if not version.folders:
+            return no_rows(self.spark, shape)
+        reader = self.spark.read.schema(shape).option("basePath", self._data.path)
+        paths = [f"{self._data.path}/{folder}" for folder in version.folders]
+        return reader.parquet(*paths).drop("write_id")
 
     def read_sections(self, sections: list[Section], version: Version | None = None) -> DataFrame:
-        """The rows of some sections."""
-        return self.read_with_sections(version).where(_within(sections)).drop(*self._sections)
-
-    def seed(self, parquet_path: str) -> None:
-        """Start a new table as a copy of existing Parquet files, by listing instead of copying.
+        """The rows of some sections. The folders of others are not even listed."""
+        version = version or self.version()
+        folders = [folder for folder in version.folders if _lies_in(folder, sections)]
+        return self.read(Version(folders=folders))
 
-        The files are only ever read. A table that already exists is left as it is.
-        """
-        version = self.version()
-        if version.number == 0:
-            self._commit(version, Folder(self.spark, parquet_path).path, [], None)
+    def start_from(self, rows: DataFrame) -> None:
+        """Write the first rows of a new table. A table that already exists is left as it is."""
+        if self.version().number == 0:
+            self.replace(self.gathered(rows))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows that span many sections, so that not every task writes a file to each."""
@@ -132,11 +122,11 @@ class Table:
         since, the write fails with ``FileExistsError`` and changes nothing.
         """
         base = base or self.version()
-        self._commit(base, base.seed, base.folders + self._write(rows), note)
+        self._commit(base, base.folders + self._write(rows), note)
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self.version(), None, self._write(rows), note)
+        self._commit(self.version(), self._write(rows), note)
 
     def replace_sections(
         self,
@@ -156,18 +146,18 @@ class Table:
         written = self._write(rows)
         emptied = sections or [_section_of(folder) for folder in written]
         kept = [folder for folder in base.folders if not _lies_in(folder, emptied)]
-        if base.seed:
-            rest = self._read_seed(base.seed).where(~_within(emptied))
-            kept += self._write(self.gathered(rest))
-        self._commit(base, None, kept + written, note)
-
-    def compact(self, max_folders: int = MAX_FOLDERS_PER_SECTION) -> None:
-        """Rewrite the sections that many small appends have scattered over too many folders."""
-        base = self.version()
-        counts = Counter(tuple(section.items()) for section in self.sections(base))
-        if scattered := [dict(section) for section, count in counts.items() if count > max_folders]:
-            rows = self.read_with_sections(base).where(_within(scattered))
-            self.replace_sections(self.gathered(rows), scattered, base)
+        self._commit(base, kept + written, note)
+
+    def free_replaced(self) -> None:
+        """Free the version before the current one too, once no one is reading it."""
+        self._free_all_but(self.version().folders)
+
+    def held_rows(self) -> int:
+        """How many rows the table's files hold, be they current, replaced or never committed."""
+        if not self._data.matching("write_id=*"):
+            return 0
+        reader = self.spark.read.schema(self.shape).option("recursiveFileLookup", "true")
+        return reader.parquet(self._data.path).count()
 
     def retired_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which a retention job may clear."""
@@ -175,12 +165,8 @@ class Table:
         stored = self._data.matching("write_id=*" + self._section_glob())
         return [f"{self._data.path}/{folder}" for folder in stored if folder not in current]
 
-    def _read_seed(self, path: str) -> DataFrame:
-        rows = self.spark.read.schema(self.shape).parquet(path)
-        return rows.select("*", *named(**self._sections))
-
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write_id=w{uuid4().hex}"
+        folder = self._data.fresh_name("write_id=w")
         columns = cast_to(self.shape, {name: f"`{name}`" for name in self.shape.names})
         labels = [f"string({value}) AS {name}" for name, value in self._sections.items()]
         laid_out = rows.selectExpr(*columns, *labels)
@@ -194,12 +180,25 @@ class Table:
     def _section_glob(self) -> str:
         return "".join(f"/{name}=*" for name in self._sections)
 
-    def _commit(
-        self, base: Version, seed: str | None, folders: list[str], note: dict | None
-    ) -> None:
+    def _commit(self, base: Version, folders: list[str], note: dict | None) -> None:
         notes = base.note | (note or {})
-        version = Version(base.number + 1, seed, folders, notes, self.shape.jsonValue())
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        version = Version(base.number + 1, folders, notes, self.shape.jsonValue())
+        if (self._versions.last_matching("*.json") or "") > _file_of(base.number):
+            raise FileExistsError(f"{self.path} has changed since version {base.number}")
+        self._versions.create_text(_file_of(version.number), json.dumps(asdict(version)))
+        if base.number:
+            self._versions.discard(_file_of(base.number - 1))
+            self._free_all_but(base.folders + folders)
+
+    def _free_all_but(self, folders: list[str]) -> None:
+        needed = {*folders, *(folder.partition("/")[0] for folder in folders)}
+        for pattern in dict.fromkeys(["write_id=*", "write_id=*" + self._section_glob()]):
+            for folder in set(self._data.matching(pattern)) - needed:
+                self._data.discard(folder)
+
+
+def _file_of(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _section_of(folder: str) -> dict[str, str]:
@@ -209,12 +208,5 @@ def _section_of(folder: str) -> dict[str, str]:
 
 
 def _lies_in(folder: str, sections: list[Section]) -> bool:
-    return any(section.items() <= _section_of(folder).items() for section in sections)
-
-
-def _within(sections: list[Section]) -> Column:
-    tests = (
-        reduce(and_, (F.col(name) == value for name, value in section.items()), F.lit(True))
-        for section in sections
-    )
-    return reduce(or_, tests, F.lit(False))
+    own = _section_of(folder).items()
+    return any(section.items() <= own for section in sections)

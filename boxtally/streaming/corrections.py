@@ -29,7 +29,7 @@ def apply_corrections(staged: DataFrame, path: str) -> StreamingJob:
             checked = keep(check_staged(batch))
             quarantine.upsert(faulty_rows(checked), step)
             arrived = sound_rows(checked).selectExpr(*STAT_LINE_TYPES, "line_id", "1L AS versions")
-            table.upsert(_settled(arrived.unionByName(table.read(before=step, keys=arrived))), step)
+            table.upsert(_settled(arrived.unionByName(table.read(keys=arrived))), step)
 
     return StreamingJob(staged, merge, table.read, f"{path}/progress")
 

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from boxtally.distributed.groups import first_rows, having_keys
+from boxtally.distributed.groups import first_rows, having_keys, look_up
 from boxtally.functions.expression import named
 from boxtally.jobs.warehouse import Warehouse
-from boxtally.operators.assembly import wanted_lines
-from boxtally.operators.schedule import attach_game_date, games_in_window
+from boxtally.operators.responses import each_fetch_once, parse_responses, response_lines
+from boxtally.operators.schedule import attach_game_date, game_ids, games_in_window
 from boxtally.operators.validation import FAULT, check_keys, faulty_rows
 from boxtally.schema import BOX_SCORES, KEY, TEXT, struct
 from boxtally.sources.keyed_table import KeyedTable
+from boxtally.sources.landing import no_rows
 from boxtally.sources.scratch import workspace
+from boxtally.sources.table import Table
 from boxtally.streaming.job import StreamingJob
 
 REFUSED_RESPONSES = StructType([*BOX_SCORES, *struct(problem=TEXT, faults=ArrayType(FAULT))])
@@ -27,33 +29,62 @@ def refused_responses(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, path, REFUSED_RESPONSES, ["fetch_id"])
 
 
+def waiting_responses(warehouse: Warehouse) -> Table:
+    """The responses whose game is not listed or not over yet."""
+    return Table(warehouse.spark, warehouse.path("waiting_responses"), BOX_SCORES)
+
+
 def ingest_responses(
     responses: DataFrame,
     read_game_list: Callable[[], DataFrame],
     warehouse: Warehouse,
-    before: date | None = None,
+    today: Callable[[], date] = date.today,
 ) -> StreamingJob:
-    """Append the rows of each response for a listed game, played ``before`` a day if one is given.
+    """Append the rows of each response for a listed game that was played before ``today``.
 
-    The game list is read anew for every batch. A response is taken whole or not at all. A key keeps
-    the first row that it got, which is why a replayed batch or a repeated response adds nothing.
+    The game list and the day are read anew for every batch. Other responses wait, and are offered
+    again with every batch and whenever the job starts. A response is taken whole or not at all. A
+    key keeps the first row that it got, which is why a replayed batch or a repeated response adds
+    nothing. Of a game that had to wait the latest response goes first, since earlier ones may have
+    been fetched while it was under way.
     """
-    table, quarantine = warehouse.game_logs, refused_responses(warehouse)
-
-    def load(batch: DataFrame, step: int) -> None:
-        games = games_in_window(read_game_list(), before=before)
-        with workspace(warehouse.spark) as keep:
-            lines = keep(attach_game_date(wanted_lines(games, batch), games))
-            refused = keep(_refusals(lines))
-            quarantine.upsert(batch.join(refused, "fetch_id").distinct(), step)
-            base = table.version()
-            stored = having_keys(table.read(base), lines, KEY)
-            accepted = lines.where("is_valid").join(refused, "fetch_id", "left_anti")
-            new = first_rows(accepted, KEY, "fetch_id").join(stored, KEY, "left_anti")
-            table.append(new.withColumnRenamed("fetched_at", "created_at"), base)
-        table.compact()
-
-    return StreamingJob(responses, load, table.read, f"{table.path}/progress")
+
+    def load(batch: DataFrame, step: int | None = None) -> None:
+        _load(warehouse, batch, games_in_window(read_game_list(), before=today()))
+
+    def offer_waiting() -> None:
+        if not waiting_responses(warehouse).read().isEmpty():
+            load(no_rows(warehouse.spark, BOX_SCORES))
+
+    table = warehouse.game_logs
+    return StreamingJob(responses, load, table.read, f"{table.path}/progress", offer_waiting)
+
+
+def _load(warehouse: Warehouse, batch: DataFrame, games: DataFrame) -> None:
+    waiting, wanted = waiting_responses(warehouse), game_ids(games)
+    held = waiting.read()
+    offered = batch.unionByName(held)
+    waited = held.selectExpr("game_id AS asked_game_id", "true AS waited").distinct()
+    with workspace(warehouse.spark) as keep:
+        due = each_fetch_once(look_up(offered, wanted, ["game_id"], "left_semi"))
+        lines = keep(attach_game_date(response_lines(parse_responses(due)), games))
+        refused = keep(_refusals(lines))
+        refused_responses(warehouse).upsert(each_fetch_once(offered.join(refused, "fetch_id")))
+        accepted = lines.where("is_valid").join(refused, "fetch_id", "left_anti")
+        accepted = look_up(accepted, waited, ["asked_game_id"])
+        firsts = first_rows(accepted, KEY, "IF(waited, -fetch_id, fetch_id)")
+        stamped = firsts.withColumnRenamed("fetched_at", "created_at")
+        _append_new(warehouse.game_logs, stamped, lines)
+    waiting.replace(each_fetch_once(look_up(offered, wanted, ["game_id"], "left_anti")))
+
+
+def _append_new(table: Table, rows: DataFrame, keys: DataFrame) -> None:
+    """Game ids rise with time, so the range of a batch's ids lets the scan skip older files."""
+    lowest, highest = keys.where("is_valid").selectExpr("min(game_id)", "max(game_id)").first()
+    if lowest is not None:
+        base = table.version()
+        stored = table.read(base).where(F.col("game_id").between(lowest, highest))
+        table.append(rows.join(having_keys(stored, keys, KEY), KEY, "left_anti"), base)
 
 
 def _refusals(lines: DataFrame) -> DataFrame:

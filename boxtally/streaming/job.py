@@ -19,13 +19,15 @@ class StreamingJob:
     """A stream, what to do with each micro-batch, and how to read the result.
 
     After a stop Spark replays the last micro-batch from ``progress`` under the same number, so
-    ``apply`` must leave the same table however often it sees a batch.
+    ``apply`` must leave the same table however often it sees a batch. ``on_start`` is for work that
+    is due even if nothing new has landed.
     """
 
     stream: DataFrame
     apply: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     progress: str
+    on_start: Callable[[], None] | None = None
 
     @classmethod
     def of_aggregate(cls, aggregate: DataFrame, key: list[str], path: str) -> "StreamingJob":
@@ -39,6 +41,8 @@ class StreamingJob:
         The first start fixes over how many ``partitions`` the state is spread, by default the
         session's shuffle width. Every batch pays for each of them, however little it holds.
         """
+        if self.on_start:
+            self.on_start()
         spark = self.stream.sparkSession
         settings = {
             STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, STATE_STORE),

@@ -50,7 +50,7 @@ def last_games_averages(
     table = KeyedTable(lines.sparkSession, path, summarised(stream).schema, PLAYER)
 
     def merge(batch: DataFrame, step: int) -> None:
-        earlier = table.read(before=step, keys=batch).selectExpr(*PLAYER, "inline(kept)")
+        earlier = table.read(keys=batch).selectExpr(*PLAYER, "inline(kept)")
         table.upsert(summarised(last_games(batch.unionByName(earlier), count)), step)
 
     return StreamingJob(stream, merge, lambda: table.read().drop("kept"), f"{path}/progress")
