@@ -2,8 +2,10 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +14,15 @@ from pyspark.sql.types import StructType
 from boxtally import schema
 from boxtally.sources.files import Folder
 
+SHAPES = {
+    "player_game_logs": schema.GAME_LOGS,
+    "game_list": schema.GAME_LIST,
+    "box_scores": schema.BOX_SCORES,
+    "staged_rows": schema.STAGED_ROWS,
+    "stat_requests": schema.STAT_REQUESTS,
+    "search_terms": schema.SEARCH_TERMS,
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -26,6 +37,13 @@ def table(spark: SparkSession, rows: list[dict], shape: StructType = schema.GAME
     return spark.createDataFrame(arrow_table(rows, shape), shape)
 
 
+def folder_of(folder: Path, **tables: list[dict]) -> str:
+    """Write some input tables into a data folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SHAPES[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def line(game_id: str, person_id: int, day: str | None = "2025-10-22", **values: object) -> dict:
     """A stored stat line."""
     game_date = date.fromisoformat(day) if day else None

@@ -9,6 +9,8 @@ from boxtally.distributed import ordered
 from boxtally.jobs.warehouse import Warehouse
 from boxtally.session import build_session, using_settings
 from tests import messy
+from tests.build import folder_of
+from tests.compare import tuples
 
 
 @pytest.fixture(scope="session")
@@ -27,9 +29,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples_dir() -> str:
+    """The folder that holds realistic tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_dir: str) -> str:
     """A folder of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +53,17 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Run a plan over some game logs and other tables, and give its rows or some of its columns."""
+
+    def run(plan: Callable, logs: list[dict], *columns: str, **tables: list[dict]) -> list[tuple]:
+        folder = folder_of(tmp_path_factory.mktemp("tables"), player_game_logs=logs, **tables)
+        return tuples(plan(spark, folder), *columns)
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

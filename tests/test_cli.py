@@ -30,6 +30,11 @@ def test_load_then_query_and_export_the_warehouse(spark, landed, warehouse, caps
     main(["query", "game_log", warehouse.root, "--players", "2", "--output", output])
     assert tuples(spark.read.parquet(output), "person_id", "points") == [(2, 10)]
 
+    main(["page", warehouse.root, "2"])
+    assert "last_5" in capsys.readouterr().out
+    main(["retired", warehouse.root])
+    assert not capsys.readouterr().out
+
     statement = "SELECT 4200 + count(*) FROM {logs} WHERE game_id = :game"
     main(["sql", warehouse.root, statement, "--bind", "game=g"])
     assert "4202" in capsys.readouterr().out
@@ -53,6 +58,15 @@ def test_flat_files_with_differing_columns_are_merged_in_order(warehouse, tmp_pa
     assert tuples(warehouse.quarantine.read(), "points") == [("lots",)]
 
 
+def test_an_extra_column_quarantines_only_its_own_file(warehouse, tmp_path):
+    clean, odd = tmp_path / "clean.csv", tmp_path / "odd.csv"
+    clean.write_text("game_id,person_id\n007,1\n")
+    odd.write_text("game_id,person_id,tips\n007,2,3\n")
+    main(["stage", warehouse.root, str(clean), str(odd), "--format", "csv"])
+    assert tuples(warehouse.game_logs.read(), "game_id", "person_id") == [("007", 1)]
+    assert tuples(warehouse.quarantine.read(), "person_id") == [("2",)]
+
+
 def test_streaming_commands_catch_up_and_stop(landed, warehouse, capsys):
     main(["ingest", landed, warehouse.root])
     assert tuples(warehouse.game_logs.read(), "person_id") == [(1,), (2,)]

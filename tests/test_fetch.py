@@ -5,9 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from boxtally.jobs.loads import Run, live_refresh
+from boxtally.jobs.loads import Run, live_increment, live_refresh
 from boxtally.sources.fetch import Pace, fetch_all, land_box_scores
-from boxtally.sources.service import Service, http_source
+from boxtally.sources.service import RemoteService, http_source
 from tests.build import payload
 from tests.compare import tuples
 
@@ -33,11 +33,24 @@ def test_each_game_is_asked_for_once_and_a_failure_stays_its_own(spark, tmp_path
     assert sorted(calls.read_text()) == ["0", "1", "2"]
     outcomes = {game_id: (error, text) for _, game_id, _, error, text in first}
     assert outcomes == {"0": (None, "🏀"), "1": ("timed out", None), "2": (None, None)}
-    both = tuples(land_box_scores(game_ids(spark, 2), source, landing, QUICK))
-    assert both[:3] == first
+    second = tuples(land_box_scores(game_ids(spark, 2), source, landing, QUICK))
+    both = tuples(spark.read.parquet(landing))
+    assert both == first + second
     assert len({fetch_id for fetch_id, *_ in both}) == 5
 
 
+def test_an_answer_that_is_not_text_fails_only_its_own_game(spark):
+    def source(game_id):
+        if game_id == "0":
+            raise OSError("bad \ud800")
+        return {"1": "\udc00", "2": 7, "3": "fine"}[game_id]
+
+    outcomes = tuples(fetch_all(game_ids(spark, 4), source, QUICK), "game_id", "error", "payload")
+    assert [text for _, _, text in outcomes] == [None, None, None, "fine"]
+    assert outcomes[0][1] == r"bad \ud800"
+    assert "surrogates" in outcomes[1][1] and "not text" in outcomes[2][1]
+
+
 def test_the_pause_limits_the_rate_of_the_whole_job(spark):
     games, pause, connections = 20, 0.05, 4
     fetched = fetch_all(game_ids(spark, games), str, Pace(pause, connections))
@@ -53,15 +66,33 @@ def test_live_refresh_lists_fetches_and_loads(warehouse, tmp_path):
     (tmp_path / "a b").write_text(payload("a b", [1, 0], [2]))
     site = tmp_path.as_uri()
 
-    for box_scores in (f"{site}/{{}}", f"{site}/unreachable/{{}}"):
-        service = Service(http_source(site + "/{}-{}-{}"), http_source(box_scores), 2, QUICK)
-        assert live_refresh(warehouse, service, RUN).status == "loaded"
+    for box_scores, status in ((site + "/{}", "loaded"), (site + "/unreachable/{}", "no_rows")):
+        service = RemoteService(http_source(site + "/{}-{}-{}"), http_source(box_scores), 2, QUICK)
+        assert live_refresh(warehouse, service, RUN).status == status
         assert tuples(warehouse.game_logs.read(), "person_id") == [(1,), (2,)]
-    assert tuples(warehouse.fetch_errors.read(), "game_id") == [("a b",), ("lost",), ("lost",)]
+    assert tuples(warehouse.fetch_errors.read(), "game_id") == [("a b",), ("lost",)]
+
+
+def test_a_live_increment_asks_only_for_new_games(warehouse, tmp_path):
+    calls, days = tmp_path / "calls", {"a/1": "2025-10-21", "b/2": "2025-10-24"}
+    listed = json.dumps([{"GAME_ID": game, "GAME_DATE": day} for game, day in days.items()])
+    payloads = {game: payload(game, [1]) for game in days}
+
+    def box_score(game_id):
+        with calls.open("a") as record:
+            record.write(f"{game_id} ")
+        return payloads[game_id]
+
+    service = RemoteService(lambda *_: listed, box_score, pace=QUICK)
+    runs = [Run(datetime(2025, 10, 23, 13)), RUN, RUN]
+    statuses = [live_increment(warehouse, service, run).status for run in runs]
+    assert statuses == ["loaded", "loaded", "no_games"]
+    assert calls.read_text().split() == list(days)
+    assert tuples(warehouse.game_logs.read(), "game_id") == [("a/1",), ("b/2",)]
 
 
 def test_live_refresh_fails_without_a_game_list(warehouse, tmp_path):
     nothing = http_source(f"{tmp_path.as_uri()}/{{}}")
     with pytest.raises(OSError, match="No game list"):
-        live_refresh(warehouse, Service(nothing, nothing), RUN)
+        live_refresh(warehouse, RemoteService(nothing, nothing), RUN)
     assert warehouse.game_logs.version().number == 0

@@ -8,8 +8,12 @@ from boxtally.jobs import loads, reports
 from boxtally.jobs.backfill import backfill
 from boxtally.jobs.daily import daily_run
 from boxtally.jobs.loads import Run
+from boxtally.jobs.repairs import repair_dates
+from boxtally.jobs.staged import with_merge_actions
+from boxtally.operators.schedule import games_in_window
+from boxtally.plans import loading
 from boxtally.schema import BOX_SCORES, GAME_LIST
-from tests.build import Stopped, line, listing, response, stop_before_commit, table
+from tests.build import Stopped, folder_of, line, listing, response, stop_before_commit, table
 from tests.compare import tuples
 
 RUN = Run(datetime(2025, 10, 25, 13))
@@ -106,13 +110,61 @@ def test_incremental_load_skips_missed_games_and_catching_up_gets_them(run, stor
     assert tuples(warehouse.missing_games.of(report.run)) == [("lost",)]
 
 
-def test_a_stopped_refresh_leaves_the_old_table_and_can_be_repeated(run, stored, monkeypatch):
+def test_a_stopped_refresh_leaves_the_old_table_and_no_extra_copy(
+    run, stored, warehouse, monkeypatch
+):
     stop_before_commit(monkeypatch, "game_logs")
     with pytest.raises(Stopped):
         run(loads.full_refresh)
     assert stored() == [("g22", 9)]
     run(loads.full_refresh)
     assert stored() == keys(21, 22, 23, 24)
+    assert warehouse.game_logs.held_rows() == 8
+
+
+def test_the_target_is_a_copy_that_outlives_its_input(spark, warehouse, tmp_path):
+    sources = {"game_list": LISTINGS, "box_scores": RESPONSES}
+    folder = folder_of(tmp_path, player_game_logs=[line("g22", 9)], **sources)
+    loaded = tuples(loading.incremental_load(spark, folder, RUN, warehouse.root))
+    folder_of(tmp_path, player_game_logs=[line("other", 8)])
+    assert tuples(warehouse.game_logs.read()) == loaded
+    assert tuples(warehouse.game_logs.read(), "game_id", "person_id") == [("g22", 9), *keys(23, 24)]
+    loading.full_refresh(spark, folder, RUN, warehouse.root)
+    assert spark.read.parquet(f"{folder}/player_game_logs.parquet").count() == 1
+
+
+def test_a_rejected_daily_run_can_be_retried(run, warehouse):
+    faulty = [response(1, "g21", [1, 1])]
+    assert run(daily_run, responses=faulty).status == "rejected"
+    assert run(daily_run, responses=[*faulty, response(2, "g21", [1, 2])]).status == "loaded"
+    assert run(daily_run) is None
+    assert tuples(warehouse.run_log.read(), "status", "total_records") == [("loaded", 2)]
+
+
+def test_dates_and_ids_are_repaired_once_and_only_where_that_is_safe(spark, warehouse, monkeypatch):
+    days = [("007", 21), ("007", 21), ("08", 22), ("008", 22), ("09", 22), ("09", 23)]
+    listed = table(spark, [listing(game, f"2025-10-{day}") for game, day in days], GAME_LIST)
+    logs = [line("007", 1, "2025-10-21"), line("007", 2, "2025-12-01"), line("unlisted", 1)]
+    logs += [line("7", 1, None), line("7", 3, None, points=5)]
+    logs += [line("8", 1, None), line("09", 1, None)]
+    warehouse.game_logs.replace(table(spark, logs))
+    stop_before_commit(monkeypatch, "game_logs")
+    with pytest.raises(Stopped):
+        repair_dates(warehouse, games_in_window(listed), "first")
+    assert tuples(warehouse.game_logs.read()) == tuples(table(spark, logs))
+
+    repair_dates(warehouse, games_in_window(listed), "first")
+    columns = "game_id", "person_id", "day(game_date)", "points", "action"
+    assert tuples(with_merge_actions(warehouse, "first"), *columns) == [
+        ("007", 1, 21, None, "unchanged"),
+        ("007", 2, 21, None, "repaired"),
+        ("007", 3, 21, 5, "repaired"),
+        *((game, 1, None, None, "unresolved") for game in ("09", "7", "8")),
+        ("unlisted", 1, 22, None, "unresolved"),
+    ]
+    repaired = warehouse.game_logs.version()
+    repair_dates(warehouse, games_in_window(listed), "second")
+    assert warehouse.game_logs.version() == repaired
 
 
 @pytest.mark.parametrize(

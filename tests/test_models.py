@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boxtally.distributed import groups
 from boxtally.models import forecasts, styles
 from boxtally.operators.teams import game_results
 from boxtally.plans import inventory, modelling, players
@@ -63,7 +64,9 @@ def test_elo_ratings_follow_the_months(spark, messy_dir):
     assert tuples(modelling.team_elo_ratings(spark, messy_dir)) == sorted(expected)
 
 
-def test_adjusted_points_are_the_ridge_minimum(spark, data_dir):
+def test_adjusted_points_are_the_ridge_minimum(spark, data_dir, monkeypatch):
+    # The realistic league has more nodes than this, so only the values of its hubs are broadcast.
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 200)
     sql = f"""WITH {LINES} SELECT person_id, opponent_id, points FROM lines
         WHERE played AND points IS NOT NULL AND opponent_id IS NOT NULL"""
     people, opponents, points = np.array(records(data_dir, sql)).T
@@ -110,6 +113,12 @@ def test_archetypes_are_tight_and_settled(spark, sample_dir):
     assert ((points - centres[labels]) ** 2).sum() <= 0.45 * (points**2).sum()
 
 
+def test_archetypes_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(styles, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        styles.archetypes(DataFolder(spark, sample_dir).game_logs(), starts=1)
+
+
 def test_positions_are_inferred_without_the_players_own(spark, sample_dir):
     logs = DataFolder(spark, sample_dir).game_logs()
     found = styles.infer_positions(logs)
@@ -136,13 +145,15 @@ def test_points_forecast_beats_both_baselines(spark, sample_dir):
     assert errors.model_error <= min(0.85 * errors.training_mean_error, errors.player_mean_error)
 
 
-def test_winner_forecast_beats_the_share_of_home_wins(spark, sample_dir):
+def test_winner_forecast_beats_the_share_of_home_wins(spark, samples_dir):
+    sample_dir = f"{samples_dir}/sf0.1"
     results = game_results(DataFolder(spark, sample_dir).game_logs())
     forecast = forecasts.forecast_winners(results, modelling.CUTOFF)
     sql = f"""WITH {RESULTS} SELECT game_id, team_id, opponent_id, margin > 0 FROM results
         WHERE hosts AND NOT opponent_hosts AND margin != 0 AND game_date >= '2026-01-01'"""
     assert [row[:4] for row in tuples(forecast.predictions)] == sorted(records(sample_dir, sql))
     errors = forecast.errors.first()
+    assert errors.games >= 500
     assert errors.model_error <= 0.96 * errors.home_share_error
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from boxtally.operators import form
 from boxtally.operators.assembly import gather_lines
 from boxtally.plans import intake, page, players
 from boxtally.plans.defaults import RUN
@@ -27,7 +28,10 @@ def shuffles(plan: str) -> int:
 @pytest.mark.parametrize(
     "query", [page.game_log, page.opponent_averages, page.season_averages, players.pregame_splits]
 )
-def test_the_start_date_and_the_columns_reach_every_scan(spark, sample_dir, plan_of, query):
+def test_the_start_date_and_the_columns_reach_every_scan(
+    spark, sample_dir, plan_of, monkeypatch, query
+):
+    monkeypatch.setattr(form, "stash", lambda rows: rows)
     plan = plan_of(query(spark, sample_dir))
     pushed = re.findall(r"PushedFilters: .*", plan)
     assert pushed and all("GreaterThanOrEqual(game_date,2025-10-21)" in scan for scan in pushed)
@@ -59,7 +63,29 @@ def test_a_payload_is_parsed_in_one_place(spark, sample_dir, plan_of):
         assert plan_of(rows).count("from_json(StructField(body") == 1
 
 
+def test_a_games_response_is_chosen_before_its_players_are_exploded(spark, sample_dir, plan_of):
+    data = DataFolder(spark, sample_dir)
+    plan = plan_of(gather_lines(RUN.finished_games(data.game_list()), data.box_scores()))
+    steps = ["row_number(), 1, Partial", "row_number(), 1, Final", "posexplode(players"]
+    assert sorted(steps, key=plan.index) == steps
+    assert not re.search(r"hashpartitioning\(.*payload", plan)
+
+
+@pytest.mark.parametrize("query", [page.request_averages, page.request_last_games])
+def test_the_earliest_requested_date_reaches_the_scans(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir))
+    scans = re.findall(r"player_game_logs.parquet]\n(.*)", plan)
+    assert scans and all("GreaterThanOrEqual(game_date," in pushed for pushed in scans)
+    assert "stat_requests.parquet" not in plan
+
+
+def test_one_players_averages_read_only_their_rows(spark, sample_dir, plan_of):
+    assert "EqualTo(person_id,7)" in plan_of(page.season_averages(spark, sample_dir, players=[7]))
+
+
 def test_reading_a_season_skips_the_folders_of_others(spark, warehouse, plan_of):
     warehouse.game_logs.replace(table(spark, [line("a", 1), line("b", 1, "2024-01-01")]))
-    plan = plan_of(warehouse.game_logs.read_sections([{"season": "2025-26"}]))
+    (file,) = warehouse.game_logs.read_sections([{"season": "2025-26"}]).inputFiles()
+    assert "/season=2025-26/" in file
+    plan = plan_of(warehouse.game_logs.read_with_sections().where("season = '2025-26'"))
     assert re.search(r"PartitionFilters: .*season#\d+ = 2025-26", plan)

@@ -24,6 +24,7 @@ def parsed(spark, payloads):
 def test_what_counts_as_readable(spark):
     corrupt = [None, "", "null", "[]", "[{}]", "<html>", "{", "{} x", "{}}", "{},{}", "{'a': 1}"]
     corrupt += ['{"a": NaN}', '{"a": 1,}', *map(home, ["[null]", "[1]", '""', "{}", "[[]]"])]
+    corrupt += ['{}],"x":[1', '{}],"body":[{}', "{}]}", '{"a": 1.5, 2: 3}', '{"a": 1.5, "b": 01}']
     cases = dict.fromkeys(corrupt, "corrupt")
     cases |= dict.fromkeys(["{}", home("null"), home("[]"), home("[{}]").upper()], "empty")
     cases[home("[{}]")] = "one_sided"
@@ -49,6 +50,28 @@ def test_one_bad_value_costs_only_itself(spark):
     ]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["12.50", "12345678.9", "1e3", "-0", "9" * 1_100]
+    note = r'"a \" 1.50, :2.50}"'
+    objects = [f'[{{"name_i": {note}, "points": 7, "comment":{text} }}]' for text in spellings]
+    lines = response_lines(parsed(spark, map(home, objects)))
+    assert tuples(lines, "fetch_id", "comment", "name_i", "points", "size(faults)") == [
+        (nth, text, 'a " 1.50, :2.50}', 7, 0) for nth, text in enumerate(spellings)
+    ]
+
+
+def test_values_that_defeat_the_parser_cost_only_themselves(spark):
+    objects = [
+        f'[{{"points": {"9" * 1_100}, "assists": 2}}]',
+        '[{"comment": {"a": 1, "a": 2}, "jersey_num": true, "assists": 2}]',
+    ]
+    lines = response_lines(parsed(spark, map(home, objects)))
+    assert tuples(lines, "points", "comment", "jersey_num", "assists", "faults.column_name") == [
+        (None, None, None, 2, ["comment", "jersey_num"]),
+        (None, None, None, 2, ["points"]),
+    ]
+
+
 def test_window_includes_its_start_and_excludes_the_run_date(spark):
     days = ["2025-10-22", "2025-10-23", "2025-10-24T19:00", "2025-10-25", "junk", None]
     listings = table(spark, [listing(f"g{n}", day) for n, day in enumerate(days)] * 2, GAME_LIST)
@@ -67,13 +90,23 @@ def test_a_game_gets_each_distinct_listed_date(spark):
 
 def test_deliveries_stack_by_name_and_unknown_columns_are_reported(spark):
     first = spark.sql("SELECT 1L AS line_id, '01' AS GAME_ID, 5 AS Person_Id, 12 AS points")
-    second = spark.sql("SELECT 0 AS person_id, '01' AS game_id, 2L AS line_id, 3 AS `Tip.Ins`")
-    stacked = cleaning.as_staged_rows(cleaning.union_batches([first, second]), datetime(2026, 1, 1))
+    second = spark.sql("SELECT 6 AS person_id, '01' AS game_id, 2L AS line_id, 3 AS `Tip.Ins`")
+    stacked = cleaning.as_staged_rows([first, second], datetime(2026, 1, 1))
     assert tuples(stacked, "line_id", "game_id", "points", "extras.value") == [
-        (1, "01", "12", [None]),
+        (1, "01", "12", None),
         (2, "01", None, ["3"]),
     ]
-    assert tuples(check_staged(stacked), "line_id", "faults.column_name") == [(1, ["tip.ins"])]
+    faults = tuples(check_staged(stacked), "line_id", "faults.column_name")
+    assert faults == [(1, []), (2, ["tip.ins"])]
+
+
+def test_the_types_of_one_delivery_never_change_the_values_of_another(spark):
+    first = spark.sql("SELECT '007' AS game_id, 5 AS person_id")
+    second = spark.sql("SELECT 8 AS game_id, 'TOTALS' AS person_id")
+    expected = [("007", "5"), ("8", "TOTALS")]
+    assert tuples(cleaning.union_batches([first, second])) == expected
+    stacked = cleaning.as_staged_rows([second, first], datetime(2026, 1, 1))
+    assert [row[1:] for row in tuples(stacked, "line_id", "game_id", "person_id")] == expected[::-1]
 
 
 def test_columns_that_differ_only_in_case_are_refused(spark):

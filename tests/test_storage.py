@@ -9,6 +9,7 @@ import pytest
 
 from boxtally.plans.intake import games_to_fetch
 from boxtally.schema import INT, TEXT, struct
+from boxtally.sources import files
 from boxtally.sources.keyed_table import KeyedTable
 from boxtally.sources.landing import run_sql
 from boxtally.sources.scratch import shared_folder, stash, workspace
@@ -88,41 +89,51 @@ def test_replacing_a_section_leaves_the_files_of_others(scores, rows):
     assert tuples(scores.read_with_sections()) == [("c", 21, "0/2"), ("d", 2, "0/0")]
 
 
-def test_compaction_gathers_only_scattered_sections(scores, rows):
-    for batch in (rows(a=1, z=11), rows(b=2), rows(c=3)):
-        scores.append(batch)
-    tidy = scores.version().folders[1]
-    scores.compact(max_folders=2)
-    assert len(scores.version().folders) == 2 and tidy in scores.version().folders
-    assert tuples(scores.read()) == [("a", 1), ("b", 2), ("c", 3), ("z", 11)]
+def test_replacing_again_and_again_leaves_two_versions(scores, rows):
+    for score in range(5):
+        scores.replace(rows(a=score, b=11))
+    assert scores.held_rows() == 4
+    assert len(list(Path(scores.path).glob("versions/*.json"))) == 2
+    scores.replace_sections(rows(a=9))
+    scores.free_replaced()
+    assert (scores.held_rows(), scores.retired_folders()) == (2, [])
+    assert tuples(scores.read()) == [("a", 9), ("b", 11)]
 
 
-def test_a_seed_is_read_but_never_changed(spark, scores, rows, tmp_path):
-    seed = str(tmp_path / "seed")
-    rows(a=1, b=11).write.parquet(seed)
-    scores.seed(seed)
-    scores.replace_sections(rows(c=2))
-    scores.seed(seed)
-    assert tuples(scores.read()) == [("b", 11), ("c", 2)]
-    assert tuples(spark.read.parquet(seed)) == [("a", 1), ("b", 11)]
+def test_files_of_another_application_are_listed_but_never_removed(scores, rows, monkeypatch):
+    scores.replace(rows(a=1))
+    monkeypatch.setattr(files, "_MADE_HERE", set())
+    for score in (2, 3):
+        scores.replace(rows(a=score))
+    scores.free_replaced()
+    assert (scores.held_rows(), len(scores.retired_folders())) == (2, 1)
 
 
 def test_a_write_checked_against_an_outdated_version_fails(scores, rows):
     base = scores.version()
-    scores.append(rows(a=1))
-    with pytest.raises(FileExistsError):
-        scores.append(rows(a=2), base)
+    for _ in range(4):
+        scores.replace(rows(a=1))
+        with pytest.raises(FileExistsError):
+            scores.append(rows(a=2), base)
     assert tuples(scores.read()) == [("a", 1)]
 
 
-def test_keyed_table_replays_its_last_step_and_folds_earlier_ones(spark, rows, tmp_path):
+def test_keyed_table_takes_each_step_once(spark, rows, tmp_path):
     latest = KeyedTable(spark, str(tmp_path), SHAPE, ["name"])
-    for step, changed in [(9, rows(a=1, b=1)), (10, rows(b=2)), (11, rows(b=3)), (20, rows(c=4))]:
+    for step, changed in [(0, rows(a=1, b=1)), (1, rows(b=2)), (1, rows(b=3)), (2, rows())]:
         latest.upsert(changed, step)
-    latest.upsert(rows(a=5), 20)
-    assert latest.steps() == [9, 11, 20]
-    assert tuples(latest.read()) == [("a", 5), ("b", 3)]
-    assert tuples(latest.read(before=20, keys=rows(a=0))) == [("a", 1)]
-    latest.upsert(rows(), 100)
-    assert (latest.steps(), latest.last_step()) == ([20], 100)
-    assert tuples(KeyedTable.open(spark, str(tmp_path)).read()) == [("a", 5), ("b", 3)]
+    latest.upsert(rows(c=4))
+    assert latest.last_step() == 2
+    assert tuples(KeyedTable.open(spark, str(tmp_path)).read()) == [("a", 1), ("b", 2), ("c", 4)]
+
+
+def test_a_small_batch_reads_and_rewrites_one_bucket(spark, rows, tmp_path):
+    latest = KeyedTable(spark, str(tmp_path), SHAPE, ["name"])
+    latest.upsert(rows(**{f"p{n}": n for n in range(200)}))
+    before = set(latest.read().inputFiles())
+    looked_up = latest.read(keys=rows(p7=0))
+    assert tuples(looked_up) == [("p7", 7)]
+    assert (len(looked_up.inputFiles()), len(before)) == (1, 16)
+    latest.upsert(rows(p7=0))
+    assert before - set(latest.read().inputFiles()) == set(looked_up.inputFiles())
+    assert latest.read().count() == 200
