@@ -6,12 +6,12 @@ The updates are FTRL-Proximal, from McMahan et al., "Ad Click Prediction: a View
 A text is read twice: as its lower-cased words, and as their shapes, such as ``Aa,`` or ``A!!``,
 with a ditto mark for a word that repeats the one before. The shapes let the model recognise junk
 made of words that it has never seen. The features are the frequencies of the unigrams and bigrams
-of both readings, so a score does not drift with the length of the text.
+of both readings, so a score does not drift with the length of the text. The bias is the log odds of
+the labels, so a text with too few words to tell gets about the share of good texts as its score.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +29,6 @@ MAX_TRAINING_ROWS = 20_000
 SHARD_BYTES = 8 << 20
 BATCH_BYTES = 2 << 20
 HASH_BITS = 18
-BIAS_SLOT = 1 << HASH_BITS
 # Frequencies are taken as if a text had this many more words, so that a few words prove little.
 SMOOTHING_WORDS = 4
 
@@ -53,7 +52,7 @@ class Ftrl:
         beyond_l1 = np.clip(z, -self.l1, self.l1) - z
         return beyond_l1 / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, shard: pa.Table) -> pa.Table:
+    def learn(self, state: np.ndarray, bias: float, shard: pa.Table) -> pa.Table:
         """How one shard's examples change ``z`` and ``n``, the two rows of ``state``."""
         shard = shard.sort_by("order")
         examples = list(zip(_sparse_vectors(shard["text"]), shard["label"].to_pylist()))
@@ -61,7 +60,7 @@ class Ftrl:
         for (slots, values), label in examples * self.passes_per_epoch:
             own_z, own_n = z[slots], n[slots]
             weights = self.weights(own_z, own_n)
-            gradient = (sigmoid(weights @ values) - label) * values
+            gradient = (sigmoid(bias + weights @ values) - label) * values
             n[slots] = grown = own_n + gradient**2
             z[slots] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
         seen = np.flatnonzero(n != state[1])
@@ -77,23 +76,25 @@ def fit_quality(
     max_rows: int = MAX_TRAINING_ROWS,
     ftrl: Ftrl = Ftrl(),
 ) -> np.ndarray:
-    """Learn the weight of each hash slot from at most ``max_rows`` labelled documents.
+    """Learn each hash slot's weight and, last, the bias, from at most ``max_rows`` documents.
 
     Only the text is an input. Null labels are ignored and repeated examples count once; see
     ``training_sample``. Without any example all weights are zero, so every score is 0.5.
     """
-    state = np.zeros((2, BIAS_SLOT + 1))
+    state = np.zeros((2, 1 << HASH_BITS))
     with training_sample(docs, labels, label, text, doc_id, max_rows) as sample:
-        size = sample.select(F.sum(F.octet_length("text"))).first()[0]
+        log_odds = "ln((count_if(label = 1) + 1) / (count_if(label = 0) + 1))"
+        size, bias = sample.selectExpr("sum(octet_length(text))", log_odds).first()
         n_shards = math.ceil((size or 1) / SHARD_BYTES)
         shuffled = sample.withColumn("order", F.xxhash64("text", "label"))
         shards = shuffled.withColumn("shard", F.pmod("order", F.lit(n_shards))).groupBy("shard")
         for _ in range(ftrl.epochs):
-            learn = partial(ftrl.learn, state)
-            changes = shards.applyInArrow(lambda rows: learn(rows), "slot long, z double, n double")
+            changes = shards.applyInArrow(
+                lambda rows: ftrl.learn(state, bias, rows), "slot long, z double, n double"
+            )
             slots, *sums = changes.groupBy("slot").sum("z", "n").toArrow().columns
             state[:, slots.to_numpy()] += np.array([total.to_numpy() for total in sums]) / n_shards
-    return ftrl.weights(*state)
+    return np.append(ftrl.weights(*state), bias)
 
 
 def score_quality(
@@ -108,7 +109,7 @@ def score_quality(
     def quality_score(texts: pa.Array) -> pa.Array:
         slots, offsets = _feature_slots(texts)
         sums = np.bincount(rows_of(offsets), weights[slots].sum(axis=0), len(texts))
-        return pa.array(sigmoid(weights[BIAS_SLOT] + sums / (np.diff(offsets) + SMOOTHING_WORDS)))
+        return pa.array(sigmoid(weights[-1] + sums / (np.diff(offsets) + SMOOTHING_WORDS)))
 
     return docs.withColumn(score, batch_udf(quality_score, "double")(text_of(text)))
 
@@ -136,12 +137,11 @@ def _feature_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sparse_vectors(texts: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The distinct slots of each text and their values, with the bias last."""
+    """The distinct slots of each text and their values."""
     vectors = []
     for part in even_slices(lengths_of(texts), BATCH_BYTES):
         slots, offsets = _feature_slots(texts[part].combine_chunks())
         for start, stop in pairwise(offsets):
             own, counts = np.unique(slots[:, start:stop], return_counts=True)
-            values = counts / (stop - start + SMOOTHING_WORDS)
-            vectors.append((np.append(own, BIAS_SLOT), np.append(values, 1.0)))
+            vectors.append((own.astype(np.intp), counts / (stop - start + SMOOTHING_WORDS)))
     return vectors

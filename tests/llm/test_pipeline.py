@@ -52,9 +52,7 @@ def test_a_stage_copes_with_odd_rows_and_clashing_columns(spark, sample_dir, nam
     rows += [rows[5], (None,) * 5, (99, "long text " * 200_000, "en", "site", 0)]
     docs = cluttered(frame(spark, rows, DOCUMENTS), "score", "n_lines", "matches", "token_ids")
     result = stash(stage(spark, docs, sample_dir))
-    blank_left = result.where("doc_id IS NULL OR doc_id <= 3").count()
-    # Texts without words share one score, so the classifier keeps all of them or none.
-    assert blank_left in ((0, 5) if stage is corpus_pipeline.keep_good_quality else (5,))
+    assert result.where("doc_id IS NULL OR doc_id <= 3").count() == 5
     if stage is not corpus_pipeline.tokenize:
         assert result.columns == docs.columns
         assert set(tuples(result, "score", "n_lines", "matches")) == {("mine",) * 3}

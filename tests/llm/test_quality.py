@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from boxtally.llm import quality
-from boxtally.llm.quality import BIAS_SLOT, Ftrl, fit_quality, score_quality
+from boxtally.llm.quality import HASH_BITS, Ftrl, fit_quality, score_quality
 from boxtally.llm.training import training_sample
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, cluttered, documents, frame, prose
@@ -56,16 +56,17 @@ def test_many_shards_learn_as_well_as_one(spark, monkeypatch):
 
 
 def test_the_updates_are_those_of_ftrl_proximal():
-    ftrl, labels = Ftrl(alpha=0.5, beta=1, l1=0.6, l2=0.1, passes_per_epoch=1), [1, 1, 1, 0, 1]
+    ftrl, labels = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=0.1, passes_per_epoch=1), [1, 1, 1, 0, 1]
     z = n = 0.0
     for label in labels:
-        weight = 0 if abs(z) <= 0.6 else -(z - math.copysign(0.6, z)) / ((1 + n**0.5) / 0.5 + 0.1)
-        gradient = 1 / (1 + math.exp(-weight)) - label
+        weight = 0 if abs(z) <= 0.1 else -(z - math.copysign(0.1, z)) / ((1 + n**0.5) / 0.5 + 0.1)
+        # A text of one word has four features, each with the value of a fifth.
+        gradient = (1 / (1 + math.exp(-0.3 - 4 * weight / 5)) - label) / 5
         z += gradient - ((n + gradient**2) ** 0.5 - n**0.5) / 0.5 * weight
         n += gradient**2
-    shard = pa.table({"text": [""] * 5, "label": labels, "order": range(5)})
-    (change,) = ftrl.learn(np.zeros((2, BIAS_SLOT + 1)), shard).to_pylist()
-    assert change == {"slot": BIAS_SLOT, "z": pytest.approx(z), "n": pytest.approx(n)}
+    shard = pa.table({"text": ["word"] * 5, "label": labels, "order": range(5)})
+    changes = ftrl.learn(np.zeros((2, 1 << HASH_BITS)), 0.3, shard).drop_columns("slot")
+    assert changes.to_pylist() == [{"z": pytest.approx(z), "n": pytest.approx(n)}] * 4
 
 
 def test_the_end_of_a_very_long_text_counts(spark, weights):
@@ -79,7 +80,7 @@ def test_odd_rows_score_alike_in_any_company(spark, weights):
     together = dict(tuples(score_quality(docs.coalesce(1), weights), "doc_id", "score"))
     assert together == dict(tuples(score_quality(docs.repartition(7), weights), "doc_id", "score"))
     assert all(0 <= score <= 1 for score in together.values())
-    assert together[0] == together[3] == pytest.approx(1 / (1 + math.exp(-weights[BIAS_SLOT])))
+    assert together[0] == together[3] == 0.5
     assert_clutter_kept(score_quality(docs, weights))
 
 
