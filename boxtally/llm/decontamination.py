@@ -25,8 +25,9 @@ MIN_ITEM_LENGTH = 20
 BLOCK_CHARACTERS = 2_000_000
 BATCH_BYTES = 1 << 20
 
-_MATCH_FIELDS = ["item_id", "edits", "start", "end"]
-_MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
+# In this order, sorting puts each item's best find first.
+_FIND_FIELDS = ["item_id", "edits", "end", "length"]
+_FINDS = f"array<struct<{', '.join(f'{name}: long' for name in _FIND_FIELDS)}>>"
 
 
 def find_contamination(
@@ -57,7 +58,7 @@ def find_contamination(
     if not (0 <= error_rate < 1 and 1 <= q <= MAX_Q and passage_length > 0):
         raise ValueError(f"Expected 0 <= error_rate < 1, 1 <= q <= {MAX_Q}, passage_length > 0")
     (found,) = unused_names(docs, "found")
-    result = docs.withColumn(found, F.array().cast(_MATCHES))
+    result = docs.withColumn(found, F.array().cast(_FINDS))
     for nth, items in enumerate(_blocks(benchmark, block_characters)):
         passages = [
             (item_id, passage)
@@ -65,11 +66,18 @@ def find_contamination(
             for passage in _passages(normalise(item), passage_length, min_item_length)
         ]
         if passages:
-            search = batch_udf(_searcher(passages, error_rate, q), _MATCHES, BATCH_BYTES)
+            search = batch_udf(_searcher(passages, error_rate, q), _FINDS, BATCH_BYTES)
             # Storing what earlier blocks found lets go of their indexes.
             result = stash(result) if nth else result
             result = result.withColumn(found, F.concat(found, search(text_of(text))))
-    return result.withColumn(matches, F.sort_array(found)).drop(found)
+    follows_own_item = f"nth > 0 AND find.item_id <=> get({found}, nth - 1).item_id"
+    best = f"filter({found}, (find, nth) -> NOT ({follows_own_item}))"
+    match = "struct(f.item_id item_id, f.edits edits, f.end - f.length start, f.end end)"
+    return (
+        result.withColumn(found, F.sort_array(found))
+        .withColumn(matches, F.expr(f"transform({best}, f -> {match})"))
+        .drop(found)
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
@@ -83,11 +91,11 @@ def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list]:
     """The distinct items, one block of about so many characters at a time."""
     items = benchmark.select(
         column("item_id").cast("long").alias("item_id"), text_of("text").alias("text")
-    )
+    ).distinct()
     characters = items.select(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = math.ceil(characters / block_characters)
     for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id"), n_blocks) == block).distinct().collect()
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).collect()
 
 
 def _passages(item: str, passage_length: int, min_item_length: int) -> list[str]:
@@ -110,8 +118,8 @@ def _searcher(
         item = items.indices.to_numpy()[pattern]
         order = np.lexsort((-start, end, edits, item, text))
         best = order[np.diff((text << 32 | item)[order], prepend=-1) > 0]
-        fields = [items.dictionary.take(item[best]), edits[best], start[best], end[best]]
+        fields = [items.dictionary.take(item[best]), edits[best], end[best], (end - start)[best]]
         offsets = np.searchsorted(text[best], np.arange(len(texts) + 1))
-        return as_lists(pa.StructArray.from_arrays(fields, _MATCH_FIELDS), offsets)
+        return as_lists(pa.StructArray.from_arrays(fields, _FIND_FIELDS), offsets)
 
     return quoted_items

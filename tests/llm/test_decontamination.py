@@ -88,9 +88,10 @@ def test_an_excerpt_of_a_long_item_at_the_end_of_a_very_long_text(spark):
 def test_blocks_of_the_benchmark_give_the_same_matches(spark):
     items = [(n, " ".join(prose(random.Random(n), 20))) for n in range(12)]
     texts = [f"{a} and {b}" for (_, a), (_, b) in zip(items, items[5:])] + ["nothing"]
+    items += [(item_id, f"{text[:-3]}!") for item_id, text in items]
     whole = matches(spark, texts, items)
     assert [len(own) for own in whole] == [2] * 7 + [0]
-    assert matches(spark, texts, items, block_characters=500) == whole
+    assert matches(spark, texts, items, block_characters=1_000) == whole
 
 
 def test_odd_documents_and_items(spark):
