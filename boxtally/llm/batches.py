@@ -9,10 +9,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def batch_udf(
@@ -21,12 +22,18 @@ def batch_udf(
     """An Arrow function that hands ``function`` at most ``limit`` bytes of text at a time.
 
     For a column of arrays the limit counts elements. A longer value is handed over alone.
+
+    Spark holds several copies of each batch that it sends to Python, all outside its heap. So those
+    batches are made small too, unless the session has chosen their size itself.
     """
+    settings = SparkSession.active().conf
+    settings.set(TRANSFER_SETTING, settings.get(TRANSFER_SETTING, str(TRANSFER_BYTES)))
 
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in even_slices(lengths_of(batch), limit):
                 yield function(batch[part])
+        pa.default_memory_pool().release_unused()
 
     in_batches.__name__ = function.__name__
     return F.arrow_udf(in_batches, returns)
