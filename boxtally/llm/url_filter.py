@@ -14,6 +14,9 @@ from boxtally.llm.shift_and import GlobAutomaton, escape
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# What can be added to a host or a path without changing the page that it names.
+_USER_DOT_OR_PORT = r"(?s)\A.*@|\.?(?::[0-9]*+)?\z"
+_IDLE_SEGMENT = r"/\.?(?=/)"
 
 
 @dataclass(frozen=True)
@@ -38,14 +41,21 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: str = ALLOW
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    url: str = "url",
+    default: str = ALLOW,
+    simplify: bool = False,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it, and the ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the
-    path goes on up to ``?`` or ``#``. All rules are matched in one pass, without a shuffle. The one
-    with the longest name wins; among equals a block wins, then the first. Where none fits, the rule
-    is null and the verdict is ``default``.
+    path goes on up to ``?`` or ``#``. ``simplify`` also drops a user name, a port, a final dot and
+    path segments that are empty or a dot, with which a page could slip past its rule.
+
+    All rules are matched in one pass, without a shuffle. The one with the longest name wins; among
+    equals a block wins, then the first. Where none fits, the rule is null and the verdict is
+    ``default``.
 
     A URL that is null, empty or without ``://`` has an empty host and path. Repeated rows are each
     judged. Other columns are kept, except those with the four names above. No rows give no rows.
@@ -63,6 +73,9 @@ def judge_urls(
         return outcomes.take(automaton.first_match(urls))
 
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, group) for group in (1, 2))
+    if simplify:
+        host = F.regexp_replace(host, _USER_DOT_OR_PORT, "")
+        path = F.regexp_replace(path, _IDLE_SEGMENT, "")
     decide = batch_udf(deciding_rule, "rule string, verdict string")
     (outcome,) = unused_names(pages, "outcome")
     verdict = F.coalesce(F.col(outcome)["verdict"], F.lit(default))

@@ -67,6 +67,13 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert judged(spark, list(cases), URL_RULES) == list(cases.values())
 
 
+def test_other_spellings_of_a_blocked_page_are_caught_on_request(spark):
+    urls = ["x://com@a.net/es/", "x://a.net.:8080/es/", "x://a.net//./es/"]
+    assert {row[3] for row in judged(spark, urls[1:], URL_RULES)} == {ALLOW}
+    simplified = judged(spark, urls, URL_RULES, simplify=True)
+    assert simplified == [("a.net", "/es/", "net/es/", BLOCK)] * 3
+
+
 def test_ties_defaults_and_very_long_urls(spark):
     rules = [Rule.glob(ALLOW, "a.test/*"), Rule.glob(BLOCK, "*.test/x"), Rule.site(ALLOW, "b.test")]
     rules.append(Rule.glob(ALLOW, "**.pdf"))
