@@ -23,7 +23,7 @@ KNOWN_FIELDS = f"array({', '.join(map(repr, PLAYER_FIELDS))})"
 
 # The parser respells fractions and fails on very long numbers, so these are quoted beforehand in
 # the rare payload that has any. Percentages do not mind being respelled.
-_FRAGILE_NUMBER = r':\s*+(?:(?<!percentage":\s?)(?:-?\d++[.eE]|-0)|[-\d.]{999})'
+_FRAGILE_NUMBER = r':(?=\s*+(?:-0|-?\d++[.eE]))(?<!(?i:percentage)":)|:\s*+[-\d.]{999}'
 _LEFT_ALONE = {
     "punctuation": r'[^"\d,\[-]++',
     "string": r'"(?:[^"\\]++|\\.)*+"',
