@@ -1,3 +1,3 @@
 """Load basketball box scores into a validated game-log table and analyse it with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
