@@ -5,7 +5,8 @@ prefixes of both. The join runs in these steps:
 
 1. Documents with equal sets are collapsed, so copies are never paired.
 2. A set whose prefix holds only shingles that no other set has is set aside; most are.
-3. The shingles of the other sets are counted and each set is sorted, rarest first.
+3. The shingles of the other sets are counted and each set is sorted, rarest first. Sets of one
+   size that differ only in shingles of their own, like pages with a time stamp, are collapsed too.
 4. Sets are joined on prefix shingle and band of size. All that meet on a key go to the group of
    that key's first set, so a set travels once for each group, not for each shingle or partner.
 5. Large groups are cut into tiles of bounded size. ``prefix_filter`` verifies each pair in one of
@@ -113,9 +114,12 @@ def _components(
         )
         shared = keep(_sets_with_shared_prefixes(texts, sets, shingler, threshold))
         ordered = keep(_rarest_first(keep(_shingled(texts, members, shared, shingler, keep))))
-        tiles = _tiles(ordered, threshold, keep)
+        alike = keep(_stand_ins(ordered, threshold))
+        standing = alike.where("set_id = stand_in").selectExpr("set_id", "stands_for AS copies")
+        joined = ordered.drop("copies").join(broadcast_if_few(standing, alike.count()), "set_id")
+        tiles = _tiles(keep(joined), threshold, keep)
         links = keep(tiles.applyInArrow(lambda tile: link_tile(tile, threshold), LINKS))
-        groups = stash(_linked_sets(sets, links, keep))
+        groups = stash(_linked_sets(sets, alike, links, keep))
     return look_up(members, groups, ["fingerprint", "check", "size"]).select(
         "doc_id",
         "text_key",
@@ -185,6 +189,24 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
+def _stand_ins(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Name one ``stand_in`` for all sets with the same size and tokens, if they can link at all.
+
+    Such sets have the same partners, and are linked either all with each other or not at all.
+    ``alike_links`` counts those links, and ``stands_for`` the documents of the whole kind.
+    """
+    shared, total = threshold.shared, threshold.total
+    mutual = f"size(tokens) >= {_least_overlap(2 * shared, shared + total)}"
+    kind = {"digest": "xxhash64(tokens)", "check": "xxhash64(size, tokens)", "mutual": mutual}
+    keyed = sets.where(f"size(tokens) >= {_least_overlap(shared, total)}").select(
+        "set_id", "copies", *named(**kind)
+    )
+    kinds = keyed.groupBy(*kind).agg(*named(stand_in="min(set_id)", stands_for="sum(copies)"))
+    return look_up(keyed, kinds, list(kind), "inner").selectExpr(
+        "set_id", "stand_in", "stands_for", "IF(mutual, stands_for - copies, 0) AS alike_links"
+    )
+
+
 def _tiles(sets: DataFrame, threshold: Threshold, keep: Keep) -> GroupedData:
     """Bring together the sets that meet in their prefixes, in tiles of bounded size.
 
@@ -203,7 +225,7 @@ def _tiles(sets: DataFrame, threshold: Threshold, keep: Keep) -> GroupedData:
             own_band=f"floor(ln(size) / {band_width}D)",
             lowest_band=f"floor(ln({least}) / {band_width}D)",
         ),
-    ).where("probed > 0")
+    )
     entries = sets.select("*", F.expr("posexplode(slice(tokens, 1, probed)) AS (place, token)"))
     entries = entries.withColumn("band", F.explode(F.sequence("lowest_band", "own_band")))
     meetings = (
@@ -245,14 +267,19 @@ def _tiles(sets: DataFrame, threshold: Threshold, keep: Keep) -> GroupedData:
     )
 
 
-def _linked_sets(sets: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+def _linked_sets(sets: DataFrame, alike: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """The ``component_id`` and ``n_links`` of each set that has copies or partners."""
-    roots = connected_components(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    partners = links.groupBy("set_id").agg(*named(partners="sum(n_links)"))
+    roots = connected_components(links.select("set_id", "root")).toDF("stand_in", "root")
+    partners = links.groupBy(*named(stand_in="set_id")).agg(*named(partners="sum(n_links)"))
+    near = (
+        look_up(alike, partners.join(roots, "stand_in", "left"), ["stand_in"])
+        .select("set_id", *named(root="nvl(root, stand_in)", near="alike_links + nvl(partners, 0)"))
+        .where("near > 0")
+    )
     linked = keep(
-        sets.join(partners.join(roots, "set_id", "left"), "set_id", "left")
+        sets.join(near, "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
-        .withColumn("n_links", F.expr("copies - 1 + coalesce(partners, 0)"))
+        .withColumn("n_links", F.expr("copies - 1 + nvl(near, 0)"))
         .where("n_links > 0")
     )
     names = linked.groupBy("root").agg(*named(component_id="min(first_id)"))

@@ -56,6 +56,16 @@ def test_each_pair_counts_once_when_groups_are_cut_into_tiles(spark, monkeypatch
     assert tuples(found) == by_all_pairs(texts, 3, 0.7)
 
 
+def test_a_crowd_that_differs_only_in_a_stamp_is_never_paired(spark):
+    page, count = " ".join(f"w{n}" for n in range(60)), 30_000
+    apart = [f"{page} " + " ".join(f"{own}{n}" for n in range(12)) for own in "xy"]
+    found = jaccard_components(documents(spark, [*apart, *(f"{page} {n}" for n in range(count))]))
+    assert tuples(found.groupBy("component_id", "n_links").count()) == [
+        (0, count, 2),
+        (0, count + 1, count),
+    ]
+
+
 def test_a_tie_links_and_very_long_texts_are_compared_whole(spark):
     words = list(map(str, range(100_002)))
     texts = [" ".join(part) for part in (words, words[:90_002], words[10_001:])]
