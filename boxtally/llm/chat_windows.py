@@ -1,8 +1,8 @@
 """Formatting conversations as training windows that keep within a budget of tokens.
 
-Prefix sums of the turns' tokens first divide a conversation into stretches of some dozens of
-windows, so that no task gathers a long one. Within a stretch, binary searches on the same sums find
-how much history each window can repeat and how many new turns it can take.
+Binary searches on the prefix sums of the turns' tokens find how much history each window can repeat
+and how many new turns it can take. A conversation of more than some dozens of windows is first
+divided into stretches by the same sums, computed in slices, so that no task gathers a long one.
 """
 
 from bisect import bisect_left, bisect_right
@@ -12,18 +12,18 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from boxtally.distributed.groups import look_up
+from boxtally.distributed.groups import broadcast_if_few, look_up
 from boxtally.distributed.ordered import OrderedGroups
 from boxtally.functions.expression import named
 from boxtally.llm.batches import even_slices
 from boxtally.llm.chat_template import ASSISTANT, BEGIN, MARKS, SYSTEM, render_turn
 from boxtally.llm.columns import column, text_of
 from boxtally.llm.token_counts import token_count, token_counter
-from boxtally.sources.scratch import stash, workspace
+from boxtally.sources.scratch import stash
 
 BUDGET = 2_048
 HISTORY = 512
@@ -65,19 +65,21 @@ def format_chats(
     """
     if not (0 <= history < budget and windows_per_stretch > 0):
         raise ValueError("Expected 0 <= history < budget and windows_per_stretch > 0")
-    numbered = _numbered_turns(turns, tokenizer)
-    opens_with_system = f"number = 0 AND role = '{SYSTEM}'"
-    fields = "struct(number, before, tokens, role, rendered)"
-    systems = numbered.where(opens_with_system).select("conv_id", *named(system=fields))
-    # The last turns of a stretch also go to the next one, as its history.
-    length = budget * windows_per_stretch
-    needed_in = f"sequence(before DIV {length:d}, (before + {history:d}) DIV {length:d})"
+    rows = turns.select(
+        column("conv_id").alias("conv_id"),
+        column("turn").alias("turn"),
+        text_of("role").alias("role"),
+        text_of("text").alias("text"),
+    )
+    tokens = token_count(render_turn(F.col("role"), F.col("text")), tokenizer)
+    counted = stash(rows.withColumn("tokens", tokens))
+    in_order = F.expr("sort_array(collect_list(struct(number, turn, role, text, tokens, is_new)))")
     stretches = (
-        numbered.withColumn("stretch", F.expr(f"explode({needed_in})"))
-        .groupBy("conv_id", *named(start=f"stretch * {length:d}"))
-        .agg(*named(turns=f"sort_array(collect_list({fields}))", weight="sum(tokens)"))
+        _in_stretches(counted, budget * windows_per_stretch, history)
+        .groupBy("conv_id", "stretch")
+        .agg(F.transform(in_order, _rendered).alias("turns"), F.sum("tokens").alias("weight"))
     )
-    id_type = to_arrow_type(numbered.schema["conv_id"].dataType)
+    id_type = to_arrow_type(rows.schema["conv_id"].dataType)
     schema = pa.schema({"conv_id": id_type} | _WINDOW_FIELDS)
     packer = _Packer(budget, history, _tokens_in(BEGIN, tokenizer))
 
@@ -87,32 +89,52 @@ def format_chats(
                 windows = [w for stretch in batch[part].to_pylist() for w in packer.pack(stretch)]
                 yield pa.RecordBatch.from_pylist(windows, schema)
 
-    with_system = look_up(stretches, systems, ["conv_id"])
-    return with_system.mapInArrow(pack_windows, from_arrow_schema(schema))
+    return stretches.mapInArrow(pack_windows, from_arrow_schema(schema))
 
 
 def _tokens_in(text: str, tokenizer: str | Path) -> int:
     return token_counter(tokenizer)(pa.array([text]))[0].as_py()
 
 
-def _numbered_turns(turns: DataFrame, tokenizer: str | Path) -> DataFrame:
-    """Each turn ``rendered``, with its ``number``, its ``tokens`` and those ``before`` it."""
-    rows = turns.select(
-        column("conv_id").alias("conv_id"),
-        column("turn").alias("turn"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
+def _rendered(turn: Column) -> Column:
+    return turn.withField("text", render_turn(turn["role"], turn["text"]))
+
+
+def _in_stretches(turns: DataFrame, length: int, history: int) -> DataFrame:
+    """Each turn once in the ``stretch`` where it ``is_new``, and again where it may be repeated.
+
+    Only a conversation of more than ``length`` tokens has several, and a ``number`` for its turns.
+    """
+    totals = turns.groupBy("conv_id").agg(*named(total="sum(tokens)"))
+    long_ones = stash(totals.where(f"total > {length:d}").select("conv_id"))
+    count = long_ones.count()
+    long_ones = broadcast_if_few(long_ones, count)
+    whole = look_up(turns, long_ones, ["conv_id"], "left_anti").select(
+        "*", *named(number="bigint(NULL)", stretch="0L", is_new="true")
     )
-    rows = rows.withColumn("rendered", render_turn(F.col("role"), F.col("text")))
-    with workspace(turns.sparkSession) as keep:
-        counted = keep(rows.withColumn("tokens", token_count(F.col("rendered"), tokenizer)))
-        # A long conversation is cut at short keys; within its slices the whole text breaks ties.
-        counted = counted.withColumn("key", F.substring("text", 1, 16))
-        sliced = OrderedGroups.of(counted, ["conv_id"], ["turn", "role", "key"])
-        ordered = replace(sliced, order=["turn", "role", "text"])
-        summed = ordered.running_sums(place="1", through="tokens").rows()
-        places = named(number="place - 1", before="through - tokens")
-        return stash(summed.select("conv_id", "role", "rendered", "tokens", *places))
+    if not count:
+        return whole
+    numbered = _numbered(look_up(turns, long_ones, ["conv_id"], "left_semi"))
+    own = f"before DIV {length:d}"
+    with_history = numbered.withColumn(
+        "stretch", F.expr(f"explode(sequence({own}, (before + {history:d}) DIV {length:d}))")
+    ).withColumn("is_new", F.expr(f"stretch = {own}"))
+    is_system = f"number = 0 AND role = '{SYSTEM}'"
+    later = numbered.select("conv_id", *named(stretch=own, is_new="false")).where("stretch > 0")
+    retained = look_up(later.distinct(), numbered.where(is_system), ["conv_id"], "inner")
+    parts = with_history.where(f"is_new OR NOT ({is_system})").unionByName(retained)
+    return whole.unionByName(parts.select(whole.columns))
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``number`` and the tokens ``before`` it."""
+    # Conversations are sliced at short keys; within a slice the whole text breaks ties.
+    keyed = turns.withColumn("key", F.substring("text", 1, 16))
+    sliced = OrderedGroups.of(keyed, ["conv_id"], ["turn", "role", "key"])
+    ordered = replace(sliced, order=["turn", "role", "text"])
+    summed = ordered.running_sums(place="1", through="tokens").rows()
+    places = named(number="place - 1", before="through - tokens")
+    return stash(summed.select(*turns.columns, *places))
 
 
 @dataclass(frozen=True)
@@ -123,27 +145,27 @@ class _Packer:
 
     def pack(self, stretch: dict) -> Iterator[dict]:
         """The windows of one stretch."""
-        turns, system = stretch["turns"], stretch["system"]
-        sums = [*(turn["before"] for turn in turns), turns[-1]["before"] + turns[-1]["tokens"]]
-        first_repeatable = 1 if system and turns[0]["number"] == 0 else 0
-        start = bisect_left(sums, stretch["start"])
+        turns = stretch["turns"]
+        sums = list(accumulate((turn["tokens"] for turn in turns), initial=0))
+        n_system = int(turns[0]["role"] == SYSTEM and not turns[0]["number"])
+        start = sum(not turn["is_new"] for turn in turns)
         while start < len(turns):
-            retained = [system] if system and turns[start]["number"] else []
+            retained = turns[: min(start, n_system)]
             room = self.budget - self.begin_tokens - sum(turn["tokens"] for turn in retained)
             spare = max(0, min(self.history, room - turns[start]["tokens"]))
-            first = min(start, max(first_repeatable, bisect_left(sums, sums[start] - spare)))
+            first = min(start, max(n_system, bisect_left(sums, sums[start] - spare)))
             stop = max(start + 1, bisect_right(sums, sums[first] + room) - 1)
             window = self._window(retained + turns[first:start], turns[start:stop])
-            yield {"conv_id": stretch["conv_id"]} | window
+            first_turn = turns[start]["number"] or start
+            yield {"conv_id": stretch["conv_id"], "first_turn": first_turn} | window
             start = stop
 
     def _window(self, repeated: list[dict], new: list[dict]) -> dict:
-        parts = [BEGIN, *(turn["rendered"] for turn in repeated + new)]
+        parts = [BEGIN, *(turn["text"] for turn in repeated + new)]
         ends = list(accumulate(map(len, parts)))[len(repeated) :]
         opening, closing = map(len, MARKS[ASSISTANT])
         n_tokens = self.begin_tokens + sum(turn["tokens"] for turn in repeated + new)
         return {
-            "first_turn": new[0]["number"],
             "n_repeated": len(repeated),
             "n_new": len(new),
             "n_tokens": n_tokens,
