@@ -2,18 +2,20 @@
 
 The Gaussian distribution is 2-stable: after projection to m dimensions, a squared distance is the
 true one times a chi-square variable with m degrees of freedom. Projected neighbours are therefore
-taken from the nearest leaf outwards and verified, until the next is so far away that a vector as
+taken from the nearest outwards and verified, until the next is so far away that a vector as
 near as the k-th best would hardly be projected there. See Sun et al., "SRS: Solving c-Approximate
 Nearest Neighbor Queries in High Dimensional Euclidean Space with a Tiny Index" (2014).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 LEAF_SIZE = 64
-NUMBERS_AT_ONCE = 1 << 20
+# Each batch of opened leaves, and of verified neighbours, is this many times the one before.
+GROWTH = 4
 # Keeps rounding from stopping a search among vectors that are all equally near.
 SLACK = 1e-12
 
@@ -51,9 +53,6 @@ class Vectors:
         norms = np.sqrt(np.einsum("ij,ij->i", values, values))
         return cls(ids, values, norms, values @ projection / norms[:, None])
 
-    def __getitem__(self, rows: slice) -> "Vectors":
-        return Vectors(self.ids[rows], self.values[rows], self.norms[rows], self.projected[rows])
-
 
 class KdTree:
     """A balanced kd-tree, split at the median of each node's widest dimension."""
@@ -62,16 +61,35 @@ class KdTree:
         leaves = self._split(points, np.arange(len(points)))
         self._lows = np.array([points[leaf].min(axis=0) for leaf in leaves])
         self._highs = np.array([points[leaf].max(axis=0) for leaf in leaves])
-        self.leaves = np.full((len(leaves), max(map(len, leaves))), -1)
-        for padded, leaf in zip(self.leaves, leaves):
-            padded[: len(leaf)] = leaf
-
-    def nearest_leaves(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each point, the leaves in best-first order and the squared distances to their boxes."""
-        gaps = np.maximum(self._lows - points[:, None], points[:, None] - self._highs).clip(0)
-        distances = np.einsum("ijk,ijk->ij", gaps, gaps)
-        order = distances.argsort(axis=1, kind="stable")
-        return order, np.take_along_axis(distances, order, axis=1)
+        # Leaves are padded to one size with points that are infinitely far away.
+        self._rows = np.zeros((len(leaves), max(map(len, leaves))), np.int64)
+        self._points = np.full((*self._rows.shape, points.shape[1]), np.inf)
+        for nth, leaf in enumerate(leaves):
+            self._rows[nth, : len(leaf)], self._points[nth, : len(leaf)] = leaf, points[leaf]
+
+    def neighbours(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All rows and their squared distances, nearest first, in growing batches.
+
+        Leaves are opened in the order of their boxes' distance. A row is handed out once it is
+        nearer than every box that is still closed.
+        """
+        gaps = np.maximum(self._lows - point, point - self._highs).clip(0)
+        bounds = np.einsum("ij,ij->i", gaps, gaps)
+        closed = bounds.argsort()
+        rows, distances = np.empty(0, np.int64), np.empty(0)
+        n_leaves, n_rows = GROWTH, LEAF_SIZE
+        while len(closed):
+            opened, closed, n_leaves = closed[:n_leaves], closed[n_leaves:], n_leaves * GROWTH
+            gaps = (self._points[opened] - point).reshape(-1, len(point))
+            rows = np.append(rows, self._rows[opened])
+            distances = np.append(distances, np.einsum("ij,ij->i", gaps, gaps))
+            certain = distances < (bounds[closed[0]] if len(closed) else np.inf)
+            due = np.flatnonzero(certain)[distances[certain].argsort()]
+            while len(due):
+                batch, due = due[:n_rows], due[n_rows:]
+                n_rows = max(n_rows, len(batch) * GROWTH)
+                yield rows[batch], distances[batch]
+            rows, distances = rows[~certain], distances[~certain]
 
     def _split(self, points: np.ndarray, node: np.ndarray) -> list[np.ndarray]:
         if len(node) <= LEAF_SIZE:
@@ -87,45 +105,28 @@ class Shard:
     def __init__(self, candidates: Vectors, k: int, confidence: float) -> None:
         self._candidates, self._k = candidates, k
         self._tree = KdTree(candidates.projected)
-        self._leaf_points = candidates.projected[self._tree.leaves]
         self._quantile = chi_square_quantile(confidence, candidates.projected.shape[1])
 
     def search(self, queries: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, candidate id and cosine of each query's k best finds."""
-        step = max(1, NUMBERS_AT_ONCE // (LEAF_SIZE * queries.values.shape[1]))
-        parts = [self._best(queries[at : at + step]) for at in range(0, len(queries.ids), step)]
-        scores, rows = map(np.concatenate, zip(*parts))
-        query, place = np.nonzero(np.isfinite(scores))
-        return queries.ids[query], self._candidates.ids[rows[query, place]], scores[query, place]
-
-    def _best(self, queries: Vectors) -> tuple[np.ndarray, np.ndarray]:
-        """All queries visit their next leaf together; each leaves when its own test holds."""
-        candidates = self._candidates
-        order, leaf_distances = self._tree.nearest_leaves(queries.projected)
-        best = np.full((len(order), self._k), -np.inf)
-        best_rows = np.full(best.shape, -1)
-        active = np.arange(len(order))
-        for visit in range(order.shape[1]):
-            # Between directions, the squared distance is 2 - 2 cosine.
-            horizon = self._quantile * (2 - 2 * best[:, -1] + SLACK)
-            active = active[leaf_distances[active, visit] <= horizon[active]]
-            if not len(active):
+        rows, scores = zip(*(self._best(queries, nth) for nth in range(len(queries.ids))))
+        asking = np.repeat(queries.ids, list(map(len, rows)))
+        return asking, self._candidates.ids[np.concatenate(rows)], np.concatenate(scores)
+
+    def _best(self, queries: Vectors, nth: int) -> tuple[np.ndarray, np.ndarray]:
+        candidates, k = self._candidates, self._k
+        best_rows, best, horizon = np.empty(0, np.int64), np.empty(0), np.inf
+        for rows, distances in self._tree.neighbours(queries.projected[nth]):
+            rows = rows[(distances <= horizon) & (candidates.ids[rows] != queries.ids[nth])]
+            dots = np.einsum("ij,j->i", candidates.values.take(rows, axis=0), queries.values[nth])
+            scores = dots / (candidates.norms[rows] * queries.norms[nth])
+            contends = scores >= (best[-1] if len(best) == k else -np.inf)
+            rows, scores = np.append(best_rows, rows[contends]), np.append(best, scores[contends])
+            top = np.lexsort((rows, -scores))[:k]
+            best_rows, best = rows[top], scores[top]
+            if len(best) == k:
+                # Between directions, the squared distance is 2 - 2 cosine.
+                horizon = self._quantile * (2 - 2 * best[-1] + SLACK)
+            if distances[-1] > horizon:
                 break
-            leaves = order[active, visit]
-            rows = self._tree.leaves[leaves]
-            gaps = self._leaf_points[leaves] - queries.projected[active, None]
-            near = np.einsum("ijk,ijk->ij", gaps, gaps) <= horizon[active, None]
-            near &= (rows >= 0) & (candidates.ids[rows] != queries.ids[active, None])
-            query, row = active[np.nonzero(near)[0]], rows[near]
-            dots = np.einsum("ij,ij->i", queries.values[query], candidates.values[row])
-            scores = np.full(rows.shape, -np.inf)
-            scores[near] = dots / (queries.norms[query] * candidates.norms[row])
-
-            better = scores.max(axis=1) >= best[active, -1]
-            changed = active[better]
-            scores = np.hstack([best[changed], scores[better]])
-            rows = np.hstack([best_rows[changed], rows[better]])
-            top = np.lexsort((rows, -scores))[:, : self._k]
-            best[changed] = np.take_along_axis(scores, top, axis=1)
-            best_rows[changed] = np.take_along_axis(rows, top, axis=1)
-        return best, best_rows
+        return best_rows, best

@@ -18,27 +18,29 @@ def cosines(values):
     return units @ units.T - 9 * np.eye(len(values))
 
 
-@pytest.mark.parametrize(("degrees", "quantile"), [(1, 3.841), (2, 5.991), (7, 14.067), (10, 18.307)])
+@pytest.mark.parametrize(
+    ("degrees", "quantile"), [(1, 3.841), (2, 5.991), (7, 14.067), (10, 18.307)]
+)
 def test_chi_square_quantiles_are_those_of_the_tables(degrees, quantile):
     assert chi_square_quantile(0.95, degrees) == pytest.approx(quantile, abs=1e-3)
 
 
-def test_the_tree_holds_every_point_and_its_boxes_bound_their_distances():
+def test_the_tree_hands_out_every_point_in_order_of_distance():
     points = np.random.default_rng(0).normal(size=(1_001, 4))
-    tree = KdTree(points)
-    assert sorted(tree.leaves[tree.leaves >= 0]) == list(range(1_001))
-    ((order,), (bounds,)) = tree.nearest_leaves(points[:1])
-    nearest = [((points[leaf[leaf >= 0]] - points[0]) ** 2).sum(1).min() for leaf in tree.leaves[order]]
-    assert (np.diff(bounds) >= 0).all() and (bounds <= nearest).all() and bounds[-1] > 0
+    rows, distances = map(np.concatenate, zip(*KdTree(points).neighbours(points[0])))
+    exact = ((points - points[0]) ** 2).sum(axis=1)
+    assert rows.tolist() == exact.argsort().tolist()
+    assert distances == pytest.approx(exact[rows])
 
 
 def test_the_stopping_test_trades_recall_for_work():
     chance = np.random.default_rng(1)
     values = chance.normal(size=(2_000, 48))
-    vectors = Vectors.of(np.arange(2_000), values, chance.normal(size=(48, 6)))
+    projection = chance.normal(size=(48, 6))
+    vectors, asking = (Vectors.of(np.arange(n), values[:n], projection) for n in (2_000, 100))
     truth = {(q, v) for q, row in enumerate(cosines(values)[:100]) for v in row.argsort()[-5:]}
     hasty, careful = (
-        len(truth & set(zip(*Shard(vectors, 5, confidence).search(vectors[:100])[:2]))) / 500
+        len(truth & set(zip(*Shard(vectors, 5, confidence).search(asking)[:2]))) / 500
         for confidence in (0.2, 0.98)
     )
     assert 0.2 <= hasty < 0.7 and careful >= 0.96
