@@ -33,7 +33,9 @@ def batch_udf(
         for batch in batches:
             for part in even_slices(lengths_of(batch), limit):
                 yield function(batch[part])
-        pa.default_memory_pool().release_unused()
+        # The worker lives on, and what it keeps is lost to the executor's other tasks.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     in_batches.__name__ = function.__name__
     return F.arrow_udf(in_batches, returns)

@@ -28,7 +28,7 @@ from boxtally.functions.expression import named
 from boxtally.llm.columns import column, text_of, unused_names
 from boxtally.llm.prefix_filter import LINKS, Threshold, link_tile
 from boxtally.llm.shingles import Shingler
-from boxtally.session import shuffle_width
+from boxtally.session import shuffle_width, using_settings
 from boxtally.sources.scratch import Keep, stash, workspace
 
 SHINGLE_WORDS = 5
@@ -39,6 +39,8 @@ BLOCK_TOKENS = 500_000
 BLOCK_SETS, MAX_BLOCKS_FOR_TIME = 128, 16
 # Unshared shingles are looked for in a part of each set this many times as large as its prefix.
 SCREENED_PREFIXES = 2
+# Every step is stored, so its shuffle files can go at once instead of at some garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def jaccard_components(
@@ -105,7 +107,7 @@ def _components(
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     summaries = texts.withColumn("summary", shingler.summary(F.col("text")))
     members = stash(summaries.select("doc_id", "text_key", "summary.*"))
-    with workspace(docs.sparkSession) as keep:
+    with using_settings(docs.sparkSession, FREE_SHUFFLES), workspace(docs.sparkSession) as keep:
         sets = keep(
             members.where("size > 0")
             .groupBy("fingerprint", "check", "size")
