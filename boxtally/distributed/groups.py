@@ -36,6 +36,15 @@ def having_keys(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFra
     return look_up(table, wanted.select(keys).distinct(), keys, "left_semi")
 
 
+def within_range(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows between the least and the greatest value in ``wanted``, which is read now.
+
+    For a column that rises with time, such as a game id, the scan can then skip older files.
+    """
+    lowest, highest = wanted.select(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(lowest, highest))
+
+
 def look_up(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join rows to a summary of their group. A null key finds the summary of the null group.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from boxtally.distributed.groups import having_keys
+from boxtally.distributed.groups import having_keys, within_range
 from boxtally.functions.expression import named
 from boxtally.operators.cleaning import latest_versions
 from boxtally.operators.seasons import MAIN_STATS, per_player_season
@@ -62,7 +62,8 @@ class SeasonTotals:
     def _swaps(self, offered: DataFrame) -> DataFrame:
         """Each offered line that is the latest so far as ``new``, beside the ``old`` one if any."""
         counted = self._counted.read(keys=offered).select("new.*")
-        known = having_keys(self._base, offered, KEY).unionByName(counted)
+        base = within_range(self._base, offered, "game_id")
+        known = having_keys(base, offered, KEY).unionByName(counted)
         return (
             offered.selectExpr(*KEY, "struct(*) AS new")
             .join(latest_versions(known).selectExpr(*KEY, "struct(*) AS old"), KEY, "left")

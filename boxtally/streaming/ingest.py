@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from boxtally.distributed.groups import first_rows, having_keys, look_up
+from boxtally.distributed.groups import first_rows, having_keys, look_up, within_range
 from boxtally.functions.expression import named
 from boxtally.jobs.warehouse import Warehouse
 from boxtally.operators.responses import each_fetch_once, parse_responses, response_lines
@@ -74,17 +74,15 @@ def _load(warehouse: Warehouse, batch: DataFrame, games: DataFrame) -> None:
         accepted = look_up(accepted, waited, ["asked_game_id"])
         firsts = first_rows(accepted, KEY, "IF(waited, -fetch_id, fetch_id)")
         stamped = firsts.withColumnRenamed("fetched_at", "created_at")
-        _append_new(warehouse.game_logs, stamped, lines)
+        _append_new(warehouse.game_logs, stamped, lines.where("is_valid"))
     waiting.replace(each_fetch_once(look_up(offered, wanted, ["game_id"], "left_anti")))
 
 
 def _append_new(table: Table, rows: DataFrame, keys: DataFrame) -> None:
-    """Game ids rise with time, so the range of a batch's ids lets the scan skip older files."""
-    lowest, highest = keys.where("is_valid").selectExpr("min(game_id)", "max(game_id)").first()
-    if lowest is not None:
+    if not keys.isEmpty():
         base = table.version()
-        stored = table.read(base).where(F.col("game_id").between(lowest, highest))
-        table.append(rows.join(having_keys(stored, keys, KEY), KEY, "left_anti"), base)
+        stored = having_keys(within_range(table.read(base), keys, "game_id"), keys, KEY)
+        table.append(rows.join(stored, KEY, "left_anti"), base)
 
 
 def _refusals(lines: DataFrame) -> DataFrame:

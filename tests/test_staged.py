@@ -84,6 +84,6 @@ def test_totals_take_back_displaced_lines_in_any_order(spark, tmp_path, monkeypa
     stop_before_commit(monkeypatch, "totals")
     with pytest.raises(Stopped):
         totals.apply(table(spark, earlier, STAGED_ROWS))
-    for delivery in (later, earlier, later):
+    for delivery in (later, [], earlier, later):
         totals.apply(table(spark, delivery, STAGED_ROWS))
     assert tuples(totals.read()) == [(1, "2025-26", 2, 21, 0, 0)]
