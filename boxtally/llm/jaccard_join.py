@@ -249,7 +249,9 @@ def _tiles(sets: DataFrame, threshold: Threshold, keep: Keep) -> GroupedData:
     for_memory = f"least(ceil(sum(weight) / {BLOCK_TOKENS}), count(*))"
     cuts = named(cuts=f"greatest({for_time}, {for_memory})")
     groups = members.groupBy("leader", "band").agg(*cuts)
-    tile = ["leader", "band", "first_block", "second_block"]
+    # A group's tiles are dealt to the tasks in turn; hashing would give some tasks several.
+    width = shuffle_width(sets.sparkSession)
+    turn = "hash(leader, band) + second_block * (second_block + 1) DIV 2 + first_block"
     return (
         look_up(members.drop("weight"), groups, ["leader", "band"], "inner")
         .join(sets, "set_id")
@@ -264,8 +266,9 @@ def _tiles(sets: DataFrame, threshold: Threshold, keep: Keep) -> GroupedData:
                 second_block="greatest(block, other)",
             ),
         )
-        .repartition(shuffle_width(sets.sparkSession), *tile)
-        .groupBy(*tile)
+        .withColumn("task", F.expr(f"int(pmod({turn}, {width}))"))
+        .repartitionById(width, "task")
+        .groupBy("task", "leader", "band", "first_block", "second_block")
     )
 
 
