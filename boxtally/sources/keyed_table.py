@@ -16,7 +16,8 @@ BY_BUCKET = {"bucket": "bucket"}
 class KeyedTable:
     """Rows in buckets by a hash of the key's first column, so that a game's rows lie together.
 
-    The first write fixes the number of buckets at its session's shuffle width.
+    The first write fixes the number of buckets at its session's shuffle width, or at two for each
+    core if that is less.
     """
 
     def __init__(self, spark: SparkSession, path: str, shape: StructType, key: list[str]) -> None:
@@ -52,7 +53,7 @@ class KeyedTable:
             # A replayed micro-batch must still be computed, or Spark cannot commit its state.
             rows.write.format("noop").mode("overwrite").save()
             return
-        count = base.note.get("buckets") or max(MIN_BUCKETS, shuffle_width(rows.sparkSession))
+        count = base.note.get("buckets") or _bucket_count(rows.sparkSession)
         note = {"key": self.key, "buckets": count} | ({} if step is None else {"step": step})
         with workspace(table.spark) as keep:
             new = keep(rows.select(table.shape.names))
@@ -68,3 +69,7 @@ class KeyedTable:
     def _buckets_of(self, keys: DataFrame, count: int) -> list[Section]:
         found = keys.select(self._bucket(count).alias("bucket")).distinct()
         return [row.asDict() for row in found.collect()]
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return max(MIN_BUCKETS, min(shuffle_width(spark), 2 * spark.sparkContext.defaultParallelism))
