@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from boxtally.distributed.groups import first_rows
 from boxtally.functions.conversions import to_type
-from boxtally.functions.expression import named
+from boxtally.functions.expression import SqlFunction, named
 from boxtally.operators.cleaning import names_a_game, names_a_player
 from boxtally.operators.validation import row_faults
 from boxtally.schema import AWAY_SIDE, HOME_SIDE, PLAYER_FIELDS, STAT_LINE_TYPES, TEXT
@@ -32,6 +32,10 @@ _LEFT_ALONE = {
 }
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
 _UP_TO_A_NUMBER = rf"\G((?:{'|'.join(_LEFT_ALONE.values())})*+)({_NUMBER})"
+_IS_FRAGILE = f"payload RLIKE r'{_FRAGILE_NUMBER}'"
+_QUOTED = f"""regexp_replace(payload, r'{_UP_TO_A_NUMBER}', '$1"$2"')"""
+# What a player object is read as: text, JSON values, or nothing but the fact that it is an object.
+_AS_TEXT, _AS_JSON, _SKIPPED = "map<string, string>", "map<string, variant>", "struct<>"
 
 
 def each_fetch_once(responses: DataFrame) -> DataFrame:
@@ -39,6 +43,16 @@ def each_fetch_once(responses: DataFrame) -> DataFrame:
     return first_rows(responses, ["fetch_id"], "fetched_at")
 
 
+@SqlFunction
+def is_readable() -> str:
+    """What ``parse_responses`` calls ``readable``, found without building any player's values."""
+    as_sent, quoted = (
+        f"exists(array({_parse(json, _SKIPPED)}), skim -> {_is_sound('skim.body', 'skim.broken')})"
+        for json in ("payload", _QUOTED)
+    )
+    return f"error IS NULL AND ({as_sent} OR coalesce({_IS_FRAGILE}, false) AND {quoted})"
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse each payload once.
 
@@ -46,20 +60,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``failed``, ``corrupt``, ``empty``, ``one_sided``, or null for a complete response. The first
     two are not ``readable`` and have no players. ``structured`` is for ``response_lines``.
     """
-    quoted = f"""regexp_replace(payload, r'{_UP_TO_A_NUMBER}', '$1"$2"')"""
-    exact = f"IF(payload RLIKE r'{_FRAGILE_NUMBER}', {quoted}, payload)"
-    # The parser stops at the end of the first value. So the payload is set between two seals, which
-    # it cannot forge as they hold its own hash, and must turn out to be all that lies between them.
-    seal = """'{"seal":', xxhash64(payload), '}'"""
-    envelope = f"""concat('{{"body":[', {seal}, ',', json, ',', {seal}, ']}}')"""
-    shape = f"body array<struct<seal: string, {_sides('string')}>>, broken string"
-    parsed = f"from_json({envelope}, '{shape}', {_STRICT_JSON})"
+    exact = f"IF({_IS_FRAGILE}, {_QUOTED}, payload)"
     body = "get(body, 1)"
-    sealed = " AND ".join(f"get(body, {end}).seal = string(xxhash64(payload))" for end in (0, 2))
-    readable = (
-        f"coalesce({sealed} AND broken IS NULL AND size(body) = 3 AND {body} IS NOT NULL"
-        f" AND forall({_both_sides(body)}, player -> player IS NOT NULL), false)"
-    )
     problem = """CASE
         WHEN error IS NOT NULL THEN 'failed'
         WHEN NOT readable THEN 'corrupt'
@@ -69,8 +71,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # A generator keeps the optimizer from repeating the parse inside later filters.
     return (
         responses.selectExpr("*", f"IF(error IS NULL, {exact}, NULL) AS json")
-        .selectExpr("*", f"inline_outer(array({parsed}))")
-        .selectExpr("*", f"{readable} AS readable")
+        .selectExpr("*", f"inline_outer(array({_parse('json', _AS_TEXT)}))")
+        .selectExpr("*", f"{_is_sound('body', 'broken')} AS readable")
         .selectExpr(
             *responses.columns,
             "json",
@@ -106,8 +108,30 @@ def unreadable_responses(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sides(value_type: str) -> str:
-    side = f"array<map<string, {value_type}>>"
+def _parse(json: str, player_type: str) -> str:
+    """A struct whose ``body`` holds the payload's object, unless it is ``broken``.
+
+    The parser stops at the end of the first value. So the payload is set between two seals, which
+    it cannot forge as they hold its own hash, and must turn out to be all that lies between them.
+    """
+    seal = """'{"seal":', xxhash64(payload), '}'"""
+    envelope = f"""concat('{{"body":[', {seal}, ',', {json}, ',', {seal}, ']}}')"""
+    shape = f"body array<struct<seal: string, {_sides(player_type)}>>, broken string"
+    return f"from_json({envelope}, '{shape}', {_STRICT_JSON})"
+
+
+def _is_sound(body: str, broken: str) -> str:
+    """Whether ``_parse`` found one object between the seals, with only objects on its sides."""
+    sealed = " AND ".join(f"get({body}, {end}).seal = string(xxhash64(payload))" for end in (0, 2))
+    inner = f"get({body}, 1)"
+    return (
+        f"coalesce({sealed} AND {broken} IS NULL AND size({body}) = 3 AND {inner} IS NOT NULL"
+        f" AND forall({_both_sides(inner)}, player -> player IS NOT NULL), false)"
+    )
+
+
+def _sides(player_type: str) -> str:
+    side = f"array<{player_type}>"
     return f"{HOME_SIDE}: {side}, {AWAY_SIDE}: {side}"
 
 
@@ -155,7 +179,7 @@ def _structured() -> str:
         f"transform({players}, player -> transform(map_values(player), cell -> {test}))"
         for players, test in (("players", looks_so), (_both_sides("typed"), is_so))
     )
-    typed = f"from_json(json, 'struct<{_sides('variant')}, broken: string>', {_STRICT_JSON})"
+    typed = f"from_json(json, 'struct<{_sides(_AS_JSON)}, broken: string>', {_STRICT_JSON})"
     flags = f"transform(array({typed}), typed -> IF(typed.broken IS NULL, {by_type}, {by_looks}))"
     return f"IF({suspect}, {flags}[0], NULL)"
 

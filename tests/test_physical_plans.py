@@ -60,13 +60,15 @@ def test_a_payload_is_parsed_in_one_place(spark, sample_dir, plan_of):
     data = DataFolder(spark, sample_dir)
     lines = gather_lines(RUN.finished_games(data.game_list()), data.box_scores())
     for rows in (lines.where("is_valid"), intake.ingest_stage_counts(spark, sample_dir)):
-        assert plan_of(rows).count("from_json(StructField(body") == 1
+        kinds = re.findall(r"from_json\(StructField\(body.*?l,ArrayType\((\w+)", plan_of(rows))
+        # The second skim is only reached by a payload whose numbers need quotes.
+        assert kinds == ["StructType", "StructType", "MapType"]
 
 
-def test_a_games_response_is_chosen_before_its_players_are_exploded(spark, sample_dir, plan_of):
+def test_a_games_response_is_chosen_before_it_is_parsed_and_exploded(spark, sample_dir, plan_of):
     data = DataFolder(spark, sample_dir)
     plan = plan_of(gather_lines(RUN.finished_games(data.game_list()), data.box_scores()))
-    steps = ["row_number(), 1, Partial", "row_number(), 1, Final", "posexplode(players"]
+    steps = ["row_number(), 1, Partial", "row_number(), 1, Final", "MapType", "posexplode(players"]
     assert sorted(steps, key=plan.index) == steps
     assert not re.search(r"hashpartitioning\(.*payload", plan)
 

@@ -1,11 +1,12 @@
 """Parsing and cleaning. The broken payloads and values are made up for these tests."""
 
+import random
 from datetime import date, datetime
 
 import pytest
 
 from boxtally.operators import cleaning, schedule
-from boxtally.operators.responses import parse_responses, response_lines
+from boxtally.operators.responses import is_readable, parse_responses, response_lines
 from boxtally.operators.validation import check_staged
 from boxtally.schema import AWAY_SIDE, BOX_SCORES, GAME_LIST, HOME_SIDE
 from tests.build import listing, response, table
@@ -31,6 +32,21 @@ def test_what_counts_as_readable(spark):
     cases[f' {{"{HOME_SIDE}": [{{}}], "{AWAY_SIDE}": [{{}}]}}\n'] = None
     problems = tuples(parsed(spark, cases), "fetch_id", "problem")
     assert dict(zip(cases, (problem for _, problem in problems))) == cases
+    assert parsed(spark, cases).where(f"NOT (readable <=> {is_readable.sql()})").isEmpty()
+
+
+def test_skimming_agrees_with_parsing_on_damaged_payloads(spark):
+    chance = random.Random(0)
+    values = ['"a\\n\\u00e9"', "7", "1.50", "9" * 1_100, "null", "true", '{"a": [1, {}]}', '""']
+    damage = ["", '"', "\\", "\n", "{", "}", "[", "]", ",", ":", "0", "null", "[]", "{}"]
+    payloads = []
+    for _ in range(3_000):
+        first, second = chance.choices(values, k=2)
+        text = home(f'[{{"points": {first}}}, {{"comment": {second}}}]')
+        at = chance.choice([chance.randrange(60), -chance.randrange(2, 30)])
+        payloads.append(text[:at] + chance.choice(damage) + text[at + chance.randint(0, 1) :])
+    verdicts = tuples(parsed(spark, payloads), "readable", f"{is_readable.sql()} AS skimmed")
+    assert set(verdicts) == {(False, False), (True, True)}
 
 
 def test_one_bad_value_costs_only_itself(spark):
