@@ -67,6 +67,19 @@ def measure_value(measure: str) -> str:
     return finite.sql(measure) if measure in PERCENTAGES else measure
 
 
+@SqlFunction
+def scaled_down(measure: str) -> str:
+    """A ``measure_value`` that can be summed without overflow; ``scaled_back`` undoes it."""
+    value = measure_value.sql(measure)
+    return f"{value} * {HEADROOM}" if measure in PERCENTAGES else value
+
+
+@SqlFunction
+def scaled_back(measure: str, mean: str) -> str:
+    """The unrounded mean of a measure, given that of its ``scaled_down`` values."""
+    return f"{mean} / {HEADROOM}" if measure in PERCENTAGES else mean
+
+
 @SqlFunction
 def measure_units(measure: str) -> str:
     """A measure of one stat line in its whole units."""
@@ -85,5 +98,5 @@ def rounded_mean(measure: str, total: str, count: str) -> str:
     mean = f"try_divide({total}, {count} * {UNITS.get(measure, 1)}D)"
     if measure not in PERCENTAGES:
         return round2.sql(mean)
-    mean = f"{mean} / {HEADROOM}"
+    mean = scaled_back.sql(measure, mean)
     return f"IF(abs({mean}) < {WHOLE}, {round2.sql(mean)}, {mean})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boxtally.distributed.ordered import OrderedGroups
 from boxtally.functions.expression import named
-from boxtally.functions.measures import decimal_minutes, measure_value
+from boxtally.functions.measures import decimal_minutes, scaled_back, scaled_down
 from boxtally.operators.game_log import (
     IN_ORDER_OF_PLAY,
     PLAYER,
@@ -19,12 +19,14 @@ from boxtally.schema import MEASURES
 
 def rolling_averages(logs: DataFrame, span: int = RECENT_GAMES) -> DataFrame:
     """The unrounded means over the last ``span`` games, as they stood after every game."""
-    values = (f"{measure_value.sql(name)} AS {name}" for name in MEASURES)
+    values = (f"{scaled_down.sql(name)} AS {name}" for name in MEASURES)
+    means = {name: f"avg({name})" for name in MEASURES}
+    unscaled = (f"{scaled_back.sql(name, name)} AS {name}" for name in MEASURES)
     return (
         _in_order(games_since(logs), *values)
-        .trailing(span, games="count(*)", **{name: f"avg({name})" for name in MEASURES})
+        .trailing(span, games="count(*)", **means)
         .rows()
-        .selectExpr("person_id", "game_id", "game_date", "games", *MEASURES)
+        .selectExpr("person_id", "game_id", "game_date", "games", *unscaled)
     )
 
 

@@ -7,7 +7,7 @@ from boxtally.distributed.ordered import OrderedGroups
 from boxtally.distributed.ranks import with_rank_counts
 from boxtally.functions.dates import season_label, season_of, season_year
 from boxtally.functions.expression import named
-from boxtally.functions.measures import measure_value
+from boxtally.functions.measures import scaled_back, scaled_down
 from boxtally.functions.sides import at_home, home_away, opponent_id
 from boxtally.operators.game_log import games_since
 from boxtally.operators.seasons import MAIN_STATS
@@ -129,7 +129,7 @@ def split_rollup(logs: DataFrame) -> DataFrame:
         f"{season_year.sql()} AS season",
         "team_id",
         f"{home_away.sql()} AS home_away",
-        *(f"{measure_value.sql(name)} AS {name}" for name in MEASURES),
+        *(f"{scaled_down.sql(name)} AS {name}" for name in MEASURES),
     )
     venues = values.groupBy(keys).agg(
         *named(
@@ -139,7 +139,10 @@ def split_rollup(logs: DataFrame) -> DataFrame:
         )
     )
     level = "array('venue', 'team', 'season', 'all')[bit_count(grouping_id())]"
-    means = {name: f"try_divide(sum(total_{name}), sum(count_{name}))" for name in MEASURES}
+    means = {
+        name: scaled_back.sql(name, f"try_divide(sum(total_{name}), sum(count_{name}))")
+        for name in MEASURES
+    }
     return (
         venues.rollup(keys)
         .agg(*named(level=level, player_games="sum(games)", **means))

@@ -203,3 +203,10 @@ def test_two_large_sides_of_the_same_players_are_not_paired(spark, monkeypatch):
     splits = teammates.absence_splits(logs.union(beside_an_absent_one))
     assert tuples(splits) == [(1, 0, 2, 1, 1, 5)]
     assert sum(paired) == 3
+
+
+def test_absurd_percentages_never_make_a_rolling_mean_overflow(answer):
+    values = [1.5e308, 1.5e308, -1.5e308]
+    logs = [line(str(nth), 1, free_throws_percentage=value) for nth, value in enumerate(values)]
+    means = answer(players.rolling_five_averages, logs, "game_id", "free_throws_percentage")
+    assert [mean for _, mean in means] == pytest.approx([1.5e308, 1.5e308, 0.5e308])

@@ -88,3 +88,8 @@ def test_subtotals_are_means_of_rows_rather_than_of_means(run):
     assert groups["team", "2024-25", 2, None] == (1, None)
     assert groups["season", "2025-26", None, None] == (18, 50 / 16)
     assert groups["all", None, None, None] == (20, 58 / 17)
+
+
+def test_absurd_percentages_never_make_a_baseline_overflow(answer):
+    logs = [line("a", person, team_id=1, free_throws_percentage=1.5e308) for person in (1, 2)]
+    assert answer(teams.team_split_rollup, logs, "free_throws_percentage") == [(1.5e308,)] * 4
