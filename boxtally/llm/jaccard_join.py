@@ -7,36 +7,30 @@ prefixes of both. The join runs in these steps:
 2. A set whose prefix holds only shingles that no other set has is set aside; most are.
 3. The shingles of the other sets are counted and each set is sorted, rarest first. Sets of one
    size that differ only in shingles of their own, like pages with a time stamp, are collapsed too.
-4. Sets are joined on prefix shingle and band of size. All that meet on a key go to the group of
-   that key's first set, so a set travels once for each group, not for each shingle or partner.
-5. Large groups are cut into tiles of bounded size. ``prefix_filter`` verifies each pair in one of
-   them and returns a spanning forest and counts, never the pairs.
+4. ``prefix_groups`` joins the sets on their prefix shingles, in tiles of bounded size.
+5. ``prefix_filter`` verifies each pair in one tile and returns a spanning forest and counts, never
+   the pairs.
 6. The forests are merged into connected components.
 
-Shingles are compared by their hashes. Counting the links within a group of mutually similar texts
-takes time in the square of their number, but that work is spread over as many tasks as it needs.
+Shingles are compared by their hashes. A family of mutually similar texts is connected in linear
+time. Counting its links takes time in the square of its size, spread over as many tasks as needed.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.distributed.components import connected_components
 from boxtally.distributed.groups import broadcast_if_few, look_up
 from boxtally.functions.expression import named
 from boxtally.llm.columns import column, text_of, unused_names
-from boxtally.llm.prefix_filter import LINKS, Threshold, link_tile
+from boxtally.llm.prefix_filter import Threshold
+from boxtally.llm.prefix_groups import PrefixGroups
 from boxtally.llm.shingles import Shingler
-from boxtally.session import shuffle_width, using_settings
+from boxtally.session import using_settings
 from boxtally.sources.scratch import Keep, stash, workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A tile holds two blocks. A block holds about this many tokens at most.
-BLOCK_TOKENS = 500_000
-# A group with many sets is cut sooner than memory demands, to share out the time.
-BLOCK_SETS, MAX_BLOCKS_FOR_TIME = 128, 16
 # Unshared shingles are looked for in a part of each set this many times as large as its prefix.
 SCREENED_PREFIXES = 2
 # Every step is stored, so its shuffle files can go at once instead of at some garbage collection.
@@ -49,18 +43,21 @@ def jaccard_components(
     similarity: float = SIMILARITY,
     text: str = "text",
     doc_id: str = "doc_id",
+    count_links: bool = True,
 ) -> DataFrame:
     """Give each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets of ``n``-word shingles is at
     least ``similarity``; see ``Shingler``. The component is named by the smallest id that links
-    lead to, and ``n_links`` counts the directly linked documents, copies included.
+    lead to, and ``n_links`` counts the directly linked documents, copies included. Without
+    ``count_links`` that column is left out, and the same components cost less.
 
     A text that is null or has no words has no shingles and no links. Every row is a document, so a
     repeated row is linked to its twin. A row with a null id takes part but never names a component.
     Texts of any length are compared whole. Other columns are ignored. No rows give no rows.
     """
-    return _components(docs, Shingler(n), Threshold.of(similarity), text, doc_id).drop("text_key")
+    found = _components(docs, Shingler(n), Threshold.of(similarity), text, doc_id, count_links)
+    return found.drop("text_key") if count_links else found.drop("text_key", "n_links")
 
 
 def drop_near_duplicates(
@@ -76,7 +73,8 @@ def drop_near_duplicates(
     is null. The columns are unchanged.
     """
     keys = unused_names(docs, "id", "text")
-    linked = _components(docs, Shingler(n), Threshold.of(similarity), text, doc_id)
+    threshold = Threshold.of(similarity)
+    linked = _components(docs, Shingler(n), threshold, text, doc_id, count_links=False)
     linked = stash(linked.where("n_links > 0 AND component_id IS NOT NULL"))
     leaders = (
         linked.where("doc_id = component_id")
@@ -101,8 +99,14 @@ def _row_key(doc_id: Column, text_key: Column) -> list[Column]:
 
 
 def _components(
-    docs: DataFrame, shingler: Shingler, threshold: Threshold, text: str, doc_id: str
+    docs: DataFrame,
+    shingler: Shingler,
+    threshold: Threshold,
+    text: str,
+    doc_id: str,
+    count_links: bool,
 ) -> DataFrame:
+    """Without ``count_links``, ``n_links`` only tells whether a document has any."""
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     summaries = texts.withColumn("summary", shingler.summary(F.col("text")))
@@ -119,8 +123,8 @@ def _components(
         alike = keep(_stand_ins(ordered, threshold))
         standing = alike.where("set_id = stand_in").selectExpr("set_id", "stands_for AS copies")
         joined = ordered.drop("copies").join(broadcast_if_few(standing, alike.count()), "set_id")
-        tiles = _tiles(keep(joined), threshold, keep)
-        links = keep(tiles.applyInArrow(lambda tile: link_tile(tile, threshold), LINKS))
+        meeting = PrefixGroups(keep(joined), threshold, keep)
+        links = meeting.all_links() if count_links else meeting.connecting_links()
         groups = stash(_linked_sets(sets, alike, links, keep))
     return look_up(members, groups, ["fingerprint", "check", "size"]).select(
         "doc_id",
@@ -133,10 +137,6 @@ def _components(
     )
 
 
-def _least_overlap(numerator: int, denominator: int) -> str:
-    return f"(size * {numerator} + {denominator - 1}) DIV {denominator}"
-
-
 def _sets_with_shared_prefixes(
     texts: DataFrame, sets: DataFrame, shingler: Shingler, threshold: Threshold
 ) -> DataFrame:
@@ -155,7 +155,7 @@ def _sets_with_shared_prefixes(
         .groupBy("fingerprint")
         .agg(*named(unshared="count(*)"))
     )
-    least = _least_overlap(threshold.shared, threshold.total)
+    least = threshold.needed_with_any("size")
     return sets.join(unshared, "fingerprint", "left").where(f"size - nvl(unshared, 0) >= {least}")
 
 
@@ -197,10 +197,9 @@ def _stand_ins(sets: DataFrame, threshold: Threshold) -> DataFrame:
     Such sets have the same partners, and are linked either all with each other or not at all.
     ``alike_links`` counts those links, and ``stands_for`` the documents of the whole kind.
     """
-    shared, total = threshold.shared, threshold.total
-    mutual = f"size(tokens) >= {_least_overlap(2 * shared, shared + total)}"
+    mutual = f"size(tokens) >= {threshold.needed_with_larger('size')}"
     kind = {"digest": "xxhash64(tokens)", "check": "xxhash64(size, tokens)", "mutual": mutual}
-    keyed = sets.where(f"size(tokens) >= {_least_overlap(shared, total)}").select(
+    keyed = sets.where(f"size(tokens) >= {threshold.needed_with_any('size')}").select(
         "set_id", "copies", *named(**kind)
     )
     kinds = keyed.groupBy(*kind).agg(*named(stand_in="min(set_id)", stands_for="sum(copies)"))
@@ -209,69 +208,6 @@ def _stand_ins(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, threshold: Threshold, keep: Keep) -> GroupedData:
-    """Bring together the sets that meet in their prefixes, in tiles of bounded size.
-
-    A set is ``indexed`` by a prefix that suffices against larger sets, in its own band of sizes. It
-    is ``probed`` with one that suffices against smaller sets, in every band that those may lie in.
-    """
-    shared, total = threshold.shared, threshold.total
-    least = _least_overlap(shared, total)
-    band_width = max(math.log(total / shared), 0.01)
-    sets = sets.select(
-        "*",
-        *named(
-            weight="size(tokens)",
-            probed=f"size(tokens) + 1 - {least}",
-            indexed=f"greatest(size(tokens) + 1 - {_least_overlap(2 * shared, shared + total)}, 0)",
-            own_band=f"floor(ln(size) / {band_width}D)",
-            lowest_band=f"floor(ln({least}) / {band_width}D)",
-        ),
-    )
-    entries = sets.select("*", F.expr("posexplode(slice(tokens, 1, probed)) AS (place, token)"))
-    entries = entries.withColumn("band", F.explode(F.sequence("lowest_band", "own_band")))
-    meetings = (
-        entries.groupBy("token", "band")
-        .agg(
-            *named(
-                leader="min(set_id)",
-                can_link="count(*) > 1 AND bool_or(band = own_band AND place < indexed)",
-            )
-        )
-        .where("can_link")
-    )
-    members = keep(
-        look_up(entries, meetings, ["token", "band"], "inner")
-        .groupBy("leader", "band", "set_id", "weight")
-        .agg(F.collect_list("token").alias("own"))
-    )
-    for_time = f"least(ceil(count(*) / {BLOCK_SETS}), {MAX_BLOCKS_FOR_TIME})"
-    for_memory = f"least(ceil(sum(weight) / {BLOCK_TOKENS}), count(*))"
-    cuts = named(cuts=f"greatest({for_time}, {for_memory})")
-    groups = members.groupBy("leader", "band").agg(*cuts)
-    # A group's tiles are dealt to the tasks in turn; hashing would give some tasks several.
-    width = shuffle_width(sets.sparkSession)
-    turn = "hash(leader, band) + second_block * (second_block + 1) DIV 2 + first_block"
-    return (
-        look_up(members.drop("weight"), groups, ["leader", "band"], "inner")
-        .join(sets, "set_id")
-        .selectExpr(
-            "*", "pmod(xxhash64(set_id), cuts) AS block", "explode(sequence(0, cuts - 1)) AS other"
-        )
-        .select(
-            *("leader", "band", "set_id", "copies", "size", "tokens", "own", "probed", "block"),
-            *named(
-                indexed="IF(band = own_band, indexed, 0)",
-                first_block="least(block, other)",
-                second_block="greatest(block, other)",
-            ),
-        )
-        .withColumn("task", F.expr(f"int(pmod({turn}, {width}))"))
-        .repartitionById(width, "task")
-        .groupBy("task", "leader", "band", "first_block", "second_block")
-    )
-
-
 def _linked_sets(sets: DataFrame, alike: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """The ``component_id`` and ``n_links`` of each set that has copies or partners."""
     roots = connected_components(links.select("set_id", "root")).toDF("stand_in", "root")

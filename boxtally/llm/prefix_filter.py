@@ -36,14 +36,27 @@ class Threshold:
         """How many shingles two sets of these sizes must share."""
         return -(-self.shared * (size + other_size) // (self.shared + self.total))
 
+    def needed_with_any(self, size: str) -> str:
+        """SQL for the fewest shingles that a set shares with a partner of any size."""
+        return _share_rounded_up(size, self.shared, self.total)
+
+    def needed_with_larger(self, size: str) -> str:
+        """SQL for the fewest shingles that a set shares with a partner that is no smaller."""
+        return _share_rounded_up(size, 2 * self.shared, self.shared + self.total)
+
+
+def _share_rounded_up(number: str, numerator: int, denominator: int) -> str:
+    return f"({number} * {numerator} + {denominator - 1}) DIV {denominator}"
+
 
 def link_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
     """Find the links that this tile answers for, and sum them up in one row for each linked set.
 
     A pair belongs here if its smaller set is ``indexed`` here and the first token that the two
     share is among this tile's ``own`` tokens. A tile of two blocks only pairs one with the other.
-    So in the whole job each pair is verified once. A set's ``root`` is the smallest that the links
-    connect it to, and ``n_links`` counts the documents of its partners.
+    Sets whose ``earlier_block`` was the same or adjacent have met before. So in the whole job no
+    pair is verified twice. A set's ``root`` is the smallest that the links connect it to, and
+    ``n_links`` counts the documents of its partners.
     """
     sets = _Tile(tile.sort_by([("size", "ascending"), ("set_id", "ascending")]), threshold)
     n_links, roots = np.zeros(len(tile), np.int64), sets.ids.copy()
@@ -71,6 +84,8 @@ class _Tile:
             for name in ("set_id", "copies", "size", "block", "probed", "indexed")
         )
         self._across_blocks = tile["first_block"][0] != tile["second_block"][0]
+        met_before = "earlier_block" in tile.column_names
+        self._earlier_blocks = tile["earlier_block"].to_numpy() if met_before else None
         tokens, own = (pc.list_flatten(tile[name]).to_numpy() for name in ("tokens", "own"))
         distinct, self._tokens = np.unique(tokens, return_inverse=True)
         self._offsets = offsets_of(lengths_of(tile["tokens"]))
@@ -109,6 +124,8 @@ class _Tile:
         ours = self._is_own[self._tokens[places]]
         if self._across_blocks:
             ours &= self._blocks[others] != self._blocks[probe]
+        if self._earlier_blocks is not None:
+            ours &= np.abs(self._earlier_blocks[others] - self._earlier_blocks[probe]) > 1
         return others[ours], places[ours], self._entry_places[met[first[ours]]]
 
     def _positional_bound(

@@ -7,8 +7,10 @@ from itertools import combinations
 
 import pytest
 
-from boxtally.llm import jaccard_join
+from boxtally.llm import prefix_groups
 from boxtally.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from boxtally.llm.prefix_filter import Threshold
+from boxtally.sources.scratch import stash
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, cluttered, documents, frame, prose
 
@@ -48,7 +50,7 @@ def test_components_and_link_counts_are_exact(spark, n, similarity):
 
 
 def test_each_pair_counts_once_when_groups_are_cut_into_tiles(spark, monkeypatch, configure):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TOKENS", 300)
+    monkeypatch.setattr(prefix_groups, "BLOCK_TOKENS", 300)
     monkeypatch.setattr("boxtally.distributed.groups.MAX_BROADCAST_ROWS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = drifting_copies(seed=9)
@@ -56,6 +58,28 @@ def test_each_pair_counts_once_when_groups_are_cut_into_tiles(spark, monkeypatch
     assert tuples(found) == by_all_pairs(texts, 3, 0.7)
 
 
+@pytest.mark.parametrize(("seed", "similarity"), [(9, 0.8), (4, 0.9)])
+def test_components_are_exact_without_counting_links(spark, monkeypatch, seed, similarity):
+    monkeypatch.setattr(prefix_groups, "BLOCK_SETS", 2)
+    texts = drifting_copies(seed) + ODD_TEXTS
+    found = jaccard_components(documents(spark, texts), 3, similarity, count_links=False)
+    assert tuples(found) == [row[:3] for row in by_all_pairs(texts, 3, similarity)]
+
+
+def test_a_family_of_near_copies_is_connected_by_few_of_its_links(spark, monkeypatch):
+    monkeypatch.setattr(prefix_groups, "BLOCK_TOKENS", 1_000)
+    family = [sorted(set(range(60)) - set(lost)) for lost in combinations(range(10, 60), 2)]
+    rows = [(nth, 1, len(tokens), tokens) for nth, tokens in enumerate(family)]
+    sets = frame(spark, rows, "set_id long, copies long, size long, tokens array<long>")
+    groups = prefix_groups.PrefixGroups(stash(sets), Threshold.of(0.8), stash)
+    every, enough = (
+        links.groupBy().sum("n_links").first()[0]
+        for links in (groups.all_links(), groups.connecting_links())
+    )
+    assert every == len(family) * (len(family) - 1)
+    assert len(family) < enough < 60 * len(family)
+
+
 def test_a_crowd_that_differs_only_in_a_stamp_is_never_paired(spark):
     page, count = " ".join(f"w{n}" for n in range(60)), 30_000
     apart = [f"{page} " + " ".join(f"{own}{n}" for n in range(12)) for own in "xy"]
