@@ -6,6 +6,7 @@ group is cut into *blocks*, and a *tile* is one block or two, which ``prefix_fil
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,22 @@ BLOCK_SETS, MAX_BLOCKS_FOR_TIME = 128, 16
 _GROUP = ["leader", "band"]
 
 
+@dataclass(frozen=True)
+class _Pairing:
+    """SQL for the blocks that a member meets, and for numbering the tiles that result."""
+
+    others: str
+    tile_number: str
+
+
+_WITH_ALL = _Pairing(
+    "sequence(0, last_block)", "second_block * (second_block + 1) DIV 2 + first_block"
+)
+_WITH_NEIGHBOURS = _Pairing(
+    "sequence(greatest(block - 1, 0), least(block + 1, last_block))", "first_block + second_block"
+)
+
+
 class PrefixGroups:
     """The groups of a stored table of sets with ``set_id``, ``copies``, ``size`` and ``tokens``.
 
@@ -47,7 +64,7 @@ class PrefixGroups:
         of them would change nothing. Only the pairs with another set remain to be looked at.
         """
         blocks = _in_blocks(self._members, small=True)
-        links = self._verified(blocks, "greatest(block - 1, 0)", "least(block + 1, last_block)")
+        links = self._verified(blocks, _WITH_NEIGHBOURS)
         unfinished = blocks.where("last_block > 1").drop("settled", "last_block")
         if unfinished.isEmpty():
             return links
@@ -60,8 +77,8 @@ class PrefixGroups:
         remaining = self._verified(_in_blocks(self._keep(_settle_largest(members))))
         return rooted(links.drop("root")).unionByName(remaining)
 
-    def _verified(self, blocks: DataFrame, first: str = "0", last: str = "last_block") -> DataFrame:
-        """The links of each set within its group's blocks from ``first`` to ``last``, as SQL."""
+    def _verified(self, blocks: DataFrame, pairing: _Pairing = _WITH_ALL) -> DataFrame:
+        """The links of each set within the blocks that it is paired with."""
         threshold, width = self._threshold, shuffle_width(blocks.sparkSession)
         placed = {
             "indexed": F.expr("IF(band = own_band, indexed, 0)"),
@@ -69,11 +86,11 @@ class PrefixGroups:
             "second_block": F.greatest("block", "other"),
         }
         # A group's tiles are dealt to the tasks in turn; hashing would give some tasks several.
-        turn = "hash(leader, band) + second_block * (second_block + 1) DIV 2 + first_block"
+        turn = f"hash(leader, band) + {pairing.tile_number}"
         return self._keep(
             blocks.drop("weight", "settled")
             .join(self._sets, "set_id")
-            .withColumn("other", F.expr(f"explode(sequence({first}, {last}))"))
+            .withColumn("other", F.expr(f"explode({pairing.others})"))
             .withColumns(placed)
             .drop("other", "last_block", "own_band", "lowest_band")
             .withColumn("task", F.expr(f"int(pmod({turn}, {width}))"))
