@@ -1,22 +1,25 @@
 """Finding the documents that quote a benchmark, exactly or with small changes.
 
 The benchmark is indexed in blocks of bounded size. Each block's index travels to the tasks that
-scan the corpus, so the corpus is never shuffled and a much-quoted item is no hot key.
+scan the corpus, so a much-quoted item is no hot key. One block needs no shuffle. Of several, only
+the finds are stored, and they are joined to the corpus once.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxtally.distributed.groups import broadcast_if_few
 from boxtally.llm.batches import as_lists, batch_udf
 from boxtally.llm.columns import column, text_of, unused_names
 from boxtally.llm.qgram_search import MAX_Q, QGramIndex, normalise
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import stash, workspace
 
 ERROR_RATE = 0.1
 # About thirteen words, the overlap that customarily counts as contamination.
@@ -57,19 +60,23 @@ def find_contamination(
     """
     if not (0 <= error_rate < 1 and 1 <= q <= MAX_Q and passage_length > 0):
         raise ValueError(f"Expected 0 <= error_rate < 1, 1 <= q <= {MAX_Q}, passage_length > 0")
-    (found,) = unused_names(docs, "found")
-    result = docs.withColumn(found, F.array().cast(_FINDS))
-    for nth, items in enumerate(_blocks(benchmark, block_characters)):
+
+    def search(items: DataFrame) -> Column:
         passages = [
             (item_id, passage)
-            for item_id, item in items
+            for item_id, item in items.collect()
             for passage in _passages(normalise(item), passage_length, min_item_length)
         ]
-        if passages:
-            search = batch_udf(_searcher(passages, error_rate, q), _FINDS, BATCH_BYTES)
-            # Storing what earlier blocks found lets go of their indexes.
-            result = stash(result) if nth else result
-            result = result.withColumn(found, F.concat(found, search(text_of(text))))
+        if not passages:
+            return _no_finds()
+        return batch_udf(_searcher(passages, error_rate, q), _FINDS, BATCH_BYTES)(text_of(text))
+
+    (found,) = unused_names(docs, "found")
+    blocks = _blocks(benchmark, block_characters)
+    if len(blocks) == 1:
+        result = docs.withColumn(found, search(blocks[0]))
+    else:
+        result = _with_all_finds(docs, text, map(search, blocks), found)
     follows_own_item = f"nth > 0 AND find.item_id <=> get({found}, nth - 1).item_id"
     best = f"filter({found}, (find, nth) -> NOT ({follows_own_item}))"
     match = "struct(f.item_id item_id, f.edits edits, f.end - f.length start, f.end end)"
@@ -87,15 +94,35 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object)
     return searched.where(F.size(matches) == 0).drop(matches)
 
 
-def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list]:
-    """The distinct items, one block of about so many characters at a time."""
+def _no_finds() -> Column:
+    return F.array().cast(_FINDS)
+
+
+def _with_all_finds(docs: DataFrame, text: str, searches: Iterable[Column], name: str) -> DataFrame:
+    """Run the searches in turn, so that one index is in use at a time, and add all they found."""
+    (key,) = unused_names(docs, "key")
+    digest = F.unhex(F.sha2(text_of(text), 256))
+    with workspace(docs.sparkSession) as keep:
+        parts = [
+            keep(docs.select(digest.alias(key), F.explode(search).alias("find")).distinct())
+            for search in searches
+        ]
+        finds = reduce(DataFrame.union, parts)
+        by_text = stash(finds.groupBy(key).agg(F.collect_list("find").alias(name)))
+        by_text = broadcast_if_few(by_text, finds.count())
+    joined = docs.withColumn(key, digest).join(by_text, key, "left").drop(key)
+    return joined.withColumn(name, F.coalesce(name, _no_finds()))
+
+
+def _blocks(benchmark: DataFrame, block_characters: int) -> list[DataFrame]:
+    """The distinct items, in one or more blocks of about so many characters."""
     items = benchmark.select(
         column("item_id").cast("long").alias("item_id"), text_of("text").alias("text")
     ).distinct()
     characters = items.select(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = math.ceil(characters / block_characters)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).collect()
+    n_blocks = max(1, math.ceil(characters / block_characters))
+    lot = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return [items.where(lot == block) for block in range(n_blocks)]
 
 
 def _passages(item: str, passage_length: int, min_item_length: int) -> list[str]:

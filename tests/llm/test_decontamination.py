@@ -94,6 +94,22 @@ def test_blocks_of_the_benchmark_give_the_same_matches(spark):
     assert matches(spark, texts, items, block_characters=1_000) == whole
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_blocks_store_no_copy_of_the_corpus_and_keep_odd_rows(
+    spark, configure, monkeypatch, broadcast_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("boxtally.distributed.groups.MAX_BROADCAST_ROWS", broadcast_rows)
+    docs = cluttered(documents(spark, [*ODD_TEXTS, QUESTION, QUESTION]), "find", "key")
+    items = frame(spark, [(None, QUESTION), (2, QUESTION), (3, None), (4, "brief")], ITEMS)
+    in_blocks = find_contamination(docs, items, block_characters=40)
+    at_once = find_contamination(docs, items)
+    assert in_blocks.columns == at_once.columns
+    assert tuples(in_blocks, "doc_id", "matches") == tuples(at_once, "doc_id", "matches")
+    assert_clutter_kept(in_blocks)
+    assert spark.read.parquet(*in_blocks.inputFiles()).count() == 1
+
+
 def test_odd_documents_and_items(spark):
     items = [(None, QUESTION), (2, QUESTION), (2, QUESTION), (3, None), (4, " "), (5, "twice")]
     found = matches(spark, [*ODD_TEXTS, QUESTION, QUESTION], items)
