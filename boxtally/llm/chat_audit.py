@@ -2,18 +2,19 @@
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from boxtally.llm.batches import sized_batches
 from boxtally.llm.chat_template import parse, unescape
 
 ROWS_AT_ONCE = 10_000
 
+_READ_COLUMNS = ["conv_id", "first_turn", "n_repeated", "text", "loss_spans", "n_windows"]
 _DIGEST_FIELDS = {
     "n_turns": pa.int64(),
     "turns_sha256": pa.string(),
@@ -28,21 +29,49 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     """Sum up each conversation from the text and the masks that ``format_chats`` wrote.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn where it is new.
-    ``loss_chars`` and ``loss_sha256`` cover all text under the loss masks, unescaped. A digest
-    cannot be split, so a conversation's windows pass one task in order, a batch at a time.
+    ``loss_chars`` and ``loss_sha256`` cover all text under the loss masks, unescaped.
+
+    A conversation whose windows lie together is read where it is, and only its digest is shuffled.
+    A digest cannot be split, so the windows of any other pass one task in order, a batch at a time.
     """
-    id_type = to_arrow_type(windows.schema["conv_id"].dataType)
-    schema = pa.schema({"conv_id": id_type} | _DIGEST_FIELDS)
+    windows = windows.select(_READ_COLUMNS)
+    types = {field.name: field.type for field in to_arrow_schema(windows.schema)}
+    partly_read = pa.schema(types | {"digest": pa.struct(_DIGEST_FIELDS)})
+    schema = pa.schema({"conv_id": types["conv_id"]} | _DIGEST_FIELDS)
+
+    def read_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, "text"):
+            yield pa.RecordBatch.from_pylist(list(_condensed(batch.to_pylist())), partly_read)
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in sized_batches(batches, "text") for row in batch.to_pylist())
         chats = groupby(rows, itemgetter("conv_id"))
-        digests = ({"conv_id": conv_id} | _digest(own) for conv_id, own in chats)
+        digests = ({"conv_id": conv_id} | _finished(own) for conv_id, own in chats)
         for some in batched(digests, ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(read_back, from_arrow_schema(schema))
+    return (
+        windows.mapInArrow(read_in_place, from_arrow_schema(partly_read))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+        .mapInArrow(read_back, from_arrow_schema(schema))
+    )
+
+
+def _condensed(windows: list[dict]) -> Iterator[dict]:
+    """Replace each run of windows that is a whole conversation by one row with its ``digest``."""
+    for (conv_id, n_windows), run in groupby(windows, itemgetter("conv_id", "n_windows")):
+        own = sorted(run, key=itemgetter("first_turn"))
+        if len(own) == n_windows:
+            yield {"conv_id": conv_id, "digest": _digest(own)}
+        else:
+            yield from own
+
+
+def _finished(rows: Iterator[dict]) -> dict:
+    """The digest of a conversation that comes either as one ready digest or as its windows."""
+    first = next(rows)
+    return first["digest"] or _digest(chain([first], rows))
 
 
 def _digest(windows: Iterable[dict]) -> dict:

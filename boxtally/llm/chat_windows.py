@@ -38,6 +38,7 @@ _WINDOW_FIELDS = {
     "over_budget": pa.bool_(),
     "text": pa.string(),
     "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+    "n_windows": pa.int64(),
 }
 
 
@@ -55,6 +56,7 @@ def format_chats(
     tokens. Then come ``n_new`` turns from number ``first_turn`` on, counted from 0, as many as keep
     ``n_tokens`` within ``budget``. Every turn is new in exactly one window. ``loss_spans`` are the
     character ranges of the new assistant texts, so repeated answers are never learnt twice.
+    ``n_windows`` counts the conversation's windows; it is null for one packed in stretches.
 
     Tokens are counted turn by turn, marks included. A turn is never cut: one that does not fit
     stands alone with the system turn, and its window is ``over_budget``.
@@ -71,11 +73,9 @@ def format_chats(
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    tokens = token_count(render_turn(F.col("role"), F.col("text")), tokenizer)
-    counted = stash(rows.withColumn("tokens", tokens))
     in_order = F.expr("sort_array(collect_list(struct(number, turn, role, text, tokens, is_new)))")
     stretches = (
-        _in_stretches(counted, budget * windows_per_stretch, history)
+        _in_stretches(rows, tokenizer, budget * windows_per_stretch, history)
         .groupBy("conv_id", "stretch")
         .agg(F.transform(in_order, _rendered).alias("turns"), F.sum("tokens").alias("weight"))
     )
@@ -100,21 +100,25 @@ def _rendered(turn: Column) -> Column:
     return turn.withField("text", render_turn(turn["role"], turn["text"]))
 
 
-def _in_stretches(turns: DataFrame, length: int, history: int) -> DataFrame:
+def _in_stretches(turns: DataFrame, tokenizer: str | Path, length: int, history: int) -> DataFrame:
     """Each turn once in the ``stretch`` where it ``is_new``, and again where it may be repeated.
 
-    Only a conversation of more than ``length`` tokens has several, and a ``number`` for its turns.
+    A stretch spans ``length`` tokens. A conversation with no more bytes than that is one stretch
+    as it stands. Only the others are stored, and have a ``number`` for their turns.
     """
-    totals = turns.groupBy("conv_id").agg(*named(total="sum(tokens)"))
+    rendered = render_turn(F.col("role"), F.col("text"))
+    tokens = token_count(rendered, tokenizer).alias("tokens")
+    totals = turns.groupBy("conv_id").agg(F.sum(F.octet_length(rendered)).alias("total"))
     long_ones = stash(totals.where(f"total > {length:d}").select("conv_id"))
     count = long_ones.count()
     long_ones = broadcast_if_few(long_ones, count)
     whole = look_up(turns, long_ones, ["conv_id"], "left_anti").select(
-        "*", *named(number="bigint(NULL)", stretch="0L", is_new="true")
+        "*", tokens, *named(number="bigint(NULL)", stretch="0L", is_new="true")
     )
     if not count:
         return whole
-    numbered = _numbered(look_up(turns, long_ones, ["conv_id"], "left_semi"))
+    in_long_ones = look_up(turns, long_ones, ["conv_id"], "left_semi")
+    numbered = _numbered(stash(in_long_ones.select("*", tokens)))
     own = f"before DIV {length:d}"
     with_history = numbered.withColumn(
         "stretch", F.expr(f"explode(sequence({own}, (before + {history:d}) DIV {length:d}))")
@@ -143,9 +147,14 @@ class _Packer:
     history: int
     begin_tokens: int
 
-    def pack(self, stretch: dict) -> Iterator[dict]:
+    def pack(self, stretch: dict) -> list[dict]:
         """The windows of one stretch."""
-        turns = stretch["turns"]
+        windows = list(self._windows(stretch["turns"]))
+        is_whole = stretch["turns"][0]["number"] is None
+        shared = {"conv_id": stretch["conv_id"], "n_windows": len(windows) if is_whole else None}
+        return [window | shared for window in windows]
+
+    def _windows(self, turns: list[dict]) -> Iterator[dict]:
         sums = list(accumulate((turn["tokens"] for turn in turns), initial=0))
         n_system = int(turns[0]["role"] == SYSTEM and not turns[0]["number"])
         start = sum(not turn["is_new"] for turn in turns)
@@ -156,8 +165,7 @@ class _Packer:
             first = min(start, max(n_system, bisect_left(sums, sums[start] - spare)))
             stop = max(start + 1, bisect_right(sums, sums[first] + room) - 1)
             window = self._window(retained + turns[first:start], turns[start:stop])
-            first_turn = turns[start]["number"] or start
-            yield {"conv_id": stretch["conv_id"], "first_turn": first_turn} | window
+            yield {"first_turn": turns[start]["number"] or start} | window
             start = stop
 
     def _window(self, repeated: list[dict], new: list[dict]) -> dict:

@@ -11,6 +11,7 @@ from boxtally.llm.chat_template import CONTROL_STRINGS, parse, unescape
 from boxtally.llm.chat_windows import format_chats
 from boxtally.llm.queries import BYTE_BPE
 from boxtally.llm.tokenizer_input import tokenizer_file
+from boxtally.sources.scratch import stash
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, cluttered, frame, prose
 
@@ -90,6 +91,19 @@ def test_any_text_and_role_reads_back(spark):
     assert digests(windows) == {n: digest(turns[n::20]) for n in range(20)}
 
 
+def test_digests_do_not_depend_on_where_the_windows_lie(spark):
+    chats = {n: [("user", f"q{n}"), ("assistant", f"a{n}")] * n for n in (1, 12, 150)}
+    rows = [(n, nth, *turn) for n, turns in chats.items() for nth, turn in enumerate(turns)]
+    windows = stash(windows_of(spark, rows, budget=60, history=20))
+    counts = dict(tuples(windows.groupBy("conv_id").count()))
+    declared = tuples(windows.select("conv_id", "n_windows").distinct())
+    assert counts[12] > 1 and declared == [(1, 1), (12, counts[12]), (150, None)]
+    expected = {n: digest(turns) for n, turns in chats.items()}
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn", ascending=False)
+    for layout in (windows, backwards, windows.repartition(3)):
+        assert digests(layout) == expected
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, None, None, None)]
     rows += [(None, 1, "assistant", "z")] * 2 + [(5, 0, "system", None)]
