@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from boxtally.distributed.groups import look_up
 from boxtally.functions.expression import named
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = ", ".join(links.columns)
     ordered = links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    edges = stash(ordered.where("high != low").distinct())
+    hand_on = relay(links.sparkSession)
+    edges = hand_on(ordered.where("high != low").distinct())
     while not _only_stars(edges):
-        edges = stash(_small_star(_large_star(edges)))
+        edges = hand_on(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from boxtally.distributed import groups
 from boxtally.functions.expression import named
 from boxtally.session import shuffle_width
-from boxtally.sources.scratch import Keep, stash, workspace
+from boxtally.sources.scratch import Keep, relay, workspace
 
 MAX_STEPS = 500
 
@@ -36,7 +36,7 @@ def solve_ridge(edges: DataFrame, penalty: float, tolerance: str) -> DataFrame:
     with workspace(edges.sparkSession) as keep:
         edges = keep(edges)
         with _neighbour_join(edges, keep) as join:
-            return stash(_iterate(edges, join, penalty, tolerance, keep))
+            return _iterate(edges, join, penalty, tolerance)
 
 
 @contextmanager
@@ -68,7 +68,8 @@ def _neighbour_join(edges: DataFrame, keep: Keep) -> Iterator[Join]:
         others.unpersist()
 
 
-def _iterate(edges: DataFrame, join: Join, penalty: float, tolerance: str, keep: Keep) -> DataFrame:
+def _iterate(edges: DataFrame, join: Join, penalty: float, tolerance: str) -> DataFrame:
+    hand_on = relay(edges.sparkSession)
     state = edges.groupBy("node").agg(
         *named(
             weight="sum(weight)",
@@ -90,7 +91,7 @@ def _iterate(edges: DataFrame, join: Join, penalty: float, tolerance: str, keep:
     for _ in range(MAX_STEPS):
         observation = Observation()
         measured = _with_image(state, join).observe(observation, *figures)
-        state, seen = keep(measured), observation.get
+        state, seen = hand_on(measured), observation.get
         if not seen["energy"] or seen["worst"] / penalty <= seen["allowed"]:
             return state.select("node", "weight", "target", "value")
         energy, curvature, blend = seen["energy"], seen["curvature"], 0.0

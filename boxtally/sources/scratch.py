@@ -55,7 +55,30 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
         yield partial(_written, folder)
 
 
+def relay(spark: SparkSession) -> Keep:
+    """A ``stash`` for a chain of steps, in which each result replaces the one before.
+
+    However long the chain, at most two results are stored at a time. Only the latest may be read.
+    A step that fails leaves its predecessor in place.
+    """
+    folder, previous = Folder(spark, scratch_folder(spark)), None
+
+    def hand_on(rows: DataFrame) -> DataFrame:
+        nonlocal previous
+        name = folder.fresh_name("step-")
+        stored = _stored_at(f"{folder.path}/{name}", rows)
+        if previous:
+            folder.discard(previous)
+        previous = name
+        return stored
+
+    return hand_on
+
+
 def _written(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-    path = f"{folder}/{uuid4().hex}"
+    return _stored_at(f"{folder}/{uuid4().hex}", rows, *partition_by)
+
+
+def _stored_at(path: str, rows: DataFrame, *partition_by: str) -> DataFrame:
     rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,13 +6,14 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from boxtally.plans.intake import games_to_fetch
 from boxtally.schema import INT, TEXT, struct
 from boxtally.sources import files
 from boxtally.sources.keyed_table import KeyedTable
 from boxtally.sources.landing import run_sql
-from boxtally.sources.scratch import shared_folder, stash, workspace
+from boxtally.sources.scratch import relay, shared_folder, stash, workspace
 from boxtally.sources.table import Table
 from tests.build import line, table
 from tests.compare import tuples
@@ -63,6 +64,18 @@ def test_a_workspace_removes_its_own_files_and_no_others(spark, rows):
     assert tuples(lasting) == [("a", 1)]
 
 
+def test_a_relay_frees_a_result_only_once_the_next_is_written(spark, rows):
+    given, hand_on = stash(rows(a=1)), relay(spark)
+    first = hand_on(given)
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    with pytest.raises(SparkRuntimeException):
+        hand_on(first.where("raise_error(name) IS NULL"))
+    assert first_file.exists()
+    second = hand_on(first.selectExpr("name", "score + 1 AS score"))
+    assert not first_file.exists()
+    assert (tuples(given), tuples(second)) == ([("a", 1)], [("a", 2)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
