@@ -15,7 +15,7 @@ from boxtally.llm.jaccard_join import drop_near_duplicates
 from boxtally.llm.line_dedup import drop_boilerplate
 from boxtally.llm.quality import score_quality
 from boxtally.llm.tokenizer_input import tokenizer_file
-from boxtally.sources.scratch import stash
+from boxtally.sources.scratch import relay
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before wrote as Parquet."""
+    """Apply the stages to ``documents``. Each reads what the one before wrote as Parquet.
+
+    A stage's files go once the next has written its own, so at most two copies exist at a time.
+    """
+    hand_on = relay(spark)
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
+        docs = hand_on(stage(spark, docs, sf_dir))
     return docs
