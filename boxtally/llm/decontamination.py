@@ -8,7 +8,6 @@ the finds are stored, and they are joined to the corpus once.
 import math
 from collections.abc import Callable, Iterable
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +45,12 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that each text quotes.
 
-    Case and the amount of white space are ignored. An item is divided evenly into as many passages
-    of ``passage_length`` characters or more as it holds, or else is one passage. It is quoted if
-    some stretch of the text is within ``error_rate`` edits per character of a passage. That holds
-    whenever the whole item is quoted within the rate, and catches long excerpts too. A match gives
-    the ``item_id`` and the ``edits``, ``start`` and ``end`` of its closest passage; of equally
-    close ones, the one that ends first. Positions count characters from 0, the end excluded.
+    Case and the amount of white space are ignored. Every stretch of ``passage_length`` characters
+    or more of an item is a passage, wherever it starts; a shorter item is one passage. An item is
+    quoted if some stretch of the text is within ``error_rate`` edits per character of a passage.
+    A match gives the ``item_id`` and the ``edits``, ``start`` and ``end`` of the quoted passage
+    with the fewest edits; of equally close ones, the one that ends first, and then the shortest.
+    Positions count characters from 0, the end excluded.
 
     Items that are null or shorter than ``min_item_length`` are no evidence and match nothing. Rows
     that share an ``item_id``, null included, are one item. A null or empty text has no matches.
@@ -62,14 +61,15 @@ def find_contamination(
         raise ValueError(f"Expected 0 <= error_rate < 1, 1 <= q <= {MAX_Q}, passage_length > 0")
 
     def search(items: DataFrame) -> Column:
-        passages = [
-            (item_id, passage)
+        patterns = [
+            (item_id, pattern)
             for item_id, item in items.collect()
-            for passage in _passages(normalise(item), passage_length, min_item_length)
+            if len(pattern := normalise(item)) >= max(min_item_length, 1)
         ]
-        if not passages:
+        if not patterns:
             return _no_finds()
-        return batch_udf(_searcher(passages, error_rate, q), _FINDS, BATCH_BYTES)(text_of(text))
+        searcher = _searcher(patterns, error_rate, q, passage_length)
+        return batch_udf(searcher, _FINDS, BATCH_BYTES)(text_of(text))
 
     (found,) = unused_names(docs, "found")
     blocks = _blocks(benchmark, block_characters)
@@ -125,20 +125,12 @@ def _blocks(benchmark: DataFrame, block_characters: int) -> list[DataFrame]:
     return [items.where(lot == block) for block in range(n_blocks)]
 
 
-def _passages(item: str, passage_length: int, min_item_length: int) -> list[str]:
-    if len(item) < max(min_item_length, 1):
-        return []
-    count = max(1, len(item) // passage_length)
-    cuts = [len(item) * nth // count for nth in range(count + 1)]
-    return [item[start:stop] for start, stop in pairwise(cuts)]
-
-
 def _searcher(
-    passages: list[tuple[int | None, str]], error_rate: float, q: int
+    block: list[tuple[int | None, str]], error_rate: float, q: int, passage_length: int
 ) -> Callable[[pa.Array], pa.Array]:
-    ids, patterns = zip(*passages)
+    ids, patterns = zip(*block)
     items = pa.array(ids, pa.int64()).dictionary_encode(null_encoding="encode")
-    index = QGramIndex(patterns, error_rate, q)
+    index = QGramIndex(patterns, error_rate, q, passage_length)
 
     def quoted_items(texts: pa.Array) -> pa.Array:
         text, pattern, edits, start, end = index.search(texts)

@@ -1,17 +1,19 @@
-"""Finding patterns in text within a budget of edits, by q-gram filtering.
+"""Finding passages of patterns in text within a budget of edits, by q-gram filtering.
 
-A stretch of text within k edits of a pattern of m characters shares at least m + 1 - q (k + 1) of
+A stretch of text within k edits of a passage of m characters shares at least m + 1 - q (k + 1) of
 its q-grams, and they lie on k + 1 neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only the bands that reach this bound are aligned. No match is
+overlapping bands of diagonals. In the bands that reach this bound it is applied again, with shorter
+q-grams, to the passages at every offset, and only those that reach it are aligned. No match is
 lost. See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over
 a given length" (2006).
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from boxtally.llm.batches import code_points, even_slices, offsets_of, ranges, rows_of
 
@@ -19,8 +21,10 @@ from boxtally.llm.batches import code_points, even_slices, offsets_of, ranges, r
 MAX_Q = 8
 HITS_AT_ONCE = 1 << 20
 CELLS_AT_ONCE = 1 << 16
+BAND_CELLS_AT_ONCE = 1 << 21
 
 _FOREIGN, _SPACE = 0, 1
+_SHORT_Q = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ONE_EDIT = 1 << 32
 
@@ -39,23 +43,45 @@ def _fold(character: str) -> str:
 
 
 class QGramIndex:
-    """The q-grams of normalised patterns, each of which allows ``error_rate`` edits a character."""
+    """The q-grams of normalised patterns, whose passages allow ``error_rate`` edits a character.
 
-    def __init__(self, patterns: Sequence[str], error_rate: float, q: int = MAX_Q) -> None:
+    A passage is any stretch of ``passage_length`` characters or more. A shorter pattern is its own
+    only passage, and so is every pattern if no length is given.
+    """
+
+    def __init__(
+        self,
+        patterns: Sequence[str],
+        error_rate: float,
+        q: int = MAX_Q,
+        passage_length: int | None = None,
+    ) -> None:
         alphabet = [" ", *sorted(set().union(*patterns) - {" "})]
         symbol_of = {character: symbol for symbol, character in enumerate(alphabet, _SPACE)}
         self._symbol_table = np.zeros(sys.maxunicode + 1, np.min_scalar_type(len(alphabet)))
         # Only the first two planes hold white space and letters with cases.
         for point in (*range(0x20000), *map(ord, alphabet)):
             self._symbol_table[point] = symbol_of.get(_fold(chr(point)), _FOREIGN)
-        points, self._starts = code_points(pa.array(patterns, pa.string()))
+        shortest = passage_length or max(map(len, patterns))
+        # A longer passage within the rate has a half that is within the rate too.
+        longest = 2 * shortest - 1
+        owners, sections = zip(*_sections(patterns, longest))
+        self._owners, self._error_rate = np.array(owners), error_rate
+        points, self._starts = code_points(pa.array(sections, pa.string()))
         self._symbols = self._symbol_table[points]
         self._lengths = np.diff(self._starts)
-        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64)
-        # A short pattern takes shorter q-grams, so that its bound stays above zero.
-        sizes = np.minimum(q, self._lengths // (self._budgets + 1))
-        self._bounds = self._lengths + 1 - sizes * (self._budgets + 1)
+        self._shortest = np.minimum(self._lengths, shortest)
+        spans = np.arange(min(longest, self._lengths.max()) + 1)
+        self._budgets = np.floor(spans * error_rate + 1e-9).astype(np.int64)
+        sizes, self._bounds = np.empty((2, len(sections)), np.int64)
+        for length in np.unique(self._lengths):
+            alike, own = self._lengths == length, spans[min(length, shortest) : length + 1]
+            # A short passage takes shorter q-grams, so that its bound stays above zero.
+            sizes[alike] = size = min(q, (own // (self._budgets[own] + 1)).min())
+            self._bounds[alike] = (own + 1 - size * (self._budgets[own] + 1)).min()
         self._step = int(self._budgets.max()) + 1
+        # A match stays within its budget of its lowest q-gram, which is in its band's first bin.
+        self._lanes = np.arange(3 * self._step)
         self._reach = int(self._lengths.max()) + 4 * self._step
         self._tables = [
             _GramTable(self._symbols, self._starts, np.flatnonzero(sizes == size), size)
@@ -63,29 +89,37 @@ class QGramIndex:
         ]
 
     def search(self, texts: pa.Array) -> np.ndarray:
-        """Five arrays: the text, pattern, edits, start and end of the best match in each band.
+        """Five arrays: the text, pattern, edits, start and end of matching passages.
 
+        For each text and pattern they hold the match with the fewest edits that ends first.
         Positions count the characters of the text as given.
         """
         points, given_offsets = code_points(texts)
         symbols = self._symbol_table[points]
         kept = np.ones(len(symbols), bool)
         kept[1:] = (symbols[1:] != _SPACE) | (symbols[:-1] != _SPACE)
+        kept[given_offsets[given_offsets < len(kept)]] = True
         origins = np.flatnonzero(kept)
         symbols, offsets = symbols[kept], np.searchsorted(origins, given_offsets)
 
         bands = np.concatenate([self._bands(table, symbols, offsets) for table in self._tables], 1)
         bands = bands[:, np.argsort(-self._lengths[bands[1]], kind="stable")]
+        passages = [np.empty((5, 0), np.int64)]
+        cells = np.full(bands.shape[1], self._reach * len(self._lanes))
+        for part in even_slices(cells, BAND_CELLS_AT_ONCE):
+            passages.extend(self._closest_passages(symbols, offsets, *bands[:, part]))
+        passages = np.concatenate(passages, axis=1)
+        passages = passages[:, np.argsort(-passages[-1], kind="stable")]
         matches = [np.empty((5, 0), np.int64)]
-        for part in even_slices(np.full(bands.shape[1], 4 * self._step), CELLS_AT_ONCE):
-            matches.append(self._align(symbols, offsets, *bands[:, part]))
+        for part in even_slices(np.full(passages.shape[1], len(self._lanes)), CELLS_AT_ONCE):
+            matches.append(self._align(symbols, offsets, *passages[:, part]))
         text, pattern, edits, start, end = np.concatenate(matches, axis=1)
         first = given_offsets[text]
         start, end = origins[start] - first, origins[end - 1] + 1 - first
         return np.stack([text, pattern, edits, start, end])
 
     def _bands(self, table: "_GramTable", symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The text, pattern and first diagonal of each band that reaches its pattern's bound.
+        """The text, section and first diagonal of each band that reaches its section's bound.
 
         Diagonals are binned by ``_step`` and a band is two neighbouring bins. The texts are moved
         apart by ``_reach``, so that no band holds q-grams of two.
@@ -108,28 +142,72 @@ class QGramIndex:
         text = np.searchsorted(offsets[1:] + shifts[:-1], diagonals, "right")
         return np.stack([text, bands >> 32, diagonals - shifts[text]])
 
+    def _closest_passages(
+        self,
+        symbols: np.ndarray,
+        offsets: np.ndarray,
+        text: np.ndarray,
+        section: np.ndarray,
+        diagonal: np.ndarray,
+    ) -> Iterator[np.ndarray]:
+        """The text, section, diagonal, offset and length of the passages that match best.
+
+        From each offset, every diagonal is followed as far as no edit takes it, then one edit, and
+        so on, until the text has a passage of the section that is long enough to allow so many.
+        """
+        lanes, first = self._lanes, diagonal - self._step
+        lengths, shortest = self._lengths[section], self._shortest[section]
+        rows = np.arange(lengths.max() + 1, dtype=np.int32)
+        wanted = _stretches(self._symbols, self._starts, section, self._starts[section], len(rows))
+        window = _stretches(symbols, offsets, text, first, len(rows) + len(lanes) - 1)
+        band, offset = _possible_passages(wanted, window, lengths, shortest, self._error_rate)
+        used, slot = np.unique(band, return_inverse=True)
+        wanted = wanted[used, :, None]
+        same = (sliding_window_view(window[used], len(lanes), 1) == wanted) & (wanted != _FOREIGN)
+        mismatches = np.where(same, rows[-1], rows[:, None])
+        next_mismatch = np.minimum.accumulate(mismatches[:, ::-1], axis=1)[:, ::-1]
+        _, pair = np.unique(text << 32 | section, return_inverse=True)
+        reached = offset[:, None]
+        for edits in range(self._step):
+            if not len(band):
+                return
+            reached = next_mismatch[slot[:, None], reached, lanes]
+            length = np.maximum(shortest[band], np.searchsorted(self._budgets, edits))
+            through = reached >= (offset + length)[:, None]
+            found, end = through.any(axis=1), first[band] + offset + length + through.argmax(axis=1)
+            earliest = np.full(len(text), end.max())
+            np.minimum.at(earliest, pair[band[found]], end[found])
+            best = found & (end == earliest[pair[band]])
+            yield np.stack([text[band], section[band], diagonal[band], offset, length])[:, best]
+
+            left = ~np.isin(pair[band], pair[band[found]])
+            band, offset, slot, before = band[left], offset[left], slot[left], reached[left]
+            reached = before + 1
+            np.maximum(reached[:, :-1], before[:, 1:] + 1, out=reached[:, :-1])
+            np.maximum(reached[:, 1:], before[:, :-1], out=reached[:, 1:])
+            np.minimum(reached, lengths[band, None], out=reached)
+
     def _align(
         self,
         symbols: np.ndarray,
         offsets: np.ndarray,
         text: np.ndarray,
-        pattern: np.ndarray,
+        section: np.ndarray,
         diagonal: np.ndarray,
+        offset: np.ndarray,
+        lengths: np.ndarray,
     ) -> np.ndarray:
-        """Align whole patterns, longest first, within their bands widened by the edit budget.
+        """Align whole passages, longest first, within their bands widened by the edit budget.
 
         A cell holds its edits in the upper half and its start, negated, in the lower. So the least
         value is the alignment with the fewest edits, and of those the one that starts last.
         """
-        lengths, first = self._lengths[pattern], diagonal - self._step
-        lanes = np.arange(4 * self._step)
-        places = first[:, None] + np.arange(lengths[0] + len(lanes))
-        inside = (places >= offsets[text, None]) & (places < offsets[text + 1, None])
-        window = np.where(inside, symbols.take(places, mode="clip"), _FOREIGN)
+        lanes, first = self._lanes, diagonal - self._step + offset
+        window = _stretches(symbols, offsets, text, first, lengths[0] + len(lanes))
         cells = np.tile(len(lanes) - lanes, (len(text), 1))
         for row in range(lengths[0]):
             live = np.count_nonzero(lengths > row)
-            wanted = self._symbols[self._starts[pattern[:live]] + row, None]
+            wanted = self._symbols[self._starts[section[:live]] + offset[:live] + row, None]
             best = cells[:live] + _ONE_EDIT * (window[:live, row : row + len(lanes)] != wanted)
             np.minimum(best[:, :-1], cells[:live, 1:] + _ONE_EDIT, out=best[:, :-1])
             best -= _ONE_EDIT * lanes
@@ -138,7 +216,49 @@ class QGramIndex:
         edits, from_the_right = np.divmod(cells[np.arange(len(text)), lane], _ONE_EDIT)
         start = np.maximum(first + len(lanes) - from_the_right, offsets[text])
         end = np.minimum(first + lane + lengths, offsets[text + 1])
-        return np.stack([text, pattern, edits, start, end])[:, edits <= self._budgets[pattern]]
+        return np.stack([text, self._owners[section], edits, start, end])
+
+
+def _sections(patterns: Sequence[str], longest: int) -> Iterator[tuple[int, str]]:
+    """Numbered patterns in overlapping parts: any ``longest`` characters lie whole in one."""
+    for owner, pattern in enumerate(patterns):
+        for start in range(0, max(1, len(pattern) - longest), 2 * longest):
+            yield owner, pattern[start : start + 3 * longest]
+
+
+def _stretches(
+    symbols: np.ndarray, offsets: np.ndarray, row: np.ndarray, first: np.ndarray, width: int
+) -> np.ndarray:
+    """``width`` symbols from each ``first`` place on; those outside its row are foreign."""
+    places = first[:, None] + np.arange(width)
+    inside = (places >= offsets[row, None]) & (places < offsets[row + 1, None])
+    return np.where(inside, symbols.take(places, mode="clip"), _FOREIGN)
+
+
+def _possible_passages(
+    wanted: np.ndarray, window: np.ndarray, lengths: np.ndarray, shortest: np.ndarray, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each band and offset at which a passage starts that has enough short q-grams in the band.
+
+    An edit spoils at most q of them, so a passage of m characters may lack ``q * rate * m``.
+    """
+    wanted, window = _short_grams(wanted), _short_grams(window)
+    rows = np.arange(wanted.shape[1])
+    lacking = np.ones(wanted.shape, bool)
+    for lane in range(window.shape[1] - len(rows) + 1):
+        lacking &= window[:, lane : lane + len(rows)] != wanted
+    excess = np.cumsum(lacking, axis=1) - lacking - _SHORT_Q * rate * rows
+    least_from = np.minimum.accumulate(excess[:, ::-1], axis=1)[:, ::-1]
+    stops = np.clip(rows + shortest[:, None] - _SHORT_Q + 1, rows, rows[-1])
+    allowed = excess + _SHORT_Q * rate * (_SHORT_Q - 1) + 1e-6
+    enough = np.take_along_axis(least_from, stops, axis=1) <= allowed
+    return np.nonzero(enough & (rows <= (lengths - shortest)[:, None]))
+
+
+def _short_grams(symbols: np.ndarray) -> np.ndarray:
+    """The short q-gram at each place of each row, with a byte for each character."""
+    padded = np.append(symbols.astype(np.uint8, copy=False), np.zeros(_SHORT_Q, np.uint8))
+    return np.ndarray(symbols.shape, f"<u{_SHORT_Q}", padded, strides=(symbols.shape[1], 1)).copy()
 
 
 class _GramTable:

@@ -26,6 +26,21 @@ def fewest_edits(pattern, text):
     return row.min()
 
 
+def closest_passage(pattern, text, shortest, error_rate):
+    """The fewest edits and the first end, by a full alignment of the passages at every offset."""
+    wanted, points = (np.array(list(map(ord, own))) for own in (pattern, text))
+    steps = np.arange(len(text) + 1)
+    rows, found = np.zeros((len(pattern) + 1, len(steps)), int), []
+    for length in range(1, len(pattern) + 1):
+        replaced = rows[:-1, :-1] + (points != wanted[length - 1 :, None])
+        rows = rows[:-1] + 1
+        rows[:, 1:] = np.minimum(rows[:, 1:], replaced)
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        if length >= min(shortest, len(pattern)) and rows.min() <= length * error_rate + 1e-9:
+            found.append((rows.min(), rows.min(axis=0).argmin()))
+    return min(found, default=None)
+
+
 def corrupted(chance, text, edits, alphabet):
     for _ in range(edits):
         at, other = chance.randrange(len(text)), chance.choice(alphabet)
@@ -66,6 +81,49 @@ def test_the_filter_loses_no_match(monkeypatch, alphabet, error_rate, hits_at_on
     }
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdé", "".join(map(chr, range(0x4E00, 0x5000)))])
+@pytest.mark.parametrize(("error_rate", "shortest"), [(0, 12), (0.1, 30), (0.1, 80), (0.25, 17)])
+def test_no_passage_of_any_offset_or_length_is_lost(alphabet, error_rate, shortest):
+    chance = random.Random(5)
+
+    def noise(length):
+        return "".join(chance.choices(alphabet, k=length))
+
+    patterns, texts, found = [noise(length) for length in (25, 81, 159, 290)], [""], {}
+    for pattern in patterns * 8:
+        length = min(len(pattern), chance.randint(shortest - 5, 2 * shortest))
+        excerpt = pattern[chance.randint(0, len(pattern) - length) :][:length]
+        quoted = corrupted(chance, excerpt, chance.randint(0, length // 5), alphabet)
+        texts.append(noise(chance.choice([0, 30])) + quoted + noise(chance.choice([0, 30])))
+    index = QGramIndex(patterns, error_rate, passage_length=shortest)
+    for text, pattern, edits, _, end in index.search(pa.array(texts)).T.tolist():
+        found[text, pattern] = min((edits, end), found.get((text, pattern), (edits, end)))
+    assert found and found == {
+        (t, p): closest
+        for t, text in enumerate(texts)
+        for p, pattern in enumerate(patterns)
+        if (closest := closest_passage(pattern, text, shortest, error_rate))
+    }
+
+
+@pytest.mark.parametrize("length", [100, 159, 160, 239, 1_000])
+def test_an_excerpt_is_found_at_every_offset(spark, length):
+    item = " ".join(prose(random.Random(length), length))[: length - 1] + "."
+    texts = [f"### {item[:60]} ###"] + [f"###{item[at : at + 80]}###" for at in range(length - 79)]
+    assert matches(spark, texts, [(1, item)]) == [[]] + [[(1, 0, 3, 83)]] * (length - 79)
+
+
+def test_a_longer_passage_allows_more_edits_than_any_of_its_shortest(spark):
+    item = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
+    texts = [item[40:94] + "#" * edits + item[94 + edits : 160] for edits in (12, 13)]
+    assert matches(spark, texts, [(1, item)]) == [[(1, 12, 0, 120)], []]
+
+
+def test_a_leading_space_counts_whatever_text_comes_before():
+    index = QGramIndex([normalise(QUESTION)], 0, passage_length=11)
+    assert set(index.search(pa.array([" river runs ", "", " river runs "]))[0]) == {0, 2}
+
+
 def test_case_and_white_space_are_ignored_and_positions_are_those_given(spark):
     shouted = QUESTION.upper().replace(" ", " \n\u00a0")
     texts = [f"🏀  {shouted} end", QUESTION.replace("river", "rivet"), QUESTION[:30], QUESTION * 2]
