@@ -33,9 +33,12 @@ def drop_boilerplate(
     Blank lines always stay, and so does a line exactly at the ratio. The others keep their order.
     Adds two ``counts``: the lines that the page had, and those that it lost.
 
-    Every row is a page and comes back once, even if it is repeated or its id is null. Pages without
-    a host form one site. A null text stays null and has no lines; a text that loses every line is
-    empty. Other columns are kept, except those named like the counts. No rows give no rows.
+    Copies are no boilerplate: a host's pages with the same text count as one, for a line as for
+    the total. And a page stays whole if it would be left with nothing but blank lines.
+
+    Every row comes back once, even if it is repeated or its id is null. Pages without a host form
+    one site. A null text stays null and has no lines. Other columns are kept, except those named
+    like the counts. No rows give no rows.
     """
     body = column(text).cast("string")
     site = F.xxhash64(column(host))
@@ -46,14 +49,18 @@ def drop_boilerplate(
         site.alias("site"),
         F.transform(F.split(body, "\n"), _line_hash).alias("lines"),
     )
+    distinct = hashed.select("site", text_key, "lines").distinct()
     with workspace(pages.sparkSession) as keep:
-        boilerplate = keep(_frequent_lines(hashed, max_ratio, min_pages))
+        boilerplate = keep(_frequent_lines(keep(distinct), max_ratio, min_pages))
         boilerplate = broadcast_if_few(boilerplate, boilerplate.count())
         places = stash(
-            hashed.select(*keys, "site", F.posexplode_outer("lines").alias("place", "line"))
+            hashed.withColumn("filled", F.size(F.array_compact("lines")))
+            .select(*keys, "site", "filled", F.posexplode_outer("lines").alias("place", "line"))
             .join(boilerplate, ["site", "line"], "left_semi")
-            .groupBy(*keys)
+            .groupBy(*keys, "filled")
             .agg(F.collect_set("place").alias(dropped))
+            .where(F.size(dropped) < F.col("filled"))
+            .drop("filled")
         )
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     rest = F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")

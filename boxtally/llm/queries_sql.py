@@ -1,18 +1,24 @@
 """DuckDB SQL for those corpus queries whose results it can state."""
 
 WITHOUT_BOILERPLATE = """
-WITH pages AS (
-    SELECT *, count(*) OVER (PARTITION BY source) AS total, string_split(text, chr(10)) AS parts
-    FROM documents
+WITH numbered AS (
+    SELECT *, dense_rank() OVER (PARTITION BY source ORDER BY text) AS text_id FROM documents
+), pages AS (
+    SELECT *, max(text_id) OVER (PARTITION BY source) AS total, string_split(text, chr(10)) AS parts
+    FROM numbered
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content
-    FROM (SELECT doc_id, source, total, unnest(parts) AS line,
+    FROM (SELECT doc_id, source, text_id, total, unnest(parts) AS line,
               generate_subscripts(parts, 1) AS place
           FROM pages)
-), judged AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS seen,
-        content != '' AND seen >= 5 AND seen / total > 0.01 AS dropped
+), counted AS (
+    SELECT *, count(DISTINCT text_id) OVER (PARTITION BY source, content) AS seen,
+        content != '' AND seen >= 5 AND seen / total > 0.01 AS frequent
     FROM lines
+), judged AS (
+    SELECT *,
+        frequent AND bool_or(content != '' AND NOT frequent) OVER (PARTITION BY doc_id) AS dropped
+    FROM counted
 ), rebuilt AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text

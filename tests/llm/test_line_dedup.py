@@ -24,18 +24,48 @@ def test_a_line_is_judged_by_the_share_of_its_own_hosts_pages(spark):
     assert cleaned(spark, rows, max_ratio=0.5, min_pages=2) == [
         (1, "one\nhalf", 3, 1),
         (2, "two\n\nhalf", 5, 2),
-        (3, "", 1, 1),
+        (3, "Menu", 1, 0),
         (4, "own\nown\nown\n\nmenu", 5, 0),
         *((n, "Menu", 1, 0) for n in (5, 6, 7)),
         *((n, None, 0, 0) for n in (8, 9, 10)),
     ]
 
 
+def test_copies_count_once_towards_a_line(spark):
+    bodies = ["first\nsecond"] * 6 + [f"own {n}" for n in range(12)]
+    rows = [(n, "h", f"Menu\n{body}") for n, body in enumerate(bodies)]
+    assert [row[1] for row in cleaned(spark, rows)] == bodies
+
+
+def test_copies_count_once_towards_the_total_and_so_hide_no_boilerplate(spark):
+    rows = [(n, "h", f"Menu\n{n}" if n < 5 else "copy") for n in range(600)]
+    assert [row[1] for row in cleaned(spark, rows)] == [*"01234"] + ["copy"] * 595
+
+
+def test_a_page_that_would_lose_all_it_says_stays_whole(spark):
+    texts = ["first\nsecond\nfirst" + "\n " * n for n in range(5)]
+    rows = [(n, "h", text) for n, text in enumerate([*texts, "first\nown"])]
+    whole = [(n, text, 3 + n, 0) for n, text in enumerate(texts)]
+    assert cleaned(spark, rows) == [*whole, (5, "own", 2, 1)]
+
+
 def test_a_small_site_keeps_its_lines_and_blank_lines_always_stay(spark):
     rows = [(n, "small", "Hello") for n in range(4)] + [(n, "blank", " \n") for n in range(4, 12)]
     assert [row[:2] for row in cleaned(spark, rows)] == [(n, text) for n, _, text in rows]
 
 
+def test_distinct_pages_keep_blank_lines_and_those_that_their_host_repeats_too_little(spark):
+    sites = {
+        "small": [f"Menu\n{n}" for n in range(4)],
+        "blank": [f" \n{n}" for n in range(8)],
+        "at the ratio": [*(f"Menu\n{n}" for n in range(5)), *"abcd", None],
+        "above": [f"Menu\n{n}" for n in range(5)],
+    }
+    rows = [(n, host, text) for host, texts in sites.items() for n, text in enumerate(texts)]
+    result = drop_boilerplate(frame(spark, rows, PAGES), max_ratio=0.5)
+    assert tuples(result.where("n_dropped > 0"), "host") == [("above",)] * 5
+
+
 def test_null_and_repeated_ids_and_hosts(spark):
     rows = [(None, None, "ad\nx"), (None, None, "y\nad"), (1, None, "ad\nz"), (1, None, "w\nad")]
     rows += [(2, "h", "ad"), (3, "h", ""), (4, "k", "same\n"), (4, "k", "same\n")]
@@ -46,7 +76,7 @@ def test_null_and_repeated_ids_and_hosts(spark):
         (1, "z", 2, 1),
         (2, "ad", 1, 0),
         (3, "", 1, 0),
-        *[(4, "", 2, 1)] * 2,
+        *[(4, "same\n", 2, 0)] * 2,
     ]
 
 

@@ -1,12 +1,14 @@
 """The corpus pipeline, on realistic documents and on cases made up for the test."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from boxtally.llm.queries import read_table
 from boxtally.sources.scratch import stash
 from tests.compare import tuples
-from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, cluttered, frame
+from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, cluttered, frame, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,6 +48,17 @@ def test_each_stage_takes_effect_and_leaves_clean_documents(spark, sample_dir, s
     assert all(rows.schema == docs.schema for rows in list(results.values())[:-1])
 
 
+def test_copies_that_make_up_a_third_of_all_rows_leave_one_whole_document(spark, tmp_path):
+    lines = [" ".join(prose(random.Random(n), 30)) for n in range(82)]
+    bodies = [f"{first}\n{second}" for first, second in zip(lines[::2], lines[1::2])]
+    pages = [f"Share this page\n{body}" for body in bodies + bodies[-1:] * 19]
+    rows = [(n, text, "en", f"site {n % 2}", len(text)) for n, text in enumerate(pages)]
+    docs = frame(spark, rows, DOCUMENTS)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = stash(stage(spark, docs, str(tmp_path)))
+    assert tuples(docs, "doc_id", "text") == list(enumerate(bodies))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_odd_rows_and_clashing_columns(spark, sample_dir, name, stage):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
