@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 
 from boxtally.distributed.components import connected_components
-from boxtally.distributed.groups import look_up
+from boxtally.distributed.groups import having_keys, look_up
 from boxtally.functions.expression import named
 from boxtally.functions.measures import played
 from boxtally.operators.game_log import PLAYER
 from boxtally.operators.teams import SIDE
-from boxtally.sources.scratch import stash, workspace
+from boxtally.sources.scratch import Keep, stash, workspace
 
-# A side with more scorers, such as many games filed under one id, is paired in several parts.
+# A side with more rows, such as many games filed under one id, is a crowd.
+MAX_ROSTER = 32
+# A crowd with more scorers is paired in several parts.
 SCORERS_PER_PART = 256
 
+_SCORES = "played AND points IS NOT NULL"
 _TEAMMATE = ["teammate_id"]
 _PAIR = ["person_id", "teammate_id"]
 _TALLIES = {
@@ -46,47 +49,76 @@ def teammate_groups(logs: DataFrame) -> DataFrame:
 def absence_splits(logs: DataFrame) -> DataFrame:
     """Each player's mean points when a teammate plays and when that teammate sits out.
 
+    A side of ordinary size is paired within one row. Pairing a crowd would cost its square, so a
+    teammate who is ever in one has all of their games matched by ``_tally_candidates`` instead.
+    """
+    rows = logs.dropna(subset=SIDE).select(*SIDE, *PLAYER, "points", played().alias("played"))
+    with workspace(logs.sparkSession) as keep:
+        sizes = rows.groupBy(SIDE).agg(*named(members="count(*)"))
+        crowds = keep(sizes.where(f"members > {MAX_ROSTER}"))
+        if crowds.isEmpty():
+            return _splits(_tally_rosters(rows.selectExpr("*", "false AS in_a_crowd")))
+
+        members = keep(having_keys(rows, crowds, SIDE).select(PLAYER).distinct())
+        rows = look_up(rows, members.selectExpr("*", "true AS in_a_crowd"), PLAYER)
+        rows = rows.fillna(False, ["in_a_crowd"])
+        their_sides = keep(rows.where("in_a_crowd").select(SIDE).distinct())
+        by_candidate = _tally_candidates(having_keys(rows, their_sides, SIDE), keep)
+        by_roster = _tally_rosters(rows.join(crowds, SIDE, "left_anti"))
+        return stash(_splits(by_roster.union(by_candidate)))
+
+
+def _tally_rosters(rows: DataFrame) -> DataFrame:
+    """The tallies of the teammates who are not ``in_a_crowd``.
+
+    A team's rosters are brought together before they are paired, so that a pair is shuffled as one
+    sum rather than once per game. Spark splits a team that has too many rosters for one task.
+    """
+    roster = named(roster="collect_list(struct(person_id, points, played, in_a_crowd))")
+    rosters = rows.groupBy(SIDE).agg(*roster).select("team_id", "roster")
+    return _tally(
+        rosters.hint("rebalance", "team_id")
+        .sortWithinPartitions("team_id")
+        .selectExpr("roster", "explode(roster) AS mate")
+        .where("NOT mate.in_a_crowd")
+        .selectExpr("mate.person_id AS teammate_id", "mate.played AS teammate_played", "roster")
+        .selectExpr("* EXCEPT (roster)", "inline(roster)")
+        .where(_SCORES)
+    )
+
+
+def _tally_candidates(rows: DataFrame, keep: Keep) -> DataFrame:
+    """The tallies of the teammates who are ``in_a_crowd``, given the whole sides of their games.
+
     A pair needs games of both kinds. So a teammate's candidates are drawn from the kind in which
     they meet fewer scorers. Each of their games of the other kind is then matched against its
     scorers or against those candidates, whichever are fewer.
     """
-    with_team = logs.where("team_id IS NOT NULL")
-    rows = with_team.select(*SIDE, *PLAYER, "points", played().alias("played"))
-    scores = "played AND points IS NOT NULL"
-    sizes = rows.groupBy(SIDE).agg(*named(scorers=f"count_if({scores})")).where("scorers > 0")
-    with workspace(logs.sparkSession) as keep:
-        rows = keep(look_up(rows, sizes, SIDE, "inner"))
-        scorers = rows.where(scores).drop("played")
-        teammates = rows.selectExpr(
-            *SIDE, "scorers", "person_id AS teammate_id", "played AS teammate_played"
-        )
-        met = "sum(scorers) FILTER (WHERE {} teammate_played)"
-        # Null for a teammate who has games of one kind only.
-        cheaper = named(cheaper=f"{met.format('')} < {met.format('NOT')}")
-        teammates = look_up(teammates, teammates.groupBy(_TEAMMATE).agg(*cheaper), _TEAMMATE)
-        teammates = keep(teammates.where("cheaper IS NOT NULL"))
-        found = keep(_tally(_side_by_side(teammates.where("teammate_played = cheaper"), scorers)))
-
-        counts = found.groupBy(_TEAMMATE).agg(*named(candidates="count(*)"))
-        others = look_up(teammates.where("teammate_played != cheaper"), counts, _TEAMMATE, "inner")
-        by_side = _side_by_side(others.where("scorers <= candidates"), scorers)
-        crowded = others.where("scorers > candidates")
-        asked = look_up(crowded, found.select(_PAIR), _TEAMMATE, "inner")
-        by_candidate = asked.join(scorers, [*SIDE, *PLAYER])
-        return stash(
-            found.union(_tally(by_side))
-            .union(_tally(by_candidate))
-            .groupBy(_PAIR)
-            .agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
-            .where("games_with > 0 AND games_without > 0")
-            .selectExpr(
-                *_PAIR,
-                "games_with",
-                "games_without",
-                "total_with / games_with AS points_with",
-                "total_without / games_without AS points_without",
-            )
-        )
+    sizes = rows.groupBy(SIDE).agg(*named(scorers=f"count_if({_SCORES})")).where("scorers > 0")
+    rows = keep(look_up(rows, sizes, SIDE, "inner"))
+    scorers = rows.where(_SCORES).drop("played", "in_a_crowd")
+    teammates = rows.where("in_a_crowd").selectExpr(
+        *SIDE, "scorers", "person_id AS teammate_id", "played AS teammate_played"
+    )
+    met = "sum(scorers) FILTER (WHERE {} teammate_played)"
+    # Null for a teammate who has games of one kind only.
+    cheaper = named(cheaper=f"{met.format('')} < {met.format('NOT')}")
+    teammates = look_up(teammates, teammates.groupBy(_TEAMMATE).agg(*cheaper), _TEAMMATE)
+    teammates = keep(teammates.where("cheaper IS NOT NULL"))
+    found = keep(_tally(_side_by_side(teammates.where("teammate_played = cheaper"), scorers)))
+
+    counts = found.groupBy(_TEAMMATE).agg(*named(candidates="count(*)"))
+    others = look_up(teammates.where("teammate_played != cheaper"), counts, _TEAMMATE, "inner")
+    by_side = _side_by_side(others.where("scorers <= candidates"), scorers)
+    crowded = others.where("scorers > candidates")
+    asked = look_up(crowded, found.select(_PAIR), _TEAMMATE, "inner")
+    by_candidate = asked.join(scorers, [*SIDE, *PLAYER])
+    return (
+        found.union(_tally(by_side))
+        .union(_tally(by_candidate))
+        .groupBy(_PAIR)
+        .agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
+    )
 
 
 def _side_by_side(teammates: DataFrame, scorers: DataFrame) -> DataFrame:
@@ -99,3 +131,13 @@ def _side_by_side(teammates: DataFrame, scorers: DataFrame) -> DataFrame:
 
 def _tally(shared_games: DataFrame) -> DataFrame:
     return shared_games.where("person_id != teammate_id").groupBy(_PAIR).agg(*named(**_TALLIES))
+
+
+def _splits(tallies: DataFrame) -> DataFrame:
+    return tallies.where("games_with > 0 AND games_without > 0").selectExpr(
+        *_PAIR,
+        "games_with",
+        "games_without",
+        "total_with / games_with AS points_with",
+        "total_without / games_without AS points_without",
+    )

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from boxtally.operators import form
+from boxtally.operators import form, teammates
 from boxtally.operators.assembly import gather_lines
 from boxtally.plans import intake, page, players
 from boxtally.plans.defaults import RUN
@@ -56,6 +56,22 @@ def test_the_last_five_are_picked_before_the_shuffle(spark, sample_dir, plan_of)
     assert "row_number(), 5, Partial" in plan_of(page.last_five_averages(spark, sample_dir))
 
 
+def test_ordinary_rosters_are_paired_without_a_join(spark, plan_of, monkeypatch):
+    plans, tally = [], teammates._tally
+
+    def noting_tally(pairs):
+        plans.append(plan_of(pairs))
+        return tally(pairs)
+
+    monkeypatch.setattr(teammates, "_tally", noting_tally)
+    logs = [line(game, 1, team_id=1, points=5, minutes="1:00") for game in "ab"]
+    logs += [line("a", 2, team_id=1, minutes="1:00"), line("b", 2, team_id=1, minutes="")]
+    assert teammates.absence_splits(table(spark, logs)).collect() == [(1, 2, 1, 1, 5, 5)]
+    (plan,) = plans
+    assert "Join" not in plan
+    assert shuffles(plan) == 2
+
+
 def test_a_payload_is_parsed_in_one_place(spark, sample_dir, plan_of):
     data = DataFolder(spark, sample_dir)
     lines = gather_lines(RUN.finished_games(data.game_list()), data.box_scores())

@@ -205,6 +205,24 @@ def test_two_large_sides_of_the_same_players_are_not_paired(spark, monkeypatch):
     assert sum(paired) == 3
 
 
+def test_rosters_beside_a_crowd_give_the_splits_of_all_pairs(spark):
+    chance, logs, scores = random.Random(1), [], defaultdict(lambda: ([], []))
+    rosters = [range(8, 48), *(chance.sample(range(14), 6) for _ in range(30))]
+    for game, roster in enumerate(rosters):
+        side = [(one, chance.random() < 0.3, chance.choice([None, 0, 7, 20])) for one in roster]
+        for person, out, points in side:
+            minutes = "" if out else "1:00"
+            logs.append(line(str(game), person, team_id=game % 3, points=points, minutes=minutes))
+            for teammate, absent, _ in side:
+                if teammate != person and not out and points is not None:
+                    scores[person, teammate][absent].append(points)
+    assert tuples(teammates.absence_splits(table(spark, logs))) == [
+        (*pair, *map(len, kinds), *map(mean, kinds))
+        for pair, kinds in sorted(scores.items())
+        if all(kinds)
+    ]
+
+
 def test_absurd_percentages_never_make_a_rolling_mean_overflow(answer):
     values = [1.5e308, 1.5e308, -1.5e308]
     logs = [line(str(nth), 1, free_throws_percentage=value) for nth, value in enumerate(values)]
